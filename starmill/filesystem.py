@@ -28,6 +28,10 @@ class Folder:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

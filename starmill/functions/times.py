@@ -5,18 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starmill.functions.lists import SEPARATOR
+
 MINUTES_PER_DAY = 24 * 60
 
 UNKNOWN_PERIOD = "unknown"
 
-_STAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_STAMP = r"(?!0000)\d\d\d\d-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+# Matches once per separator, and captures the piece behind it only if that has the form of a stamp.
+_PIECE = rf"{SEPARATOR}({_STAMP}(?={SEPARATOR}|\z))?"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
 _OPENING_HOURS = rf"\A{_CLOCK}-{_CLOCK}\z"
 
 
-def parse_stamp(text: Column) -> Column:
-    """A real time written exactly yyyy-MM-dd HH:mm:ss, as a zoneless timestamp; else null."""
-    return F.when(text.rlike(_STAMP), text.try_cast("timestamp_ntz"))
+def split_stamps(packed: Column | str) -> Column:
+    """The pieces of a packed list, with empty text for each that isn't written exactly yyyy-MM-dd HH:mm:ss.
+
+    One pass over the list both splits and checks it.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), packed), F.lit(_PIECE), 1)
+
+
+def stamp_date(piece: Column) -> Column:
+    """The day of a piece from `split_stamps`; null if the piece is empty or the calendar has no such day."""
+    return piece.try_cast("date")
+
+
+def stamp_minute(piece: Column) -> Column:
+    """The minutes after midnight of a piece from `split_stamps`."""
+    return piece.substr(12, 2).try_cast("int") * 60 + piece.substr(15, 2).try_cast("int")
 
 
 def hour_start(stamp: Column | str) -> Column:
@@ -27,12 +44,8 @@ def hour_start(stamp: Column | str) -> Column:
 
 def month_label(date: Column | str) -> Column:
     """A date's month as yyyy-MM, or 'unknown' for null."""
-    return F.when(F.isnull(date), UNKNOWN_PERIOD).otherwise(F.format_string("%04d-%02d", F.year(date), F.month(date)))
-
-
-def year_label(date: Column | str) -> Column:
-    """A date's year as text, or 'unknown' for null."""
-    return F.coalesce(F.year(date).cast("string"), F.lit(UNKNOWN_PERIOD))
+    day = F.to_date(date).cast("string")
+    return F.coalesce(F.left(day, F.length(day) - len("-dd")), F.lit(UNKNOWN_PERIOD))
 
 
 def opening_interval(text: Column) -> Column:
@@ -41,7 +54,10 @@ def opening_interval(text: Column) -> Column:
     A closing time that is not later than the opening time lies on the next day, so '18:0-2:0' lasts
     480 minutes and '0:0-0:0' the whole day.
     """
-    numbers = F.split(text, "[:-]").cast("array<int>")
-    opens, closes = numbers[0] * 60 + numbers[1], numbers[2] * 60 + numbers[3]
+    opens, closes = (_clock_minute(F.substring_index(text, "-", side)) for side in (1, -1))
     length = F.pmod(closes - opens - 1, MINUTES_PER_DAY) + 1
     return F.when(text.rlike(_OPENING_HOURS), F.struct(opens.alias("open_minute"), length.alias("minutes_open")))
+
+
+def _clock_minute(clock: Column) -> Column:
+    return F.substring_index(clock, ":", 1).cast("int") * 60 + F.substring_index(clock, ":", -1).cast("int")

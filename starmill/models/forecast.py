@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmill.operators.calendar import MONTHS, month_matrix
 from starmill.plans.scope import checkin_stamps
 from starmill.runtime import materialize, measured, report
-from starmill.sources.tables import read_table
+from starmill.sources.tables import read_spread
 
 # A business's own seasonal pattern is trusted by half once it rests on this many check-ins.
 SEASON_EVIDENCE = 200
@@ -79,7 +79,7 @@ def checkin_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
 
     The loss against the actual counts is reported beside that of repeating the year before.
     """
-    matrix = materialize(month_matrix(checkin_stamps(read_table(spark, data_dir, "checkins")), "business_id"))
+    matrix = materialize(month_matrix(checkin_stamps(read_spread(spark, data_dir, "checkins")), "business_id"))
     forecast = fit_blend(year_outlook(matrix, year - 1))
     forecasts, losses = measured(
         year_outlook(matrix, year).withColumn("forecast", forecast),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill.plans.scope import checkin_stamps
 from starmill.runtime import materialize, measured
 from starmill.sinks.warehouse import Warehouse
-from starmill.sources.tables import read_table
+from starmill.sources.tables import read_spread
 
 HOURS = range(24)
 PROFILES_PER_TASK = 100_000
@@ -21,7 +21,7 @@ def hourly_profiles(checkins: DataFrame, min_checkins: int) -> DataFrame:
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in HOURS)
     return (
         checkin_stamps(checkins)
-        .select("business_id", F.hour("stamp").alias("hour"))
+        .selectExpr("business_id", "minute DIV 60 AS hour")
         .groupBy("business_id")
         .agg(F.count("*").alias("n_checkins"), F.expr(f"array({shares}) AS profile"))
         .where(F.col("n_checkins") >= min_checkins)
@@ -56,7 +56,7 @@ def checkin_profile_segments(
 ) -> DataFrame:
     """Group businesses into six segments by their daily rhythm. `checkin_segments` gets each one's mean profile."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    assigned = assign_segments(hourly_profiles(read_table(spark, data_dir, "checkins"), min_checkins), segments, seed)
+    assigned = assign_segments(hourly_profiles(read_spread(spark, data_dir, "checkins"), min_checkins), segments, seed)
     mean_profile = F.expr("array(" + ", ".join(f"avg(profile[{hour}])" for hour in HOURS) + ") AS mean_profile")
     dimension = assigned.groupBy("segment").agg(F.count("*").alias("n_businesses"), mean_profile)
     warehouse.replace("checkin_segments", dimension)

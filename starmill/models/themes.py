@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.text import words
-from starmill.operators.frames import compute_once, use_all_cores
+from starmill.operators.frames import compute_once
 from starmill.plans.star import keyed_feedback
 from starmill.runtime import materialize, measured
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
-from starmill.sources.tables import read_tables
+from starmill.sources.tables import read_spread, read_table
 
 VOCABULARY_SIZE = 10_000
 # A word in a larger share of the texts than this is filler, not a theme.
@@ -43,7 +43,7 @@ def discover_themes(
 ) -> tuple[DataFrame, DataFrame]:
     """The theme dimension, and `texts` with `text` replaced by its strongest `theme_id` and that `theme_share`."""
     spark = texts.sparkSession
-    split = use_all_cores(texts).withColumn("words", words("text")).drop("text")
+    split = texts.withColumn("words", words("text")).drop("text")
     documents, size = measured(split, materialize, rows=F.count("*"))
     vocabulary = telling_words(documents, size["rows"], max_share)
     dimension = spark.sql(f"SELECT {NO_THEME} AS theme_id, 'none' AS theme, CAST(array() AS ARRAY<STRING>) AS terms")
@@ -75,7 +75,7 @@ def review_themes(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     by the same `review_id` that the fact table gives them. The result joins the two stored tables.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    facts = keyed_feedback(*read_tables(spark, data_dir, "reviews", "tips"))
+    facts = keyed_feedback(read_spread(spark, data_dir, "reviews"), read_table(spark, data_dir, "tips"))
     dimension, tags = discover_themes(facts.select("review_id", "is_tip", "business_id", "text"), themes)
     replace_tables(warehouse, {"theme": dimension, "review_theme": tags})
     tagged = warehouse.read("review_theme").join(warehouse.read("theme"), "theme_id")

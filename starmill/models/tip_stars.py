@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.text import words
-from starmill.operators.frames import use_all_cores
 from starmill.plans.scope import feedback
 from starmill.runtime import materialize, measured, report, scratch_folder
-from starmill.sources.tables import read_tables
+from starmill.sources.tables import read_spread
 
 HASHED_TERMS = 1 << 17
 PENALTY = 0.05
@@ -34,12 +33,12 @@ def with_text_features(texts: DataFrame) -> DataFrame:
 def train_star_model(rated: DataFrame, path: str) -> None:
     """Fit `stars` from `text` and store the model in the new folder `path`."""
     learner = LinearRegression(labelCol="stars", regParam=PENALTY, maxIter=MAX_PASSES, solver="l-bfgs")
-    learner.fit(materialize(with_text_features(use_all_cores(rated.select("stars", "text"))).drop("text"))).save(path)
+    learner.fit(materialize(with_text_features(rated.select("stars", "text")).drop("text"))).save(path)
 
 
 def predict_stars(texts: DataFrame, path: str) -> DataFrame:
     """Add `predicted_stars`, from 1 to 5, by the model stored at `path`."""
-    scored = LinearRegressionModel.load(path).transform(with_text_features(use_all_cores(texts)))
+    scored = LinearRegressionModel.load(path).transform(with_text_features(texts))
     bounded = F.least(F.greatest("prediction", F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
     return scored.select(*texts.columns, bounded.alias("predicted_stars"))
 
@@ -52,7 +51,7 @@ def tip_star_estimates(
     The later reviews are scored too, and their error is reported beside that of always guessing the
     training mean. With nothing to learn from, every estimate is the middle of the scale.
     """
-    reviews, tips = read_tables(spark, data_dir, "reviews", "tips")
+    reviews, tips = (read_spread(spark, data_dir, name) for name in ("reviews", "tips"))
     rated = reviews.where(F.col("stars").between(LOWEST_STARS, HIGHEST_STARS))
     is_training = F.col("date") < F.make_date(F.lit(test_year), F.lit(1), F.lit(1))
     texts = feedback(rated.where(~is_training), tips).select("is_tip", "review_id", "business_id", "text", "stars")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import parse_stamp
-from starmill.operators.dimensions import explode_list
+from starmill.functions.times import split_stamps, stamp_date, stamp_minute
 from starmill.operators.frames import compute_once
 
 MONTHS = (
@@ -26,20 +25,23 @@ MONTHS = (
 
 
 def unpack_stamps(df: DataFrame, key: str, packed: str) -> DataFrame:
-    """One row of `key` and `stamp` per piece of a packed list; `stamp` is null if the piece is no valid time."""
-    pieces = explode_list(df, key, packed, "_piece")
-    return compute_once(pieces, stamp=parse_stamp(F.col("_piece"))).drop("_piece")
+    """One row of `key`, `date` and `minute` of the day per piece of a packed list.
+
+    `date` is null if the piece is no real time.
+    """
+    piece = F.col("_piece")
+    pieces = df.select(key, F.explode(split_stamps(packed)).alias("_piece"))
+    return compute_once(pieces, date=stamp_date(piece)).select(key, "date", stamp_minute(piece).alias("minute"))
 
 
 def valid_stamps(df: DataFrame, key: str, packed: str) -> DataFrame:
     """The rows of `unpack_stamps` that hold a time."""
-    return unpack_stamps(df, key, packed).where("stamp IS NOT NULL")
+    return unpack_stamps(df, key, packed).where("date IS NOT NULL")
 
 
-def month_counts(stamps: DataFrame, key: str, name: str) -> DataFrame:
-    """The number of stamps per key, `year` and `month`."""
-    periods = stamps.groupBy(key, F.year("stamp").alias("year"), F.month("stamp").alias("month"))
-    return periods.agg(F.count("*").alias(name))
+def with_year_and_month(df: DataFrame) -> DataFrame:
+    """Add the `year` and the `month`, 1 to 12, of the column `date`."""
+    return df.selectExpr("*", "year(date) AS year", "month(date) AS month")
 
 
 def count_per_month() -> list[Column]:
@@ -50,7 +52,6 @@ def count_per_month() -> list[Column]:
 def month_matrix(stamps: DataFrame, key: str) -> DataFrame:
     """One row per key and `year`, with a count per month and their sum `n_stamps`.
 
-    Null stamps gather in one row per key with a null year, where only `n_stamps` counts them.
+    Undated stamps gather in one row per key with a null year, where only `n_stamps` counts them.
     """
-    dated = stamps.select(key, F.year("stamp").alias("year"), F.month("stamp").alias("month"))
-    return dated.groupBy(key, "year").agg(*count_per_month(), F.count("*").alias("n_stamps"))
+    return with_year_and_month(stamps).groupBy(key, "year").agg(*count_per_month(), F.count("*").alias("n_stamps"))

@@ -37,12 +37,6 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan over the cluster before costly per-row work, if it has fewer files than there are cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
-
-
 def repeat_rows(df: DataFrame, times: str, name: str, block: int = 50_000) -> DataFrame:
     """Repeat each row as often as its positive column `times` says, numbering the repeats from 1 in `name`.
 

@@ -40,8 +40,9 @@ def row_with_key(df: DataFrame, order: Sequence[Column | str], name: str, key: i
 
 def number_copies(df: DataFrame, name: str) -> DataFrame:
     """Number each set of identical rows from 1. Copies are counted before the shuffle and written out after it."""
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(counted, "_copies", name)
+    # As one key, the row is shuffled by all its columns even if `df` is partitioned by a skewed one.
+    counted = df.groupBy(F.struct(*df.columns).alias("_row")).agg(F.count("*").alias("_copies"))
+    return repeat_rows(counted, "_copies", name).select("_row.*", name)
 
 
 def content_keys(df: DataFrame, name: str, prefix: Column) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.times import MINUTES_PER_DAY, opening_interval
-from starmill.operators.calendar import MONTHS, month_matrix
+from starmill.operators.calendar import MONTHS, month_matrix, with_year_and_month
 from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import compute_once, union_all
 from starmill.plans.scope import checkin_stamps, feedback, kept_businesses
 from starmill.schemas import WEEKDAYS
-from starmill.sources.tables import read_table, read_tables
+from starmill.sources.tables import read_spread, read_table, read_tables
 
 
 def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,12 @@ def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The three feeds are stacked and aggregated once; joining them to each other would multiply rows.
     """
-    businesses, reviews, tips, checkins = read_tables(spark, data_dir, "businesses", "reviews", "tips", "checkins")
+    businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     written = feedback(reviews, tips).where("date IS NOT NULL").select("business_id", "date", "is_tip", "stars")
-    visits = checkin_stamps(checkins).selectExpr("business_id", "CAST(stamp AS DATE) AS date")
+    visits = checkin_stamps(read_spread(spark, data_dir, "checkins"))
     months = (
-        union_all([written, visits])
-        .groupBy("business_id", F.year("date").alias("year"), F.month("date").alias("month"))
+        with_year_and_month(union_all([written, visits]))
+        .groupBy("business_id", "year", "month")
         .agg(
             F.expr("count_if(NOT is_tip) AS n_reviews"),
             F.expr("count_if(is_tip) AS n_tips"),
@@ -37,7 +37,7 @@ def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkin_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each business's yearly check-ins, growth and busiest month, with silent years shown as zero."""
-    years = month_matrix(checkin_stamps(read_table(spark, data_dir, "checkins")), "business_id")
+    years = month_matrix(checkin_stamps(read_spread(spark, data_dir, "checkins")), "business_id")
     peak_month = F.array_position(F.array(*MONTHS), F.greatest(*MONTHS)).cast("int")
     # One entry per calendar year, however many check-ins the business has.
     history = F.map_from_entries(F.collect_list(F.struct("year", F.struct("n_stamps", peak_month.alias("peak")))))
@@ -61,13 +61,13 @@ def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only businesses with at least one readable day are listed. Hours may run into the next day.
     """
-    businesses, checkins = read_tables(spark, data_dir, "businesses", "checkins")
+    businesses = read_table(spark, data_dir, "businesses")
     week = F.transform(F.array(*(f"hours.{day}" for day in WEEKDAYS)), opening_interval)
-    scheduled = compute_once(businesses, week=week).where(F.size(F.array_compact("week")) > 0)
+    scheduled = compute_once(businesses, week=week).where("array_max(week.minutes_open) > 0")
     # A business has at most one row per minute of the week, so a hot one can't skew the join.
     visits = (
-        checkin_stamps(checkins)
-        .groupBy("business_id", F.expr("weekday(stamp) AS day"), F.expr("hour(stamp) * 60 + minute(stamp) AS minute"))
+        checkin_stamps(read_spread(spark, data_dir, "checkins"))
+        .groupBy("business_id", F.weekday("date").alias("day"), "minute")
         .agg(F.count("*").alias("n"))
     )
 
@@ -105,10 +105,10 @@ def checkins_around_reviews(spark: SparkSession, data_dir: str, days: int = 30)
     Instead of a range join, check-ins and review dates share one row per business and day, and both
     counts are differences of a running sum over those days.
     """
-    reviews, checkins = read_tables(spark, data_dir, "reviews", "checkins")
+    reviews, checkins = read_table(spark, data_dir, "reviews"), read_spread(spark, data_dir, "checkins")
     key = ["business_id", "day"]
     dated = reviews.select("review_id", "business_id", "stars", F.unix_date("date").alias("day")).dropna(subset=key)
-    visits = checkin_stamps(checkins).selectExpr("business_id", "unix_date(CAST(stamp AS DATE)) AS day", "1 AS visit")
+    visits = checkin_stamps(checkins).selectExpr("business_id", "unix_date(date) AS day", "1 AS visit")
 
     def visits_up_to(offset: int) -> Column:
         frame = Window.partitionBy("business_id").orderBy("day").rangeBetween(Window.unboundedPreceding, offset)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.lists import distinct_pieces
-from starmill.operators.calendar import MONTHS, count_per_month
+from starmill.operators.calendar import MONTHS, count_per_month, with_year_and_month
 from starmill.plans.scope import checkin_stamps, food_businesses
 from starmill.runtime import materialize, measured
-from starmill.sources.tables import read_table, read_tables
+from starmill.sources.tables import read_spread, read_table
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,9 @@ def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which months each category gets its check-ins. A category's twelve indexes average 1."""
-    businesses, checkins = read_tables(spark, data_dir, "businesses", "checkins")
-    stamps = checkin_stamps(checkins).withColumn("month", F.month("stamp"))
+    stamps = with_year_and_month(checkin_stamps(read_spread(spark, data_dir, "checkins")))
     per_category = (
-        food_businesses(businesses)
+        food_businesses(read_table(spark, data_dir, "businesses"))
         .join(stamps.groupBy("business_id").agg(*count_per_month(), F.count("*").alias("n")), "business_id")
         .select(F.explode(distinct_pieces("categories")).alias("category"), *MONTHS, "n")
         .groupBy("category")

@@ -10,39 +10,34 @@ from pyspark.sql import functions as F
 
 from starmill.operators.changes import is_delete, latest_per_key, version_history
 from starmill.operators.dimensions import new_members
-from starmill.operators.feeds import exclude, restrict_to
+from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import union_all
 from starmill.plans import star
 from starmill.plans.scope import feedback, food_businesses
 from starmill.plans.table_loads import load_categories
 from starmill.runtime import report, run_together, write_scratch
 from starmill.schemas import LOCATION_COLUMNS
-from starmill.sinks.merge import MergeOutcome, key_bucket, merge_changes
+from starmill.sinks.merge import MergeOutcome, merge_changes, replace_keys
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_tables
 
 DIRECTORY = "business_directory"
-DIRECTORY_BUCKETS = 4
 
 TRACKED_COLUMNS = ("address", "city", "state", "postal_code", "categories", "stars")
 
 
-def upsert_businesses(warehouse: Warehouse, changes: DataFrame, buckets: int = DIRECTORY_BUCKETS) -> MergeOutcome:
+def upsert_businesses(warehouse: Warehouse, changes: DataFrame) -> MergeOutcome:
     """Merge a change log into the stored directory, noting each changed business's `last_change_id`."""
-    stamped = changes.withColumn("last_change_id", F.col("change_id"))
-    return merge_changes(warehouse, DIRECTORY, stamped, "business_id", key_bucket("business_id", buckets))
+    return merge_changes(warehouse, DIRECTORY, changes.withColumn("last_change_id", F.col("change_id")), "business_id")
 
 
-def business_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, buckets: int = DIRECTORY_BUCKETS
-) -> DataFrame:
+def business_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bring the stored business directory up to date from a log with late, repeated and deleting changes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     if not warehouse.exists(DIRECTORY):
-        untouched = businesses.withColumn("last_change_id", F.lit(None).cast("long"))
-        warehouse.replace(DIRECTORY, untouched, key_bucket("business_id", buckets))
-    outcome = upsert_businesses(warehouse, changes, buckets)
+        warehouse.replace(DIRECTORY, businesses.withColumn("last_change_id", F.lit(None).cast("long")))
+    outcome = upsert_businesses(warehouse, changes)
     report(DIRECTORY, inserted=outcome.inserted, updated=outcome.updated, deleted=outcome.deleted)
     return warehouse.read(DIRECTORY).select(
         "business_id", "name", *LOCATION_COLUMNS, "stars", "review_count", "categories", "last_change_id"
@@ -56,10 +51,19 @@ def business_history(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return warehouse.replace("business_history", version_history(businesses, changes, "business_id", TRACKED_COLUMNS))
 
 
-def extend_locations(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Append the unseen locations of all food records in a change log, and return the appended rows."""
-    seen = food_businesses(changes.where(~is_delete()))
-    return warehouse.append("location", new_members(warehouse.read("location"), seen, LOCATION_COLUMNS, "location_id"))
+def extend_dimension(warehouse: Warehouse, table: str, df: DataFrame, id_name: str) -> None:
+    """Append the natural keys of `df` that a stored dimension lacks, with ids above all that it has."""
+    dimension = warehouse.read(table)
+    unseen = new_members(dimension, df, dimension.drop(id_name).columns, id_name)
+    if not unseen.isEmpty():
+        warehouse.append(table, unseen)
+
+
+def read_extended(warehouse: Warehouse, table: str) -> DataFrame:
+    """A stored dimension, with `is_new` true for the members that were added after its last full load."""
+    paths = warehouse.version(table).paths
+    parts = {False: paths[:1], True: paths[1:]}
+    return union_all(warehouse.read(table, part).withColumn("is_new", F.lit(is_new)) for is_new, part in parts.items())
 
 
 def location_dimension_extend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -68,15 +72,13 @@ def location_dimension_extend(spark: SparkSession, data_dir: str, warehouse: War
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     if not warehouse.exists("location"):
         warehouse.replace("location", star.location_table(food_businesses(businesses)))
-    extend_locations(warehouse, changes)
-    return warehouse.read_marking_appended("location", "is_new")
+    extend_dimension(warehouse, "location", food_businesses(changes.where(~is_delete())), "location_id")
+    return read_extended(warehouse, "location")
 
 
 def extend_categories(warehouse: Warehouse, food: DataFrame) -> None:
     """Append the categories of `food` that the stored dimension lacks."""
-    unseen = new_members(warehouse.read("categories"), star.category_pieces(food), ["name"], "category_id")
-    if not unseen.isEmpty():
-        warehouse.append("categories", unseen)
+    extend_dimension(warehouse, "categories", star.category_pieces(food), "category_id")
 
 
 def refresh_category_bridge(warehouse: Warehouse, deciding: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def refresh_category_bridge(warehouse: Warehouse, deciding: DataFrame) -> DataFr
     extend_categories(warehouse, food)
     categories, old_bridge = warehouse.read("categories"), warehouse.read("businessCategories")
     new_links = star.category_bridge(food, categories)
-    warehouse.replace("businessCategories", exclude(old_bridge, deciding, "business_id").unionByName(new_links))
+    replace_keys(warehouse, "businessCategories", deciding, "business_id", new_links)
 
     old_links = restrict_to(old_bridge, deciding, "business_id")
     return (

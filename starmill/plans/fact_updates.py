@@ -6,30 +6,30 @@ Applying a delivery a second time changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.times import month_label, year_label
+from starmill.functions.times import month_label
 from starmill.operators.asof import as_of_join
 from starmill.operators.calendar import MONTHS, month_matrix
 from starmill.operators.changes import is_delete, latest_per_key
-from starmill.operators.dimensions import attach_key, new_members
+from starmill.operators.dimensions import attach_key
 from starmill.operators.feeds import exclude, restrict_to
 from starmill.operators.frames import union_all
 from starmill.plans import star
-from starmill.plans.ingest import read_checkin_files, read_tip_files
+from starmill.plans.dimension_updates import extend_dimension
+from starmill.plans.ingest import parse_checkin_lines, parsed_once, read_tip_files
 from starmill.plans.scope import checkin_stamps, feedback, has_location, is_food, kept_businesses
 from starmill.runtime import report, run_together, write_scratch
 from starmill.schemas import TIP
-from starmill.sinks.merge import MergeOutcome, merge_changes
+from starmill.sinks.merge import MergeOutcome, merge_changes, replace_keys
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
-from starmill.sources.deliveries import restore_csv_files, restore_json_files
-from starmill.sources.json_lines import read_lines
+from starmill.sources.deliveries import restore_csv_files
 from starmill.sources.records import bad_records, good_records
-from starmill.sources.tables import read_tables
+from starmill.sources.tables import read_spread, read_table, read_tables
+
+CHECKIN_FILES = "checkin_files"
 
 
 def merge_review_facts(warehouse: Warehouse, changes: DataFrame, kept: DataFrame) -> MergeOutcome:
@@ -38,7 +38,7 @@ def merge_review_facts(warehouse: Warehouse, changes: DataFrame, kept: DataFrame
     def of_kept_businesses(reviews: DataFrame) -> DataFrame:
         return restrict_to(reviews, kept, "business_id")
 
-    return merge_changes(warehouse, "review_fact", changes, "review_id", year_label("date"), of_kept_businesses)
+    return merge_changes(warehouse, "review_fact", changes, "review_id", admit=of_kept_businesses)
 
 
 def review_fact_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def review_fact_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     businesses, reviews, changes = read_tables(spark, data_dir, "businesses", "reviews", "review_changes")
     kept = kept_businesses(businesses)
     if not warehouse.exists("review_fact"):
-        warehouse.replace("review_fact", restrict_to(reviews, kept, "business_id"), year_label("date"))
+        warehouse.replace("review_fact", restrict_to(reviews, kept, "business_id"))
     outcome = merge_review_facts(warehouse, changes, kept)
     report("review_fact", inserted=outcome.inserted, updated=outcome.updated, deleted=outcome.deleted)
     return warehouse.read("review_fact")
@@ -68,40 +68,38 @@ def review_partition_refresh(spark: SparkSession, data_dir: str, warehouse: Ware
         union_all(rows.select(month.alias("month"), F.lit(is_old).alias("is_old")) for is_old, rows in states.items())
         .groupBy("month")
         .agg(F.expr("count_if(is_old) AS rows_before"), F.expr("count_if(NOT is_old) AS rows_after"))
-        .withColumn("touched", F.col("month").isin(outcome.partitions))
+        .withColumn("touched", F.col("month").isin(*outcome.rewritten))
     )
 
 
-def add_checkin_files(warehouse: Warehouse, files: Iterable[str]) -> list[str]:
-    """Add delivered JSON-lines files to the stored `year` and `month` tables, and return those that were new.
+def add_checkin_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add JSON `line`s of check-ins to the stored `year` and `month` tables, unless their `file_name` was added before.
 
-    The month table's notes list the files that it includes, so none is counted twice. The year table is
+    File names are recorded in `checkin_files`. The month table's notes say which of those records it
+    includes, so that a file counts as applied from the very moment its counts are. The year table is
     extended first; if the job then fails, the next run finds the keys and uses them.
     """
-    applied = warehouse.version("month").notes.get("applied_files", [])
-    fresh = sorted(set(files) - set(applied))
-    if not fresh:
-        return fresh
-
-    parsed = read_checkin_files(warehouse.spark, fresh)
-    counts = write_scratch(month_matrix(checkin_stamps(good_records(parsed)), "business_id").drop("n_stamps"))
-    warehouse.append("year", new_members(warehouse.read("year"), counts, star.YEAR_KEY, "year_id"))
-    increment = attach_key(counts, warehouse.read("year"), star.YEAR_KEY, "year_id")
+    recorded = warehouse.version("month").notes.get(CHECKIN_FILES, [])
+    warehouse.ensure(CHECKIN_FILES, lines.select("file_name").schema)
+    fresh = exclude(lines, warehouse.read(CHECKIN_FILES, recorded), "file_name") if recorded else lines
+    parsed = parsed_once(parse_checkin_lines(fresh))
+    counts, files, rejected = run_together(
+        warehouse.spark,
+        lambda: write_scratch(month_matrix(checkin_stamps(good_records(parsed)), "business_id").drop("n_stamps")),
+        lambda: warehouse.stage(CHECKIN_FILES, fresh.select("file_name").distinct()),
+        lambda: warehouse.stage("checkin_files_rejected", bad_records(parsed, "file_name")),
+    )
 
-    stored = warehouse.read("month")
+    extend_dimension(warehouse, "year", counts, "year_id")
+    increment = write_scratch(attach_key(counts, warehouse.read("year"), star.YEAR_KEY, "year_id"))
     summed = (
-        increment.unionByName(restrict_to(stored, increment, "year_id"))
+        increment.unionByName(restrict_to(warehouse.read("month"), increment, "year_id"))
         .groupBy(*star.YEAR_KEY, "year_id")
         .agg(*(F.expr(f"sum({month}) AS {month}") for month in MONTHS))
     )
-    month, rejected = run_together(
-        warehouse.spark,
-        lambda: warehouse.stage("month", exclude(stored, increment, "year_id").unionByName(summed)),
-        lambda: warehouse.stage("checkin_quarantine", bad_records(parsed)),
-    )
-    warehouse.publish_more(rejected)
-    warehouse.publish(month, notes={"applied_files": [*applied, *fresh]})
-    return fresh
+    replace_keys(warehouse, "month", increment, "year_id", summed, {CHECKIN_FILES: [*recorded, *files.paths]})
+    warehouse.amend(files, keep=recorded)
+    warehouse.amend(rejected)
 
 
 def month_table_increment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -110,14 +108,10 @@ def month_table_increment(spark: SparkSession, data_dir: str, warehouse: Warehou
     Existing rows keep their `year_id`, and new rows continue the numbering.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    checkins, lines = read_tables(spark, data_dir, "checkins", "checkin_lines")
-
-    def store_start() -> None:
-        calendar = star.CheckinCalendar(checkins)
+    if not warehouse.exists("month"):
+        calendar = star.CheckinCalendar(read_spread(spark, data_dir, "checkins"))
         replace_tables(warehouse, {"year": calendar.year, "month": calendar.month})
-
-    _, folder = run_together(spark, store_start, lambda: restore_json_files(lines))
-    add_checkin_files(warehouse, read_lines(spark, folder).inputFiles())
+    add_checkin_delivery(warehouse, read_table(spark, data_dir, "checkin_lines"))
     return warehouse.read("month")
 
 
@@ -165,7 +159,7 @@ def scope_changes(businesses: DataFrame, changes: DataFrame) -> DataFrame:
 def rescope_facts(warehouse: Warehouse, moves: DataFrame, reviews: DataFrame, tips: DataFrame) -> None:
     """Retract the stored facts of the businesses in `moves`, and backfill those of the added ones."""
     backfill = star.review_table(reviews, tips, moves.where("action = 'add'"))
-    warehouse.replace("review", exclude(warehouse.read("review"), moves, "business_id").unionByName(backfill))
+    replace_keys(warehouse, "review", moves, "business_id", backfill)
 
 
 def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

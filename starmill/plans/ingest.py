@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.lists import split_list
-from starmill.functions.times import parse_stamp
+from starmill.functions.times import split_stamps, stamp_date
 from starmill.operators.frames import union_all
 from starmill.runtime import materialize, measured, report
 from starmill.schemas import BUSINESS, CHECKIN, LINE, TIP
@@ -19,7 +18,7 @@ from starmill.sources.csv_files import STANDARD_CSV, CsvDialect, parse_csv_lines
 from starmill.sources.deliveries import restore_csv_files, restore_json_files
 from starmill.sources.json_lines import discover_schema, parse_json_lines, read_lines
 from starmill.sources.records import SKIPPED, bad_records, good_records
-from starmill.sources.tables import read_table
+from starmill.sources.tables import read_spread, read_table
 
 TIP_REASONS = {"compliment_count": "bad_count", "date": "bad_date"}
 
@@ -33,18 +32,18 @@ def parse_checkin_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_business_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    return _parsed_once(parse_business_lines(read_lines(spark, path)))
+    return parsed_once(parse_business_lines(read_lines(spark, path)))
 
 
 def read_checkin_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    return _parsed_once(parse_checkin_lines(read_lines(spark, path)))
+    return parsed_once(parse_checkin_lines(read_lines(spark, path)))
 
 
 def read_tip_files(spark: SparkSession, path: str | list[str], dialect: CsvDialect = STANDARD_CSV) -> DataFrame:
-    return _parsed_once(read_csv_records(spark, path, TIP, dialect, TIP_REASONS))
+    return parsed_once(read_csv_records(spark, path, TIP, dialect, TIP_REASONS))
 
 
-def _parsed_once(parsed: DataFrame) -> DataFrame:
+def parsed_once(parsed: DataFrame) -> DataFrame:
     """Store parsed records for both the load and the quarantine. Only bad ones keep their raw text."""
     records = parsed.where(~F.col("reason").eqNullSafe(SKIPPED))
     return materialize(records.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
@@ -67,8 +66,8 @@ def checkin_json_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.scratch(spark)
     parsed = read_checkin_files(spark, restore_json_files(read_table(spark, data_dir, "checkin_lines")))
     warehouse.replace("checkin_quarantine", bad_records(parsed))
-    lists = good_records(parsed).withColumn("pieces", F.coalesce(split_list("date"), F.array()))
-    valid = F.filter("pieces", lambda piece: parse_stamp(piece).isNotNull())
+    lists = good_records(parsed).withColumn("pieces", F.coalesce(split_stamps("date"), F.array()))
+    valid = F.filter("pieces", lambda piece: stamp_date(piece).isNotNull())
     return lists.select(
         *CHECKIN.names, F.size("pieces").cast("long").alias("n_pieces"), F.size(valid).cast("long").alias("n_valid")
     )
@@ -90,7 +89,7 @@ def tip_csv_ingest(
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every key and type in the two JSON feeds, to show rare keys and conflicting types."""
     feeds = ("business_lines", "checkin_lines")
-    lines = union_all(read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "line") for name in feeds)
+    lines = union_all(read_spread(spark, data_dir, name).select(F.lit(name).alias("source"), "line") for name in feeds)
     return discover_schema(lines, "source")
 
 

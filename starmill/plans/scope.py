@@ -51,5 +51,5 @@ def rating_totals() -> list[Column]:
 
 
 def checkin_stamps(checkins: DataFrame) -> DataFrame:
-    """One row of `business_id` and `stamp` per valid check-in, repeats included."""
+    """One row of `business_id`, `date` and `minute` of the day per valid check-in, repeats included."""
     return valid_stamps(checkins, "business_id", "date")

@@ -12,14 +12,14 @@ from starmill.functions.literals import is_unreadable_dictionary
 from starmill.functions.measures import total
 from starmill.operators.calendar import MONTHS, month_matrix, unpack_stamps
 from starmill.operators.dimensions import attach_key, bridge, explode_list, extract_dimension
-from starmill.operators.feeds import align, restrict_to
+from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import require_columns
 from starmill.operators.keys import content_keys, dense_keys, unused_prefix
 from starmill.operators.nested import flatten_struct
 from starmill.plans.scope import feedback, food_businesses, kept_businesses
-from starmill.runtime import once, run_together
+from starmill.runtime import once, run_together, write_scratch
 from starmill.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTE_FLAGS, FOOD_CATEGORIES, LOCATION_COLUMNS, TIP, WEEKDAYS
-from starmill.sources.tables import read_stored_columns, read_tables
+from starmill.sources.tables import read_spread, read_stored_columns, read_tables
 
 # In the order in which a load replaces them.
 STAR_TABLES = (
@@ -54,8 +54,11 @@ class StarSources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> StarSources:
-        tables = read_tables(spark, data_dir, "businesses", "reviews", "tips", "checkins")
-        return cls(*tables, users=read_stored_columns(spark, data_dir, "site_users"))
+        return cls(
+            *read_tables(spark, data_dir, "businesses", "reviews", "tips"),
+            checkins=read_spread(spark, data_dir, "checkins"),
+            users=read_stored_columns(spark, data_dir, "site_users"),
+        )
 
 
 def location_table(food: DataFrame) -> DataFrame:
@@ -112,14 +115,21 @@ def users_table(users: DataFrame) -> DataFrame:
     return users.select(*USER_COLUMNS)
 
 
-def keyed_feedback(reviews: DataFrame, tips: DataFrame) -> DataFrame:
-    """`feedback` in which every tip has a repeatable `review_id` that no other tip or review has."""
+def keyed_tips(tips: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Give every tip a repeatable `review_id` that no other tip and none of the `reviews` has."""
     prefix = unused_prefix(reviews.select(F.col("review_id").cast("string")), "review_id", TIP_ID_PREFIX)
-    return feedback(reviews, content_keys(align(tips, TIP), "review_id", prefix))
+    return content_keys(tips.select(*TIP.names), "review_id", prefix)
+
+
+def keyed_feedback(reviews: DataFrame, tips: DataFrame) -> DataFrame:
+    """`feedback` in which tips have ids too."""
+    return feedback(reviews, keyed_tips(tips, reviews))
 
 
 def review_table(reviews: DataFrame, tips: DataFrame, kept: DataFrame) -> DataFrame:
-    return restrict_to(keyed_feedback(reviews, tips), kept, "business_id")
+    """The rows of `keyed_feedback` that belong to the `kept` businesses. Other tips never reach the shuffle."""
+    kept_reviews, kept_tips = (restrict_to(feed, kept, "business_id") for feed in (reviews, tips))
+    return feedback(kept_reviews, keyed_tips(kept_tips, reviews))
 
 
 class CheckinCalendar:
@@ -145,7 +155,7 @@ class Star:
         self.food = food = food_businesses(sources.businesses, allowed)
         numbered = once(lambda: number_businesses(food.drop("name", "categories")))
         location = once(lambda: location_table(food))
-        categories = once(lambda: categories_table(food))
+        categories = once(lambda: write_scratch(categories_table(food)))
         calendar = once(lambda: CheckinCalendar(sources.checkins))
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "business": lambda: business_table(numbered(), location()),

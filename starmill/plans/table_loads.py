@@ -13,7 +13,7 @@ from starmill.runtime import measured, report, run_together
 from starmill.schemas import LOCATION_COLUMNS
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
-from starmill.sources.tables import read_stored_columns, read_table, read_tables
+from starmill.sources.tables import read_spread, read_stored_columns, read_table, read_tables
 
 # The columns of the amenity profile dimension and the attribute fields that they come from.
 AMENITIES = {
@@ -49,7 +49,7 @@ def checkin_calendar_load(spark: SparkSession, data_dir: str, warehouse: Warehou
     `year_id` runs from 1 in order of business and year. Pieces that are no valid time are reported.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    calendar = star.CheckinCalendar(read_table(spark, data_dir, "checkins"))
+    calendar = star.CheckinCalendar(read_spread(spark, data_dir, "checkins"))
     _, invalid = run_together(
         spark,
         lambda: replace_tables(warehouse, {"year": calendar.year, "month": calendar.month}),

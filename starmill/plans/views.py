@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.text import shorten, strip_line_feeds
 from starmill.functions.times import opening_interval
-from starmill.operators.calendar import MONTHS, month_matrix, unpack_stamps
+from starmill.operators.calendar import MONTHS, month_matrix, unpack_stamps, with_year_and_month
 from starmill.operators.frames import compute_once, join_null_safe
 from starmill.operators.keys import dense_keys, row_with_key
 from starmill.operators.nested import explode_dictionary, unpivot_struct
@@ -17,7 +17,7 @@ from starmill.plans.scope import checkin_stamps, feedback, food_businesses, has_
 from starmill.plans.star import YEAR_KEY, keyed_feedback
 from starmill.runtime import measured, report, write_scratch
 from starmill.schemas import DICTIONARY_ATTRIBUTES, FOOD_CATEGORIES, LOCATION_COLUMNS, WEEKDAYS
-from starmill.sources.tables import read_table, read_tables
+from starmill.sources.tables import read_spread, read_table, read_tables
 
 
 def food_business_filter(spark: SparkSession, data_dir: str, allowed: Iterable[str] = FOOD_CATEGORIES) -> DataFrame:
@@ -57,19 +57,18 @@ def review_text_strip_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkin_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack check-in lists into one dated row per check-in, and report the pieces that were no valid time."""
-    pieces = unpack_stamps(read_table(spark, data_dir, "checkins"), "business_id", "date")
     events, figures = measured(
-        pieces.selectExpr("business_id", "CAST(stamp AS DATE) AS date"),
+        unpack_stamps(read_spread(spark, data_dir, "checkins"), "business_id", "date").drop("minute"),
         lambda days: write_scratch(days.where("date IS NOT NULL")),
         dropped_pieces=F.count_if(F.isnull("date")),
     )
     report("check-in events", **figures)
-    return events.withColumns({"year": F.year("date"), "month": F.month("date")})
+    return with_year_and_month(events)
 
 
 def month_row_lookup(spark: SparkSession, data_dir: str, year_id: int = 1) -> DataFrame:
     """Look up one business-year of the monthly check-in table by its surrogate key."""
-    matrix = month_matrix(checkin_stamps(read_table(spark, data_dir, "checkins")), "business_id")
+    matrix = month_matrix(checkin_stamps(read_spread(spark, data_dir, "checkins")), "business_id")
     return row_with_key(matrix, YEAR_KEY, "year_id", year_id).select("year_id", *MONTHS)
 
 
@@ -82,7 +81,7 @@ def review_preview(spark: SparkSession, data_dir: str, rows: int = 20, width: in
 
 def nested_attribute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all six dictionary attributes into one row per flag, without knowing their keys in advance."""
-    businesses = read_table(spark, data_dir, "businesses")
+    businesses = read_spread(spark, data_dir, "businesses")
     texts = unpivot_struct(businesses, ["business_id"], "attributes", DICTIONARY_ATTRIBUTES)
     return explode_dictionary(texts, "text").withColumnRenamed("field", "attribute")
 

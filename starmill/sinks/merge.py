@@ -1,34 +1,41 @@
-"""Bringing stored tables up to date without reloading them."""
+"""Bringing stored tables up to date without reloading them.
+
+A scan of the key column finds the files, or the partitions, that hold a changed row. Only those are
+rewritten, and only their names leave the cluster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.changes import is_delete, latest_per_key, newer_changes
 from starmill.operators.feeds import exclude, restrict_to
-from starmill.operators.frames import union_all
-from starmill.runtime import materialize, measured
-from starmill.sinks.warehouse import Warehouse
+from starmill.sinks.warehouse import Notes, Warehouse, partition_of, stored_file
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class MergeOutcome:
-    """The numbers of rows that a merge changed, and the partitions that it rewrote."""
+    """The numbers of rows that a merge changed, and the files or partitions that it rewrote."""
 
     inserted: int
     updated: int
     deleted: int
-    partitions: list[str]
+    rewritten: frozenset[str]
 
 
-def key_bucket(key: str, buckets: int) -> Column:
-    """A partitioning by hash, for tables whose changes follow no date. It must stay the same for a table."""
-    return F.pmod(F.xxhash64(key), buckets)
+def replace_keys(
+    warehouse: Warehouse, table: str, changed: DataFrame, key: str, rows: DataFrame, notes: Notes | None = None
+) -> None:
+    """Replace all rows of an unpartitioned table whose `key` occurs in `changed` by `rows`."""
+    outgoing = restrict_to(warehouse.read(table).select(key, stored_file().alias("file")), changed, key)
+    files = {row.file for row in outgoing.select("file").distinct().collect()}
+    _rewrite_files(warehouse, table, files, _swap(changed, key, rows), notes)
 
 
 def merge_changes(
@@ -36,10 +43,10 @@ def merge_changes(
     table: str,
     changes: DataFrame,
     key: str,
-    partition: Column,
-    admit: Callable[[DataFrame], DataFrame] = lambda records: records,
+    partition: Column | None = None,
+    admit: Transform = lambda records: records,
 ) -> MergeOutcome:
-    """Apply a change log to a partitioned table, rewriting only the partitions that hold a changed record.
+    """Apply a change log to a table with one row per `key`, stored by `partition` if that is given.
 
     `admit` filters the changed records; one that it drops leaves the table. The deciding changes are
     kept in `<table>_changes`, so that a repeated or outdated change in a later log has no effect. They
@@ -55,43 +62,48 @@ def merge_changes(
     deciding = warehouse.read_staged(staged)
 
     stored = warehouse.read(table)
-    incoming = admit(deciding.where(~is_delete())).select(*stored.columns)
-    outcome = _outcome(restrict_to(stored, deciding, key), incoming, key, partition)
-
-    unchanged = exclude(warehouse.read(table, outcome.partitions), deciding, key)
-    warehouse.replace_partitions(table, unchanged.unionByName(incoming), partition, outcome.partitions, epoch)
-    warehouse.publish(staged, keep=staged.follows.folders if continues else (), notes=epoch)
+    records = admit(deciding.where(~is_delete())).select(*stored.columns)
+    outcome = _compare(stored, deciding, records, key, partition)
+    if partition is None:
+        _rewrite_files(warehouse, table, outcome.rewritten, _swap(deciding, key, records), epoch)
+    else:
+        _rewrite_partitions(warehouse, table, outcome.rewritten, _swap(deciding, key, records), epoch, partition)
+    warehouse.amend(staged, keep=staged.follows.paths if continues else (), notes=epoch)
     return outcome
 
 
-def _outcome(outgoing: DataFrame, incoming: DataFrame, key: str, partition: Column) -> MergeOutcome:
-    sides = union_all(
-        rows.select(key, partition.cast("string").alias(side)) for side, rows in (("old", outgoing), ("new", incoming))
-    )
-    moves = sides.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    summary = moves.selectExpr(
-        "count_if(old IS NULL)",
-        "count_if(old IS NOT NULL AND new IS NOT NULL)",
-        "count_if(new IS NULL)",
-        "array_sort(array_union(collect_set(old), collect_set(new)))",
+def _compare(
+    stored: DataFrame, deciding: DataFrame, records: DataFrame, key: str, partition: Column | None
+) -> MergeOutcome:
+    destination = (F.lit(None) if partition is None else partition).cast("string")
+    origin = stored_file() if partition is None else destination
+    outgoing = restrict_to(stored.select(key, origin.alias("origin")), deciding, key)
+    incoming = records.select(key, destination.alias("destination"), F.lit(True).alias("remains"))
+    summary = outgoing.join(incoming, key, "full").selectExpr(
+        "count_if(origin IS NULL)",
+        "count_if(origin IS NOT NULL AND remains)",
+        "count_if(remains IS NULL)",
+        "array_union(collect_set(origin), collect_set(destination))",
     )
-    return MergeOutcome(*summary.first())
+    *counts, places = summary.first()
+    return MergeOutcome(*counts, frozenset(places))
 
 
-def fold_into(
-    warehouse: Warehouse,
-    table: str,
-    increment: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    partition: Column,
-    notes: Mapping[str, Any] | None = None,
+def _swap(changed: DataFrame, key: str, rows: DataFrame) -> Transform:
+    return lambda stored: exclude(stored, changed, key).unionByName(rows)
+
+
+def _rewrite_files(
+    warehouse: Warehouse, table: str, files: Collection[str], rewrite: Transform, notes: Notes | None
 ) -> None:
-    """Fold an increment into a partitioned table.
+    staged = warehouse.stage(table, rewrite(warehouse.read(table, files)))
+    warehouse.amend(staged, warehouse.paths_without(table, files), notes)
 
-    `combine` reduces the increment together with the stored rows of the partitions that it touches.
-    `partition` must depend on the table's key alone.
-    """
-    increment, found = measured(increment, materialize, partitions=F.collect_set(partition.cast("string")))
-    touched = set(found["partitions"])
-    rows = warehouse.read(table, touched).unionByName(increment)
-    warehouse.replace_partitions(table, combine(rows), partition, touched, notes)
+
+def _rewrite_partitions(
+    warehouse: Warehouse, table: str, values: Collection[str], rewrite: Transform, notes: Notes, partition: Column
+) -> None:
+    paths = warehouse.version(table).paths
+    touched = warehouse.read(table, [path for path in paths if partition_of(path) in values])
+    staged = warehouse.stage(table, rewrite(touched), partition)
+    warehouse.amend(staged, [path for path in paths if partition_of(path) not in values], notes)

@@ -1,8 +1,8 @@
 """Parquet tables that are written first and published afterwards.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist, and can't be done while
-reading them. So every write goes to a new folder, and a small numbered file then lists the folders
-that make up the table:
+reading them. So every write goes to a new folder, and a small numbered file then lists the folders and
+files that make up the table:
 
     <root>/<table>/data/<write>/[part=<value>/]*.parquet
     <root>/<table>/versions/<number>.json
@@ -28,6 +28,8 @@ from starmill.filesystem import Folder
 from starmill.runtime import scratch_folder
 from starmill.sinks.types import UnsupportedColumnError
 
+Notes = Mapping[str, Any]
+
 _PART = "part"
 
 
@@ -37,7 +39,8 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    # Folders and files below the table's data folder, oldest first.
+    paths: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -47,13 +50,18 @@ class StagedRows:
 
     table: str
     schema: StructType
-    folders: list[str]
+    paths: list[str]
     follows: Version
 
 
-def partition_of(folder: str) -> str:
+def partition_of(path: str) -> str:
     """The partition value in a folder's name."""
-    return unquote(folder.rpartition(f"/{_PART}=")[2])
+    return unquote(path.rpartition(f"/{_PART}=")[2])
+
+
+def stored_file() -> Column:
+    """The file that a row of an unpartitioned table is read from, spelled as in `Version.paths`."""
+    return F.substring_index("_metadata.file_path", "/", -2)
 
 
 class Warehouse:
@@ -83,23 +91,15 @@ class Warehouse:
         if not self.exists(table):
             self.publish(StagedRows(table, schema, [], Version()))
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its partitions. Later writes don't change the result."""
+    def read(self, table: str, paths: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its paths. Later writes don't change the result."""
         version = self.version(table)
         if not version.number:
             raise LookupError(f"{self.root} has no table {table}")
-        folders = [name for name in version.folders if partitions is None or partition_of(name) in partitions]
-        return self._scan(StructType.fromJson(version.schema), folders)
-
-    def read_marking_appended(self, table: str, flag: str) -> DataFrame:
-        """An unpartitioned table, with `flag` true in the rows appended since it was last replaced."""
-        version = self.version(table)
-        schema = StructType.fromJson(version.schema)
-        first, later = self._scan(schema, version.folders[:1]), self._scan(schema, version.folders[1:])
-        return first.withColumn(flag, F.lit(False)).unionByName(later.withColumn(flag, F.lit(True)))
+        return self._scan(table, StructType.fromJson(version.schema), version.paths if paths is None else paths)
 
     def read_staged(self, staged: StagedRows) -> DataFrame:
-        return self._scan(staged.schema, staged.folders)
+        return self._scan(staged.table, staged.schema, staged.paths)
 
     def read_key(self, table: str, column: str) -> DataFrame:
         return self.read(table).select(column)
@@ -107,6 +107,20 @@ class Warehouse:
     def count(self, table: str) -> DataFrame:
         return self.read(table).agg(F.count("*"))
 
+    def size(self, table: str, path: str) -> int:
+        """The bytes stored under one of the table's paths."""
+        return self._files.size(f"{table}/data/{path}")
+
+    def paths_without(self, table: str, files: Collection[str]) -> list[str]:
+        """The table's paths except `files`. A folder that loses a file is replaced by its other files."""
+        broken, paths = {_write_of(file) for file in files}, []
+        for path in self.version(table).paths:
+            if path in broken:
+                paths += [f"{path}/{name}" for name in self._files.names(f"{table}/data/{path}/*.parquet")]
+            else:
+                paths.append(path)
+        return [path for path in paths if path not in files]
+
     def check(self, table: str, schema: StructType) -> None:
         unfit = [column for column in schema if isinstance(column.dataType, (NullType, CalendarIntervalType))]
         if unfit:
@@ -114,37 +128,32 @@ class Warehouse:
 
     def stage(self, table: str, df: DataFrame, partition: Column | None = None) -> StagedRows:
         """Write rows to a new folder, or to one per value of `partition`, without publishing them."""
-        follows, folder = self.version(table), f"{table}/data/{uuid.uuid4().hex}"
+        follows, write = self.version(table), uuid.uuid4().hex
+        folder = f"{table}/data/{write}"
         if partition is None:
             df.write.parquet(self._files.path(folder))
-            folders = [folder]
+            paths = [write]
         else:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             spread = df.withColumn(_PART, partition.cast("string")).hint("rebalance", _PART)
             spread.write.partitionBy(_PART).parquet(self._files.path(folder))
-            folders = [f"{folder}/{name}" for name in self._files.names(f"{folder}/{_PART}=*")]
-        self._written.update(folders)
-        return StagedRows(table, df.schema, folders, follows)
+            paths = [f"{write}/{name}" for name in self._files.names(f"{folder}/{_PART}=*")]
+        self._written.add(folder)
+        return StagedRows(table, df.schema, paths, follows)
 
-    def publish(self, staged: StagedRows, keep: Iterable[str] = (), notes: Mapping[str, Any] | None = None) -> None:
-        """Make the table consist of the staged rows and the folders in `keep`.
+    def publish(self, staged: StagedRows, notes: Notes | None = None) -> None:
+        """Make the table consist of the staged rows and `notes` alone.
 
         Raises `FileExistsError` if another writer has published since the rows were staged.
         """
-        old = staged.follows
-        new = Version(old.number + 1, staged.schema.jsonValue(), [*keep, *staged.folders], dict(notes or {}))
-        self._files.create_text(f"{staged.table}/versions/{new.number:012d}.json", json.dumps(asdict(new)))
-        self._superseded.update(set(old.folders) - set(new.folders))
+        self._commit(staged, staged.paths, notes or {})
 
-    def publish_more(
-        self, staged: StagedRows, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Add staged rows and notes to the table, dropping only the partitions in `replacing`."""
+    def amend(self, staged: StagedRows, keep: Iterable[str] | None = None, notes: Notes | None = None) -> None:
+        """Like `publish`, but the table keeps its other notes and its paths: all, or those in `keep`."""
         old = staged.follows
         if old.number and _column_types(StructType.fromJson(old.schema)) != _column_types(staged.schema):
             raise ValueError(f"The new rows of {staged.table} have other columns than the stored ones")
-        keep = (name for name in old.folders if partition_of(name) not in replacing)
-        self.publish(staged, keep, {**old.notes, **(notes or {})})
+        self._commit(staged, [*(old.paths if keep is None else keep), *staged.paths], {**old.notes, **(notes or {})})
 
     def replace(self, table: str, df: DataFrame, partition: Column | None = None) -> DataFrame:
         """Replace the table's rows, forget its notes, and return the stored rows."""
@@ -152,37 +161,35 @@ class Warehouse:
         self.publish(staged)
         return self.read_staged(staged)
 
-    def append(self, table: str, df: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+    def append(self, table: str, df: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows to an unpartitioned table without touching its files, and return the added rows."""
         staged = self.stage(table, df)
-        self.publish_more(staged, notes=notes)
+        self.amend(staged, notes=notes)
         return self.read_staged(staged)
 
-    def replace_partitions(
-        self,
-        table: str,
-        df: DataFrame,
-        partition: Column,
-        partitions: Collection[str],
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Replace the listed partitions by the rows of `df`. One that gets no rows is emptied."""
-        self.publish_more(self.stage(table, df, partition), partitions, notes)
-
     def drop_superseded(self) -> None:
         """Remove the folders that this object both wrote and replaced. Frames that read them stop working.
 
-        Folders from earlier runs are never removed; that is left to the storage's retention rules.
+        Folders from earlier runs are never removed.
         """
         for folder in self._superseded & self._written:
             self._files.remove(folder)
         self._written -= self._superseded
         self._superseded.clear()
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*map(self._files.path, folders), recursiveFileLookup=True)
+    def _commit(self, staged: StagedRows, paths: list[str], notes: Notes) -> None:
+        new = Version(staged.follows.number + 1, staged.schema.jsonValue(), paths, dict(notes))
+        self._files.create_text(f"{staged.table}/versions/{new.number:012d}.json", json.dumps(asdict(new)))
+        unused = set(map(_write_of, staged.follows.paths)) - set(map(_write_of, paths))
+        self._superseded.update(f"{staged.table}/data/{write}" for write in unused)
+
+    def _scan(self, table: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        places = (self._files.path(f"{table}/data/{path}") for path in paths)
+        return self.spark.read.schema(schema).parquet(*places, recursiveFileLookup=True)
+
+
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -29,6 +29,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for costly work on each row: a table too small to occupy every core is dealt out first.
+
+    That shuffles at most one split per core. A larger table is scanned as it lies.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.select().rdd.getNumPartitions() < cores else table
+
+
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but a declared column that the files lack is absent instead of silently null."""
     stored = {column.lower() for column in spark.read.parquet(_path(data_dir, name)).columns}

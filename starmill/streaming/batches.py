@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmill.sinks.increments import FoldedTable, compact_small_writes
 from starmill.sinks.warehouse import Warehouse
 
+BATCHES_PER_COMPACTION = 32
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -30,6 +33,13 @@ class Batch:
         """Append rows, unless an earlier attempt at this batch did."""
         if not self.is_in(table):
             self.warehouse.append(table, df, self.notes)
+            if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+                compact_small_writes(self.warehouse, table)
+
+    def upsert(self, table: FoldedTable, df: DataFrame) -> None:
+        """Fold rows into a table, unless an earlier attempt at this batch did."""
+        if not self.is_in(table.name):
+            table.upsert(df, self.notes)
 
 
 def batch_writer(

@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.operators.changes import is_delete, latest_per_key
-from starmill.plans.dimension_updates import DIRECTORY_BUCKETS, extend_categories
+from starmill.plans.dimension_updates import extend_categories, read_extended
 from starmill.plans.scope import food_businesses
 from starmill.plans.star import categories_table
-from starmill.sinks.merge import fold_into, key_bucket
+from starmill.schemas import CHANGE
+from starmill.sinks.increments import FoldedTable
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table, read_tables
-from starmill.streaming.batches import Batch, batch_writer
+from starmill.streaming.batches import batch_writer
 from starmill.streaming.replay import replay
 
-CURRENT_BUSINESSES = "business_current"
 CURRENT_VALUES = ("name", "city", "categories", "stars")
 
 
-def business_current_writer(
-    changes: DataFrame, warehouse: Warehouse, buckets: int = DIRECTORY_BUCKETS
-) -> DataStreamWriter:
-    """Upsert each business's latest state into `business_current`.
+def current_businesses(warehouse: Warehouse) -> FoldedTable:
+    """The latest state of every business that the change stream has mentioned."""
+    latest = partial(latest_per_key, keys=["business_id"], order=["changed_at", "last_change_id"])
+    return FoldedTable(warehouse, "business_current", latest)
+
+
+def business_current_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert streamed changes into `current_businesses`.
 
     A deleted business stays as a marked row, so that an older change arriving later can't revive it.
     """
@@ -36,23 +40,17 @@ def business_current_writer(
         is_delete().alias("deleted"),
         *(F.when(~is_delete(), F.col(name)).alias(name) for name in CURRENT_VALUES),
     )
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["business_id"], ["changed_at", "last_change_id"])
-
-    def upsert(batch: Batch) -> None:
-        bucket = key_bucket("business_id", buckets)
-        fold_into(warehouse, CURRENT_BUSINESSES, batch.rows, latest, bucket, batch.notes)
-
-    warehouse.ensure(CURRENT_BUSINESSES, states.schema)
-    return batch_writer(states, warehouse, CURRENT_BUSINESSES, upsert)
+    table = current_businesses(warehouse)
+    warehouse.ensure(table.name, states.schema)
+    return batch_writer(states, warehouse, table.name, lambda batch: batch.upsert(table, batch.rows))
 
 
 def stream_business_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of each changed business from a change stream that arrives out of order."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(business_current_writer, warehouse=warehouse), read_table(spark, data_dir, "business_changes"))
-    return warehouse.read(CURRENT_BUSINESSES)
+    changes = read_table(spark, data_dir, "business_changes").select(*CHANGE.names, "business_id", *CURRENT_VALUES)
+    replay(partial(business_current_writer, warehouse=warehouse), changes)
+    return current_businesses(warehouse).read()
 
 
 def category_keys_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -69,5 +67,5 @@ def stream_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     warehouse.replace("categories", categories_table(food_businesses(businesses)))
-    replay(partial(category_keys_writer, warehouse=warehouse), changes)
-    return warehouse.read_marking_appended("categories", "is_new")
+    replay(partial(category_keys_writer, warehouse=warehouse), changes.select("op", "business_id", "categories"))
+    return read_extended(warehouse, "categories")

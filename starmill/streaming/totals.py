@@ -1,4 +1,4 @@
-"""Streams that keep stored totals current. A batch rewrites only the partitions that it touches."""
+"""Streams that keep stored totals current. Each batch is summed by itself and added to what is stored."""
 
 from __future__ import annotations
 
@@ -9,47 +9,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.measures import total
-from starmill.functions.times import hour_start, month_label
-from starmill.operators.calendar import month_counts
+from starmill.functions.times import hour_start
+from starmill.operators.calendar import with_year_and_month
 from starmill.operators.changes import CHANGE_ORDER, is_delete
 from starmill.operators.feeds import align, restrict_to
 from starmill.operators.frames import union_all
-from starmill.plans.dimension_updates import DIRECTORY_BUCKETS
-from starmill.plans.ingest import parse_checkin_lines
+from starmill.plans.ingest import parse_checkin_lines, parsed_once
 from starmill.plans.scope import checkin_stamps
 from starmill.runtime import materialize, run_together
-from starmill.schemas import REVIEW_CHANGE
-from starmill.sinks.merge import fold_into, key_bucket
+from starmill.schemas import CHANGE, REVIEW_CHANGE
+from starmill.sinks.increments import FoldedTable
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.records import bad_records, good_records
 from starmill.sources.tables import read_table, read_tables
 from starmill.streaming.batches import Batch, batch_writer
 from starmill.streaming.replay import replay
 
-CHECKIN_MONTHS = "checkin_months"
 CHECKIN_REJECTS = "checkin_months_rejected"
-RATING_TOTALS = "rating_totals"
 RATING_LEDGER = "rating_ledger"
-CHANGE_LATENESS = "change_lateness"
 
 
-def checkin_months_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add the check-ins in a stream of JSON `line`s to `checkin_months`, and quarantine the bad lines."""
-
-    def counted(parsed: DataFrame) -> DataFrame:
-        return month_counts(checkin_stamps(good_records(parsed)), "business_id", "n_checkins")
+def checkin_months(warehouse: Warehouse) -> FoldedTable:
+    """The number of check-ins per business, year and month."""
 
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy("business_id", "year", "month").agg(F.sum("n_checkins").alias("n_checkins"))
 
+    return FoldedTable(warehouse, "checkin_months", summed)
+
+
+def checkin_months_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Add the check-ins in a stream of JSON `line`s to `checkin_months`, and quarantine the bad lines."""
+    table = checkin_months(warehouse)
+
+    def visits(parsed: DataFrame) -> DataFrame:
+        return with_year_and_month(checkin_stamps(good_records(parsed))).withColumn("n_checkins", F.lit(1))
+
     def add(batch: Batch) -> None:
-        parsed = materialize(batch.rows)
+        parsed = parsed_once(batch.rows)
         batch.append(CHECKIN_REJECTS, bad_records(parsed))
-        fold_into(warehouse, CHECKIN_MONTHS, counted(parsed), summed, F.col("year"), batch.notes)
+        batch.upsert(table, visits(parsed))
 
     stream = parse_checkin_lines(lines)
-    warehouse.ensure(CHECKIN_MONTHS, counted(stream).schema)
-    return batch_writer(stream, warehouse, CHECKIN_MONTHS, add)
+    warehouse.ensure(table.name, table.fold(visits(stream)).schema)
+    return batch_writer(stream, warehouse, table.name, add)
 
 
 def stream_checkin_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,40 +60,46 @@ def stream_checkin_months(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "checkin_lines").select("line")
     replay(partial(checkin_months_writer, warehouse=warehouse), lines, file_format="text")
-    return warehouse.read(CHECKIN_MONTHS)
+    return checkin_months(warehouse).read()
+
+
+def business_ratings(warehouse: Warehouse) -> FoldedTable:
+    """Each reviewed business's `n_reviews`, and the number and the sum of their stars."""
+
+    def summed(shares: DataFrame) -> DataFrame:
+        return (
+            shares.where("business_id IS NOT NULL")
+            .groupBy("business_id")
+            .agg(*(total(name).alias(name) for name in ("n_reviews", "n_ratings", "star_sum")))
+            .where("n_reviews != 0 OR n_ratings != 0 OR star_sum != 0")
+        )
 
+    return FoldedTable(warehouse, "rating_totals", summed)
 
-def start_rating_totals(reviews: DataFrame, warehouse: Warehouse, buckets: int = DIRECTORY_BUCKETS) -> None:
+
+def start_rating_totals(reviews: DataFrame, warehouse: Warehouse) -> None:
     """Store each business's starting totals, and the ledger that says what each review contributes."""
+    table = business_ratings(warehouse)
     ledger = _ledger_entries(align(reviews, REVIEW_CHANGE).withColumn("op", F.lit("insert")))
-    totals = _sum_contributions(ledger.withColumn("sign", F.lit(1)))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(RATING_LEDGER, ledger),
-        lambda: warehouse.replace(RATING_TOTALS, totals, key_bucket("business_id", buckets)),
+        lambda: warehouse.replace(table.name, table.fold(_contributions(ledger.withColumn("sign", F.lit(1))))),
     )
 
 
-def rating_totals_writer(
-    changes: DataFrame, warehouse: Warehouse, buckets: int = DIRECTORY_BUCKETS
-) -> DataStreamWriter:
-    """Correct `rating_totals` by a stream of review changes.
+def rating_totals_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Correct `business_ratings` by a stream of review changes.
 
     A change that is newer than its review's last ledger entry takes back that entry's contribution and
     adds its own, so nothing is recounted. The ledger is narrow and only appended to.
     """
 
-    def summed(totals: DataFrame) -> DataFrame:
-        sums = (total(name).alias(name) for name in ("n_reviews", "n_ratings", "star_sum"))
-        return totals.groupBy("business_id").agg(*sums).where("n_reviews > 0")
-
     def correct(batch: Batch) -> None:
         moves = materialize(_effective_changes(warehouse.read(RATING_LEDGER), batch.rows))
+        signed = moves.selectExpr("stack(2, -1, old, 1, new) AS (sign, entry)").select("sign", "entry.*")
+        batch.upsert(business_ratings(warehouse), _contributions(signed))
         # The ledger is written last, because a second attempt derives the same moves from the old one.
-        if not batch.is_in(RATING_TOTALS):
-            signed = moves.selectExpr("stack(2, -1, old, 1, new) AS (sign, entry)").select("sign", "entry.*")
-            bucket = key_bucket("business_id", buckets)
-            fold_into(warehouse, RATING_TOTALS, _sum_contributions(signed), summed, bucket, batch.notes)
         batch.append(RATING_LEDGER, moves.select("review_id", "new.*"))
 
     return batch_writer(_ledger_entries(changes), warehouse, RATING_LEDGER, correct)
@@ -114,11 +123,14 @@ def _effective_changes(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _sum_contributions(signed: DataFrame) -> DataFrame:
-    sign, stars = F.col("sign").cast("long"), F.col("stars")
-    sums = {"n_reviews": sign, "n_ratings": F.when(stars.isNotNull(), sign), "star_sum": sign * stars}
-    owned = signed.where("business_id IS NOT NULL")
-    return owned.groupBy("business_id").agg(*(total(value).alias(name) for name, value in sums.items()))
+def _contributions(signed: DataFrame) -> DataFrame:
+    """What ledger entries add to their business's totals, or take from them if their `sign` is -1."""
+    return signed.selectExpr(
+        "business_id",
+        "sign AS n_reviews",
+        "IF(stars IS NULL, 0, sign) AS n_ratings",
+        "sign * CAST(stars AS BIGINT) AS star_sum",
+    )
 
 
 def stream_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +138,23 @@ def stream_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     reviews, changes = read_tables(spark, data_dir, "reviews", "review_changes")
     start_rating_totals(reviews, warehouse)
-    replay(partial(rating_totals_writer, warehouse=warehouse), changes)
-    totals = warehouse.read(RATING_TOTALS)
+    replay(partial(rating_totals_writer, warehouse=warehouse), changes.drop("text"))
+    totals = business_ratings(warehouse).read()
     return totals.select("business_id", "n_reviews", F.try_divide("star_sum", "n_ratings").alias("avg_stars"))
 
 
+def change_lateness(warehouse: Warehouse) -> FoldedTable:
+    """The numbers of all and of late changes, and the last receipt, per hour of event time and op."""
+
+    def per_hour(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_changes", "n_late"))
+        return rows.groupBy("hour_start", "op").agg(*sums, F.max("last_received_at").alias("last_received_at"))
+
+    return FoldedTable(warehouse, "change_lateness", per_hour)
+
+
 def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_hours: int = 24) -> DataStreamWriter:
-    """Count each distinct change in `change_lateness`, under the hour in which it happened and its op."""
+    """Count each distinct streamed change in `change_lateness`. The state store remembers the ids seen."""
     late = F.expr(f"received_at > changed_at + INTERVAL {late_after_hours} HOURS")
     arrivals = changes.select(
         "change_id",
@@ -143,20 +165,14 @@ def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_
         F.col("received_at").alias("last_received_at"),
     )
     first_seen = arrivals.dropDuplicates(["change_id"]).drop("change_id")
-
-    def per_hour(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n_changes", "n_late"))
-        return rows.groupBy("hour_start", "op").agg(*sums, F.max("last_received_at").alias("last_received_at"))
-
-    def add(batch: Batch) -> None:
-        fold_into(warehouse, CHANGE_LATENESS, batch.rows, per_hour, month_label("hour_start"), batch.notes)
-
-    warehouse.ensure(CHANGE_LATENESS, first_seen.schema)
-    return batch_writer(first_seen, warehouse, CHANGE_LATENESS, add)
+    table = change_lateness(warehouse)
+    warehouse.ensure(table.name, first_seen.schema)
+    return batch_writer(first_seen, warehouse, table.name, lambda batch: batch.upsert(table, batch.rows))
 
 
 def stream_change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the review change feed per hour of event time: how much arrives, and how much over a day late."""
     warehouse = Warehouse.scratch(spark)
-    replay(partial(change_lateness_writer, warehouse=warehouse), read_table(spark, data_dir, "review_changes"))
-    return warehouse.read(CHANGE_LATENESS)
+    changes = read_table(spark, data_dir, "review_changes").select(*CHANGE.names)
+    replay(partial(change_lateness_writer, warehouse=warehouse), changes)
+    return change_lateness(warehouse).read()
