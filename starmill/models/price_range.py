@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.lists import distinct_pieces
 from starmill.functions.literals import plain_word
 from starmill.plans.scope import food_businesses
-from starmill.runtime import materialize, measured, report
+from starmill.runtime import materialize, measured, report, write_scratch
 from starmill.schemas import PLAIN_ATTRIBUTES
 from starmill.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def predict_ranges(examples: DataFrame) -> DataFrame:
     examples, overall = measured(examples, materialize, **counts)
 
     sightings = examples.select("business_id", "stated_range", F.explode_outer("traits").alias("trait"))
-    per_trait = materialize(sightings.groupBy("trait").agg(*(count.alias(name) for name, count in counts.items())))
+    per_trait = write_scratch(sightings.groupBy("trait").agg(*(count.alias(name) for name, count in counts.items())))
     is_stated = "CAST(stated_range IS NOT NULL AS INT)"
     others_with_trait = f"{' + '.join(counts)} - {is_stated}"
 

@@ -38,7 +38,8 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     tasks = 1 + size["rows"] // PROFILES_PER_TASK
     points = profiles.withColumn("features", array_to_vector("profile"))
     arranged = points.repartition(tasks, "business_id").sortWithinPartitions("business_id")
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="cluster").fit(arranged)
+    # The default block solver fails if there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="cluster").fit(arranged)
 
     centres = model.clusterCenters()
     by_peak = sorted(range(len(centres)), key=lambda cluster: (centres[cluster].argmax(), tuple(centres[cluster])))

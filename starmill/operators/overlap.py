@@ -27,10 +27,10 @@ def nearest_by_overlap(
 ) -> DataFrame:
     """Up to `count` rows of `item`, `position`, `other`, `n_shared` and `similarity` per item.
 
-    `memberships` has two columns, item and member. Partners share at least `min_shared` members and are
-    ranked by similarity, then shared members, then id. `hub_degree` and `tile` only shape the work.
+    `memberships` holds distinct pairs of item and member. Partners share at least `min_shared` members and
+    are ranked by similarity, then shared members, then id. `hub_degree` and `tile` only shape the work.
     """
-    edges = materialize(memberships.toDF("item", "member").distinct())
+    edges = materialize(memberships.toDF("item", "member"))
     members = materialize(edges.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1"))
     busiest = members.where(F.col("degree") > hub_degree).orderBy(F.desc("degree"), "member").limit(_MAX_HUBS)
     hubs = [row.member for row in busiest.collect()]

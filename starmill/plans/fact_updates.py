@@ -14,7 +14,7 @@ from starmill.operators.asof import as_of_join
 from starmill.operators.calendar import MONTHS, month_matrix
 from starmill.operators.changes import is_delete, latest_per_key
 from starmill.operators.dimensions import attach_key
-from starmill.operators.feeds import exclude, restrict_to
+from starmill.operators.feeds import exclude, likely_matches, restrict_to
 from starmill.operators.frames import union_all
 from starmill.plans import star
 from starmill.plans.dimension_updates import extend_dimension
@@ -117,10 +117,7 @@ def month_table_increment(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def append_new_tips(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Append each distinct delivered tip that the `tips` table doesn't hold, and return the appended rows."""
-    # Most stored tips drop out by hash, so that only likely matches are compared in full.
-    digest = F.xxhash64(*TIP.names).alias("_hash")
-    stored = warehouse.read("tips").select("*", digest)
-    lookalikes = restrict_to(stored, delivered.select(digest).distinct(), "_hash").drop("_hash")
+    lookalikes = likely_matches(warehouse.read("tips"), delivered, TIP.names)
     unseen = (
         union_all([delivered.withColumn("stored", F.lit(False)), lookalikes.withColumn("stored", F.lit(True))])
         .groupBy(*TIP.names)

@@ -33,7 +33,7 @@ def shared_audience_businesses(spark: SparkSession, data_dir: str, count: int =
     An audience is the set of a business's review authors, and `similarity` is shared over combined authors.
     """
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
-    visits = signed_reviews(reviews).select("business_id", "user_id")
+    visits = signed_reviews(reviews).select("business_id", "user_id").distinct()
     audiences = restrict_to(visits, food_businesses(businesses), "business_id")
     nearest = nearest_by_overlap(audiences, count, min_shared)
     return nearest.withColumnsRenamed({"item": "business_id", "other": "other_id"})

@@ -9,6 +9,7 @@ from starmill.functions.lists import distinct_pieces
 from starmill.functions.literals import plain_word
 from starmill.functions.measures import pooled_mean, total
 from starmill.operators.asof import as_of_join
+from starmill.operators.feeds import likely_matches
 from starmill.operators.frames import top_per_group
 from starmill.operators.nested import unpivot_struct
 from starmill.plans.scope import feedback, feedback_totals, food_businesses, kept_businesses, rating_totals
@@ -114,6 +115,7 @@ def tip_prior_review(spark: SparkSession, data_dir: str) -> DataFrame:
     tips, reviews = read_tables(spark, data_dir, "tips", "reviews")
     keys = ["business_id", "user_id"]
     dated = reviews.where("date IS NOT NULL").select(*keys, "date", "review_id", "stars")
-    matched = as_of_join(tips.select(*keys, "date", "text"), dated, keys, "date", "review_id", "review")
+    candidates = likely_matches(dated, tips, keys)
+    matched = as_of_join(tips.select(*keys, "date", "text"), candidates, keys, "date", "review_id", "review")
     days_since = F.datediff("date", "review.date").alias("days_since")
     return matched.select(*keys, "date", "text", "review.review_id", "review.stars", days_since)

@@ -9,7 +9,7 @@ from starmill.functions.literals import plain_word
 from starmill.operators.dimensions import attach_key, extract_dimension
 from starmill.plans import star
 from starmill.plans.scope import feedback, food_businesses, kept_businesses
-from starmill.runtime import measured, report, run_together
+from starmill.runtime import measured, report, run_together, write_scratch
 from starmill.schemas import LOCATION_COLUMNS
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
@@ -98,7 +98,7 @@ def category_bridge_load(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def load_categories(food: DataFrame, warehouse: Warehouse) -> None:
-    categories = star.categories_table(food)
+    categories = write_scratch(star.categories_table(food))
     replace_tables(warehouse, {"categories": categories, "businessCategories": star.category_bridge(food, categories)})
 
 

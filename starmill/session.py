@@ -11,6 +11,11 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams that drop repeats remember every key, which must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites makes building wide projections several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.sinks.increments import FoldedTable, compact_small_writes
@@ -42,6 +43,16 @@ class Batch:
             table.upsert(df, self.notes)
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For use with `batch_writer`.
+
+    `dropDuplicates` would send every copy of a row to one task; an aggregation combines them before the
+    shuffle. In a stream the current time is that of the batch, so a row is new if it has only one time.
+    """
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg(F.expr("min(_batch_time) = max(_batch_time) AS _new")).where("_new").drop("_new")
+
+
 def batch_writer(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Batch], None]
 ) -> DataStreamWriter:
@@ -61,4 +72,5 @@ def batch_writer(
             warehouse.drop_superseded()
             apply(batch)
 
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.root}/{table}/progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return writer.option("checkpointLocation", f"{warehouse.root}/{table}/progress")

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.text import row_digest
 from starmill.operators.feeds import restrict_to
+from starmill.operators.frames import union_all
 from starmill.operators.keys import content_keys
 from starmill.plans.scope import feedback, kept_businesses
 from starmill.plans.star import TIP_ID_PREFIX
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table, read_tables
-from starmill.streaming.batches import Batch, batch_writer
+from starmill.streaming.batches import Batch, batch_writer, first_occurrences
 from starmill.streaming.replay import replay
 
 REVIEW_FEED = "review_feed"
@@ -52,9 +53,18 @@ def tip_dedup_writer(tips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The state store remembers one fingerprint per distinct tip, not its text.
     """
-    first_seen = tips.withColumn("digest", row_digest(*tips.columns)).dropDuplicates(["digest"]).drop("digest")
+    arrivals = tips.select(row_digest(*tips.columns).alias("digest"), F.struct(*tips.columns).alias("tip"))
+    # A row without a tip announces that its fingerprint is new in this batch.
+    stream = union_all([arrivals, first_occurrences(arrivals.select("digest"))])
+
+    def append(batch: Batch) -> None:
+        distinct = batch.rows.groupBy("digest").agg(
+            F.first("tip", ignorenulls=True).alias("tip"), F.bool_or(F.isnull("tip")).alias("is_new")
+        )
+        batch.append(DISTINCT_TIPS, distinct.where("is_new").select("tip.*"))
+
     warehouse.ensure(DISTINCT_TIPS, tips.schema)
-    return batch_writer(first_seen, warehouse, DISTINCT_TIPS, lambda batch: batch.append(DISTINCT_TIPS, batch.rows))
+    return batch_writer(stream, warehouse, DISTINCT_TIPS, append)
 
 
 def stream_tip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

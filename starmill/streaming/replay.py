@@ -55,8 +55,13 @@ def replay(make_writer: Callable[..., DataStreamWriter], *tables: DataFrame, fil
     for arrivals in RUNS:
         for feed in feeds:
             feed.deliver(arrivals)
-        query = make_writer(*(feed.stream() for feed in feeds)).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        run_until_caught_up(make_writer(*(feed.stream() for feed in feeds)))
+
+
+def run_until_caught_up(writer: DataStreamWriter) -> None:
+    """Start or resume a stream, let it take everything that has arrived, and stop it."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

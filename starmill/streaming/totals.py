@@ -22,7 +22,7 @@ from starmill.sinks.increments import FoldedTable
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.records import bad_records, good_records
 from starmill.sources.tables import read_table, read_tables
-from starmill.streaming.batches import Batch, batch_writer
+from starmill.streaming.batches import Batch, batch_writer, first_occurrences
 from starmill.streaming.replay import replay
 
 CHECKIN_REJECTS = "checkin_months_rejected"
@@ -154,7 +154,7 @@ def change_lateness(warehouse: Warehouse) -> FoldedTable:
 
 
 def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_hours: int = 24) -> DataStreamWriter:
-    """Count each distinct streamed change in `change_lateness`. The state store remembers the ids seen."""
+    """Count each distinct streamed change in `change_lateness`, however often it is delivered."""
     late = F.expr(f"received_at > changed_at + INTERVAL {late_after_hours} HOURS")
     arrivals = changes.select(
         "change_id",
@@ -164,7 +164,7 @@ def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_
         late.cast("long").alias("n_late"),
         F.col("received_at").alias("last_received_at"),
     )
-    first_seen = arrivals.dropDuplicates(["change_id"]).drop("change_id")
+    first_seen = first_occurrences(arrivals).drop("change_id")
     table = change_lateness(warehouse)
     warehouse.ensure(table.name, first_seen.schema)
     return batch_writer(first_seen, warehouse, table.name, lambda batch: batch.upsert(table, batch.rows))

@@ -7,12 +7,12 @@ import pytest
 from starmill.session import build_session
 from starmill.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with clock changes, so that any shift of a zoneless time shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -66,24 +66,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_large(configure):
-    """Plan small tables like large ones: many partitions and no automatic broadcasts."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture

@@ -1,18 +1,49 @@
 """Building input tables and comparing results."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmill.catalog import with_shared_definitions
 from starmill.sources.tables import TABLE_SCHEMAS
 
+# Plans small tables like large ones: many partitions and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow keeps Python workers out of its plan."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same columns, but computing a row raises an error."""
+    return df.repartition(2).where("assert_true(spark_partition_id() < 0) IS NULL")
+
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all raw tables into `folder`. Tables and columns that aren't given are empty and null."""
@@ -67,6 +98,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def final_plan(df: DataFrame) -> str:
-    """The physical plan that adaptive execution ended with."""
+    """Run `df` and return its physical plan, with the changes that adaptive execution made."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

@@ -1,20 +1,30 @@
 """Every job whose result SQL can state is compared with DuckDB: columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmill.catalog import expected_sql, find_jobs
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings
 
 JOBS = {name: job for name, job in find_jobs().items() if expected_sql(job)}
 
+SETTINGS = {"medium_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("tables", ["medium_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, expected_sql(JOBS[name])))
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one set of tables. One small job alone would leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(name: str) -> None:
+        assert_same_table(JOBS[name](spark, data_dir), run_sql(data_dir, expected_sql(JOBS[name])))
+
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_on_odd_rows_in_many_partitions(spark, awkward_dir, as_if_large, name):
-    assert_same_table(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, expected_sql(JOBS[name])))
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
