@@ -16,7 +16,7 @@ JOB_PACKAGES = ("starmill.plans", "starmill.streaming", "starmill.models")
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every function of `(spark, data_dir, ...)` in the job packages, by name."""
+    """Every public function of `(spark, data_dir, ...)` in the job packages, by name."""
     jobs = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -41,4 +41,5 @@ def with_shared_definitions(statement: str) -> str:
 
 
 def _is_job(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    parameters = list(inspect.signature(function).parameters)
+    return not function.__name__.startswith("_") and parameters[:2] == ["spark", "data_dir"]

@@ -19,6 +19,11 @@ def shorten(text: Column, width: int) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(text)
 
 
+def loose_spelling(text: Column | str) -> Column:
+    """The text in lower case and without white space, so that careless spellings of one name are equal."""
+    return F.lower(F.regexp_replace(text, r"[\s\p{Z}]", ""))
+
+
 def words(text: Column | str) -> Column:
     """The lower-case words of a whole text, in order; none for null. Inner hyphens and apostrophes stay."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}++(?:['-]\p{L}++)*+"), 0)

@@ -34,19 +34,20 @@ def business_traits() -> Column:
 
 def predict_ranges(examples: DataFrame) -> DataFrame:
     """Replace the array `traits` by `predicted_range`, learned from the `stated_range` of all other rows."""
-    own = {price: f"CAST(stated_range <=> {price} AS INT)" for price in RANGES}
     counts = {f"n_{price}": F.expr(f"count_if(stated_range = {price})") for price in RANGES}
     examples, overall = measured(examples, materialize, **counts)
-
     sightings = examples.select("business_id", "stated_range", F.explode_outer("traits").alias("trait"))
     per_trait = write_scratch(sightings.groupBy("trait").agg(*(count.alias(name) for name, count in counts.items())))
-    is_stated = "CAST(stated_range IS NOT NULL AS INT)"
-    others_with_trait = f"{' + '.join(counts)} - {is_stated}"
+
+    is_stated = F.isnotnull("stated_range").cast("int")
+    others, others_with_trait = sum(overall.values()) - is_stated, F.expr(" + ".join(counts)) - is_stated
 
     def score(price: int) -> Column:
-        share = f"(({overall[f'n_{price}'] + 1}D - {own[price]}) / ({sum(overall.values()) + len(RANGES)} - {is_stated}))"
-        with_trait = f"(n_{price} - {own[price]} + {SMOOTHING}D * {share}) / ({others_with_trait} + {SMOOTHING}D)"
-        return F.expr(f"ln({share}) + coalesce(sum(ln({with_trait} / {share})), 0)")
+        """The logarithm of the range's share among the others, plus that of each trait's lift."""
+        own = F.col("stated_range").eqNullSafe(price).cast("int")
+        share = (overall[f"n_{price}"] + 1 - own) / (others + len(RANGES))
+        share_with_trait = (F.col(f"n_{price}") - own + SMOOTHING * share) / (others_with_trait + SMOOTHING)
+        return F.ln(share) + F.zeroifnull(F.sum(F.ln(share_with_trait / share)))
 
     scored = (
         sightings.join(per_trait, "trait", "left")

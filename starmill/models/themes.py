@@ -68,7 +68,9 @@ def discover_themes(
     return dimension.union(found), tags.drop("features", "topicDistribution", "shares")
 
 
-def review_themes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, themes: int = 12) -> DataFrame:
+def review_themes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, themes: int = 12
+) -> DataFrame:
     """Discover recurring themes in review and tip text, and tag every fact with its strongest one.
 
     The dimension `theme` holds each theme's label and leading terms. `review_theme` links it to the facts

@@ -12,10 +12,12 @@ steps than repeated substitution.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime import materialize, measured, report
+from starmill.runtime import materialize, measured, report, run_together
 
 EDGES_PER_BLOCK = 2_048
 MAX_STEPS = 500
@@ -26,19 +28,18 @@ def solve_bipartite(
 ) -> DataFrame:
     """`left` with each node's `value` added.
 
-    `edges` has `left`, `right` and `weight`; the node frames have `node`, `degree`, `diagonal` and `load`.
+    `edges` has `left`, `right` and `weight`; the node frames have `name`, `degree`, `diagonal` and `load`.
     The values solve the system exactly for loads that differ from the given ones by at most `tolerance`.
 
     Edges are cached once per direction, in lists of about `block`, so a step shuffles only values and
     partial sums, and a node with a third of all edges is spread over many tasks. Each step is stored in
     the shared folder; only three numbers per step leave the cluster.
     """
-    blocks = F.ceil(F.col("degree") / block).cast("int")
-    left, right = (materialize(nodes.withColumn("blocks", blocks)) for nodes in (left, right))
+    left, right = run_together(edges.sparkSession, *(partial(_numbered, nodes, block) for nodes in (left, right)))
     edges = materialize(
-        edges.join(left.selectExpr("node AS left", "blocks AS left_blocks"), "left").join(
-            right.selectExpr("node AS right", "blocks AS right_blocks", "diagonal", "load"), "right"
-        )
+        edges.join(left.selectExpr("name AS left", "node AS left_node", "blocks AS left_blocks"), "left")
+        .join(right.selectExpr("name AS right", "node AS right_node", "blocks AS right_blocks", "*"), "right")
+        .select("left_node", "left_blocks", "right_node", "right_blocks", "weight", "diagonal", "load")
     )
     outward = _edge_lists(edges, "left", "right", "weight")
     inward = _edge_lists(edges, "right", "left", "weight / diagonal")
@@ -47,13 +48,19 @@ def solve_bipartite(
     finally:
         outward.unpersist()
         inward.unpersist()
-    return solved.select(*left.drop("blocks").columns, "value")
+    return solved.select(*left.drop("node", "blocks").columns, "value")
+
+
+def _numbered(nodes: DataFrame, block: int) -> DataFrame:
+    """Add a `node` number, which is cheaper to shuffle than a name, and the number of the node's edge lists."""
+    blocks = F.ceil(F.col("degree") / block).cast("int")
+    return materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "blocks": blocks}))
 
 
 def _edge_lists(edges: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-    neighbour = F.expr(f"struct({target} AS node, {target}_blocks AS blocks, {weight} AS weight)")
+    neighbour = F.expr(f"struct({target}_node AS node, {target}_blocks AS blocks, {weight} AS weight)")
     return (
-        edges.groupBy(F.col(source).alias("node"), F.expr(f"pmod(hash({target}), {source}_blocks) AS block"))
+        edges.groupBy(F.expr(f"{source}_node AS node"), F.expr(f"pmod(hash({target}_node), {source}_blocks) AS block"))
         .agg(F.collect_list(neighbour).alias("neighbours"))
         .sortWithinPartitions("node", "block")
         .persist()
@@ -73,7 +80,7 @@ def _send(signals: DataFrame, edge_lists: DataFrame) -> DataFrame:
 
 def _starting_state(edges: DataFrame, left: DataFrame, tolerance: float) -> DataFrame:
     """All values zero. Each left node takes over its share of its neighbours' loads and tolerances."""
-    shares = edges.groupBy(F.col("left").alias("node")).agg(
+    shares = edges.groupBy(F.col("left_node").alias("node")).agg(
         F.expr("sum(weight / diagonal) AS share"), F.expr("sum(weight / diagonal * load) AS shared_load")
     )
     return left.join(shares, "node").selectExpr(

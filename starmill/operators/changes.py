@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.feeds import exclude, restrict_to
+from starmill.operators.feeds import likely_matches, restrict_to
 from starmill.operators.frames import top_per_group, union_all
 from starmill.operators.slices import Timeline
+from starmill.runtime import write_scratch
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -35,9 +36,27 @@ def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame
     return winners.where("_applied IS NULL").drop("_applied")
 
 
-def apply_changes(records: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
-    """The records that exist after `deciding`, which holds at most one change per key."""
-    return exclude(records, deciding, key).unionByName(deciding.where(~is_delete()).select(*records.columns))
+def with_effect(records: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Each distinct change with its `n_deliveries` and its `effect` on the record as it stood just before.
+
+    The effect is 'created', 'changed', 'unchanged', 'deleted', 'revived' or 'nothing_to_delete'.
+    Records are compared by fingerprint, so that their text is never shuffled.
+    """
+    state = F.sha2(F.to_json(F.struct(*records.columns)), 256)
+    logged = changes.groupBy(key, "op", *CHANGE_ORDER, F.when(~is_delete(), state).otherwise("").alias("_state"))
+    starts = likely_matches(records, changes, [key]).select(key, state.alias("_state"))
+    events = write_scratch(union_all([logged.agg(F.count("*").alias("n_deliveries")), starts]))
+    steps = Timeline.of(events, [key], CHANGE_ORDER).with_previous("_before", F.col("_state")).rows()
+
+    before = F.col("_before")
+    effect = (
+        F.when(is_delete(), F.when(before != "", "deleted").otherwise("nothing_to_delete"))
+        .when(before.isNull(), "created")
+        .when(before == "", "revived")
+        .when(before == F.col("_state"), "unchanged")
+        .otherwise("changed")
+    )
+    return steps.where("op IS NOT NULL").withColumn("effect", effect).drop("_state", "_before")
 
 
 def version_history(records: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

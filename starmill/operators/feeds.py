@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,16 +33,28 @@ def restrict_to(facts: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     return facts.join(kept.select(key), key, "left_semi").select(*facts.columns)
 
 
+def exclude(facts: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The facts whose `key` doesn't occur in `unwanted`."""
+    return facts.join(unwanted.select(key), key, "left_anti").select(*facts.columns)
+
+
 def likely_matches(df: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of `df` that equal a row of `wanted` in `columns`, nulls equal, and rarely a few others.
 
     It thins out a large table before an exact comparison. Only the 64-bit hashes of `wanted` are stored,
     so Spark knows their true size and can often filter `df` in its scan.
     """
-    digest = F.xxhash64(*columns).alias("_hash")
-    return restrict_to(df.select("*", digest), write_scratch(wanted.select(digest).distinct()), "_hash").drop("_hash")
+    return _with_hash_in(df, columns, wanted.select(_hash(columns)).distinct())
 
 
-def exclude(facts: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The facts whose `key` doesn't occur in `unwanted`."""
-    return facts.join(unwanted.select(key), key, "left_anti").select(*facts.columns)
+def likely_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `likely_matches`, for the rows that equal another row of `df` itself in `columns`."""
+    return _with_hash_in(df, columns, df.groupBy(_hash(columns)).count().where("count > 1").drop("count"))
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*columns).alias("_hash")
+
+
+def _with_hash_in(df: DataFrame, columns: Sequence[str], hashes: DataFrame) -> DataFrame:
+    return restrict_to(df.select("*", _hash(columns)), write_scratch(hashes), "_hash").drop("_hash")

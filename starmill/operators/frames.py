@@ -37,6 +37,15 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def use_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a scanned or materialized table before costly work on each row, if it would leave cores idle.
+
+    That shuffles less than one split per core. A larger table stays as it lies.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.select().rdd.getNumPartitions() < cores else stored
+
+
 def repeat_rows(df: DataFrame, times: str, name: str, block: int = 50_000) -> DataFrame:
     """Repeat each row as often as its positive column `times` says, numbering the repeats from 1 in `name`.
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import union_all
+from starmill.operators.frames import union_all, use_all_cores
 from starmill.runtime import materialize, measured
 
 EARTH_RADIUS_METRES = 6_371_000
@@ -86,7 +86,7 @@ def _search(
     drops the pair in view of what its level found.
     """
     points = materialize(points)
-    seekers = points.select(*identity, *_AXES)
+    seekers = use_all_cores(points.select(*identity, *_AXES))
     for axis in _AXES:
         span = f"sequence(floor(({axis} - {_RADIUS}D) / 4), floor(({axis} + {_RADIUS}D) / 4))"
         seekers = seekers.selectExpr("*", f"explode({span}) AS near_{axis}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import month_label
 from starmill.operators.asof import as_of_join
 from starmill.operators.calendar import MONTHS, month_matrix
-from starmill.operators.changes import is_delete, latest_per_key
+from starmill.operators.changes import CHANGE_ORDER, is_delete, latest_per_key
 from starmill.operators.dimensions import attach_key
 from starmill.operators.feeds import exclude, likely_matches, restrict_to
 from starmill.operators.frames import union_all
@@ -197,7 +197,7 @@ def review_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     values = F.struct("city", "categories", F.col("stars").alias("business_stars"))
     versions = union_all(
         [
-            business_changes.select("business_id", "changed_at", "change_id", F.when(~is_delete(), values).alias("was")),
+            business_changes.select("business_id", *CHANGE_ORDER, F.when(~is_delete(), values).alias("was")),
             businesses.select("business_id", values.alias("was")),
         ]
     )

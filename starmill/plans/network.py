@@ -49,12 +49,12 @@ def business_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(reviews.selectExpr("business_id AS left", "user_id AS right").distinct())
 
     def nodes(side: str) -> DataFrame:
-        degrees = edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
+        degrees = edges.groupBy(F.col(side).alias("name")).agg(F.count("*").alias("degree"))
         return degrees.withColumns({"diagonal": F.col("degree"), "load": F.lit(1 - DAMPING)})
 
     weighted = edges.withColumn("weight", F.lit(DAMPING))
     solved = solve_bipartite(weighted, nodes("left"), nodes("right"), tolerance=SCORE_ERROR * (1 - DAMPING))
-    return solved.selectExpr("node AS business_id", "degree AS n_reviewers", "value * degree AS score")
+    return solved.selectExpr("name AS business_id", "degree AS n_reviewers", "value * degree AS score")
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def nodes(side: str, sign: int) -> DataFrame:
         n_ratings, star_sum = F.sum("weight"), F.sum("star_sum")
-        return edges.groupBy(F.col(side).alias("node")).agg(
+        return edges.groupBy(F.col(side).alias("name")).agg(
             F.count("*").alias("degree"),
             (n_ratings + SHRINKAGE).alias("diagonal"),
             (sign * (star_sum - overall["mean"] * n_ratings)).alias("load"),
@@ -84,4 +84,4 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     # Solving for the users' offsets with their sign reversed gives the normal equations positive weights.
     solved = solve_bipartite(edges, nodes("left", 1), nodes("right", -1), tolerance=STAR_ERROR * SHRINKAGE)
     adjusted = (overall["mean"] + F.col("value")).alias("adjusted_stars")
-    return solved.select(F.col("node").alias("business_id"), "n_ratings", "raw_stars", adjusted)
+    return solved.select(F.col("name").alias("business_id"), "n_ratings", "raw_stars", adjusted)

@@ -40,11 +40,11 @@ def nearby_competitors(spark: SparkSession, data_dir: str, metres: float = 500)
     around = materialize(sums_within(points, list(shares), metres))
 
     others = {name: F.col(name) - share for name, share in shares.items()}
-    infinite = F.when(others["rising"] > 0, math.inf).otherwise(0) - F.when(others["falling"] > 0, math.inf).otherwise(0)
+    rising, falling = (F.when(others[sign] > 0, math.inf).otherwise(0) for sign in ("rising", "falling"))
     return food.join(around, COORDINATES).select(
         "business_id",
         others["businesses"].alias("n_neighbours"),
-        F.try_divide(others["star_sum"] + infinite, others["rated"]).alias("neighbour_stars"),
+        F.try_divide(others["star_sum"] + rising - falling, others["rated"]).alias("neighbour_stars"),
     )
 
 

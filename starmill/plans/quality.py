@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.lists import split_list
 from starmill.functions.measures import total, total_if
-from starmill.operators.changes import latest_per_key
+from starmill.operators.changes import latest_per_key, with_effect
+from starmill.operators.feeds import likely_repeats
 from starmill.operators.frames import union_all
+from starmill.operators.profiles import profile_columns
 from starmill.plans.scope import feedback, feedback_totals, has_location, is_food
+from starmill.runtime import run_together
 from starmill.schemas import BUSINESS, FOOD_CATEGORIES
 from starmill.sinks.types import DECIMAL_NUMBERS, converted
 from starmill.sinks.warehouse import Warehouse
@@ -34,9 +39,10 @@ LOSSY_COLUMNS = {
     "tips": ("text",),
 }
 
-COMPARED_FIELDS = ("address", "categories", "city", "name", "postal_code", "state")
+# Each change log, with the table that it starts from and their key.
+CHANGE_LOGS = {"business_changes": ("businesses", "business_id"), "review_changes": ("reviews", "review_id")}
 
-_DIGEST_BYTES = 32
+COMPARED_FIELDS = ("address", "categories", "city", "name", "postal_code", "state")
 
 
 def _row(**fields: Column) -> Column:
@@ -117,13 +123,16 @@ def business_rule_violations(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def duplicate_feedback_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reviews and tips that one user submitted more than once for one business and day."""
+    """Find reviews and tips that one user submitted more than once for one business and day.
+
+    A first pass leaves the text unread, so that only the text of suspects is ever shuffled.
+    """
+    occasion = ["is_tip", "business_id", "user_id", "date"]
     return (
-        feedback(*read_tables(spark, data_dir, "reviews", "tips"))
-        .groupBy("business_id", "user_id", "date", "is_tip", "text")
+        likely_repeats(feedback(*read_tables(spark, data_dir, "reviews", "tips")), occasion)
+        .groupBy(*occasion, "text")
         .agg(F.count("*").alias("n_rows"), F.min("review_id").alias("first_review_id"))
         .where("n_rows > 1")
-        .select("is_tip", "business_id", "user_id", "date", "text", "n_rows", "first_review_id")
     )
 
 
@@ -155,41 +164,6 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values, empty texts and the longest text of every flat column, in one scan."""
-    flat = [field for field in table.schema if isinstance(field.dataType, AtomicType)]
-
-    def spelled(field: StructField) -> str:
-        # Adding zero turns -0.0 into 0.0.
-        return f"CAST(`{field.name}`{' + 0D' if isinstance(field.dataType, DoubleType) else ''} AS STRING)"
-
-    cells = table.selectExpr(f"posexplode(array({', '.join(map(spelled, flat))})) AS (position, value)")
-    size, value = F.octet_length("value").cast("long"), F.col("value").cast("binary")
-    # Long values cross the network as their SHA-256. The size keeps a digest apart from a short value.
-    token = F.when(size > 2 * _DIGEST_BYTES, F.unhex(F.sha2(value, 8 * _DIGEST_BYTES))).otherwise(value)
-    values = cells.groupBy("position", size.alias("size"), token).agg(F.count("*").alias("n"))
-    # A placeholder per column makes an empty table report zeros.
-    placeholders = table.sparkSession.range(len(flat), numPartitions=1).selectExpr("CAST(id AS INT) AS position")
-
-    def per_column(constants: list[str] | list[bool]) -> Column:
-        return F.lit(constants)[F.col("position")]
-
-    is_text = per_column([isinstance(field.dataType, StringType) for field in flat])
-    return (
-        union_all([values.select("position", "size", "n"), placeholders])
-        .groupBy("position")
-        .agg(
-            per_column([field.name for field in flat]).alias("column_name"),
-            total("n").alias("n_rows"),
-            total_if(F.isnull("size"), "n").alias("n_null"),
-            F.count("size").alias("n_distinct"),
-            F.when(is_text, total_if(F.col("size") == 0, "n")).alias("n_empty"),
-            F.when(is_text, F.max("size")).alias("max_bytes"),
-        )
-        .drop("position")
-    )
-
-
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every flat source column, to choose keys, null rules and column widths for the warehouse."""
     return union_all(
@@ -240,3 +214,18 @@ def business_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(
         "business_id", status.alias("status"), F.when(status == "changed", differing).alias("changed_fields")
     )
+
+
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the changes of both logs by what their op claims and by what they really did.
+
+    This shows updates that change nothing or revive a deleted record, inserts of records that exist,
+    and, where `n_deliveries` exceeds `n_changes`, changes that were sent again.
+    """
+
+    def audit(log: str, table: str, key: str) -> DataFrame:
+        changes = with_effect(*read_tables(spark, data_dir, table, log), key)
+        kinds = changes.groupBy(F.lit(log).alias("log"), "op", "effect")
+        return kinds.agg(F.count("*").alias("n_changes"), F.sum("n_deliveries").alias("n_deliveries"))
+
+    return union_all(run_together(spark, *(partial(audit, log, *start) for log, start in CHANGE_LOGS.items())))

@@ -11,7 +11,10 @@ used AS (
 ),
 defined AS (
     SELECT reference, id, true AS is_defined
-    FROM (SELECT 'business' AS parent, business_id AS id FROM businesses UNION ALL SELECT 'user', user_id FROM site_users)
+    FROM (
+        SELECT 'business' AS parent, business_id AS id FROM businesses
+        UNION ALL SELECT 'user', user_id FROM site_users
+    )
     JOIN links USING (parent)
 )
 SELECT reference,

@@ -1,6 +1,7 @@
 WITH audiences AS (
     SELECT *, count(*) OVER (PARTITION BY business_id) AS size
-    FROM (SELECT DISTINCT business_id, user_id FROM reviews SEMI JOIN food USING (business_id) WHERE user_id IS NOT NULL)
+    FROM (SELECT DISTINCT business_id, user_id FROM reviews SEMI JOIN food USING (business_id))
+    WHERE user_id IS NOT NULL
 ),
 pairs AS (
     SELECT a.business_id, b.business_id AS other_id, count(*) AS n_shared,

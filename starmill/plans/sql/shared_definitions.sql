@@ -83,6 +83,11 @@ stamps AS (
     FROM (SELECT business_id, unnest(string_split(date, ', ')) AS piece FROM checkins)
     WHERE strftime(stamp, '%Y-%m-%d %H:%M:%S') = piece AND year(stamp) > 0
 ),
+dated_events AS (
+    SELECT business_id, date, if(is_tip, 'tip', 'review') AS kind FROM feedback WHERE date IS NOT NULL
+    UNION ALL
+    SELECT business_id, stamp::DATE, 'checkin' FROM stamps
+),
 month_rows AS (
     SELECT business_id, year(stamp)::INTEGER AS year,
         row_number() OVER (ORDER BY business_id, year(stamp)) AS year_id,
@@ -143,7 +148,7 @@ delivered_stamps AS (
 ),
 tip_fields AS (
     SELECT *, [
-        nullif(CASE WHEN f LIKE '"%"' THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE nullif(f, '') END, 'NULL')
+        nullif(if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), nullif(f, '')), 'NULL')
         FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
     ] AS fields
     FROM tip_lines

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import union_all
+from starmill.operators.profiles import hot_keys
 from starmill.plans.scope import feedback, kept_businesses
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
@@ -20,9 +21,6 @@ PERCENTILES = (50, 90, 95, 99)
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
-# The frequent-items sketch miscounts by less than 4 / TRACKED_KEYS of all rows.
-TRACKED_KEYS = 10_000
-
 
 def approx_distinct_contributors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimate the distinct contributors to kept businesses per state and year, per state and overall.
@@ -64,21 +62,6 @@ def approx_text_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
-    """The non-null keys with about `share` of the rows or more, from one pass with a fixed-size sketch.
-
-    The cut is at three quarters of `share`, so that the sketch's error can't hide a key that reaches it.
-    """
-    cut = 0.75 * share
-    tracked = max(TRACKED_KEYS, int(20 / share))
-    frequent = F.expr(f"approx_top_k(`{key}`, {int(2 / cut)}, {tracked})")
-    return (
-        df.where(F.isnotnull(key))
-        .select(F.inline(frequent).alias(key, "approx_rows"), F.count("*").alias("total_rows"))
-        .where(F.col("approx_rows") >= cut * F.col("total_rows"))
-    )
-
-
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Spot the businesses that hold 1% of the reviews or tips or more, without counting every key."""
     return union_all(

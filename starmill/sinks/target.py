@@ -28,6 +28,9 @@ class Target(Protocol):
     def publish(self, staged: Any) -> None:
         """Make staged rows the table's contents."""
 
+    def discard(self, staged: Any) -> None:
+        """Remove staged rows that will not be published."""
+
     def read_key(self, table: str, column: str) -> DataFrame:
         """One stored numeric key column."""
 
@@ -35,17 +38,26 @@ class Target(Protocol):
         """One row whose only column is the number of stored rows."""
 
 
-def stage_tables(target: Target, tables: Mapping[str, DataFrame]) -> list[Any]:
-    """Check the columns of all tables, and only then write them, side by side, without publishing any."""
-    for name, df in tables.items():
-        target.check(name, df.schema)
-    return run_together(target.spark, *(partial(target.stage, name, df) for name, df in tables.items()))
+def replace_tables(target: Target, tables: Mapping[str, DataFrame]) -> None:
+    """Check the columns of all tables, then write them side by side, then publish them in the order given.
 
+    If any table is refused or fails to be written, none is replaced.
+    """
+    staged = {}
 
-def replace_tables(target: Target, tables: Mapping[str, DataFrame]) -> None:
-    """Replace tables in the order given. If any is refused or fails to be written, none is replaced."""
-    for staged in stage_tables(target, tables):
-        target.publish(staged)
+    def stage(name: str) -> None:
+        staged[name] = target.stage(name, tables[name])
+
+    for name, df in tables.items():
+        target.check(name, df.schema)
+    try:
+        run_together(target.spark, *(partial(stage, name) for name in tables))
+    except Exception:
+        for rows in staged.values():
+            target.discard(rows)
+        raise
+    for name in tables:
+        target.publish(staged[name])
 
 
 def stored_row_counts(target: Target, tables: Iterable[str]) -> DataFrame:

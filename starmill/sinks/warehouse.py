@@ -155,6 +155,9 @@ class Warehouse:
             raise ValueError(f"The new rows of {staged.table} have other columns than the stored ones")
         self._commit(staged, [*(old.paths if keep is None else keep), *staged.paths], {**old.notes, **(notes or {})})
 
+    def discard(self, staged: StagedRows) -> None:
+        self._remove({f"{staged.table}/data/{_write_of(path)}" for path in staged.paths})
+
     def replace(self, table: str, df: DataFrame, partition: Column | None = None) -> DataFrame:
         """Replace the table's rows, forget its notes, and return the stored rows."""
         staged = self.stage(table, df, partition)
@@ -168,14 +171,15 @@ class Warehouse:
         return self.read_staged(staged)
 
     def drop_superseded(self) -> None:
-        """Remove the folders that this object both wrote and replaced. Frames that read them stop working.
+        """Remove the folders that this object both wrote and replaced. Frames that read them stop working."""
+        self._remove(self._superseded)
+        self._superseded.clear()
 
-        Folders from earlier runs are never removed.
-        """
-        for folder in self._superseded & self._written:
+    def _remove(self, folders: set[str]) -> None:
+        """Only what this object wrote is ever removed; folders from earlier runs stay."""
+        for folder in folders & self._written:
             self._files.remove(folder)
-        self._written -= self._superseded
-        self._superseded.clear()
+        self._written -= folders
 
     def _commit(self, staged: StagedRows, paths: list[str], notes: Notes) -> None:
         new = Version(staged.follows.number + 1, staged.schema.jsonValue(), paths, dict(notes))

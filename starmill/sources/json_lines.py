@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,19 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
+# The JSON types, by the first letters of the names that Spark gives the types of variant values.
+_TYPE_LETTERS = 3
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "integer",
+    "DEC": "decimal",
+    "DOU": "decimal",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
+
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Scan JSON lines without validation. Leaving out `schema` costs a whole pass to infer it."""
@@ -60,20 +74,28 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
     keeps conflicting types apart and shows how rare each is.
     """
 
-    def occurrence(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), _json_type(value).alias("json_type"))
+    def occurrence(value: Column, *keys: Column) -> Column:
+        # One text, because Spark removes repeated texts by hashing but compares all pairs of structs.
+        return F.concat(F.substring(F.schema_of_variant(value), 1, _TYPE_LETTERS), F.concat_ws(".", *keys))
 
     def with_children(entry: Column) -> Column:
         members = F.map_entries(F.try_variant_get(entry["value"], "$", "map<string, variant>"))
-        children = F.transform(members, lambda m: occurrence(F.concat_ws(".", entry["key"], m["key"]), m["value"]))
-        return F.concat(F.array(occurrence(entry["key"], entry["value"])), F.coalesce(children, F.array()))
+        children = F.transform(members, lambda member: occurrence(member["value"], entry["key"], member["key"]))
+        as_object = F.array_append(children, F.concat(F.lit("OBJ"), entry["key"]))
+        return F.coalesce(as_object, F.array(occurrence(entry["value"], entry["key"])))
 
     # Only types matter here, and an integer beyond 64 bits would otherwise pass for a decimal.
-    typed = lines.withColumn("line", F.regexp_replace("line", r'(":\s*+-?\d{18})\d++', "$1"))
+    typed = lines.withColumn("line", F.regexp_replace("line", r'(:\s*+-?\d{18})\d++(?=\s*+[,}])', "$1"))
     objects = _with_object(typed, MapType(StringType(), VariantType()))
     found = F.array_distinct(F.flatten(F.transform(F.map_entries("_object"), with_children)))
-    occurrences = objects.select(*group, F.inline(found))
-    return occurrences.groupBy(*group, "path", "json_type").agg(F.count("*").alias("n_lines"))
+    counts = objects.select(*group, F.explode(found).alias("found")).groupBy(*group, "found").count()
+    type_names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
+    return counts.select(
+        *group,
+        F.substr("found", F.lit(_TYPE_LETTERS + 1)).alias("path"),
+        type_names[F.substring("found", 1, _TYPE_LETTERS)].alias("json_type"),
+        F.col("count").alias("n_lines"),
+    )
 
 
 def _with_object(lines: DataFrame, object_type: StructType | MapType) -> DataFrame:
@@ -92,11 +114,3 @@ def _with_object(lines: DataFrame, object_type: StructType | MapType) -> DataFra
     well_formed = F.isnull("_envelope.trouble") | F.try_parse_json(wrapped).isNotNull()
     complete = (F.get(items, 1)[_END_MARK].try_cast("long") == mark) & well_formed
     return compute_once(parsed, _object=F.when(complete, F.get(items, 0))).drop("_envelope")
-
-
-def _json_type(value: Column) -> Column:
-    names = F.expr(
-        "map('STR', 'string', 'BIG', 'integer', 'DEC', 'decimal', 'DOU', 'decimal',"
-        " 'BOO', 'boolean', 'VOI', 'null', 'OBJ', 'object', 'ARR', 'array')"
-    )
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schemas
+from starmill.operators.frames import use_all_cores
 
 TABLE_SCHEMAS = {
     "businesses": schemas.BUSINESS,
@@ -30,12 +31,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for costly work on each row: a table too small to occupy every core is dealt out first.
-
-    That shuffles at most one split per core. A larger table is scanned as it lies.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.select().rdd.getNumPartitions() < cores else table
+    """Like `read_table`, but spread over all cores, for jobs whose work on each row is costly."""
+    return use_all_cores(read_table(spark, data_dir, name))
 
 
 def read_stored_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -40,17 +40,28 @@ DICTIONARIES = [
     "{ 'lot' : TRUE ,'valet':True }",
     "{'lot': True, 'valet': Tr",
 ]
-HOURS = [None, "0:0-0:0", "7:30-22:0", "07:30-22:00", "18:0-2:0", "23:59-23:59", "24:0-1:0", "9:60-10:0", "9:0-17:0\n", ""]
+HOURS = [
+    *["0:0-0:0", "7:30-22:0", "07:30-22:00", "18:0-2:0", "23:59-23:59"],
+    *[None, "24:0-1:0", "9:60-10:0", "9:0-17:0\n", ""],
+]
 TEXTS = [None, "", " ", "\n\n", "Good.", "good. ", "a\r\nb\\n", 'say "hi", ok', "\U0001f600" * 21, "x" * 20, "é" * 2001]
 DATES = [None, dt.date(1999, 12, 31), *(dt.date(2023, 3, 1) + dt.timedelta(n) for n in (0, 1, 11, 42, 364, 365, 366))]
 STAMPS = [
-    *["2023-03-12 02:30:00", "2023-11-05 01:30:00", "2024-02-29 23:59:59", "2020-12-31 23:00:00", "2023-01-30 07:30:00"],
-    *["2023-03-06 01:59:59", "2023-03-06 02:00:00", "2023-03-31 22:00:00", "2023-04-01 00:00:00", "2023-03-01 12:00:00"],
+    *["2023-03-12 02:30:00", "2023-11-05 01:30:00", "2024-02-29 23:59:59", "2020-12-31 23:00:00"],
+    *["2023-01-30 07:30:00", "2023-03-06 01:59:59", "2023-03-06 02:00:00", "2023-03-31 22:00:00"],
+    *["2023-04-01 00:00:00", "2023-03-01 12:00:00"],
     *["", "soon", "2023-02-29 10:00:00", "2023-03-01", "2023-03-01T10:00:00", "2023-03-01 24:00:00", "2023-3-1 1:2:3"],
-    *["2023-03-01 23:59:60", " 2023-03-01 10:00:00", "2023-03-01 10:00:00\n", "2023-03-01 10:00:00,2023-03-01 10:00:00"],
+    *["2023-03-01 23:59:60", " 2023-03-01 10:00:00", "2023-03-01 10:00:00\n"],
+    "2023-03-01 10:00:00,2023-03-01 10:00:00",
 ]
 INSTANTS = [dt.datetime(2025, 3, 9, 2, 30) + dt.timedelta(hours=hours) for hours in (-900, -1, 0, 1e-6, 0.25, 1, 30)]
 
+EXTRA_KEYS = [
+    *[{}] * 2,
+    {"tags": [1, {"a": 2}], "Name": True, "huge": -(10**40), "1": 1e40},
+    {"attributes": "None", "empty": {}},
+    {"geo": {"x": {"y": 1e-7}}},
+]
 BROKEN_JSON = [
     *["", "  \t", "null", "417", '"text"', "[]", '[{"business_id": "b1"}]', "{}", "export failed"],
     *['{"business_id": "b1"', '{"business_id": "b1"} x', '{"business_id": "b1"}{"business_id": "b2"}'],
@@ -105,6 +116,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "hours": pick([None, *[{day: pick(HOURS) for day in WEEKDAYS}] * 3]),
         }
 
+    def user(user_id: str) -> dict:
+        counters = {"average_stars": pick([*STARS, math.nan]), "review_count": pick([None, 20])}
+        return {"user_id": user_id, "name": "Kim", **counters}
+
     def written() -> dict:
         ids = {"business_id": key(BUSINESS_IDS, None, "nowhere"), "user_id": key(USER_IDS, None, "nobody")}
         return {**ids, "date": pick(DATES), "text": pick(TEXTS)}
@@ -123,12 +138,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             record_id, op, at = key(ids), pick(["insert", "update", "update", "upsert", "delete"]), pick(INSTANTS)
             delay = dt.timedelta(hours=pick([0, 24, 24.0001, 400]))
             values = {id_name: record_id} if op == "delete" and change_id % 2 else pick(versions[record_id])
-            log += [{"change_id": change_id, "op": op, "changed_at": at, "received_at": at + delay, **values}] * pick([1, 2])
+            change = {"change_id": change_id, "op": op, "changed_at": at, "received_at": at + delay, **values}
+            log += [change] * pick([1, 2])
         return log
 
     def json_line(record: dict) -> str:
         drift = pick([{}, {}, {"postal_code": 42}, {"stars": "4.5"}, {"stars": 4}, {"review_count": 2.5}, {"date": 7}])
-        extra = pick([{}, {}, {"tags": [1, {"a": 2}], "Name": True}, {"attributes": "None"}, {"geo": {"x": {"y": 1e-7}}}])
+        extra = pick(EXTRA_KEYS)
         fields = {k: v for k, v in (record | drift | extra).items() if not isinstance(v, float) or math.isfinite(v)}
         return json.dumps(dict(rng.sample(sorted(fields.items()), len(fields))), ensure_ascii=pick([True, False]))
 
@@ -141,10 +157,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     exported = [json_line(pick([record, business(record["business_id"])])) for record in rng.choices(businesses, k=60)]
     return {
         "businesses": businesses,
-        "site_users": [
-            {"user_id": user_id, "name": "Kim", "average_stars": pick([*STARS, math.nan]), "review_count": pick([None, 20])}
-            for user_id in [*USER_IDS, "silent"]
-        ],
+        "site_users": [user(user_id) for user_id in [*USER_IDS, "silent"]],
         "reviews": reviews,
         "tips": [
             {"business_id": "b1", "compliment_count": 1, "date": dt.date(2023, 3, 1), "text": "Good.", "user_id": "u1"},

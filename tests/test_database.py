@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starmill.plans.transfers import copy_to_database, extract_reviews, review_database_extract, sink_type_conform
 from starmill.sinks.database import DatabaseTarget
+from starmill.sinks.target import replace_tables
 from starmill.sinks.types import NATIVE_NUMBERS, UnsupportedColumnError, conform, count_lost_values
 from starmill.sources.embedded import embedded_database
 from starmill.sources.jdbc import Database, read_query
@@ -62,8 +63,9 @@ def test_a_refused_or_failed_load_keeps_the_old_rows(spark, database, target):
     target.replace("guarded", rows)
     with pytest.raises(UnsupportedColumnError, match="tags"):
         target.replace("guarded", rows.selectExpr("*", "array(1) AS tags"))
+    unstorable = spark.sql("SELECT repeat('too long', 9000) AS row_id")
     with pytest.raises(Py4JJavaError):
-        target.replace("guarded", spark.sql("SELECT repeat('too long', 9000) AS row_id"))
+        replace_tables(target, {"guarded": rows.limit(1), "guarded_too": unstorable})
     assert_same_rows(target.read("guarded", "row_id"), ROWS)
     assert tables_like(spark, database, "guarded") == 1
 

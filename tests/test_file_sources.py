@@ -78,13 +78,15 @@ def test_a_json_line_must_be_exactly_one_object_with_an_id(spark):
         **dict.fromkeys(['{"id": "a"', '{"id": "a"} x', '{"id": "a"},{}', '[{"id": "a"}]', "null"], "not_an_object"),
         **dict.fromkeys(["{}", '{"id": ""}', '{"id": null}', '{"id": 7}', '{"ID": "a"}'], "no_id"),
     }
-    parsed = parse_json_lines(frame(spark, "line string", [(line,) for line in reasons]), StructType.fromDDL(RECORD), "id")
+    lines = frame(spark, "line string", [(line,) for line in reasons])
+    parsed = parse_json_lines(lines, StructType.fromDDL(RECORD), "id")
     assert dict(tuples(parsed.select("line", "reason"))) == reasons
 
 
 def test_the_ingest_jobs_quarantine_what_the_audit_lists(spark, awkward_dir, warehouse, reported):
     listed = feed_quarantine(spark, awkward_dir, warehouse)
-    for feed, ingest in {"business": business_json_ingest, "checkin": checkin_json_ingest, "tip": tip_csv_ingest}.items():
+    jobs = {"business": business_json_ingest, "checkin": checkin_json_ingest, "tip": tip_csv_ingest}
+    for feed, ingest in jobs.items():
         ingest(spark, awkward_dir, warehouse)
         expected = listed.where(listed.source == f"{feed}_lines").select("reason", "line")
         assert_same_rows(warehouse.read(f"{feed}_quarantine"), expected)

@@ -40,8 +40,8 @@ def test_a_separator_is_plain_text(spark):
 
 
 def test_quoted_words_are_unwrapped(spark):
-    cases = {"u'free'": "free", "'free'": "free", "'None'": "None", "None": None, "'": "'", " 'no'": " 'no'", None: None}
-    assert_maps(spark, plain_word, cases)
+    cases = {"u'free'": "free", "'free'": "free", "'None'": "None", "'": "'", " 'no'": " 'no'"}
+    assert_maps(spark, plain_word, cases | {"None": None, None: None})
 
 
 def test_only_bare_booleans_of_complete_dictionaries_are_flags(spark):

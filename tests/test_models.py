@@ -145,8 +145,8 @@ def test_the_forecast_covers_every_month_and_ignores_the_future(spark, awkward_d
 
 def test_segments_are_tight_and_their_means_are_stored(spark, large_dir, warehouse):
     hours = defaultdict(lambda: np.zeros(24))
-    for business, hour, count in select(large_dir, "SELECT business_id, hour(stamp), count(*) FROM stamps GROUP BY ALL"):
-        hours[business][hour] = count
+    for business, hour in select(large_dir, "SELECT business_id, hour(stamp) FROM stamps"):
+        hours[business][hour] += 1
     assigned = tuples(checkin_profile_segments(spark, large_dir, warehouse))
     assert_same_rows([row[:2] for row in assigned], [(b, int(n.sum())) for b, n in hours.items() if n.sum() >= 30])
 

@@ -65,7 +65,8 @@ def test_nearest_by_overlap_is_exact_with_any_number_of_hubs(spark, hub_degree,
     expected = []
     for item, own in sets.items():
         partners = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in sets.items()]
-        ranked = sorted((p for p in partners if p[0] != item and p[1] >= min_shared), key=lambda p: (-p[2], -p[1], p[0]))
+        partners.sort(key=lambda partner: (-partner[2], -partner[1], partner[0]))
+        ranked = [partner for partner in partners if partner[0] != item and partner[1] >= min_shared]
         expected += [(item, position, *partner) for position, partner in enumerate(ranked[:3], start=1)]
 
     memberships = frame(spark, "item int, member int", [(item, member) for item in sets for member in sets[item]])

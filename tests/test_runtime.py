@@ -53,7 +53,7 @@ def test_a_job_runs_into_a_warehouse(spark, small_dir, warehouse, tmp_path):
 
 
 def test_the_star_is_loaded_from_files_and_a_database(spark, small_dir, warehouse, tmp_path, monkeypatch):
-    [(business_id, n_reviews)] = select(small_dir, "SELECT business_id, count(*) FROM reviews GROUP BY 1 ORDER BY 1 LIMIT 1")
+    business_id, n_reviews = select(small_dir, "SELECT business_id, count(*) FROM reviews GROUP BY 1 ORDER BY 1")[0]
     place = {"latitude": 1, "longitude": 2, "state": "ZZ", "city": "Elm", "postal_code": 42, "address": ""}
     # These records are made up for the test.
     deliveries = {

@@ -62,9 +62,8 @@ def test_streamed_facts_are_stored_once_under_unique_ids(spark, awkward_dir, cra
 def test_streamed_categories_get_one_id_each_and_old_ones_keep_theirs(spark, medium_dir, crash_after_second_batch):
     dimension = dimensions.stream_category_keys(spark, medium_dir)
     loaded = select(medium_dir, "SELECT name, row_number() OVER (ORDER BY name) FROM food_pieces GROUP BY name")
-    added = select(
-        medium_dir, "SELECT unnest(string_split(categories, ', ')) FROM changed_food EXCEPT SELECT name FROM food_pieces"
-    )
+    streamed = "SELECT unnest(string_split(categories, ', ')) FROM changed_food"
+    added = select(medium_dir, f"{streamed} EXCEPT SELECT name FROM food_pieces")
     assert added
     assert_same_rows(dimension.where("NOT is_new").drop("is_new"), loaded)
     assert_same_rows(dimension.where("is_new").select("name"), added)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from starmill.operators.profiles import hot_keys
 from starmill.plans import summaries
 from tests.support import assert_same_rows, select, tuples
 
@@ -52,8 +53,8 @@ def test_hot_businesses_are_listed_and_cold_ones_are_not(spark, data_dir):
 
 
 def test_a_hot_key_is_found_among_far_more_keys_than_the_sketch_holds(spark):
-    rows = spark.range(400_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key")
-    assert tuples(summaries.hot_keys(rows, "key", 0.01)) == [(-1, pytest.approx(4_000, abs=2_000), 400_000)]
+    rows = spark.range(400_000).selectExpr("IF(id % 100 = 0, -1, IF(id % 250 = 1, -2, id)) AS key")
+    assert tuples(hot_keys(rows, "key", 0.01)) == [(-1, pytest.approx(4_000, abs=2_000), 400_000)]
 
 
 def test_the_sample_holds_everything_about_its_businesses(spark, data_dir, warehouse):

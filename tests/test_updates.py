@@ -50,7 +50,8 @@ def test_a_refreshed_bridge_equals_a_rebuilt_one(spark, medium_dir, warehouse):
 def test_rescoped_facts_equal_a_reload(spark, awkward_dir, warehouse):
     fact_updates.fact_scope_refresh(spark, awkward_dir, warehouse)
     located = "COLUMNS('latitude|longitude|state|city|postal_code|address') IS NOT NULL"
-    reloaded = f"SELECT * FROM keyed_feedback SEMI JOIN (SELECT * FROM current_food WHERE {located}) USING (business_id)"
+    kept = f"SELECT business_id FROM current_food WHERE {located}"
+    reloaded = f"SELECT * FROM keyed_feedback WHERE business_id IN ({kept})"
     assert_same_rows(warehouse.read("review"), select(awkward_dir, reloaded))
 
 

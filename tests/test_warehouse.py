@@ -49,6 +49,7 @@ def test_no_table_is_replaced_if_one_fails(spark, warehouse):
         replace_tables(warehouse, {"first": records(spark, []), "second": failing(records(spark))})
     assert_same_rows(warehouse.read("first"), RECORDS)
     assert not warehouse.exists("second")
+    assert len(list(Path(warehouse.root, "first", "data").iterdir())) == 1
 
 
 def test_nothing_is_written_if_a_column_is_refused(spark, warehouse):
