@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -43,12 +44,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = find_jobs()[options.job]
-    if not options.warehouse:
-        return job(spark, options.data_dir)
-    if "warehouse" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} takes no warehouse")
-    return job(spark, options.data_dir, warehouse=Warehouse(spark, options.warehouse))
+    job, arguments = find_jobs()[options.job], dict(options.set)
+    if options.warehouse:
+        arguments["warehouse"] = Warehouse(spark, options.warehouse)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(arguments.keys() - accepted):
+        raise SystemExit(f"{options.job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+    return job(spark, options.data_dir, **arguments)
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """NAME=VALUE, where a value that isn't JSON is taken as text."""
+    name, _, value = assignment.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job on a folder of raw Parquet tables")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a job parameter; repeatable"
+    )
 
     load = commands.add_parser(
         "load",

@@ -38,12 +38,13 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out a scanned or materialized table before costly work on each row, if it would leave cores idle.
+    """Deal out a scanned or materialized table before costly work on each row, if it may leave cores idle.
 
-    That shuffles less than one split per core. A larger table stays as it lies.
+    A small Parquet file is cut into a split per core, but often only one of them holds rows. At most
+    those splits are shuffled; a larger table stays as it lies.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.select().rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores) if stored.select().rdd.getNumPartitions() <= cores else stored
 
 
 def repeat_rows(df: DataFrame, times: str, name: str, block: int = 50_000) -> DataFrame:

@@ -14,7 +14,7 @@ SELECT source, path,
         WHEN 'VARCHAR' THEN 'string'
         WHEN 'BIGINT' THEN 'integer'
         WHEN 'UBIGINT' THEN 'integer'
-        WHEN 'DOUBLE' THEN 'decimal'
+        WHEN 'DOUBLE' THEN if(regexp_matches(value::VARCHAR, '[.eE]'), 'decimal', 'integer')
         ELSE lower(coalesce(json_type(value), 'NULL'))
     END AS json_type,
     count(DISTINCT line_id) AS n_lines

@@ -171,21 +171,26 @@ class Warehouse:
         return self.read_staged(staged)
 
     def drop_superseded(self) -> None:
-        """Remove the folders that this object both wrote and replaced. Frames that read them stop working."""
+        """Remove the rows and versions that this object both wrote and replaced. Frames that read them stop working."""
         self._remove(self._superseded)
         self._superseded.clear()
 
-    def _remove(self, folders: set[str]) -> None:
-        """Only what this object wrote is ever removed; folders from earlier runs stay."""
-        for folder in folders & self._written:
-            self._files.remove(folder)
-        self._written -= folders
+    def _remove(self, names: set[str]) -> None:
+        """Only what this object wrote is ever removed; anything from an earlier run stays."""
+        for name in names & self._written:
+            self._files.remove(name)
+        self._written -= names
 
     def _commit(self, staged: StagedRows, paths: list[str], notes: Notes) -> None:
-        new = Version(staged.follows.number + 1, staged.schema.jsonValue(), paths, dict(notes))
-        self._files.create_text(f"{staged.table}/versions/{new.number:012d}.json", json.dumps(asdict(new)))
-        unused = set(map(_write_of, staged.follows.paths)) - set(map(_write_of, paths))
-        self._superseded.update(f"{staged.table}/data/{write}" for write in unused)
+        table, old = staged.table, staged.follows
+        if self.version(table).number != old.number:
+            raise FileExistsError(f"{table} has a newer version than the one that these rows were staged for")
+        new = Version(old.number + 1, staged.schema.jsonValue(), paths, dict(notes))
+        old_file, new_file = (f"{table}/versions/{version.number:012d}.json" for version in (old, new))
+        self._files.create_text(new_file, json.dumps(asdict(new)))
+        self._written.add(new_file)
+        unused = set(map(_write_of, old.paths)) - set(map(_write_of, paths))
+        self._superseded.update([old_file], (f"{table}/data/{write}" for write in unused))
 
     def _scan(self, table: str, schema: StructType, paths: Iterable[str]) -> DataFrame:
         places = (self._files.path(f"{table}/data/{path}") for path in paths)

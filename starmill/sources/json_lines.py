@@ -20,8 +20,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
-# The JSON types, by the first letters of the names that Spark gives the types of variant values.
-_TYPE_LETTERS = 3
+# The JSON types, by the first three letters of the names that Spark gives the types of variant values.
 _JSON_TYPES = {
     "STR": "string",
     "BIG": "integer",
@@ -73,15 +72,16 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
     Paths are top-level keys and the keys of objects directly below them. Unlike schema inference, this
     keeps conflicting types apart and shows how rare each is.
     """
+    type_names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
 
     def occurrence(value: Column, *keys: Column) -> Column:
         # One text, because Spark removes repeated texts by hashing but compares all pairs of structs.
-        return F.concat(F.substring(F.schema_of_variant(value), 1, _TYPE_LETTERS), F.concat_ws(".", *keys))
+        return F.concat(type_names[F.schema_of_variant(value).substr(1, 3)], F.lit(":"), F.concat_ws(".", *keys))
 
     def with_children(entry: Column) -> Column:
         members = F.map_entries(F.try_variant_get(entry["value"], "$", "map<string, variant>"))
         children = F.transform(members, lambda member: occurrence(member["value"], entry["key"], member["key"]))
-        as_object = F.array_append(children, F.concat(F.lit("OBJ"), entry["key"]))
+        as_object = F.array_append(children, F.concat(F.lit("object:"), entry["key"]))
         return F.coalesce(as_object, F.array(occurrence(entry["value"], entry["key"])))
 
     # Only types matter here, and an integer beyond 64 bits would otherwise pass for a decimal.
@@ -89,12 +89,11 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
     objects = _with_object(typed, MapType(StringType(), VariantType()))
     found = F.array_distinct(F.flatten(F.transform(F.map_entries("_object"), with_children)))
     counts = objects.select(*group, F.explode(found).alias("found")).groupBy(*group, "found").count()
-    type_names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
-    return counts.select(
+    return counts.selectExpr(
         *group,
-        F.substr("found", F.lit(_TYPE_LETTERS + 1)).alias("path"),
-        type_names[F.substring("found", 1, _TYPE_LETTERS)].alias("json_type"),
-        F.col("count").alias("n_lines"),
+        "substring(found, instr(found, ':') + 1) AS path",
+        "substring_index(found, ':', 1) AS json_type",
+        "count AS n_lines",
     )
 
 

@@ -83,6 +83,12 @@ def test_rows_that_a_retried_task_inserted_twice_are_never_published(spark, data
     assert tables_like(spark, database, "retried") == 1
 
 
+def test_numbers_that_the_database_cannot_hold_are_reported(spark, target, reported):
+    target.replace("measures", frame(spark, "id int, value double", [(1, math.nan), (2, None), (3, 1e300)]))
+    assert_same_rows(target.read("measures", "id"), [(1, None), (2, None), (3, 1e300)])
+    assert reported("measures") == {"became_null": {"value": 1}}
+
+
 def test_tables_can_be_replaced_in_another_schema(spark, database):
     target = DatabaseTarget(spark, database, schema="mart")
     for flag in ("false", "true"):

@@ -52,6 +52,13 @@ def test_a_job_runs_into_a_warehouse(spark, small_dir, warehouse, tmp_path):
     assert_same_rows(spark.read.parquet(output), warehouse.read("users"))
 
 
+def test_a_job_takes_its_own_parameters_and_no_others(spark, small_dir, capsys):
+    cli.main(["run", "month_row_lookup", small_dir, "--set", "year_id=17", "--whole-text"])
+    assert "\n|17 " in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no year; it takes: year_id"):
+        cli.main(["run", "month_row_lookup", small_dir, "--set", "year=17"])
+
+
 def test_the_star_is_loaded_from_files_and_a_database(spark, small_dir, warehouse, tmp_path, monkeypatch):
     business_id, n_reviews = select(small_dir, "SELECT business_id, count(*) FROM reviews GROUP BY 1 ORDER BY 1")[0]
     place = {"latitude": 1, "longitude": 2, "state": "ZZ", "city": "Elm", "postal_code": 42, "address": ""}

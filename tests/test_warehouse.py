@@ -60,7 +60,10 @@ def test_nothing_is_written_if_a_column_is_refused(spark, warehouse):
 
 def test_the_second_of_two_writers_is_refused(spark, warehouse):
     slow = warehouse.stage("t", records(spark, []))
-    Warehouse(spark, warehouse.root).replace("t", records(spark))
+    rival = Warehouse(spark, warehouse.root)
+    for _ in range(2):
+        rival.replace("t", records(spark))
+    rival.drop_superseded()
     with pytest.raises(FileExistsError):
         warehouse.publish(slow)
     assert_same_rows(warehouse.read("t"), RECORDS)
