@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.plans.transfers import copy_to_database, extract_reviews, review_database_extract, sink_type_conform
@@ -44,13 +45,19 @@ def tables_like(spark, database, prefix: str) -> int:
 
 @pytest.mark.parametrize("slice_by", ["row_id", "number", "day"])
 def test_slices_return_every_row_once(spark, database, slice_by):
-    query = copy_to_database(frame(spark, COLUMNS, ROWS), database, "sliced", "row_id")
+    query = copy_to_database(frame(spark, COLUMNS, ROWS), database, "sliced")
     for slices in (1, 3, 8):
         rows = read_query(spark, database, query, slice_by, slices)
         assert (rows.rdd.getNumPartitions() > 1) == (slices > 1)
         assert_same_rows(rows, ROWS)
 
 
+def test_text_slices_are_about_even(spark, medium_dir, database):
+    rows = review_database_extract(spark, medium_dir, database, slices=4)
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+
+
 def test_a_sub_query_can_filter_the_extract(spark, small_dir, database):
     rows = review_database_extract(spark, small_dir, database, 'SELECT * FROM "staged_review" WHERE "stars" = 5')
     assert_same_rows(rows, select(small_dir, "SELECT * FROM reviews WHERE stars = 5"))

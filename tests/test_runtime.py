@@ -75,8 +75,8 @@ def test_the_star_is_loaded_from_files_and_a_database(spark, small_dir, warehous
 
     with embedded_database(spark) as source:
         monkeypatch.setenv("STARMILL_SOURCE_URL", source.url)
-        reviews = copy_to_database(read_table(spark, small_dir, "reviews"), source, "review", "review_id")
-        users = copy_to_database(read_table(spark, small_dir, "site_users"), source, "member", "user_id")
+        reviews = copy_to_database(read_table(spark, small_dir, "reviews"), source, "review")
+        users = copy_to_database(read_table(spark, small_dir, "site_users"), source, "member")
         cli.main([*arguments, "--review-query", reviews, "--user-query", users])
 
     assert dict(tuples(warehouse.read("review").groupBy("is_tip").count())) == {False: n_reviews, True: 1}
