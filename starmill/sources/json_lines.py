@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +19,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
-# The JSON types, by the first three letters of the names that Spark gives the types of variant values.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "integer",
-    "DEC": "decimal",
-    "DOU": "decimal",
-    "BOO": "boolean",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
@@ -72,21 +61,20 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
     Paths are top-level keys and the keys of objects directly below them. Unlike schema inference, this
     keeps conflicting types apart and shows how rare each is.
     """
-    type_names = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
+    members = MapType(StringType(), StringType())
 
     def occurrence(value: Column, *keys: Column) -> Column:
         # One text, because Spark removes repeated texts by hashing but compares all pairs of structs.
-        return F.concat(type_names[F.schema_of_variant(value).substr(1, 3)], F.lit(":"), F.concat_ws(".", *keys))
+        return F.concat(_json_type(value), F.lit(":"), F.concat_ws(".", *(F.substr(key, F.lit(2)) for key in keys)))
 
     def with_children(entry: Column) -> Column:
-        members = F.map_entries(F.try_variant_get(entry["value"], "$", "map<string, variant>"))
-        children = F.transform(members, lambda member: occurrence(member["value"], entry["key"], member["key"]))
-        as_object = F.array_append(children, F.concat(F.lit("object:"), entry["key"]))
-        return F.coalesce(as_object, F.array(occurrence(entry["value"], entry["key"])))
-
-    # Only types matter here, and an integer beyond 64 bits would otherwise pass for a decimal.
-    typed = lines.withColumn("line", F.regexp_replace("line", r'(:\s*+-?\d{18})\d++(?=\s*+[,}])', "$1"))
-    objects = _with_object(typed, MapType(StringType(), VariantType()))
+        key, value = entry["key"], entry["value"]
+        inner = F.map_entries(F.from_json(F.when(value.startswith("{"), value), members, _STRICT_JSON))
+        children = F.transform(inner, lambda child: occurrence(child["value"], key, child["key"]))
+        return F.concat(F.array(occurrence(value, key)), F.coalesce(children, F.array()))
+
+    # Read as text, "7" and 7 would look alike, so every string, key or value, first gets a leading mark.
+    objects = _with_object(lines.withColumn("line", F.regexp_replace("line", _JSON_STRING, '"~$1"')), members)
     found = F.array_distinct(F.flatten(F.transform(F.map_entries("_object"), with_children)))
     counts = objects.select(*group, F.explode(found).alias("found")).groupBy(*group, "found").count()
     return counts.selectExpr(
@@ -109,7 +97,21 @@ def _with_object(lines: DataFrame, object_type: StructType | MapType) -> DataFra
     parsed = compute_once(lines, _envelope=F.from_json(wrapped, envelope, _STRICT_JSON))
 
     items = F.col("_envelope.items")
-    # The parser flags broken syntax and mistyped values alike; an untyped parse tells them apart.
-    well_formed = F.isnull("_envelope.trouble") | F.try_parse_json(wrapped).isNotNull()
+    # The parser flags broken syntax and mistyped values alike; a parse that skips all values tells them apart.
+    skimmed = F.from_json(wrapped, "absent string, trouble string", _STRICT_JSON)
+    well_formed = F.isnull("_envelope.trouble") | skimmed["trouble"].isNull()
     complete = (F.get(items, 1)[_END_MARK].try_cast("long") == mark) & well_formed
     return compute_once(parsed, _object=F.when(complete, F.get(items, 0))).drop("_envelope")
+
+
+def _json_type(marked: Column) -> Column:
+    first = marked.substr(1, 1)
+    return (
+        F.when(marked.isNull(), "null")
+        .when(first == "~", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(marked.rlike(r"\A-?\d++\z"), "integer")
+        .otherwise("decimal")
+    )
