@@ -1,4 +1,4 @@
-"""What any table holds: exact figures for each column, and the keys that dominate it."""
+"""What any table holds: exact figures for each column, a checksum, and the keys that dominate it."""
 
 from __future__ import annotations
 
@@ -50,6 +50,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def content_checksum(df: DataFrame) -> str:
+    """A text that changes when the rows do, but not when they are reordered or divided otherwise."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*df.columns)))
+    rows, hashes = df.agg(F.count("*"), total(row_hash.cast("decimal(28,0)"))).first()
+    return f"{rows}:{hashes}"
+
+
 def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """The non-null keys with about `share` of the rows or more, from one pass with a fixed-size sketch.
 

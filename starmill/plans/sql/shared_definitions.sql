@@ -65,10 +65,13 @@ feedback AS (
     UNION ALL BY NAME
     SELECT user_id, business_id, text, date, true AS is_tip FROM tips
 ),
+tip_prefix AS (
+    SELECT rpad('tip:', coalesce(max(length(review_id)) + 1, 4)::INTEGER, '0') FROM reviews WHERE review_id LIKE 'tip:%'
+),
 keyed_feedback AS (
     SELECT *, false AS is_tip FROM reviews
     UNION ALL BY NAME
-    SELECT 'tip:' || digest || '-' || row_number() OVER (PARTITION BY digest) AS review_id,
+    SELECT (FROM tip_prefix) || digest || '-' || row_number() OVER (PARTITION BY digest) AS review_id,
         user_id, business_id, text, date, true AS is_tip
     FROM (
         SELECT *, left(sha256(array_to_string([

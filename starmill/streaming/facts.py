@@ -14,6 +14,7 @@ from starmill.operators.frames import union_all
 from starmill.operators.keys import content_keys
 from starmill.plans.scope import feedback, kept_businesses
 from starmill.plans.star import TIP_ID_PREFIX
+from starmill.runtime import write_scratch
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table, read_tables
 from starmill.streaming.batches import Batch, batch_writer, first_occurrences
@@ -30,10 +31,10 @@ def review_fact_writer(reviews: DataFrame, tips: DataFrame, kept: DataFrame, war
     """
 
     def append(batch: Batch) -> None:
-        new_tips = batch.rows.where("is_tip").select("business_id", "user_id", "date", "text")
+        facts = restrict_to(batch.rows, kept, "business_id")
+        new_tips = facts.where("is_tip").select("business_id", "user_id", "date", "text")
         keyed = content_keys(new_tips, "review_id", F.lit(f"{TIP_ID_PREFIX}{batch.number}:"))
-        facts = feedback(batch.rows.where("NOT is_tip"), keyed)
-        batch.append(REVIEW_FEED, restrict_to(facts, kept, "business_id"))
+        batch.append(REVIEW_FEED, feedback(facts.where("NOT is_tip"), keyed))
 
     stream = feedback(reviews, tips)
     warehouse.ensure(REVIEW_FEED, stream.schema)
@@ -44,7 +45,8 @@ def stream_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the fact table from review and tip streams, restricted to kept businesses, each row exactly once."""
     warehouse = Warehouse.scratch(spark)
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
-    replay(partial(review_fact_writer, kept=kept_businesses(businesses), warehouse=warehouse), reviews, tips)
+    kept = write_scratch(kept_businesses(businesses).select("business_id"))
+    replay(partial(review_fact_writer, kept=kept, warehouse=warehouse), reviews, tips)
     return warehouse.read(REVIEW_FEED)
 
 

@@ -14,6 +14,7 @@ from starmill.plans.scope import food_businesses
 from starmill.plans.star import STAR_TABLES, StarSources
 from starmill.plans.star_load import (
     LoadStopped,
+    SourcesChangedError,
     finished_tables,
     load_star,
     resume_star_load,
@@ -106,6 +107,10 @@ def test_a_stopped_load_resumes_without_redoing_tables(spark, sources, loaded, w
         resume_star_load(sources, warehouse, "night", should_stop=lambda table: table == "year")
     assert [table for table in STAR_TABLES if warehouse.exists(table)] == list(STAR_TABLES[:5])
 
+    fewer_businesses = replace(sources, businesses=sources.businesses.where("business_id != 'b69'"))
+    with pytest.raises(SourcesChangedError):
+        resume_star_load(fewer_businesses, warehouse, "night")
+
     for _ in range(2):
         resume_star_load(sources, Warehouse(spark, warehouse.root), "night")
     assert list(finished_tables(warehouse, "night").values()) == [1] * 5 + [2] * 5
