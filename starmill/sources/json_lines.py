@@ -19,7 +19,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "trouble",
 }
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, or a cut-off string would be searched again from each quote inside it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
         return F.concat(F.array(occurrence(value, key)), F.coalesce(children, F.array()))
 
     # Read as text, "7" and 7 would look alike, so every string, key or value, first gets a leading mark.
-    objects = _with_object(lines.withColumn("line", F.regexp_replace("line", _JSON_STRING, '"~$1"')), members)
+    objects = _with_object(lines.withColumn("line", F.regexp_replace("line", _JSON_STRING, '"~$1')), members)
     found = F.array_distinct(F.flatten(F.transform(F.map_entries("_object"), with_children)))
     counts = objects.select(*group, F.explode(found).alias("found")).groupBy(*group, "found").count()
     return counts.selectExpr(

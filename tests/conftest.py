@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with clock changes, so that any shift of a zoneless time shows.

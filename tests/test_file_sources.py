@@ -1,6 +1,7 @@
 """Reading CSV and JSON-lines files. All records, damaged ones included, are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql.types import StructType
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 from starmill.plans.ingest import business_json_ingest, checkin_json_ingest, feed_quarantine, tip_csv_ingest
 from starmill.schemas import TIP
 from starmill.sources.csv_files import CsvDialect, read_csv, read_csv_records
-from starmill.sources.json_lines import parse_json_lines, read_json, read_lines
+from starmill.sources.json_lines import discover_schema, parse_json_lines, read_json, read_lines
 from tests.support import as_lines, assert_same_rows, frame, select, tuples, write_tables
 
 DAY = dt.date(2023, 3, 1)
@@ -83,6 +84,12 @@ def test_a_json_line_must_be_exactly_one_object_with_an_id(spark):
     assert dict(tuples(parsed.select("line", "reason"))) == reasons
 
 
+def test_long_json_lines_are_read_whole_and_torn_ones_in_linear_time(spark):
+    line = json.dumps({"text": 'say "hi", ' * 300_000, "last": 1})
+    lines = frame(spark, "line string", [(line,), (line[:-20],)])
+    assert_same_rows(discover_schema(lines), [("text", "string", 1), ("last", "integer", 1)])
+
+
 def test_the_ingest_jobs_quarantine_what_the_audit_lists(spark, awkward_dir, warehouse, reported):
     listed = feed_quarantine(spark, awkward_dir, warehouse)
     jobs = {"business": business_json_ingest, "checkin": checkin_json_ingest, "tip": tip_csv_ingest}

@@ -1,4 +1,4 @@
-"""Shared scratch space, parallel steps and the command line."""
+"""Shared scratch space, lost executors, parallel steps and the command line."""
 
 import json
 import time
@@ -32,6 +32,18 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
         pass
 
 
+@pytest.mark.parametrize("name", ["location_key_null_safe", "tip_prior_review", "business_influence_rank"])
+def test_results_outlive_all_shuffle_output_and_cached_blocks(spark, small_dir, as_if_large, name):
+    result = find_jobs()[name](spark, small_dir)
+    before = [tuple(row) for row in result.collect()]
+
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows([tuple(row) for row in result.collect()], before)
+
+
 def test_parallel_steps_share_one_result_and_all_end_before_a_failure(spark):
     calls = []
     slow = once(lambda: time.sleep(0.2) or calls.append("done"))
