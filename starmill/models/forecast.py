@@ -75,7 +75,7 @@ def fit_blend(outlook: DataFrame) -> Column:
 
 
 def checkin_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Forecast each business's twelve monthly check-in counts for `year` from the check-ins before it.
+    """Predict how many visits each business will get in each month of `year`, knowing only the years before.
 
     The loss against the actual counts is reported beside that of repeating the year before.
     """

@@ -88,10 +88,10 @@ def _best_from_charts(votes: DataFrame, visits: DataFrame, count: int) -> DataFr
 def business_recommendations(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, count: int = 10, test_year: int = 2024
 ) -> DataFrame:
-    """Recommend to each user ten food businesses that they haven't reviewed, from reviews before `test_year`.
+    """Suggest `count` new places to eat to each user, judging only by reviews from before `test_year`.
 
-    The result is stored as `recommendations`. How many came true later is reported beside the same
-    figure for recommending the most popular businesses.
+    The result is stored as `recommendations`. How many came true later is reported beside the same figure for
+    recommending the most popular businesses.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")

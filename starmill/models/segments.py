@@ -13,6 +13,7 @@ from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_spread
 
 HOURS = range(24)
+MIN_TASKS = 8
 PROFILES_PER_TASK = 100_000
 
 
@@ -35,7 +36,7 @@ def assign_segments(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(1))
 
     # The seeding samples each partition in order, so both must follow from the data alone to be repeatable.
-    tasks = 1 + size["rows"] // PROFILES_PER_TASK
+    tasks = MIN_TASKS + size["rows"] // PROFILES_PER_TASK
     points = profiles.withColumn("features", array_to_vector("profile"))
     arranged = points.repartition(tasks, "business_id").sortWithinPartitions("business_id")
     # The default block solver fails if there are fewer distinct profiles than segments.

@@ -71,10 +71,10 @@ def discover_themes(
 def review_themes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, themes: int = 12
 ) -> DataFrame:
-    """Discover recurring themes in review and tip text, and tag every fact with its strongest one.
+    """Learn what reviews and tips talk about, so that facts can be grouped by their main theme.
 
-    The dimension `theme` holds each theme's label and leading terms. `review_theme` links it to the facts
-    by the same `review_id` that the fact table gives them. The result joins the two stored tables.
+    The dimension `theme` holds each theme's label and leading terms. `review_theme` links it to the facts by
+    the same `review_id` that the fact table gives them. The result joins the two stored tables.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     facts = keyed_feedback(read_spread(spark, data_dir, "reviews"), read_table(spark, data_dir, "tips"))

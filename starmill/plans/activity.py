@@ -15,7 +15,9 @@ from starmill.sources.tables import read_spread, read_table, read_tables
 
 
 def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put reviews, tips and check-ins side by side per kept business and month.
+    """Show how busy each kept business was, month by month, in all three feeds at once.
+
+    A month appears if it has a dated review, tip or check-in, with the count of each and the mean stars.
 
     The three feeds are stacked and aggregated once; joining them to each other would multiply rows.
     """
@@ -36,7 +38,11 @@ def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkin_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each business's yearly check-ins, growth and busiest month, with silent years shown as zero."""
+    """Tell whether visits to a business are rising or falling, and in which month they peak.
+
+    Every year from its first check-in to its last gets a row, so a pause shows as 0. `growth` is the relative
+    change on the year before, and null where there is nothing to compare with.
+    """
     years = month_matrix(checkin_stamps(read_spread(spark, data_dir, "checkins")), "business_id")
     peak_month = F.array_position(F.array(*MONTHS), F.greatest(*MONTHS)).cast("int")
     # One entry per calendar year, however many check-ins the business has.
@@ -57,7 +63,7 @@ def checkin_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find out-of-date schedules by counting the check-ins outside a business's stated opening hours.
+    """Count the visits made while a business claims to be closed; many suggest that its hours are stale.
 
     Only businesses with at least one readable day are listed. Hours may run into the next day.
     """
@@ -85,7 +91,10 @@ def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow yearly cohorts of contributors to see how many keep writing reviews or tips."""
+    """Measure loyalty: of the users who first wrote in a given year, the share that wrote again in each later one.
+
+    Reviews and tips count alike, if they have an author and a date. Users may come back after a pause.
+    """
     written = feedback(*read_tables(spark, data_dir, "reviews", "tips")).dropna(subset=["user_id", "date"])
     # Everybody is active in their first year, so a cohort's largest count is its size.
     cohort_size = F.max("n_users").over(Window.partitionBy("cohort_year"))
@@ -100,10 +109,12 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkins_around_reviews(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Count a business's check-ins in the 30 days before and after each review, leaving out its own day.
+    """Show whether a review moved custom, from the visits in the month before it and the month after.
+
+    Every dated review with a business gets a row. Its own day belongs to neither span.
 
-    Instead of a range join, check-ins and review dates share one row per business and day, and both
-    counts are differences of a running sum over those days.
+    Instead of a range join, check-ins and review dates share one row per business and day, and both counts are
+    differences of a running sum over those days.
     """
     reviews, checkins = read_table(spark, data_dir, "reviews"), read_spread(spark, data_dir, "checkins")
     key = ["business_id", "day"]

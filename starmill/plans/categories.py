@@ -13,10 +13,12 @@ from starmill.sources.tables import read_spread, read_table
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which categories food businesses list together, and how much more often than by chance.
+    """Show which categories go together. A `lift` above 1 means that a pair is commoner than chance would make it.
 
-    Businesses are never paired. Those with the same categories collapse into one weighted list, and
-    every pair taken from a list is a row of the result.
+    Each pair that a food business lists appears once, with the numbers of businesses that have both and each.
+
+    Businesses are never paired. Those with the same categories collapse into one weighted list, and every pair
+    taken from a list is a row of the result.
     """
     food = food_businesses(read_table(spark, data_dir, "businesses"))
     weighted = food.groupBy(F.sort_array(distinct_pieces("categories")).alias("names")).agg(F.count("*").alias("n"))
@@ -37,7 +39,10 @@ def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which months each category gets its check-ins. A category's twelve indexes average 1."""
+    """Show each category's high and low seasons, from the check-ins of its food businesses.
+
+    A category gets all twelve months, summed over the years. A `season_index` of 1 is an average month.
+    """
     stamps = with_year_and_month(checkin_stamps(read_spread(spark, data_dir, "checkins")))
     per_category = (
         food_businesses(read_table(spark, data_dir, "businesses"))

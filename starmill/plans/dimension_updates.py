@@ -32,7 +32,11 @@ def upsert_businesses(warehouse: Warehouse, changes: DataFrame) -> MergeOutcome:
 
 
 def business_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Bring the stored business directory up to date from a log with late, repeated and deleting changes."""
+    """Apply the business change log to the stored directory, so that no full export is needed.
+
+    The result is every business that then exists. `last_change_id` names the change that set it, if any. If the
+    merge fails, the directory stays as it was.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     if not warehouse.exists(DIRECTORY):
@@ -45,7 +49,11 @@ def business_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def business_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store every version of a business's address, categories and rating with its period of validity."""
+    """Record where each business was, what it offered and how it was rated at any time, in `business_history`.
+
+    Versions count from 1 and never overlap. `valid_from` is null for the state before the log began, and
+    `valid_to` for a version that still holds.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     return warehouse.replace("business_history", version_history(businesses, changes, "business_id", TRACKED_COLUMNS))
@@ -101,7 +109,10 @@ def refresh_category_bridge(warehouse: Warehouse, deciding: DataFrame) -> DataFr
 
 
 def category_bridge_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply business changes to the stored category bridge, and list the links that were added or removed."""
+    """Relink changed businesses to their categories, leaving all other links and every category id alone.
+
+    The result shows each business and category whose number of bridge rows changed, before and after.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     _, deciding = run_together(
@@ -113,7 +124,7 @@ def category_bridge_refresh(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def user_inferred_members(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add placeholder users for facts that arrive before their user, so that every user key resolves.
+    """Give every unknown author a stand-in row, marked `inferred`, so that joining facts to users loses none.
 
     The completed dimension is stored as `users_completed`, with the date of each user's first review or tip.
     """

@@ -42,7 +42,10 @@ def merge_review_facts(warehouse: Warehouse, changes: DataFrame, kept: DataFrame
 
 
 def review_fact_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge new, edited and deleted reviews into the stored facts of kept businesses, and report how many."""
+    """Apply the review change log to `review_fact`, the stored reviews of kept businesses, and return them.
+
+    The numbers of inserted, updated and deleted rows are reported.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, reviews, changes = read_tables(spark, data_dir, "businesses", "reviews", "review_changes")
     kept = kept_businesses(businesses)
@@ -54,7 +57,7 @@ def review_fact_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def review_partition_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep reviews in monthly folders and, after late changes, rewrite only the months that they touch.
+    """Apply the review change log to `reviews_by_month`, in which an unaffected month costs no write.
 
     Each month comes with its stored row counts before and after, and whether it was rewritten.
     """
@@ -103,7 +106,7 @@ def add_checkin_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def month_table_increment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Add a later delivery of check-ins, late ones included, to the stored year and month tables.
+    """Count newly delivered check-ins into `year` and `month` without reading the old ones again.
 
     Existing rows keep their `year_id`, and new rows continue the numbering.
     """
@@ -128,7 +131,10 @@ def append_new_tips(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 
 
 def tip_append_new(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append a CSV delivery that overlaps earlier ones to the keyless tip table, and return the added tips."""
+    """Store only the unseen tips of a CSV delivery, which may repeat earlier ones, and return those.
+
+    Tips have no id, so two are the same if all five values are. Damaged records go to `tip_quarantine`.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     tips, lines = read_tables(spark, data_dir, "tips", "tip_lines")
     _, parsed = run_together(
@@ -160,7 +166,7 @@ def rescope_facts(warehouse: Warehouse, moves: DataFrame, reviews: DataFrame, ti
 
 
 def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Backfill or retract facts when changes move a business into or out of the kept set.
+    """Make the `review` table follow businesses that start or stop being kept, without a reload.
 
     The result lists those businesses with their numbers of reviews and tips.
     """
@@ -186,7 +192,7 @@ def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def review_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each newly written review to the business as it was at that moment, not as it is now.
+    """Attach to each inserted review the city, categories and stars that its business had just then.
 
     `found` is false if the business was unknown or deleted then.
     """

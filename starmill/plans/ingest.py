@@ -50,7 +50,9 @@ def parsed_once(parsed: DataFrame) -> DataFrame:
 
 
 def business_json_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Read a JSON-lines export of businesses, surviving torn lines and drifting types.
+    """Take in a business export. A line that is no object with an id goes to `business_quarantine`.
+
+    A value of the wrong type is lost alone, not with its line. Repeated lines and ids all stay.
 
     Accepted records are stored whole in `business_export`; the result is a flat view of them.
     """
@@ -62,7 +64,11 @@ def business_json_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def checkin_json_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Read a JSON-lines delivery of packed check-ins, and count each list's pieces and valid times."""
+    """Take in a check-in delivery, and show how much of each packed list is usable.
+
+    Each accepted line keeps its whole list, beside `n_pieces` and `n_valid`. Bad lines go to
+    `checkin_quarantine`.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     parsed = read_checkin_files(spark, restore_json_files(read_table(spark, data_dir, "checkin_lines")))
     warehouse.replace("checkin_quarantine", bad_records(parsed))
@@ -76,7 +82,7 @@ def checkin_json_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def tip_csv_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, dialect: CsvDialect = STANDARD_CSV
 ) -> DataFrame:
-    """Read tip CSV files with quoted free text, flagging damaged records.
+    """Take in a tip delivery. Every record gives a row; `damaged` ones are also put in `tip_quarantine`.
 
     A damaged record has an unreadable value or not five fields. Its readable values are kept.
     """
@@ -94,10 +100,10 @@ def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """List every bad record of the three file feeds with its file and the reason.
+    """Gather what the senders must correct: each unusable line of the three deliveries, where it is and why.
 
-    The list is stored as `quarantine`. `delivery_report` gets each file's numbers of good, skipped and
-    bad records, and their totals are reported.
+    The list is stored as `quarantine`. `delivery_report` gets each file's numbers of good, skipped and bad
+    records, and their totals are reported.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     parsers = {

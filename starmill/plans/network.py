@@ -28,7 +28,10 @@ def signed_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def shared_audience_businesses(spark: SparkSession, data_dir: str, count: int = 5, min_shared: int = 2) -> DataFrame:
-    """For each food business, find the five others whose audience overlaps most with its own.
+    """Name each food business's closest rivals: those that the same people review.
+
+    It gets up to `count` partners, best first, each sharing at least `min_shared` authors. The ranking is
+    exact.
 
     An audience is the set of a business's review authors, and `similarity` is shared over combined authors.
     """
@@ -58,10 +61,10 @@ def business_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate businesses fairly, allowing for harsh and generous users and for thin evidence.
+    """Correct each business's mean rating for how strictly its authors rate and for how few they are.
 
-    Stars are modelled as the overall mean plus a user's and a business's offset, fitted by ridge
-    regression. The adjusted rating is the mean plus the business's offset.
+    Stars are modelled as the overall mean plus a user's and a business's offset, fitted by ridge regression.
+    The adjusted rating is the mean plus the business's offset.
     """
     ratings = signed_reviews(read_table(spark, data_dir, "reviews")).where("stars BETWEEN 1 AND 5")
     pairs = ratings.groupBy(F.col("business_id").alias("left"), F.col("user_id").alias("right"))

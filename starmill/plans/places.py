@@ -24,7 +24,11 @@ def on_the_map() -> Column:
 
 
 def nearby_competitors(spark: SparkSession, data_dir: str, metres: float = 500) -> DataFrame:
-    """Count the other food businesses within 500 metres of each one, and average their stars."""
+    """Show how crowded each food business's neighbourhood is, and how well the neighbours are rated.
+
+    Neighbours are the other food businesses within `metres` on the globe, whatever their city. Businesses
+    without usable coordinates are left out.
+    """
     stars = F.col("stars")
     # A business's own share is subtracted below. An infinite sum wouldn't allow that, so infinities are
     # counted instead, and NaN counts as one of each sign.

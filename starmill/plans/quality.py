@@ -51,7 +51,11 @@ def _row(**fields: Column) -> Column:
 
 
 def restriction_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reviews and tips before and after the restriction to kept businesses, and say why rows drop out."""
+    """Explain the gap between the raw feeds and the fact table, in one row for reviews and one for tips.
+
+    A dropped row counts under its first reason: no known business, not a food business, or no complete
+    location.
+    """
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     fate = F.when(~is_food(), "not_food").when(~has_location(), "no_location").otherwise("rows_after")
     per_business = (
@@ -70,7 +74,10 @@ def restriction_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many business and user ids in the feeds are missing or point nowhere."""
+    """Check that the feeds' business and user ids exist, which none of the sources enforces.
+
+    Each of the five id columns gets a row with its nulls, its unknown ids and the parents that it never names.
+    """
 
     def audit(key: str, parent: str, feeds: tuple[str, ...]) -> DataFrame:
         # One aggregation counts each id in the parent and in every feed, so nothing is joined.
@@ -112,7 +119,7 @@ def business_rules() -> dict[str, Column]:
 
 
 def business_rule_violations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Validate businesses before a load, including those that the load would silently drop.
+    """Flag implausible businesses, and those that a misspelled category or a missing value keeps out of the star.
 
     One row per business and broken rule is stored in `business_violations`.
     """
@@ -123,7 +130,9 @@ def business_rule_violations(spark: SparkSession, data_dir: str, warehouse: Ware
 
 
 def duplicate_feedback_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reviews and tips that one user submitted more than once for one business and day.
+    """Expose double submissions: the same text from one user for one business on one day.
+
+    Each group of two or more reviews, or of tips, gives a row with its size. Stars and votes aren't compared.
 
     A first pass leaves the text unread, so that only the text of suspects is ever shuffled.
     """
@@ -137,7 +146,10 @@ def duplicate_feedback_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the review counts and ratings that businesses and users carry with what the reviews show."""
+    """Check the counters that the site displays against a recount of the reviews.
+
+    Every business and every user gets a row with the stated and the actual count and mean rating.
+    """
     businesses, users, reviews = read_tables(spark, data_dir, "businesses", "site_users", "reviews")
     stated, actual = F.col("review_count").cast("long"), F.zeroifnull("n_reviews")
     status = (
@@ -165,7 +177,7 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every flat source column, to choose keys, null rules and column widths for the warehouse."""
+    """Give the facts needed to design target tables: nulls, exact distinct values and text sizes per column."""
     return union_all(
         profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in SOURCE_TABLES
@@ -173,7 +185,7 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_loss_audit(spark: SparkSession, data_dir: str, max_text_bytes: int = 4000) -> DataFrame:
-    """Show before loading what four-decimal numbers and a bounded text column would round or not hold."""
+    """Count the values that the target's decimals would round or drop, and the texts too long for a VARCHAR."""
 
     def losses(table: str, field: StructField) -> Column:
         value = F.col(field.name)
@@ -193,7 +205,7 @@ def sink_loss_audit(spark: SparkSession, data_dir: str, max_text_bytes: int = 40
 
 
 def business_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a newly delivered export with the loaded directory: new, changed, missing or the same.
+    """Preview what accepting an export would do: mark each business as new, changed, missing or the same.
 
     Of several lines for one business, the last delivered counts.
     """

@@ -18,7 +18,10 @@ from starmill.sources.tables import read_table, read_tables
 
 
 def geography_rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll kept businesses, reviews, tips and ratings up from postal code to city, state and grand total."""
+    """Total the kept businesses and their feedback per postal code, per city, per state and overall.
+
+    `level` says which a row is. Every level adds up to the same totals.
+    """
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     per_business = feedback(reviews, tips).groupBy("business_id").agg(*feedback_totals())
     hierarchy = ("state", "city", "postal_code")
@@ -39,7 +42,10 @@ def geography_rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report feedback, distinct authors and ratings per category and year, counting a fact once per category."""
+    """Report feedback, distinct authors and ratings per category and year, counting a fact once per category.
+
+    Only dated reviews and tips of kept businesses count. `n_users` is exact.
+    """
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     listed = kept_businesses(businesses).select("business_id", distinct_pieces("categories").alias("categories"))
     # Distinct authors can't be added up per business, so this join relies on adaptive skew splitting.
@@ -59,7 +65,10 @@ def category_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_businesses_per_city(spark: SparkSession, data_dir: str, count: int = 5, min_ratings: int = 5) -> DataFrame:
-    """Rank the best-rated kept businesses in each city. More ratings, then the smaller id, break ties."""
+    """Draw up each city's leaderboard of kept businesses by mean rating.
+
+    A business needs `min_ratings` ratings to compete. More ratings, then the smaller id, break ties.
+    """
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
     rated = reviews.groupBy("business_id").agg(F.count("stars").alias("n_ratings"), F.avg("stars").alias("avg_stars"))
     contenders = kept_businesses(businesses).join(rated.where(F.col("n_ratings") >= min_ratings), "business_id")
@@ -70,7 +79,10 @@ def top_businesses_per_city(spark: SparkSession, data_dir: str, count: int = 5,
 
 
 def attribute_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the review ratings of food businesses across the values of every plain attribute."""
+    """Show which amenities go with good ratings: the mean stars of food businesses per attribute and value.
+
+    Quoted spellings such as u'free' and 'free' count as one value. Dictionary attributes are left out.
+    """
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
     ratings = reviews.groupBy("business_id").agg(*rating_totals())
     rated = food_businesses(businesses).join(ratings, "business_id", "left")
@@ -87,7 +99,7 @@ def attribute_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_business_rating(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
-    """Give each business's rating over the trailing year and its lifetime, as of every day it was rated.
+    """Trace how a business's reputation moves: its recent and its all-time mean on each day with a rating.
 
     Ratings are summed per day first, so a business's window holds one row per calendar day at most. The
     trailing sums are differences of running sums, which cost one step per row whatever the span.
@@ -111,7 +123,10 @@ def rolling_business_rating(spark: SparkSession, data_dir: str, days: int = 365)
 
 
 def tip_prior_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each tip the rating from its author's latest review of that business on or before the tip's date."""
+    """Lend each tip a rating: that of the last review its author had written of the business by then.
+
+    Every tip gets a row, with nulls if there is no such review. Of several on one day, the greatest id wins.
+    """
     tips, reviews = read_tables(spark, data_dir, "tips", "reviews")
     keys = ["business_id", "user_id"]
     dated = reviews.where("date IS NOT NULL").select(*keys, "date", "review_id", "stars")

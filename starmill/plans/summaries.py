@@ -47,7 +47,10 @@ def approx_distinct_contributors(spark: SparkSession, data_dir: str, warehouse:
 
 
 def approx_text_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the byte sizes of the long text columns, to choose between bounded and large-object types."""
+    """Sketch how long texts and check-in lists get, in bytes, as a guide to column widths.
+
+    Each column that has values gets its 50th, 90th, 95th and 99th percentile.
+    """
     quantiles = F.percentile_approx("size", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
     sizes = union_all(
         read_table(spark, data_dir, table)
@@ -63,7 +66,10 @@ def approx_text_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Spot the businesses that hold 1% of the reviews or tips or more, without counting every key."""
+    """Spot the businesses that hold 1% of the reviews or tips or more, without counting every key.
+
+    Such keys unbalance joins and partitioned writes. Each comes with its estimated rows and the feed's total.
+    """
     return union_all(
         hot_keys(read_table(spark, data_dir, feed), "business_id", share).select(F.lit(feed).alias("feed"), "*")
         for feed in ("reviews", "tips")
@@ -78,7 +84,9 @@ def is_sampled(key: str, fraction: float, seed: int) -> Column:
 def star_consistent_sample(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Store a repeatable tenth of the businesses, with all their facts and users, as `sample_*` tables.
+    """Cut a small test copy in which joins still work: some businesses, all their facts, and those facts' users.
+
+    The copy is stored as `sample_*` tables. Whether a business is in it depends on its id and `seed` alone.
 
     The result lists every business, whether it was chosen, and its numbers of rows in the stored sample.
     """

@@ -26,10 +26,10 @@ AMENITIES = {
 
 
 def review_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fold reviews and tips into the `review` fact table, restricted to food businesses with a location.
+    """Reload the `review` fact table, which holds the reviews and the tips of kept businesses.
 
-    Tips get generated ids and null votes and stars. The row counts before and after the restriction
-    are reported.
+    Tips get generated ids and null votes and stars. The row counts before and after the restriction are
+    reported.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
@@ -44,7 +44,7 @@ def review_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def checkin_calendar_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Turn packed check-in times into the `year` dimension and the `month` table of twelve counts.
+    """Reload `year` and `month`: per business and year with a check-in, a key and twelve monthly counts.
 
     `year_id` runs from 1 in order of business and year. Pieces that are no valid time are reported.
     """
@@ -103,7 +103,7 @@ def load_categories(food: DataFrame, warehouse: Warehouse) -> None:
 
 
 def business_attributes_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Flatten the attributes of food businesses into the wide `attributes` table.
+    """Reload `attributes`, which gives each food business's nested attributes as flat columns.
 
     Parking, ambience and meal dictionaries become boolean columns; unreadable ones are reported.
     """
@@ -127,7 +127,7 @@ def schedule_dimension_load(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def user_dimension_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store all users, with their counters but without their names, as the `users` dimension.
+    """Reload `users` with every user's counters. Names are personal and stay out of the warehouse.
 
     Nothing is written if the source lacks one of the columns.
     """

@@ -21,7 +21,10 @@ from starmill.sources.tables import read_spread, read_table, read_tables
 
 
 def food_business_filter(spark: SparkSession, data_dir: str, allowed: Iterable[str] = FOOD_CATEGORIES) -> DataFrame:
-    """Select the businesses whose packed category list holds at least one allowed category."""
+    """List the businesses that the star is about: those with one of the `allowed` categories.
+
+    Matching is exact, so 'Food, Bars' passes while 'Food Trucks', 'Food,Bars' and 'food' don't.
+    """
     businesses = read_table(spark, data_dir, "businesses")
     return food_businesses(businesses, allowed).select("business_id", "name", "categories")
 
@@ -38,7 +41,7 @@ def location_key_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_dense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the keyless tips from 1 without gaps, in a total order, so that every run gives the same keys."""
+    """Give tips, which have no id, the keys 1 to n by sorting on all their values. Copies get adjacent keys."""
     tips = read_table(spark, data_dir, "tips")
     order = ["business_id", "date", "user_id", "text", "compliment_count"]
     return dense_keys(tips, order, "tip_key").select("tip_key", *tips.columns)
@@ -50,13 +53,16 @@ def tip_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_text_strip_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove line feeds from review and tip text before it goes to a line-oriented target."""
+    """Put every review's and tip's text on one line, for exports in which a line feed would end the record.
+
+    Nothing takes a line feed's place, and carriage returns stay.
+    """
     feed = feedback(*read_tables(spark, data_dir, "reviews", "tips"))
     return feed.select("is_tip", "review_id", "business_id", strip_line_feeds("text").alias("text"))
 
 
 def checkin_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack check-in lists into one dated row per check-in, and report the pieces that were no valid time."""
+    """List every single visit with its day, year and month. Pieces that are no real time are counted and reported."""
     events, figures = measured(
         unpack_stamps(read_spread(spark, data_dir, "checkins"), "business_id", "date").drop("minute"),
         lambda days: write_scratch(days.where("date IS NOT NULL")),
@@ -67,7 +73,7 @@ def checkin_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_row_lookup(spark: SparkSession, data_dir: str, year_id: int = 1) -> DataFrame:
-    """Look up one business-year of the monthly check-in table by its surrogate key."""
+    """Fetch the twelve monthly counts that `year_id` stands for in the `month` table, or no row."""
     matrix = month_matrix(checkin_stamps(read_spread(spark, data_dir, "checkins")), "business_id")
     return row_with_key(matrix, YEAR_KEY, "year_id", year_id).select("year_id", *MONTHS)
 
@@ -80,14 +86,20 @@ def review_preview(spark: SparkSession, data_dir: str, rows: int = 20, width: in
 
 
 def nested_attribute_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack all six dictionary attributes into one row per flag, without knowing their keys in advance."""
+    """List every key of every business's dictionary attributes, also the keys that `attributes` has no column for.
+
+    `value` is null unless it is written as a bare true or false. Cut-off dictionaries give no rows.
+    """
     businesses = read_spread(spark, data_dir, "businesses")
     texts = unpivot_struct(businesses, ["business_id"], "attributes", DICTIONARY_ATTRIBUTES)
     return explode_dictionary(texts, "text").withColumnRenamed("field", "attribute")
 
 
 def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the weekly hours of food businesses into numeric intervals. Weekday 1 is Monday."""
+    """Turn the weekly hours of food businesses into numeric intervals. Weekday 1 is Monday.
+
+    Every day that has a text gets a row. If it isn't `readable`, both numbers are null.
+    """
     food = food_businesses(read_table(spark, data_dir, "businesses"))
     week = F.array(*(f"hours.{day}" for day in WEEKDAYS))
     days = food.select("business_id", F.posexplode(week).alias("day", "text")).where("text IS NOT NULL")

@@ -46,7 +46,7 @@ def business_current_writer(changes: DataFrame, warehouse: Warehouse) -> DataStr
 
 
 def stream_business_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest state of each changed business from a change stream that arrives out of order."""
+    """Replay the business change log into `business_current`. The newest change wins, whenever it arrives."""
     warehouse = Warehouse.scratch(spark)
     changes = read_table(spark, data_dir, "business_changes").select(*CHANGE.names, "business_id", *CURRENT_VALUES)
     replay(partial(business_current_writer, warehouse=warehouse), changes)
@@ -63,7 +63,7 @@ def category_keys_writer(changes: DataFrame, warehouse: Warehouse) -> DataStream
 
 
 def stream_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grow the category dimension from a stream of business changes, never changing a key once it is given."""
+    """Replay the business change log into `categories`. Unseen names get the next ids and are marked `is_new`."""
     warehouse = Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
     warehouse.replace("categories", categories_table(food_businesses(businesses)))

@@ -42,7 +42,7 @@ def review_fact_writer(reviews: DataFrame, tips: DataFrame, kept: DataFrame, war
 
 
 def stream_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the fact table from review and tip streams, restricted to kept businesses, each row exactly once."""
+    """Replay reviews and tips into `review_feed`, the continuously loaded twin of the `review` table."""
     warehouse = Warehouse.scratch(spark)
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     kept = write_scratch(kept_businesses(businesses).select("business_id"))
@@ -70,7 +70,7 @@ def tip_dedup_writer(tips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def stream_tip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered tips from a stream, however late the repeat arrives."""
+    """Replay the tips into `distinct_tips`, which holds each one once, no matter how often or when it is sent."""
     warehouse = Warehouse.scratch(spark)
     replay(partial(tip_dedup_writer, warehouse=warehouse), read_table(spark, data_dir, "tips"))
     return warehouse.read(DISTINCT_TIPS)

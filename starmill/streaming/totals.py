@@ -56,7 +56,7 @@ def checkin_months_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def stream_checkin_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly check-in counts current as JSON-lines files arrive, including stamps for months long past."""
+    """Replay the check-in deliveries into `checkin_months`. A late stamp still counts in its own month."""
     warehouse = Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "checkin_lines").select("line")
     replay(partial(checkin_months_writer, warehouse=warehouse), lines, file_format="text")
@@ -134,7 +134,7 @@ def _contributions(signed: DataFrame) -> DataFrame:
 
 
 def stream_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each business's review count and mean rating current as reviews are added, edited, moved and deleted."""
+    """Replay the review change log into running totals, and return each business's review count and mean stars."""
     warehouse = Warehouse.scratch(spark)
     reviews, changes = read_tables(spark, data_dir, "reviews", "review_changes")
     start_rating_totals(reviews, warehouse)
@@ -171,7 +171,10 @@ def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_
 
 
 def stream_change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the review change feed per hour of event time: how much arrives, and how much over a day late."""
+    """Replay the review change log into `change_lateness`, which shows how far behind the feed runs.
+
+    Each hour and op gets its number of changes, and of those received more than a day after they happened.
+    """
     warehouse = Warehouse.scratch(spark)
     changes = read_table(spark, data_dir, "review_changes").select(*CHANGE.names)
     replay(partial(change_lateness_writer, warehouse=warehouse), changes)

@@ -58,6 +58,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert [name for name, purpose in listing if purpose.endswith(".")] == sorted(find_jobs())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in find_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_runs_into_a_warehouse(spark, small_dir, warehouse, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["run", "user_dimension_load", small_dir, "--warehouse", warehouse.root, "--output", output])
