@@ -14,7 +14,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import repeat_rows, top_per_group, union_all
+from starmill.operators.feeds import restrict_to
+from starmill.operators.frames import repeat_rows, top_per_group
 from starmill.operators.keys import dense_keys
 from starmill.plans.scope import food_businesses
 from starmill.runtime import materialize, report, run_together
@@ -50,28 +51,31 @@ def recommend(visits: DataFrame, count: int) -> DataFrame:
     """The `count` best businesses that each user hasn't visited, by `position`."""
     in_town = visits.select(*PAIR, "weight", F.col("town").alias("chart"), F.lit(1.0).alias("pull"))
     overall = in_town.withColumns({"chart": F.lit(_EVERYWHERE), "pull": F.lit(EVERYWHERE_WEIGHT)})
-    return _best_from_charts(in_town.unionByName(overall), visits, count)
+    votes = in_town.unionByName(overall)
+    return _best_from_charts(votes, _interests(votes), visits, count)
 
 
-def most_popular(visits: DataFrame, count: int) -> DataFrame:
-    """The baseline: for each user, the unvisited businesses with the most visitors."""
+def most_popular(visits: DataFrame, users: DataFrame, count: int) -> DataFrame:
+    """The baseline: for each of the `users`, the unvisited businesses with the most visitors."""
     votes = visits.selectExpr(*PAIR, "1L AS weight", f"'{_EVERYWHERE}' AS chart", "1D AS pull")
-    return _best_from_charts(votes, visits, count)
+    return _best_from_charts(votes, restrict_to(_interests(votes), users, "user_id"), visits, count)
 
 
-def _best_from_charts(votes: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """A vote adds its `weight` to a business in a `chart`, and its `pull` to the voter's interest in that chart."""
+def _interests(votes: DataFrame) -> DataFrame:
+    """A vote adds its `pull` to the voter's interest in its `chart`."""
+    return votes.groupBy("user_id", "chart").agg(F.sum("pull").alias("interest"), F.count("*").alias("visited"))
+
+
+def _best_from_charts(votes: DataFrame, interests: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """Rank each chart's businesses by the `weight` of their votes, and let each user read the charts' heads."""
     popularity = votes.groupBy("chart", "business_id").agg(F.sum("weight").alias("attention"))
     entries = dense_keys(popularity, ["chart", F.desc("attention"), "business_id"], "entry")
     charts = entries.groupBy("chart").agg(
         F.min("entry").alias("top"), F.count("*").alias("length"), F.sum("attention").alias("all_attention")
     )
     # Reading as many extra entries as the user has visited in a chart leaves `count` unvisited ones.
-    reading = (
-        votes.groupBy("user_id", "chart")
-        .agg(F.sum("pull").alias("interest"), F.count("*").alias("visited"))
-        .join(materialize(charts), "chart")
-        .selectExpr("user_id", "top", "interest / all_attention AS rate", f"least(visited + {count}, length) AS depth")
+    reading = interests.join(materialize(charts), "chart").selectExpr(
+        "user_id", "top", "interest / all_attention AS rate", f"least(visited + {count}, length) AS depth"
     )
     scores = (
         repeat_rows(reading, "depth", "place")
@@ -97,13 +101,15 @@ def business_recommendations(
     businesses, reviews = read_tables(spark, data_dir, "businesses", "reviews")
     cutoff = datetime.date(test_year, 1, 1)
     visits = materialize(past_visits(reviews, food_businesses(businesses), cutoff))
-    stored, baseline = run_together(
+    later = reviews.where(F.col("date") >= cutoff).select(*PAIR).distinct()
+
+    def count_hits(offered: DataFrame) -> int:
+        return offered.join(later, PAIR, "left_semi").count()
+
+    hits, baseline_hits = run_together(
         spark,
-        lambda: warehouse.replace("recommendations", recommend(visits, count)),
-        lambda: materialize(most_popular(visits, count)),
+        lambda: count_hits(warehouse.replace("recommendations", recommend(visits, count))),
+        lambda: count_hits(most_popular(visits, later.select("user_id").distinct(), count)),
     )
-    offered = union_all([stored.withColumn("ours", F.lit(True)), baseline.withColumn("ours", F.lit(False))])
-    came_true = offered.join(reviews.where(F.col("date") >= cutoff).select(*PAIR).distinct(), PAIR, "left_semi")
-    hits = came_true.selectExpr("count_if(ours) AS hits", "count_if(NOT ours) AS baseline_hits").first()
-    report("recommendations", **hits.asDict())
-    return stored
+    report("recommendations", hits=hits, baseline_hits=baseline_hits)
+    return warehouse.read("recommendations")

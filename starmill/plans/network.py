@@ -14,7 +14,7 @@ from starmill.sources.tables import read_table, read_tables
 
 DAMPING = 0.85
 # The greatest error of an influence score, relative to the score.
-SCORE_ERROR = 0.0009
+SCORE_ERROR = 0.0005
 
 # Every offset is pulled towards zero as if by this many ratings at the overall mean.
 SHRINKAGE = 5.0

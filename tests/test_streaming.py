@@ -75,16 +75,28 @@ def test_an_empty_feed_leaves_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_a_replay_delivers_every_row_once_over_two_runs(spark, small_dir):
+def test_counts_and_rejects_are_stored_as_each_file_arrives(spark, warehouse, tmp_path):
+    # Both lines are made up for the test.
+    good, torn = '{"business_id": "b", "date": "2019-05-01 10:00:00"}', '{"business_id": "b", "da'
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for arrived in (1, 2):
+        (inbox / f"{arrived}.json").write_text(f"{good}\n\n{torn}\n")
+        lines = spark.readStream.text(str(inbox)).toDF("line")
+        replay.run_until_caught_up(totals.checkin_months_writer(lines, warehouse))
+        assert_same_rows(warehouse.read("checkin_months"), [("b", 2019, 5, arrived)])
+        assert_same_rows(warehouse.read(totals.CHECKIN_REJECTS), [("not_an_object", torn)] * arrived)
+
+
+def test_a_replay_delivers_every_row_once_over_two_runs(spark, small_dir, tmp_path):
     tips = read_table(spark, small_dir, "tips")
     runs = []
 
     def recorder(stream):
         runs.append({})
         writer = stream.writeStream.foreachBatch(lambda rows, number: runs[-1].update({number: rows.collect()}))
-        return writer.option("checkpointLocation", progress)
+        return writer.option("checkpointLocation", str(tmp_path))
 
-    progress = replay.scratch_folder(spark, "progress")
     replay.replay(recorder, tips)
     assert [list(run) for run in runs] == [[0, 1], [2]]
     assert_same_rows([tuple(row) for run in runs for rows in run.values() for row in rows], tips)
