@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.runtime import measured, write_scratch
+from starmill.runtime import measured, scratch_tables, write_scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,24 +17,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass, each node takes the name of its neighbour with the least hash, and equally named nodes
     merge. The graph shrinks by a constant factor per pass even along a chain, so the number of passes
     grows with the logarithm of the largest component, not with its diameter. No neighbourhood is ever
-    collected, and each pass is stored in the shared folder.
+    collected. Each pass is stored in the shared folder until the result is.
     """
-    edges = write_scratch(edges.toDF("a", "b"))
-    renamings = []
-    for seed in count():
-        names = write_scratch(_least_neighbours(edges, seed))
-        renamings.append(names)
-        merged = (
-            edges.join(names.toDF("a", "new_a"), "a")
-            .join(names.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
-        edges, left = measured(merged, write_scratch, edges=F.count("*"))
-        if not left["edges"]:
-            break
-    return reduce(_rename_again, reversed(renamings))
+    with scratch_tables(edges.sparkSession) as store:
+        edges = store(edges.toDF("a", "b"))
+        renamings = []
+        for seed in count():
+            names = store(_least_neighbours(edges, seed))
+            renamings.append(names)
+            merged = (
+                edges.join(names.toDF("a", "new_a"), "a")
+                .join(names.toDF("b", "new_b"), "b")
+                .where("new_a != new_b")
+                .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+                .distinct()
+            )
+            edges, left = measured(merged, store, edges=F.count("*"))
+            if not left["edges"]:
+                break
+        return write_scratch(reduce(_rename_again, reversed(renamings)))
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

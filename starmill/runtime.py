@@ -7,15 +7,19 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starmill.filesystem import Folder
+
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 logger = logging.getLogger("starmill")
 
@@ -53,8 +57,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def write_scratch(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: later steps prune columns and plan with the true size."""
-    folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
+    return _write_and_reread(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yields a function like `write_scratch`, whose tables are removed when the block ends.
+
+    Nothing that outlives the block may read them, so store its result elsewhere.
+    """
+    steps = Folder(spark, scratch_folder(spark, "steps"))
+    try:
+        yield lambda df: _write_and_reread(df, steps.path(uuid.uuid4().hex))
+    finally:
+        steps.remove(".")
+
+
+def _write_and_reread(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
