@@ -154,14 +154,17 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, _let(_let(ordered, _repeated_starts), _union_length)).otherwise(0)
-
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS)))
-    return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, covered)).otherwise(0)
+    """Most texts have no two windows with the same hash. Only the others have their windows spelled out and sorted."""
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, at + ahead) for ahead in range(1, _WINDOW_WORDS)))
+
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)).alias("window"), at.alias("at"))
+
+    may_repeat = (F.size(words) > _WINDOW_WORDS) & (F.size(F.array_distinct(F.transform(words, hashed))) < F.size(words))
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1)), spelled))
+    return F.when(may_repeat, _let(_let(ordered, _repeated_starts), _union_length)).otherwise(0)
 
 
 def _repeated_starts(ordered: Column) -> Column:
