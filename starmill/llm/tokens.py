@@ -31,6 +31,10 @@ _WORD_SPLITTERS = (
         "invert": True,
     },
 )
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+
+# The Latin, Greek and Cyrillic letters, which no normalizer above combines with a neighbour.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -49,8 +53,6 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
 
 @lru_cache(maxsize=1)
 def _encoder_of_worker(definition: str) -> TextEncoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
@@ -58,8 +60,8 @@ class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     Texts are cut at places that the tokenizer would cut at too, and the ids of up to `max_words` of the
-    resulting words are remembered. A tokenizer of another make, and a text that spells out one of the
-    added tokens, are left to the library uncut.
+    resulting words are remembered. A word of nothing but letters goes straight to the library's model. A
+    tokenizer of another make, and a text that spells out one of the added tokens, are left to the library uncut.
     """
 
     def __init__(self, definition: str, max_words: int = 1_500_000):
@@ -67,8 +69,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._wordwise = _is_wordwise(layout)
         self._added_tokens = [token["content"] for token in layout["added_tokens"]]
+        self._spellings = _letter_spellings(self._tokenizer) if self._wordwise else {}
         self._max_words = max_words
-        self._forget()
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with `end_id` after each text, and each text's offset in them."""
@@ -86,26 +89,45 @@ class TextEncoder:
         return np.insert(packed.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words)
-        unseen = places.is_null()
-        fresh = words.filter(unseen).dictionary_encode()
-        places = pc.replace_with_mask(places, unseen, pc.add(fresh.indices, pa.scalar(len(self._words), pa.int32())))
-        self._words = pa.concat_arrays([self._words, fresh.dictionary])
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(fresh.dictionary)])
-        ids = self._ids.take(places)
+        distinct = words.dictionary_encode()
+        # Looking up the remembered words in the batch's is quicker than the reverse, since that table is small.
+        wanted = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(distinct.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        fresh = distinct.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(fresh))
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, self._ask_library(fresh.cast(pa.large_string()))])
+
+        ids = self._ids.take(places).take(distinct.indices)
         if len(self._words) > self._max_words or self._words.nbytes > 32 * self._max_words:
-            self._forget()
+            # The words that came first tend to be the commonest.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         return ids
 
-    def _ask_library(self, words: pa.Array, words_per_call: int = 10_000) -> pa.Array:
-        texts = words.cast(pa.large_string()).to_pylist()
-        calls = (texts[start : start + words_per_call] for start in range(0, len(texts), words_per_call))
-        encodings = (e for call in calls for e in self._tokenizer.encode_batch_fast(call, add_special_tokens=False))
-        ids = pa.array((encoding.ids for encoding in encodings), pa.list_(pa.uint32()))
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        letters = "".join(map(chr, self._spellings)).strip()
+        plain = pc.match_substring_regex(words, f"^ ?[{letters}]+$").to_pylist() if letters else [False] * len(words)
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        found = (
+            [token.id for token in tokenize(word.translate(self._spellings))]
+            if is_plain
+            else encode(word, add_special_tokens=False).ids
+            for word, is_plain in zip(words.to_pylist(), plain, strict=True)
+        )
+        ids = pa.array(found, pa.list_(pa.uint32()))
         return binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())
 
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.large_binary())
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the normalizer and the pre-tokenizer make of a word's leading space and of each letter within it."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    within = {ord(letter): pieces(f"a{letter}a") for letter in _ALPHABETS}
+    return {ord(" "): pieces(" a")[0][:-1]} | {code: found[0][1:-1] for code, found in within.items() if len(found) == 1}
 
 
 def _is_wordwise(layout: dict) -> bool:
@@ -115,10 +137,12 @@ def _is_wordwise(layout: dict) -> bool:
     def known(step: dict, kinds: tuple[dict, ...]) -> bool:
         return any(kind.items() <= step.items() for kind in kinds)
 
+    splitting = steps("pre_tokenizer", "pretokenizers")
     return (
         all(known(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and any(known(step, _WORD_SPLITTERS) for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and not any(token["normalized"] for token in layout["added_tokens"])
+        and any(known(step, _WORD_SPLITTERS) for step in splitting[:1])
+        and all(known(step, (_BYTE_SPELLING,)) for step in splitting[1:])
+        and not any(t["normalized"] or t["content"].replace(" ", "a").isalpha() for t in layout["added_tokens"])
         and not (layout["truncation"] or layout["padding"] or layout["model"].get("dropout"))
     )
 

@@ -20,7 +20,8 @@ from tests.llm.support import documents, library_ids, odd_rows, packed, prose, r
 from tests.support import assert_same_rows, tuples
 
 FRAGMENTS = [*"aZs19 \n\t.,'<é́İΣ  　\x85\x1c🙂", "  ", "'re", "'ll", "<|endoftext|>", "the"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+WORDS = st.text(st.characters(max_codepoint=0x540, categories=["L"]), max_size=5)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | WORDS | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
 @pytest.mark.parametrize("name, prefix_space", [("byte_bpe_50k", False), ("word_bpe_49k", False), ("byte_bpe_50k", True)])
