@@ -2,51 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starmill.sinks.warehouse import Notes, Warehouse
-
-# Stored rows are rewritten for an increment only if they are at most this many times its size.
-REWRITE_RATIO = 4
+from starmill.runtime import materialize
+from starmill.sinks.warehouse import Notes, Version, Warehouse, partition_of
 
 SMALL_WRITE_BYTES = 256 << 20
 
+_BUCKETS = "buckets"
+
 
 @dataclass(frozen=True)
-class FoldedTable:
-    """A table of running totals or latest states, with one row per key.
+class KeyedTable:
+    """A table of running totals or latest states that stores exactly one row per value of `keys`.
 
-    `fold` reduces any rows to one per key, and must give the same result when it is applied in steps,
+    Rows lie in folders by a hash of their key, so an upsert reads and rewrites only the buckets that it touches.
+    As with Spark's own stream state, their number is `spark.sql.shuffle.partitions` at the first write.
+
+    `fold` reduces any rows to at most one per key, and must give the same result when it is applied in steps,
     as a sum or a maximum does.
     """
 
     warehouse: Warehouse
     name: str
+    keys: Sequence[str]
     fold: Callable[[DataFrame], DataFrame]
 
+    def replace(self, rows: DataFrame) -> None:
+        n_buckets = self._n_buckets(Version())
+        staged = self.warehouse.stage(self.name, self.fold(rows), self._bucket(n_buckets))
+        self.warehouse.publish(staged, {_BUCKETS: n_buckets})
+
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Fold `rows` into the table.
-
-        An increment that is much smaller than the table stays beside it until more have gathered. So
-        each row is rewritten only a logarithmic number of times, and as few parts wait for `read`.
-        """
-        self.warehouse.append(self.name, self.fold(rows), notes)
-        *kept, newest = self.warehouse.version(self.name).paths
-        merged, size = [newest], self.warehouse.size(self.name, newest)
-        while kept and (older := self.warehouse.size(self.name, kept[-1])) <= REWRITE_RATIO * size:
-            merged.append(kept.pop())
-            size += older
-        if len(merged) > 1:
-            staged = self.warehouse.stage(self.name, self.fold(self.warehouse.read(self.name, merged)))
-            self.warehouse.amend(staged, kept)
+        """Fold `rows` into the table, and publish the result together with `notes`."""
+        version, increment = self.warehouse.version(self.name), materialize(self.fold(rows))
+        n_buckets, touched = self._n_buckets(version), self._paths_of(increment, version)
+        merged = self.fold(self.warehouse.read(self.name, touched).unionByName(increment)) if touched else increment
+        staged = self.warehouse.stage(self.name, merged, self._bucket(n_buckets))
+        untouched = [path for path in version.paths if path not in touched]
+        self.warehouse.amend(staged, untouched, {_BUCKETS: n_buckets, **(notes or {})})
 
     def read(self) -> DataFrame:
-        paths = self.warehouse.version(self.name).paths
-        parts = self.warehouse.read(self.name, paths)
-        return self.fold(parts) if len(paths) > 1 else parts
+        return self.warehouse.read(self.name)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those buckets in which the keys of `rows` would lie."""
+        return self.warehouse.read(self.name, self._paths_of(rows, self.warehouse.version(self.name)))
+
+    def _paths_of(self, rows: DataFrame, version: Version) -> set[str]:
+        if _BUCKETS not in version.notes:
+            return set(version.paths)
+        wanted = {bucket for (bucket,) in rows.select(self._bucket(version.notes[_BUCKETS])).distinct().collect()}
+        return {path for path in version.paths if int(partition_of(path)) in wanted}
+
+    def _n_buckets(self, version: Version) -> int:
+        return version.notes.get(_BUCKETS) or int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
 
 
 def compact_small_writes(warehouse: Warehouse, table: str, small_bytes: int = SMALL_WRITE_BYTES) -> None:

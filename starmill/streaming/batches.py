@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.sinks.increments import FoldedTable, compact_small_writes
+from starmill.sinks.increments import KeyedTable, compact_small_writes
 from starmill.sinks.warehouse import Warehouse
 
 BATCHES_PER_COMPACTION = 32
@@ -37,7 +37,7 @@ class Batch:
             if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
                 compact_small_writes(self.warehouse, table)
 
-    def upsert(self, table: FoldedTable, df: DataFrame) -> None:
+    def upsert(self, table: KeyedTable, df: DataFrame) -> None:
         """Fold rows into a table, unless an earlier attempt at this batch did."""
         if not self.is_in(table.name):
             table.upsert(df, self.notes)

@@ -13,19 +13,19 @@ from starmill.plans.dimension_updates import extend_categories, read_extended
 from starmill.plans.scope import food_businesses
 from starmill.plans.star import categories_table
 from starmill.schemas import CHANGE
-from starmill.sinks.increments import FoldedTable
+from starmill.sinks.increments import KeyedTable
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table, read_tables
 from starmill.streaming.batches import batch_writer
-from starmill.streaming.replay import replay
+from starmill.streaming.replay import replay_into
 
 CURRENT_VALUES = ("name", "city", "categories", "stars")
 
 
-def current_businesses(warehouse: Warehouse) -> FoldedTable:
+def current_businesses(warehouse: Warehouse) -> KeyedTable:
     """The latest state of every business that the change stream has mentioned."""
     latest = partial(latest_per_key, keys=["business_id"], order=["changed_at", "last_change_id"])
-    return FoldedTable(warehouse, "business_current", latest)
+    return KeyedTable(warehouse, "business_current", ["business_id"], latest)
 
 
 def business_current_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -45,12 +45,13 @@ def business_current_writer(changes: DataFrame, warehouse: Warehouse) -> DataStr
     return batch_writer(states, warehouse, table.name, lambda batch: batch.upsert(table, batch.rows))
 
 
-def stream_business_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_business_current(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the business change log into `business_current`. The newest change wins, whenever it arrives."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     changes = read_table(spark, data_dir, "business_changes").select(*CHANGE.names, "business_id", *CURRENT_VALUES)
-    replay(partial(business_current_writer, warehouse=warehouse), changes)
-    return current_businesses(warehouse).read()
+    table = current_businesses(warehouse)
+    replay_into(warehouse, table.name, business_current_writer, changes)
+    return table.read()
 
 
 def category_keys_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -62,10 +63,11 @@ def category_keys_writer(changes: DataFrame, warehouse: Warehouse) -> DataStream
     return batch_writer(food, warehouse, "categories", lambda batch: extend_categories(warehouse, batch.rows))
 
 
-def stream_category_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the business change log into `categories`. Unseen names get the next ids and are marked `is_new`."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
-    warehouse.replace("categories", categories_table(food_businesses(businesses)))
-    replay(partial(category_keys_writer, warehouse=warehouse), changes.select("op", "business_id", "categories"))
+    if not warehouse.exists("categories"):
+        warehouse.replace("categories", categories_table(food_businesses(businesses)))
+    replay_into(warehouse, "categories", category_keys_writer, changes.select("op", "business_id", "categories"))
     return read_extended(warehouse, "categories")

@@ -18,7 +18,7 @@ from starmill.runtime import write_scratch
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table, read_tables
 from starmill.streaming.batches import Batch, batch_writer, first_occurrences
-from starmill.streaming.replay import replay
+from starmill.streaming.replay import replay_into
 
 REVIEW_FEED = "review_feed"
 DISTINCT_TIPS = "distinct_tips"
@@ -41,12 +41,12 @@ def review_fact_writer(reviews: DataFrame, tips: DataFrame, kept: DataFrame, war
     return batch_writer(stream, warehouse, REVIEW_FEED, append)
 
 
-def stream_review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_fact(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay reviews and tips into `review_feed`, the continuously loaded twin of the `review` table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
     kept = write_scratch(kept_businesses(businesses).select("business_id"))
-    replay(partial(review_fact_writer, kept=kept, warehouse=warehouse), reviews, tips)
+    replay_into(warehouse, REVIEW_FEED, partial(review_fact_writer, kept=kept), reviews, tips)
     return warehouse.read(REVIEW_FEED)
 
 
@@ -69,8 +69,8 @@ def tip_dedup_writer(tips: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return batch_writer(stream, warehouse, DISTINCT_TIPS, append)
 
 
-def stream_tip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tip_dedup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the tips into `distinct_tips`, which holds each one once, no matter how often or when it is sent."""
-    warehouse = Warehouse.scratch(spark)
-    replay(partial(tip_dedup_writer, warehouse=warehouse), read_table(spark, data_dir, "tips"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    replay_into(warehouse, DISTINCT_TIPS, tip_dedup_writer, read_table(spark, data_dir, "tips"))
     return warehouse.read(DISTINCT_TIPS)

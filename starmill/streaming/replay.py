@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.filesystem import Folder
 from starmill.runtime import run_together, scratch_folder
+from starmill.sinks.warehouse import Warehouse
 
 # The deliveries that arrive before the stream's first run, and those that arrive before its restart.
 RUNS = ((0, 1), (2,))
@@ -19,17 +21,21 @@ RUNS = ((0, 1), (2,))
 class ReplayedFeed:
     """A table cut into deliveries that appear in an inbox folder when asked.
 
-    Rows are dealt out in turn, so repeats and late changes cross batch borders in both directions.
+    Rows are dealt out in turn, so repeats and late changes cross batch borders in both directions. If an earlier
+    run has laid out deliveries in `folder`, those are used.
     """
 
-    def __init__(self, table: DataFrame, deliveries: int, file_format: str = "parquet"):
+    def __init__(self, table: DataFrame, folder: str, deliveries: int, file_format: str = "parquet"):
         self._table = table
         self._format = file_format
-        self._files = Folder(table.sparkSession, scratch_folder(table.sparkSession, "feed"))
-        dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
-        dealt.write.format(file_format).partitionBy("delivery").save(self._files.path("waiting"))
+        self._files = Folder(table.sparkSession, folder)
+        if not self._files.names("waiting"):
+            draft = uuid.uuid4().hex
+            dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), deliveries))
+            dealt.write.format(file_format).partitionBy("delivery").save(self._files.path(draft))
+            self._files.move(draft, "waiting")
         self._files.create_folder("inbox")
-        self._files_per_batch = max(len(self._files.names("waiting/delivery=0/part-*")), 1)
+        self._files_per_batch = max(len(self._files.names("{waiting/delivery=0,inbox/0}/part-*")), 1)
 
     def deliver(self, numbers: Iterable[int]) -> None:
         for number in numbers:
@@ -43,15 +49,32 @@ class ReplayedFeed:
         return reader.options(**options).load(self._files.path("inbox"))
 
 
-def replay(make_writer: Callable[..., DataStreamWriter], *tables: DataFrame, file_format: str = "parquet") -> None:
+def replay_into(
+    warehouse: Warehouse, table: str, writer: Callable[..., DataStreamWriter], *feeds: DataFrame, **options: str
+) -> None:
+    """`replay` through a `writer` of `table`.
+
+    The deliveries are kept beside the stream's progress. So a second call finishes a replay that was
+    interrupted, and after a complete one it changes nothing.
+    """
+    replay(partial(writer, warehouse=warehouse), *feeds, folder=f"{warehouse.root}/{table}/replay", **options)
+
+
+def replay(
+    make_writer: Callable[..., DataStreamWriter],
+    *tables: DataFrame,
+    folder: str | None = None,
+    file_format: str = "parquet",
+) -> None:
     """Stream whole tables through `make_writer`, which gets one stream per table.
 
     The query stops when it has caught up with the first deliveries. A new query then resumes from the
     saved progress and takes the rest.
     """
-    deliveries = sum(map(len, RUNS))
     spark = tables[0].sparkSession
-    feeds = run_together(spark, *(partial(ReplayedFeed, table, deliveries, file_format) for table in tables))
+    folder = folder or scratch_folder(spark, "feed")
+    lay_out = partial(ReplayedFeed, deliveries=sum(map(len, RUNS)), file_format=file_format)
+    feeds = run_together(spark, *(partial(lay_out, table, f"{folder}/{n}") for n, table in enumerate(tables)))
     for arrivals in RUNS:
         for feed in feeds:
             feed.deliver(arrivals)

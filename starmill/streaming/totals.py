@@ -11,31 +11,32 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmill.functions.measures import total
 from starmill.functions.times import hour_start
 from starmill.operators.calendar import with_year_and_month
-from starmill.operators.changes import CHANGE_ORDER, is_delete
+from starmill.operators.changes import CHANGE_ORDER, is_delete, latest_per_key
 from starmill.operators.feeds import align, restrict_to
 from starmill.operators.frames import union_all
 from starmill.plans.ingest import parse_checkin_lines, parsed_once
 from starmill.plans.scope import checkin_stamps
-from starmill.runtime import materialize, run_together
+from starmill.runtime import materialize
 from starmill.schemas import CHANGE, REVIEW_CHANGE
-from starmill.sinks.increments import FoldedTable
+from starmill.sinks.increments import KeyedTable
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.records import bad_records, good_records
 from starmill.sources.tables import read_table, read_tables
 from starmill.streaming.batches import Batch, batch_writer, first_occurrences
-from starmill.streaming.replay import replay
+from starmill.streaming.replay import replay_into
 
 CHECKIN_REJECTS = "checkin_months_rejected"
 RATING_LEDGER = "rating_ledger"
 
 
-def checkin_months(warehouse: Warehouse) -> FoldedTable:
+def checkin_months(warehouse: Warehouse) -> KeyedTable:
     """The number of check-ins per business, year and month."""
+    keys = ["business_id", "year", "month"]
 
     def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("business_id", "year", "month").agg(F.sum("n_checkins").alias("n_checkins"))
+        return counts.groupBy(*keys).agg(F.sum("n_checkins").alias("n_checkins"))
 
-    return FoldedTable(warehouse, "checkin_months", summed)
+    return KeyedTable(warehouse, "checkin_months", keys, summed)
 
 
 def checkin_months_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -55,15 +56,16 @@ def checkin_months_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
     return batch_writer(stream, warehouse, table.name, add)
 
 
-def stream_checkin_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checkin_months(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the check-in deliveries into `checkin_months`. A late stamp still counts in its own month."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "checkin_lines").select("line")
-    replay(partial(checkin_months_writer, warehouse=warehouse), lines, file_format="text")
-    return checkin_months(warehouse).read()
+    table = checkin_months(warehouse)
+    replay_into(warehouse, table.name, checkin_months_writer, lines, file_format="text")
+    return table.read()
 
 
-def business_ratings(warehouse: Warehouse) -> FoldedTable:
+def business_ratings(warehouse: Warehouse) -> KeyedTable:
     """Each reviewed business's `n_reviews`, and the number and the sum of their stars."""
 
     def summed(shares: DataFrame) -> DataFrame:
@@ -74,35 +76,37 @@ def business_ratings(warehouse: Warehouse) -> FoldedTable:
             .where("n_reviews != 0 OR n_ratings != 0 OR star_sum != 0")
         )
 
-    return FoldedTable(warehouse, "rating_totals", summed)
+    return KeyedTable(warehouse, "rating_totals", ["business_id"], summed)
+
+
+def rating_ledger(warehouse: Warehouse) -> KeyedTable:
+    """Each review's last change, and the business and stars with which the review counts since."""
+    return KeyedTable(warehouse, RATING_LEDGER, ["review_id"], partial(latest_per_key, keys=["review_id"]))
 
 
 def start_rating_totals(reviews: DataFrame, warehouse: Warehouse) -> None:
-    """Store each business's starting totals, and the ledger that says what each review contributes."""
-    table = business_ratings(warehouse)
-    ledger = _ledger_entries(align(reviews, REVIEW_CHANGE).withColumn("op", F.lit("insert")))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(RATING_LEDGER, ledger),
-        lambda: warehouse.replace(table.name, table.fold(_contributions(ledger.withColumn("sign", F.lit(1))))),
-    )
+    """Store each business's starting totals, and then the ledger that says what each review contributes."""
+    entries = _ledger_entries(align(reviews, REVIEW_CHANGE).withColumn("op", F.lit("insert")))
+    business_ratings(warehouse).replace(_contributions(entries.withColumn("sign", F.lit(1))))
+    rating_ledger(warehouse).replace(entries)
 
 
 def rating_totals_writer(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Correct `business_ratings` by a stream of review changes.
 
-    A change that is newer than its review's last ledger entry takes back that entry's contribution and
-    adds its own, so nothing is recounted. The ledger is narrow and only appended to.
+    A change that is newer than its review's ledger entry takes back that entry's contribution and adds its
+    own, so nothing is recounted. A batch reads only the ledger's buckets that hold its reviews.
     """
+    ledger = rating_ledger(warehouse)
 
     def correct(batch: Batch) -> None:
-        moves = materialize(_effective_changes(warehouse.read(RATING_LEDGER), batch.rows))
+        moves = materialize(_effective_changes(ledger.read_buckets_of(batch.rows), batch.rows))
         signed = moves.selectExpr("stack(2, -1, old, 1, new) AS (sign, entry)").select("sign", "entry.*")
         batch.upsert(business_ratings(warehouse), _contributions(signed))
         # The ledger is written last, because a second attempt derives the same moves from the old one.
-        batch.append(RATING_LEDGER, moves.select("review_id", "new.*"))
+        batch.upsert(ledger, moves.select("review_id", "new.*"))
 
-    return batch_writer(_ledger_entries(changes), warehouse, RATING_LEDGER, correct)
+    return batch_writer(_ledger_entries(changes), warehouse, ledger.name, correct)
 
 
 def _ledger_entries(changes: DataFrame) -> DataFrame:
@@ -133,24 +137,25 @@ def _contributions(signed: DataFrame) -> DataFrame:
     )
 
 
-def stream_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the review change log into running totals, and return each business's review count and mean stars."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     reviews, changes = read_tables(spark, data_dir, "reviews", "review_changes")
-    start_rating_totals(reviews, warehouse)
-    replay(partial(rating_totals_writer, warehouse=warehouse), changes.drop("text"))
+    if not warehouse.exists(RATING_LEDGER):
+        start_rating_totals(reviews, warehouse)
+    replay_into(warehouse, RATING_LEDGER, rating_totals_writer, changes.drop("text"))
     totals = business_ratings(warehouse).read()
     return totals.select("business_id", "n_reviews", F.try_divide("star_sum", "n_ratings").alias("avg_stars"))
 
 
-def change_lateness(warehouse: Warehouse) -> FoldedTable:
+def change_lateness(warehouse: Warehouse) -> KeyedTable:
     """The numbers of all and of late changes, and the last receipt, per hour of event time and op."""
 
     def per_hour(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_changes", "n_late"))
         return rows.groupBy("hour_start", "op").agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
-    return FoldedTable(warehouse, "change_lateness", per_hour)
+    return KeyedTable(warehouse, "change_lateness", ["hour_start", "op"], per_hour)
 
 
 def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_hours: int = 24) -> DataStreamWriter:
@@ -170,12 +175,13 @@ def change_lateness_writer(changes: DataFrame, warehouse: Warehouse, late_after_
     return batch_writer(first_seen, warehouse, table.name, lambda batch: batch.upsert(table, batch.rows))
 
 
-def stream_change_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_lateness(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay the review change log into `change_lateness`, which shows how far behind the feed runs.
 
     Each hour and op gets its number of changes, and of those received more than a day after they happened.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     changes = read_table(spark, data_dir, "review_changes").select(*CHANGE.names)
-    replay(partial(change_lateness_writer, warehouse=warehouse), changes)
-    return change_lateness(warehouse).read()
+    table = change_lateness(warehouse)
+    replay_into(warehouse, table.name, change_lateness_writer, changes)
+    return table.read()

@@ -1,12 +1,16 @@
 """Streams take several batches, resume from saved progress and survive a batch that is offered twice."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.catalog import expected_sql
+from starmill.operators.feeds import align
+from starmill.schemas import REVIEW_CHANGE
 from starmill.sources.tables import read_table
 from starmill.streaming import batches, dimensions, facts, replay, totals
-from tests.support import assert_same_rows, assert_same_table, run_sql, select
+from tests.support import assert_same_rows, assert_same_table, frame, run_sql, select
 
 
 @pytest.fixture
@@ -38,17 +42,42 @@ def crash_after_second_batch(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "table"),
     [
-        facts.stream_tip_dedup,
-        totals.stream_checkin_months,
-        totals.stream_rating_totals,
-        totals.stream_change_lateness,
-        dimensions.stream_business_current,
+        (facts.stream_tip_dedup, "distinct_tips"),
+        (totals.stream_checkin_months, "checkin_months"),
+        (totals.stream_rating_totals, "rating_totals"),
+        (totals.stream_change_lateness, "change_lateness"),
+        (dimensions.stream_business_current, "business_current"),
     ],
 )
-def test_a_replayed_batch_counts_once(spark, awkward_dir, crash_after_second_batch, job):
-    assert_same_table(job(spark, awkward_dir), run_sql(awkward_dir, expected_sql(job)))
+def test_a_replayed_batch_counts_once(spark, awkward_dir, warehouse, crash_after_second_batch, job, table):
+    expected = run_sql(awkward_dir, expected_sql(job))
+    assert_same_table(job(spark, awkward_dir, warehouse), expected)
+    shown = [name for name in expected.column_names if name != "avg_stars"]
+    assert_same_rows(warehouse.read(table).select(shown), expected.select(shown))
+
+
+def test_a_second_replay_into_the_same_warehouse_changes_nothing(spark, awkward_dir, warehouse):
+    first = totals.stream_checkin_months(spark, awkward_dir, warehouse).toArrow()
+    assert_same_rows(totals.stream_checkin_months(spark, awkward_dir, warehouse), first)
+
+
+def test_one_row_batches_keep_one_current_row_per_key_and_read_one_bucket(spark, warehouse, tmp_path):
+    reviews = spark.range(40_001).selectExpr("string(id) AS review_id", "string(id div 2) AS business_id", "3 AS stars")
+    totals.start_rating_totals(reviews, warehouse)
+    inbox = str(tmp_path / "inbox")
+    for number, change in enumerate([("delete", "40000", None), ("update", "0", "1"), ("insert", "new", "1")]):
+        columns = "change_id long, changed_at timestamp_ntz, op string, review_id string, business_id string"
+        row = align(frame(spark, columns, [(number, dt.datetime(2025, 1, 1), *change)]), REVIEW_CHANGE)
+        assert len(totals.rating_ledger(warehouse).read_buckets_of(row).inputFiles()) == 1
+        row.coalesce(1).write.parquet(inbox, "append")
+    changes = spark.readStream.schema(REVIEW_CHANGE).option("maxFilesPerTrigger", 1).parquet(inbox)
+    replay.run_until_caught_up(totals.rating_totals_writer(changes, warehouse))
+
+    expected = [("0", 1, 1, 3), ("1", 4, 2, 6), *((str(number), 2, 2, 6) for number in range(2, 20_000))]
+    assert_same_rows(warehouse.read("rating_totals"), expected)
+    assert warehouse.read(totals.RATING_LEDGER).count() == 40_002
 
 
 def test_streamed_facts_are_stored_once_under_unique_ids(spark, awkward_dir, crash_after_second_batch, monkeypatch):

@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmill.sinks.increments import FoldedTable, compact_small_writes
+from starmill.sinks.increments import KeyedTable, compact_small_writes
 from starmill.sinks.merge import merge_changes, replace_keys
 from starmill.sinks.target import replace_tables
 from starmill.sinks.types import UnsupportedColumnError
 from starmill.sinks.warehouse import Warehouse, partition_of
-from tests.support import assert_same_rows, failing, frame
+from tests.support import assert_same_rows, failing, frame, settings
 
 RECORDS = [(1, "jan"), (2, "feb"), (3, "mar"), (4, "mar")]
 
@@ -132,18 +132,19 @@ def test_a_failed_merge_keeps_the_table_and_can_be_repeated(spark, warehouse):
     assert merge_changes(warehouse, "t", changes, "id").updated == 1
 
 
-def test_small_increments_leave_a_large_table_unwritten(spark, warehouse):
-    table = FoldedTable(warehouse, "t", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+def test_an_upsert_stores_one_row_per_key_and_rewrites_only_its_buckets(spark, warehouse):
+    table = KeyedTable(warehouse, "t", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
 
     def add(keys: int) -> None:
         table.upsert(spark.range(keys).selectExpr("sha1(CAST(id AS STRING)) AS key", "1 AS n"))
 
     add(5_000)
     base = files(warehouse, "t")
-    for _ in range(3):
-        add(2)
-    assert base < files(warehouse, "t") and len(warehouse.version("t").paths) == 2
-    assert_same_rows(table.read().groupBy("n").count(), [(4, 2), (1, 4_998)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        for _ in range(3):
+            add(2)
+    assert len(base) == 8 and len(base & files(warehouse, "t")) >= 6
+    assert_same_rows(warehouse.read("t").groupBy("n").count(), [(4, 2), (1, 4_998)])
 
     add(5_000)
     assert_same_rows(warehouse.read("t").groupBy("n").count(), [(5, 2), (2, 4_998)])
