@@ -1,71 +1,80 @@
-"""Discovering recurring themes in review and tip text, with latent Dirichlet allocation."""
+"""Discovering recurring themes in review and tip text, with spherical k-means on weighted, hashed words.
+
+Every text takes part in every step of the fit, and no word is left out. Words that nearly all texts have, or
+hardly any, just count for less than those in between.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.text import words
-from starmill.operators.frames import compute_once
+from starmill.operators.frames import compute_once, top_per_group
 from starmill.plans.star import keyed_feedback
-from starmill.runtime import materialize, measured
+from starmill.runtime import materialize, write_scratch
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_spread, read_table
 
-VOCABULARY_SIZE = 10_000
-# A word in a larger share of the texts than this is filler, not a theme.
-MAX_WORD_SHARE = 0.06
-
-# The fit takes this many steps, each on a fresh random part of the texts; together they make one pass.
-STEPS = 12
+# Words share this many features by their hash, which bounds the model whatever the vocabulary.
+FEATURES = 1 << 16
+TEXTS_PER_TASK = 20_000
+STEPS = 15
 
 TERMS_PER_THEME = 8
 TERMS_PER_LABEL = 3
 
-# The dimension's member for texts without any telling word.
+# The dimension's member for texts without any word.
 NO_THEME = 0
 
 
-def telling_words(documents: DataFrame, n_documents: int, max_share: float) -> list[str]:
-    """The commonest recurring `words` that are neither stop words nor in more than `max_share` of the texts."""
-    uses = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    telling = uses.where(F.col("count").between(2, max_share * n_documents) & ~F.array_contains(stop_words, uses.word))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-
-
-def discover_themes(
-    texts: DataFrame, themes: int, seed: int = 0, max_share: float = MAX_WORD_SHARE
-) -> tuple[DataFrame, DataFrame]:
-    """The theme dimension, and `texts` with `text` replaced by its strongest `theme_id` and that `theme_share`."""
-    spark = texts.sparkSession
-    split = texts.withColumn("words", words("text")).drop("text")
-    documents, size = measured(split, materialize, rows=F.count("*"))
-    vocabulary = telling_words(documents, size["rows"], max_share)
-    dimension = spark.sql(f"SELECT {NO_THEME} AS theme_id, 'none' AS theme, CAST(array() AS ARRAY<STRING>) AS terms")
-    if not vocabulary:
-        untagged = {"theme_id": F.lit(NO_THEME), "theme_share": F.lit(None).cast("double")}
-        return dimension, documents.drop("words").withColumns(untagged)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(vectorizer.transform(documents).drop("words"))
-    model = LDA(k=themes, seed=seed, maxIter=STEPS, subsamplingRate=1 / STEPS, learningOffset=1.0).fit(vectors)
-
-    spelled = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = F.transform("termIndices", lambda index: spelled[index])
-    label = F.array_join(F.slice(terms, 1, TERMS_PER_LABEL), ", ")
-    found = model.describeTopics(TERMS_PER_THEME).select(F.col("topic") + 1, label, terms).coalesce(1)
+def discover_themes(texts: DataFrame, themes: int = 12, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """A dimension of up to `themes` themes, and `texts` with `text` replaced by its `theme_id`.
 
-    mixtures = compute_once(model.transform(vectors), shares=vector_to_array(F.col("topicDistribution")))
-    # A text without a word of the vocabulary has only zeros.
-    strongest = F.nullifzero(F.array_max("shares"))
-    theme_id = F.coalesce(F.array_position("shares", strongest).cast("int"), F.lit(NO_THEME))
-    tags = mixtures.withColumns({"theme_id": theme_id, "theme_share": strongest})
-    return dimension.union(found), tags.drop("features", "topicDistribution", "shares")
+    The result depends on the texts alone, not on how they are ordered or divided.
+    """
+    documents = write_scratch(compute_once(texts, words=F.sort_array(F.array_distinct(words("text")))).drop("text"))
+    worded = documents.where(F.size("words") > 0)
+    wordless = documents.where(F.size("words") == 0).drop("words").withColumn("theme_id", F.lit(NO_THEME))
+    none = texts.sparkSession.sql(f"SELECT {NO_THEME} AS theme_id, 'none' AS theme, array()::ARRAY<STRING> AS terms")
+    if worded.isEmpty():
+        return none, wordless
+    tagged = write_scratch(_with_theme(worded, themes, seed))
+    return none.union(_describe(tagged)), tagged.drop("words").union(wordless)
+
+
+def _with_theme(documents: DataFrame, themes: int, seed: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="present")
+    n_texts, uses = hashing.transform(documents).agg(F.count("*"), Summarizer.sum(F.col("present"))).first()
+    uses = np.maximum(uses.toArray(), 1)
+    weights = np.log1p(uses) ** 2 * np.log((n_texts + 1) / uses)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+
+    # The first centres are drawn per partition, so the partitions and their order must follow from the texts.
+    distinct = documents.groupBy("words").agg(F.count("*").cast("double").alias("copies"))
+    laid_out = distinct.repartition(math.ceil(n_texts / TEXTS_PER_TASK), "words").sortWithinPartitions("words")
+    clustering = KMeans(k=themes, seed=seed, maxIter=STEPS, distanceMeasure="cosine", weightCol="copies")
+    model = clustering.fit(materialize(weighting.transform(hashing.transform(laid_out)).select("features", "copies")))
+    assigned = model.transform(weighting.transform(hashing.transform(documents)))
+    return assigned.select(*documents.columns, (F.col("prediction") + 1).alias("theme_id"))
+
+
+def _describe(tagged: DataFrame) -> DataFrame:
+    """Name each theme by the words that are both frequent in it and peculiar to it."""
+    uses = materialize(tagged.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count())
+    compared = uses.join(uses.groupBy("word").agg(F.sum("count").alias("everywhere")), "word")
+    telling = F.col("count") / F.col("everywhere") * F.col("count")
+    best = top_per_group(compared, ["theme_id"], [telling.desc(), "word"], TERMS_PER_THEME)
+    terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    label = F.array_join(F.slice(terms, 1, TERMS_PER_LABEL), ", ")
+    return best.groupBy("theme_id").agg(label.alias("theme"), terms.alias("terms"))
 
 
 def review_themes(
@@ -81,4 +90,4 @@ def review_themes(
     dimension, tags = discover_themes(facts.select("review_id", "is_tip", "business_id", "text"), themes)
     replace_tables(warehouse, {"theme": dimension, "review_theme": tags})
     tagged = warehouse.read("review_theme").join(warehouse.read("theme"), "theme_id")
-    return tagged.select("review_id", "is_tip", "business_id", "theme_id", "theme", "theme_share")
+    return tagged.select("review_id", "is_tip", "business_id", "theme_id", "theme")

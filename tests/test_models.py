@@ -15,7 +15,7 @@ from starmill.models.segments import checkin_profile_segments
 from starmill.models.themes import discover_themes, review_themes
 from starmill.models.tip_stars import tip_star_estimates
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, frame, select, tuples, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, select, settings, tuples, write_tables
 
 VISITS = "SELECT DISTINCT user_id, business_id FROM reviews SEMI JOIN food USING (business_id) WHERE user_id NOTNULL"
 
@@ -170,13 +170,18 @@ def test_equal_profiles_share_a_segment_even_if_there_are_no_others(spark, tmp_p
     assert_same_rows(assigned, [("30", 30, 1), ("60", 60, 1)])
 
 
-def test_planted_themes_are_told_apart(spark):
-    # The texts are made up for the test.
+@pytest.mark.parametrize(("n_texts", "rare_words"), [(20, 0), (6_000, 2)])
+def test_planted_themes_are_told_apart(spark, n_texts, rare_words):
+    # The texts are made up for the test. The first subject has half of them, and no rare word occurs twice.
     subjects = ["noodle broth dumpling chili", "parking garage meter ticket", "waiter manager apology rude"]
     rng = random.Random(5)
-    rows = [(n % 3, "The " + " ".join(rng.choices(subjects[n % 3].split(), k=8))) for n in range(1_500)]
-    texts = frame(spark, "subject int, text string", [*rows, (3, None), (3, "the and")])
-    dimension, tags = discover_themes(texts, themes=6, max_share=0.5)
+
+    def text(subject: int) -> str:
+        rare = ("".join(rng.choices("abcdefghij", k=12)) for _ in range(rare_words))
+        return " ".join(["The", *rng.choices(subjects[subject].split(), k=8), *rare])
+
+    rows = [(subject, text(subject)) for subject in [0, 0, 1, 2] * (n_texts // 4)]
+    dimension, tags = discover_themes(frame(spark, "subject int, text string", [*rows, (3, None), (3, "1, 2!")]))
 
     subjects_of = dict(tuples(tags.groupBy("theme_id").agg({"subject": "collect_set"})))
     assert subjects_of.pop(0) == [3]
@@ -185,6 +190,14 @@ def test_planted_themes_are_told_apart(spark):
         assert terms[theme][0] in subjects[subject]
 
 
-def test_every_fact_gets_one_theme(spark, awkward_dir):
-    tagged = review_themes(spark, awkward_dir).select("review_id", "is_tip", "business_id")
-    assert_same_rows(tagged, select(awkward_dir, "SELECT review_id, is_tip, business_id FROM keyed_feedback"))
+def test_every_fact_gets_one_theme_and_only_a_wordless_one_gets_none(spark, awkward_dir, empty_dir):
+    tagged = review_themes(spark, awkward_dir).selectExpr("review_id", "is_tip", "business_id", "theme_id > 0")
+    worded = "regexp_matches(coalesce(text, ''), '\\pL')"
+    assert_same_rows(tagged, select(awkward_dir, f"SELECT review_id, is_tip, business_id, {worded} FROM keyed_feedback"))
+    assert review_themes(spark, empty_dir).isEmpty()
+
+
+def test_themes_are_repeatable(spark, medium_dir):
+    first = tuples(review_themes(spark, medium_dir))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(review_themes(spark, medium_dir), first)
