@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,15 +16,23 @@ from starmill.sources.records import SKIPPED
 # Spark's parser puts the raw text of every record that it has trouble with into this column.
 _SUSPECT = StructField("_suspect", StringType())
 
+# A quoted field up to its closing quote.
+_OPEN_QUOTE = '"(?:[^"]++|"")*+'
+
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How a delivery is written. Quoted fields may hold separators, line breaks and doubled quotes."""
+    """How a delivery is written. Quoted fields may hold separators and doubled quotes.
+
+    With `multi_line` they may hold line breaks too, and then one task must read each file. Without it, every line
+    is a record and large files are split between tasks. Files are written with `line_end`; reading takes LF and CRLF.
+    """
 
     separator: str = ","
     null_token: str = "NULL"
     date_pattern: str = "yyyy-MM-dd[ HH:mm:ss]"
     line_end: str = "\n"
+    multi_line: bool = True
 
     def options(self) -> dict[str, str]:
         return {
@@ -31,9 +40,8 @@ class CsvDialect:
             "nullValue": self.null_token,
             "dateFormat": self.date_pattern,
             "enableDateTimeParsingFallback": "false",
-            "lineSep": self.line_end,
             "escape": '"',
-            "multiLine": "true",
+            "multiLine": str(self.multi_line),
             "columnNameOfCorruptRecord": _SUSPECT.name,
         }
 
@@ -49,8 +57,7 @@ def read_csv(
 ) -> DataFrame:
     """Scan CSV files that start with a header. Fields bind by position and unreadable values are null.
 
-    `options` go to Spark's reader and win over the dialect. One task reads each file, because a record
-    may span lines; where none does, `multiLine="false"` lets Spark split large files.
+    `options` go to Spark's reader and win over the dialect. For files that may be damaged, use `read_csv_records`.
     """
     return spark.read.schema(schema).options(**{"header": "true", **dialect.options(), **options}).csv(path)
 
@@ -64,14 +71,15 @@ def read_csv_records(
 ) -> DataFrame:
     """Read CSV files into the fields of `schema`, a `reason` and, unless the record is good, its raw `line`.
 
-    Headers are skipped wherever they occur. The reason is 'field_count', or for the first unreadable
-    value that column's entry in `reasons`, by default 'bad_<column>'. The other values stay.
+    Headers and empty lines are skipped wherever they occur. The reason is 'open_quote', 'field_count', or for the
+    first unreadable value that column's entry in `reasons`, by default 'bad_<column>'. The other values stay.
 
-    Spark validates only the columns that a query uses, so materialize the result before narrowing it.
+    Lines may end in LF or CRLF, even within one file, while quoted text keeps its carriage returns. A record that is
+    cut off inside quotes ends with its line, so the records after it are read as usual.
     """
-    with_suspects = StructType([*schema.fields, _SUSPECT])
-    records = read_csv(spark, path, with_suspects, dialect, header="false", recursiveFileLookup="true")
-    return _with_reason(records, schema, dialect, reasons or {}).withColumnRenamed(_SUSPECT.name, "line")
+    lines = _whole_records(spark, path, dialect) if dialect.multi_line else _single_lines(spark, path)
+    parsed = parse_csv_lines(lines, schema, dialect, reasons)
+    return parsed.select(*schema.names, F.when(F.isnotnull("reason"), F.col("line")).alias("line"), "reason")
 
 
 def parse_csv_lines(
@@ -81,7 +89,34 @@ def parse_csv_lines(
     record = F.from_csv("line", StructType([*schema.fields, _SUSPECT]).simpleString(), dialect.options())
     records = compute_once(lines, _record=record).select(*lines.columns, "_record.*")
     judged = _with_reason(records, schema, dialect, reasons or {}).drop(_SUSPECT.name)
-    return judged.withColumn("reason", F.when(F.col("line") == "", SKIPPED).otherwise(F.col("reason")))
+    line = F.col("line")
+    cut_off = line.contains('"') & line.rlike(rf"\A(?:{_field(dialect)}{re.escape(dialect.separator)})*+{_OPEN_QUOTE}\z")
+    return judged.withColumn("reason", F.when(line == "", SKIPPED).when(cut_off, "open_quote").otherwise(F.col("reason")))
+
+
+def _single_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"))
+
+
+def _whole_records(spark: SparkSession, path: str | list[str], dialect: CsvDialect) -> DataFrame:
+    """The raw text of each record without its line end. Spark hands it over for all that don't fit the schema."""
+    framing = {"lineSep": "\n", "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE", "recursiveFileLookup": "true"}
+    misfits = spark.read.schema(f"flag boolean, {_SUSPECT.name} string").options(**dialect.options(), **framing).csv(path)
+    raw = F.coalesce(_SUSPECT.name, F.col("flag").cast("string"), F.lit(dialect.null_token))
+    return misfits.select(F.explode(_untangled(raw, dialect)).alias("line"))
+
+
+def _untangled(raw: Column, dialect: CsvDialect) -> Column:
+    """The records in what Spark took for one. Lines belong together only if their quotes pair up properly."""
+    record = rf"{_field(dialect)}(?:{re.escape(dialect.separator)}{_field(dialect)})*+"
+    records = F.regexp_extract_all(F.concat(raw, F.lit("\n")), F.lit(rf"({record}|[^\n]*?)\r?\n"), 1)
+    return F.when(raw.contains("\n"), records).otherwise(F.array(raw))
+
+
+def _field(dialect: CsvDialect) -> str:
+    return rf'(?:{_OPEN_QUOTE}"|(?!")(?:(?!{re.escape(dialect.separator)}|\r\n)[^\n])*+)'
 
 
 def _with_reason(records: DataFrame, schema: StructType, dialect: CsvDialect, reasons: Mapping[str, str]) -> DataFrame:

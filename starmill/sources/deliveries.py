@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,18 +18,12 @@ def restore_json_files(lines: DataFrame) -> str:
 
 
 def restore_csv_files(lines: DataFrame, schema: StructType, dialect: CsvDialect = STANDARD_CSV) -> str:
-    """Write every `line` into CSV files with headers in a new scratch folder, and return the folder.
-
-    A record that ends inside a quoted field is closed, or it would swallow the records after it.
-    """
-    line, separator = F.col("line"), re.escape(dialect.separator)
-    quoted = '"(?:[^"]++|"")*+'
-    ends_in_quotes = line.rlike(rf'(?s)\A(?:(?:{quoted}"|(?!"))(?:(?!{separator}).)*+{separator})*+{quoted}\z')
+    """Write every `line` into CSV files with headers in a new scratch folder, and return the folder."""
     # Each task writes one file, and a task's first row has no bits set below its partition number.
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     header = dialect.header(schema) + dialect.line_end
 
     folder = scratch_folder(lines.sparkSession, "csv")
-    text = F.concat_ws("", F.when(opens_file, header), line, F.when(line.contains('"') & ends_in_quotes, '"'))
+    text = F.concat_ws("", F.when(opens_file, header), "line")
     lines.select(text).write.text(folder, lineSep=dialect.line_end)
     return folder
