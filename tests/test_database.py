@@ -14,7 +14,7 @@ from starmill.sinks.database import DatabaseTarget
 from starmill.sinks.target import replace_tables
 from starmill.sinks.types import NATIVE_NUMBERS, UnsupportedColumnError, conform, count_lost_values
 from starmill.sources.embedded import embedded_database
-from starmill.sources.jdbc import Database, read_query
+from starmill.sources.jdbc import Database, Transaction, read_query
 from tests.support import assert_same_rows, frame, select, tuples
 
 COLUMNS = "row_id string, number long, day date, text string"
@@ -58,6 +58,59 @@ def test_text_slices_are_about_even(spark, medium_dir, database):
     assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
 
 
+@pytest.mark.parametrize(
+    ("slice_by", "cuts", "passes"), [("row_id", None, 1), ("day", None, 1), ("row_id", ["it's", "k5"], 0), ("number", [7], 0)]
+)
+def test_slicing_takes_at_most_one_serial_pass(spark, database, monkeypatch, slice_by, cuts, passes):
+    query = copy_to_database(frame(spark, COLUMNS, ROWS), database, "counted", slice_by)
+    statements, run = [], Transaction.rows
+    monkeypatch.setattr(Transaction, "rows", lambda self, sql: statements.append(sql) or run(self, sql))
+    rows = read_query(spark, database, query, slice_by, cuts=cuts)
+    assert len(statements) == passes and rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows, ROWS)
+
+
+def test_a_driver_outside_the_system_class_path_is_reached(spark):
+    # The driver is made up for the test. Like one in `spark.jars`, only the thread's class loader has it.
+    jvm = spark.sparkContext._jvm
+    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook("""
+        import java.sql.*;
+        import java.util.Properties;
+        public class StubDriver implements Driver {
+            public Connection connect(String url, Properties login) throws SQLException {
+                if (acceptsURL(url)) throw new SQLException("reached the stub");
+                return null;
+            }
+            public boolean acceptsURL(String url) { return url.contains("stub.invalid"); }
+            public DriverPropertyInfo[] getPropertyInfo(String url, Properties login) { return null; }
+            public int getMajorVersion() { return 1; }
+            public int getMinorVersion() { return 0; }
+            public boolean jdbcCompliant() { return false; }
+            public java.util.logging.Logger getParentLogger() { return null; }
+        }""")
+    thread = jvm.java.lang.Thread.currentThread()
+    usual = thread.getContextClassLoader()
+    thread.setContextClassLoader(compiler.getClassLoader())
+    try:
+        database = Database("jdbc:postgresql://stub.invalid/", {"driver": "StubDriver"})
+        with pytest.raises(Py4JJavaError, match="reached the stub"):
+            DatabaseTarget(spark, database).replace("t", spark.range(1))
+    finally:
+        thread.setContextClassLoader(usual)
+
+
+def test_replacing_in_place_keeps_the_table_with_its_constraints(spark, database):
+    target = DatabaseTarget(spark, database, NATIVE_NUMBERS, in_place=True)
+    target.replace("granted", spark.range(3))
+    with database.transaction(spark) as transaction:
+        transaction.execute('CREATE UNIQUE INDEX one_each ON "granted" ("id")')
+    target.replace("granted", spark.range(2, 5))
+    with pytest.raises(Py4JJavaError, match="ONE_EACH"):
+        target.replace("granted", spark.range(1).union(spark.range(1)))
+    assert_same_rows(target.read("granted", "id"), spark.range(2, 5))
+
+
 def test_a_sub_query_can_filter_the_extract(spark, small_dir, database):
     rows = review_database_extract(spark, small_dir, database, 'SELECT * FROM "staged_review" WHERE "stars" = 5')
     assert_same_rows(rows, select(small_dir, "SELECT * FROM reviews WHERE stars = 5"))
