@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,23 @@ from starmill.functions.measures import total
 from starmill.operators.calendar import MONTHS, month_matrix, unpack_stamps
 from starmill.operators.dimensions import attach_key, bridge, explode_list, extract_dimension
 from starmill.operators.feeds import restrict_to
-from starmill.operators.frames import require_columns
+from starmill.operators.frames import require_columns, use_all_cores
 from starmill.operators.keys import content_keys, dense_keys, unused_prefix
 from starmill.operators.nested import flatten_struct
 from starmill.plans.scope import feedback, food_businesses, kept_businesses
 from starmill.runtime import once, run_together, write_scratch
-from starmill.schemas import ATTRIBUTE_COLUMNS, ATTRIBUTE_FLAGS, FOOD_CATEGORIES, LOCATION_COLUMNS, TIP, WEEKDAYS
-from starmill.sources.tables import read_spread, read_stored_columns, read_tables
+from starmill.schemas import (
+    ATTRIBUTE_COLUMNS,
+    ATTRIBUTE_FLAGS,
+    BUSINESS,
+    CHECKIN,
+    FOOD_CATEGORIES,
+    LOCATION_COLUMNS,
+    REVIEW,
+    TIP,
+    WEEKDAYS,
+)
+from starmill.sources.tables import read_stored_columns
 
 # In the order in which a load replaces them.
 STAR_TABLES = (
@@ -41,6 +52,14 @@ YEAR_KEY = ("business_id", "year")
 
 TIP_ID_PREFIX = "tip:"
 
+SOURCE_COLUMNS = {
+    "businesses": [name for name in BUSINESS.names if name != "name"],
+    "reviews": REVIEW.names,
+    "tips": TIP.names,
+    "checkins": CHECKIN.names,
+    "users": USER_COLUMNS,
+}
+
 
 @dataclass(frozen=True)
 class StarSources:
@@ -54,11 +73,14 @@ class StarSources:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> StarSources:
-        return cls(
-            *read_tables(spark, data_dir, "businesses", "reviews", "tips"),
-            checkins=read_spread(spark, data_dir, "checkins"),
-            users=read_stored_columns(spark, data_dir, "site_users"),
-        )
+        tables = ("businesses", "reviews", "tips", "checkins", "site_users")
+        stored = cls(*run_together(spark, *(partial(read_stored_columns, spark, data_dir, name) for name in tables)))
+        return replace(stored, checkins=use_all_cores(stored.checkins))
+
+    def __post_init__(self):
+        """A source that lacks a needed column is refused. Read as nulls, it could empty the whole star."""
+        for name, columns in SOURCE_COLUMNS.items():
+            require_columns(getattr(self, name).columns, columns, f"The source of {name}")
 
 
 def location_table(food: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any, Protocol
 
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from starmill.operators.frames import union_all
 from starmill.runtime import run_together
 
+# Gives one key column of a table, by their names.
+KeyReader = Callable[[str, str], DataFrame]
+
 
 class Target(Protocol):
     """A place for tables, in which new rows stay invisible until they are published."""
@@ -32,16 +35,21 @@ class Target(Protocol):
         """Remove staged rows that will not be published."""
 
     def read_key(self, table: str, column: str) -> DataFrame:
-        """One stored numeric key column."""
+        """One stored key column."""
+
+    def read_staged_key(self, staged: Any, column: str) -> DataFrame:
+        """One key column of staged rows."""
 
     def count(self, table: str) -> DataFrame:
         """One row whose only column is the number of stored rows."""
 
 
-def replace_tables(target: Target, tables: Mapping[str, DataFrame]) -> None:
-    """Check the columns of all tables, then write them side by side, then publish them in the order given.
+def replace_tables(
+    target: Target, tables: Mapping[str, DataFrame], verify: Callable[[KeyReader], None] = lambda read_key: None
+) -> None:
+    """Check the columns of all tables, write them side by side, `verify` them, and publish them in the order given.
 
-    If any table is refused or fails to be written, none is replaced.
+    If any table is refused, fails to be written or fails the verification, none is replaced.
     """
     staged = {}
 
@@ -52,6 +60,7 @@ def replace_tables(target: Target, tables: Mapping[str, DataFrame]) -> None:
         target.check(name, df.schema)
     try:
         run_together(target.spark, *(partial(stage, name) for name in tables))
+        verify(lambda name, column: target.read_staged_key(staged[name], column))
     except Exception:
         for rows in staged.values():
             target.discard(rows)

@@ -104,6 +104,13 @@ class Warehouse:
     def read_key(self, table: str, column: str) -> DataFrame:
         return self.read(table).select(column)
 
+    def read_staged_key(self, staged: StagedRows, column: str) -> DataFrame:
+        return self.read_staged(staged).select(column)
+
+    def read_all_files(self, table: str, column: str) -> DataFrame:
+        """A `column` and the `stored_file` of every row in an unpartitioned table's folder, published or not."""
+        return self._scan(table, self.read_key(table, column).schema, [""]).select(column, stored_file().alias("file"))
+
     def count(self, table: str) -> DataFrame:
         return self.read(table).agg(F.count("*"))
 
@@ -175,6 +182,16 @@ class Warehouse:
         self._remove(self._superseded)
         self._superseded.clear()
 
+    def remove_replaced_files(self, table: str, files: Iterable[str]) -> list[str]:
+        """Remove those of `files` that this object wrote and the table no longer has. Returns the others' full paths."""
+        current, others = set(self.version(table).paths), []
+        for file in sorted(files):
+            if f"{table}/data/{_write_of(file)}" in self._written and not {file, _write_of(file)} & current:
+                self._files.remove(f"{table}/data/{file}")
+            else:
+                others.append(self._files.path(f"{table}/data/{file}"))
+        return others
+
     def _remove(self, names: set[str]) -> None:
         """Only what this object wrote is ever removed; anything from an earlier run stays."""
         for name in names & self._written:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.catalog import expected_sql
-from starmill.plans import table_loads
+from starmill.plans import star, table_loads
 from starmill.plans.links import BrokenLinkError, count_wrong_links, verify_keys
 from starmill.plans.scope import food_businesses
 from starmill.plans.star import STAR_TABLES, StarSources
@@ -90,18 +90,39 @@ def test_a_database_gets_the_same_rows_in_its_own_types(spark, sources, loaded):
 
 
 def test_broken_and_crossed_links_are_found(sources, loaded, warehouse):
-    for table in ("business", "businessCategories", "categories", "year", "month"):
+    for table in ("business", "review", "businessCategories", "categories", "year", "month"):
         warehouse.replace(table, loaded.read(table))
     last = loaded.read("business").orderBy(F.desc("schedule_id")).first()
     warehouse.replace("schedule", loaded.read("schedule").where(F.col("schedule_id") != last.schedule_id))
     warehouse.replace("location", loaded.read("location").withColumn("city", F.lit("Elsewhere")))
 
     with pytest.raises(BrokenLinkError, match="{'schedule_id': 1}"):
-        verify_keys(warehouse)
+        verify_keys(warehouse.read_key)
     wrong = count_wrong_links(warehouse, food_businesses(sources.businesses))
     assert wrong == {"business": loaded.read("business").count()}
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("businesses", "postal_code"), ("reviews", "stars"), ("tips", "text"), ("checkins", "date"), ("site_users", "fans")],
+)
+def test_a_source_without_a_needed_column_leaves_the_old_star(spark, loaded, tmp_path, table, column):
+    data_dir, before = write_tables(tmp_path), list(map(loaded.version, STAR_TABLES))
+    path = tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(ValueError, match=column):
+        star_schema_load(spark, data_dir, loaded)
+    assert list(map(loaded.version, STAR_TABLES)) == before
+
+
+def test_a_dangling_key_leaves_the_old_star(sources, loaded, monkeypatch):
+    before, complete = list(map(loaded.version, STAR_TABLES)), star.business_table
+    monkeypatch.setattr(star, "business_table", lambda *tables: complete(*tables).where("business_id != 'b69'"))
+    with pytest.raises(BrokenLinkError, match="business_id"):
+        load_star(sources, loaded)
+    assert list(map(loaded.version, STAR_TABLES)) == before
+
+
 def test_a_stopped_load_resumes_without_redoing_tables(spark, sources, loaded, warehouse):
     with pytest.raises(LoadStopped):
         resume_star_load(sources, warehouse, "night", should_stop=lambda table: table == "year")
