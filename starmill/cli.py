@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.catalog import find_jobs
 from starmill.plans.star_load import load_star_from_files
 from starmill.plans.transfers import extract_reviews, extract_users
-from starmill.runtime import logger, write_scratch
+from starmill.runtime import logger, temporary_scratch, write_scratch
 from starmill.schemas import FOOD_CATEGORIES
 from starmill.session import build_session
 from starmill.sinks.database import DatabaseTarget
@@ -36,11 +36,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(options.master)
-    result = _run_job(spark, options) if options.command == "run" else _load(spark, options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=not options.whole_text)
+    with temporary_scratch(spark):
+        result = _run_job(spark, options) if options.command == "run" else _load(spark, options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=not options.whole_text)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -67,7 +68,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         target = Warehouse(spark, options.warehouse)
     else:
         policy = NATIVE_NUMBERS if options.native_numbers else DECIMAL_NUMBERS
-        target = DatabaseTarget(spark, Database.from_environment(TARGET_SETTINGS), policy, options.target_schema)
+        database = Database.from_environment(TARGET_SETTINGS)
+        target = DatabaseTarget(spark, database, policy, options.target_schema, options.in_place)
     source = Database.from_environment(SOURCE_SETTINGS)
     return load_star_from_files(
         options.businesses,
@@ -77,7 +79,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         write_scratch(extract_users(spark, source, options.user_query)),
         target,
         options.category or FOOD_CATEGORIES,
-        CsvDialect(options.separator, options.null_token, options.date_pattern),
+        CsvDialect(options.separator, options.null_token, options.date_pattern, multi_line=not options.single_line),
     )
 
 
@@ -115,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--separator", default=STANDARD_CSV.separator)
     load.add_argument("--null-token", default=STANDARD_CSV.null_token)
     load.add_argument("--date-pattern", default=STANDARD_CSV.date_pattern)
+    load.add_argument("--single-line", action="store_true", help="no tip spans lines, so large files can be split")
+    load.add_argument("--in-place", action="store_true", help="refill the target's tables, keeping grants and indexes")
     load.add_argument("--target-schema", help="schema in the target database")
     load.add_argument("--native-numbers", action="store_true", help="don't convert numbers and flags to decimals")
     return parser

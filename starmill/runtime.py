@@ -24,6 +24,7 @@ Store = Callable[[DataFrame], DataFrame]
 logger = logging.getLogger("starmill")
 
 _root_lock = threading.Lock()
+_scratch_names = ["starmill"]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,7 +47,21 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/starmill/{label}-{uuid.uuid4().hex}"
+    return "/".join([shared_root(spark), *_scratch_names, f"{label}-{uuid.uuid4().hex}"])
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all scratch folders that this process makes within the block into a new one, and remove that at its end.
+
+    Wrap a whole run in it, up to storing the result: a job's DataFrame may read scratch tables.
+    """
+    _scratch_names.append(f"run-{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        Folder(spark, shared_root(spark)).remove("/".join(_scratch_names))
+        _scratch_names.pop()
 
 
 def materialize(df: DataFrame) -> DataFrame:

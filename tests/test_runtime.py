@@ -11,7 +11,7 @@ import pytest
 from starmill import cli
 from starmill.catalog import find_jobs
 from starmill.plans.transfers import copy_to_database
-from starmill.runtime import once, run_together, shared_root
+from starmill.runtime import once, run_together, shared_root, write_scratch
 from starmill.sources.embedded import embedded_database
 from starmill.sources.tables import read_table
 from tests.support import assert_same_rows, select, tuples
@@ -69,6 +69,14 @@ def test_a_job_runs_into_a_warehouse(spark, small_dir, warehouse, tmp_path):
     assert_same_rows(spark.read.parquet(output), warehouse.read("users"))
 
 
+def test_a_run_removes_its_own_scratch_folders_and_no_others(spark, small_dir):
+    earlier = write_scratch(spark.range(3))
+    scratch = Path(shared_root(spark).removeprefix("file:"), "starmill")
+    before = set(scratch.glob("*"))
+    cli.main(["run", "category_bridge_load", small_dir])
+    assert set(scratch.glob("*")) == before and earlier.count() == 3
+
+
 def test_a_job_takes_its_own_parameters_and_no_others(spark, small_dir, capsys):
     cli.main(["run", "month_row_lookup", small_dir, "--set", "year_id=17", "--whole-text"])
     assert "\n|17 " in capsys.readouterr().out
@@ -83,9 +91,9 @@ def test_the_star_is_loaded_from_files_and_a_database(spark, small_dir, warehous
     deliveries = {
         "businesses": json.dumps({"business_id": business_id, "categories": "Bars", **place}),
         "checkins": json.dumps({"business_id": business_id, "date": "2023-03-01 10:00:00"}),
-        "tips": f"business_id;compliment_count;date;text;user_id\n{business_id};0;2023-03-01;Go, early;u",
+        "tips": f"business_id;compliment_count;date;text;user_id\r\n{business_id};0;2023-03-01;Go, early;u\r\n",
     }
-    arguments = ["load", "--warehouse", warehouse.root, "--category", "Bars", "--separator", ";"]
+    arguments = ["load", "--warehouse", warehouse.root, "--category", "Bars", "--separator", ";", "--single-line"]
     for name, text in deliveries.items():
         Path(tmp_path, name).write_text(text)
         arguments += [f"--{name}", str(tmp_path / name)]
@@ -98,3 +106,4 @@ def test_the_star_is_loaded_from_files_and_a_database(spark, small_dir, warehous
 
     assert dict(tuples(warehouse.read("review").groupBy("is_tip").count())) == {False: n_reviews, True: 1}
     assert tuples(warehouse.read("year")) == [(business_id, 2023, 1)]
+    assert tuples(warehouse.read("review").where("is_tip").select("user_id")) == [("u",)]
