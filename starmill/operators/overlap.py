@@ -1,9 +1,12 @@
 """Each item's exact nearest neighbours by the Jaccard similarity of their sets of members.
 
-A member of d items links d squared pairs, so a few very active members would dominate the work. They
-are taken out of the pairing and kept as a bit mask per item instead. That loses nothing: an overlap
-through them is read from two masks, and among items with the same mask only the few smallest can be
-anybody's best partner on the strength of that mask alone.
+A member of d items links d squared pairs, so very active members would dominate the work. Only the items of
+ordinary members are all paired, and nothing is lost by treating the others differently:
+
+* The most active, the hubs, are kept as a bit mask per item. An overlap through them is read from two masks, and
+  among items with the same mask only the few smallest can be anybody's best partner on the strength of it alone.
+* The remaining busy members come last. By then most items have enough partners, and the least similarity among
+  those rules out every further pair whose sizes and unvisited members can't reach it.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import top_per_group
 from starmill.operators.keys import dense_keys
-from starmill.runtime import materialize
+from starmill.runtime import materialize, measured, report
 
 HUB_DEGREE = 1_000
 TILE = 512
@@ -40,29 +43,76 @@ def nearest_by_overlap(
     # Numbers in id order make the pairs narrow and still break ties correctly.
     items = dense_keys(profiles.where(F.col("size") >= min_shared), ["item"], "number")
 
-    ordinary = edges.where(~F.col("member").isin(hubs)).join(members, "member").join(items, "item").drop("item")
-    candidates = _pairs_with_ordinary_member(ordinary, min_shared, tile)
+    numbered = edges.where(~F.col("member").isin(hubs)).join(members, "member").join(items, "item").drop("item")
+    has_busy = len(hubs) == _MAX_HUBS
+    ordinary = numbered.where(F.col("degree") <= hub_degree)
+    candidates = _pairs_with_ordinary_member(ordinary, 1 if has_busy else min_shared, tile)
     if len(hubs) >= min_shared:
-        candidates = (
-            candidates.unionByName(_best_pairs_through_hubs(items, count, min_shared, tile))
-            .groupBy("number", "partner", "sizes")
-            .agg(F.max("n_shared").alias("n_shared"))
-        )
+        candidates = _greatest_overlaps(candidates, _best_pairs_through_hubs(items, count, min_shared, tile))
+    if has_busy:
+        busy = numbered.where(F.col("degree") > hub_degree)
+        candidates = _with_busy_members(candidates, busy, count, min_shared, tile)
 
-    scored = candidates.withColumn("similarity", F.expr("n_shared / (sizes - n_shared)"))
     names = items.select("number", "item")
     return (
-        top_per_group(scored, ["number"], [F.desc("similarity"), F.desc("n_shared"), "partner"], count)
+        _ranked(candidates, count)
         .join(names, "number")
         .join(names.toDF("partner", "other"), "partner")
         .select("item", "position", "other", "n_shared", "similarity")
     )
 
 
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.expr("n_shared / (sizes - n_shared)"))
+    return top_per_group(scored, ["number"], [F.desc("similarity"), F.desc("n_shared"), "partner"], count)
+
+
+def _greatest_overlaps(pairs: DataFrame, more: DataFrame) -> DataFrame:
+    """Each pair once. A way of finding a pair may count too few shared members, but never too many."""
+    key = ["number", "partner", "sizes"]
+    both = pairs.select(*key, "n_shared").unionByName(more.select(*key, "n_shared"))
+    return both.groupBy(*key).agg(F.max("n_shared").alias("n_shared"))
+
+
+def _with_busy_members(pairs: DataFrame, busy: DataFrame, count: int, min_shared: int, tile: int) -> DataFrame:
+    """Count the `busy` members into `pairs`, and add the pairs that could rank through them."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("degree", "member"))).alias("busy")
+    lists = materialize(busy.groupBy("number", "size", "mask").agg(rarest_first))
+    visits = lists.selectExpr("number", "size", "mask", "size(busy) AS n_busy", "posexplode(busy) AS (place, entry)")
+    visits = visits.selectExpr("entry.*", "number", "size", "mask", "n_busy - place AS unvisited")
+    own = lists.selectExpr("number", "busy.member AS members")
+
+    def completed(found: DataFrame) -> DataFrame:
+        both = found.join(own, "number", "left").join(own.toDF("partner", "its"), "partner", "left")
+        n_shared = F.col("n_shared") + F.zeroifnull(F.array_size(F.array_intersect("members", "its")))
+        return both.select("number", "partner", "sizes", n_shared.alias("n_shared")).where(f"n_shared >= {min_shared}")
+
+    def as_pairs(met: DataFrame) -> DataFrame:
+        return met.where("a.number != b.number").selectExpr(
+            "a.number", "b.number AS partner", "a.size + b.size AS sizes", "bit_count(a.mask & b.mask) AS n_shared"
+        )
+
+    # A first guess gives partners to items that have none yet: the smallest items of their rarest busy member.
+    smallest = top_per_group(visits, ["member"], ["size", "number"], count + 1).selectExpr("member", "struct(*) AS b")
+    guessed = as_pairs(visits.where("place = 0").selectExpr("member", "struct(*) AS a").join(smallest, "member"))
+    best = materialize(_ranked(completed(_greatest_overlaps(pairs, guessed)), count))
+
+    # At the rarest busy member that two items share, they can share no more than either has yet to visit.
+    floors = best.where(F.col("position") == count).selectExpr("number", "similarity AS floor")
+    visits = visits.join(floors, "number", "left").fillna(0.0, "floor")
+    hopeful = visits.where(f"unvisited + bit_count(mask) >= {min_shared} AND (unvisited + bit_count(mask)) / size >= floor")
+    most = F.expr("least(a.unvisited, b.unvisited) + bit_count(a.mask & b.mask)")
+    within_reach = (most >= min_shared) & (most / (F.expr("a.size + b.size") - most) >= F.col("a.floor"))
+    contenders = as_pairs(_meet(hopeful, visits, "member", "number", tile).where(within_reach)).distinct()
+    contenders, figures = measured(contenders, materialize, pairs_through_busy_members=F.count("*"))
+    report("overlap", **figures)
+    return _greatest_overlaps(best, completed(contenders))
+
+
 def _pairs_with_ordinary_member(edges: DataFrame, min_shared: int, tile: int) -> DataFrame:
     """The exact overlap, hubs included, of the items that share a member that is no hub; in both directions."""
     return (
-        _meet(edges, "member", "number", tile)
+        _meet(edges, edges, "member", "number", tile)
         .where("a.number < b.number")
         .groupBy(
             F.expr("a.number AS first"),
@@ -93,8 +143,9 @@ def _best_pairs_through_hubs(items: DataFrame, count: int, min_shared: int, tile
     masks = materialize(masks)
     # At most one row per hub.
     degrees = F.broadcast(masks.groupBy("hub").agg(F.count("*").alias("degree")))
+    masks = masks.join(degrees, "hub")
     offers = (
-        _meet(masks.join(degrees, "hub"), "hub", "mask", tile)
+        _meet(masks, masks, "hub", "mask", tile)
         # Two masks meet at every hub that they share; only the meeting at the lowest one counts.
         .where("(a.mask & b.mask & (shiftleft(1L, hub) - 1)) = 0")
         .selectExpr("a.mask", "CAST(bit_count(a.mask & b.mask) AS BIGINT) AS n_shared", "inline(b.smallest)")
@@ -106,8 +157,8 @@ def _best_pairs_through_hubs(items: DataFrame, count: int, min_shared: int, tile
     return pairs.selectExpr("number", "partner", "size + partner_size AS sizes", "n_shared")
 
 
-def _meet(entries: DataFrame, key: str, identity: str, tile: int) -> DataFrame:
-    """Join `entries` to themselves on `key`, as the structs `a` and `b`.
+def _meet(seekers: DataFrame, entries: DataFrame, key: str, identity: str, tile: int) -> DataFrame:
+    """Join `seekers`, which are some of the `entries`, to all of those on `key`, as the structs `a` and `b`.
 
     `degree` is the number of entries with a key. A busy key is cut into square tiles of about `tile`
     entries a side, which go to different tasks.
@@ -119,6 +170,6 @@ def _meet(entries: DataFrame, key: str, identity: str, tile: int) -> DataFrame:
     # The join's output is far larger than its input, so the number of tasks must not follow the input.
     session = entries.sparkSession
     tasks = max(session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    rows = entries.select(key, own.alias("row"), every.alias("column"), payload.alias("a"))
+    rows = seekers.select(key, own.alias("row"), every.alias("column"), payload.alias("a"))
     columns = entries.select(key, every.alias("row"), own.alias("column"), payload.alias("b"))
     return rows.repartition(tasks, *place).join(columns.repartition(tasks, *place).hint("merge"), place)

@@ -54,14 +54,28 @@ def test_adjusted_ratings_solve_the_ridge_regression(spark, any_dir):
     assert sorted(tuples(bias_adjusted_ratings(spark, any_dir))) == expected
 
 
-@pytest.mark.parametrize(("hub_degree", "min_shared"), [(1_000, 2), (30, 2), (30, 1), (1, 2)])
+@pytest.mark.parametrize(("hub_degree", "min_shared"), [(1_000, 2), (30, 2), (30, 1), (1, 2), (3, 1)])
 def test_nearest_by_overlap_is_exact_with_any_number_of_hubs(spark, hub_degree, min_shared):
     rng = random.Random(4)
     sets = defaultdict(set)
     for member, degree in enumerate([150, 140, 90, 60, 40, *rng.choices(range(1, 9), k=120)]):
         for item in rng.sample(range(150), degree):
             sets[item].add(member)
+    assert_exact_neighbours(spark, sets, min_shared, hub_degree)
 
+
+def test_the_pairs_of_busy_members_beyond_the_hubs_are_pruned_without_loss(spark, reported):
+    rng, n_busy, degree = random.Random(5), 100, 60
+    sets = {item: {1_000 + item // 5 * 20 + local for local in rng.sample(range(20), 15)} for item in range(600)}
+    sets |= {item: set() for item in range(600, 620)}
+    for member in range(n_busy):
+        for item in rng.sample(sorted(sets), degree):
+            sets[item].add(member)
+    assert_exact_neighbours(spark, sets, min_shared=2, hub_degree=20)
+    assert 0 < reported("overlap")["pairs_through_busy_members"] < 0.1 * (n_busy - 63) * degree**2
+
+
+def assert_exact_neighbours(spark, sets: dict[int, set[int]], min_shared: int, hub_degree: int) -> None:
     expected = []
     for item, own in sets.items():
         partners = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in sets.items()]
