@@ -1,10 +1,13 @@
 """Guards on the physical plans that matter at scale."""
 
 import re
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
-from starmill.plans import activity, quality, ratings, star, views
+from starmill.models import price_range, recommendations
+from starmill.plans import activity, quality, ratings, star, summaries, views
 from starmill.plans.scope import kept_businesses
 from starmill.sources.tables import read_tables
 from tests.support import AS_IF_LARGE, final_plan, settings
@@ -63,3 +66,43 @@ def test_a_hot_business_is_split_in_the_joins_of_both_feeds(spark, medium_dir):
     with settings(spark, SENSITIVE_TO_SKEW):
         plan = final_plan(star.review_table(reviews, tips, kept))
     assert plan.count("SortMergeJoin(skew=true)") == 2
+
+
+@pytest.fixture(scope="module")
+def hot_business_dir(spark, medium_dir, tmp_path_factory) -> str:
+    """Tables in several files, in which one kept business has half of the reviews."""
+    folder = tmp_path_factory.mktemp("hot")
+    businesses, reviews, tips = read_tables(spark, medium_dir, "businesses", "reviews", "tips")
+    owner = f"IF(hash(text) % 2 = 0, '{kept_businesses(businesses).first().business_id}', business_id) AS business_id"
+    tables = {"businesses": businesses, "reviews": reviews.selectExpr("* EXCEPT (business_id)", owner), "tips": tips}
+    for name, table in tables.items():
+        table.repartition(4).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def split_keys(spark, build) -> set[str]:
+    """The keys of the joins in which Spark splits a skewed partition when it runs the result of `build`."""
+    with settings(spark, SENSITIVE_TO_SKEW):
+        return set(re.findall(r"Join\(skew=true\) \[(\w+)#", final_plan(build())))
+
+
+def test_a_hot_business_is_split_where_authors_are_counted(spark, hot_business_dir):
+    assert "business_id" in split_keys(spark, lambda: ratings.category_year_ratings(spark, hot_business_dir))
+    unstored = SimpleNamespace(replace=lambda table, rows: rows)
+    sketched = partial(summaries.approx_distinct_contributors, spark, hot_business_dir, unstored)
+    assert "business_id" in split_keys(spark, sketched)
+
+
+def test_a_category_that_every_business_has_is_split(spark):
+    ids = spark.range(0, 8_000, numPartitions=4).selectExpr("sha1(string(id)) AS business_id", "id % 500 AS kind")
+    food = ids.selectExpr("business_id", "concat('Food, Kind ', kind) AS categories")
+    assert "name" in split_keys(spark, lambda: star.category_bridge(food, star.categories_table(food)))
+    examples = ids.selectExpr("business_id", "int(kind % 4 + 1) AS stated_range", "array('Food', string(kind)) AS traits")
+    assert "trait" in split_keys(spark, lambda: price_range.predict_ranges(examples))
+
+
+def test_the_head_of_the_chart_that_every_user_reads_is_split(spark):
+    visits = spark.range(0, 8_000, numPartitions=4).selectExpr(
+        "sha1(string(id)) AS user_id", "string(id % 4000) AS business_id", "1L AS weight", "string(id % 4000) AS town"
+    )
+    assert "entry" in split_keys(spark, lambda: recommendations.recommend(visits, count=1))
