@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.feeds import likely_matches, restrict_to
+from starmill.operators.feeds import exclude, likely_matches, restrict_to
 from starmill.operators.frames import top_per_group, union_all
 from starmill.operators.slices import Timeline
 from starmill.runtime import write_scratch
@@ -28,6 +28,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = CH
     return top_per_group(df, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
+def after_changes(records: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
+    """`records` as they are after the `deciding` changes, of which there is at most one per record."""
+    return exclude(records, deciding, key).unionByName(deciding.where(~is_delete()).select(records.columns))
+
+
 def newer_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Each record's deciding change, unless `applied` already holds that change or a later one."""
     changed = changes.select(key).distinct()

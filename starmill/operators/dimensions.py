@@ -17,9 +17,11 @@ def extract_dimension(df: DataFrame, natural_key: Sequence[str], id_name: str) -
     return dense_keys(df.select(*natural_key).distinct(), natural_key, id_name)
 
 
-def new_members(dimension: DataFrame, df: DataFrame, natural_key: Sequence[str], id_name: str) -> DataFrame:
-    """The natural keys of `df` that `dimension` lacks, numbered on from its greatest id."""
-    greatest = dimension.agg(F.max(id_name)).first()[0] or 0
+def new_members(
+    dimension: DataFrame, df: DataFrame, natural_key: Sequence[str], id_name: str, last_id: int | None = None
+) -> DataFrame:
+    """The natural keys of `df` that `dimension` lacks, numbered on from `last_id`, by default its greatest id."""
+    greatest = (dimension.agg(F.max(id_name)).first()[0] or 0) if last_id is None else last_id
     unseen = join_null_safe(df.select(*natural_key).distinct(), dimension.select(*natural_key), natural_key, "anti")
     return dense_keys(unseen, natural_key, id_name, start=greatest + 1)
 

@@ -22,6 +22,7 @@ from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_tables
 
 DIRECTORY = "business_directory"
+LAST_ID = "last_id"
 
 TRACKED_COLUMNS = ("address", "city", "state", "postal_code", "categories", "stars")
 
@@ -59,10 +60,16 @@ def business_history(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return warehouse.replace("business_history", version_history(businesses, changes, "business_id", TRACKED_COLUMNS))
 
 
+def last_used_id(warehouse: Warehouse, table: str, id_name: str) -> int:
+    """The greatest id that a stored table has, or has had: a job that removes members notes it as `LAST_ID`."""
+    stored = warehouse.read(table).agg(F.max(id_name)).first()[0] or 0
+    return max(stored, warehouse.version(table).notes.get(LAST_ID, 0))
+
+
 def extend_dimension(warehouse: Warehouse, table: str, df: DataFrame, id_name: str) -> None:
-    """Append the natural keys of `df` that a stored dimension lacks, with ids above all that it has."""
-    dimension = warehouse.read(table)
-    unseen = new_members(dimension, df, dimension.drop(id_name).columns, id_name)
+    """Append the natural keys of `df` that a stored dimension lacks, with ids that it never had."""
+    dimension, last_id = warehouse.read(table), last_used_id(warehouse, table, id_name)
+    unseen = new_members(dimension, df, dimension.drop(id_name).columns, id_name, last_id)
     if not unseen.isEmpty():
         warehouse.append(table, unseen)
 

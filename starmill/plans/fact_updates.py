@@ -20,6 +20,8 @@ from starmill.plans import star
 from starmill.plans.dimension_updates import extend_dimension
 from starmill.plans.ingest import parse_checkin_lines, parsed_once, read_tip_files
 from starmill.plans.scope import checkin_stamps, feedback, has_location, is_food, kept_businesses
+from starmill.plans.star_load import has_star
+from starmill.plans.star_refresh import refresh_star
 from starmill.runtime import report, run_together, write_scratch
 from starmill.schemas import TIP
 from starmill.sinks.merge import MergeOutcome, merge_changes, replace_keys
@@ -59,19 +61,24 @@ def review_fact_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def review_partition_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply the review change log to `reviews_by_month`, in which an unaffected month costs no write.
 
-    Each month comes with its stored row counts before and after, and whether it was rewritten.
+    Each month comes with its stored row counts before and after, and whether it is `touched`: whether it
+    holds, before or after, a review that the log mentions.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reviews, changes = read_tables(spark, data_dir, "reviews", "review_changes")
     table, month = "reviews_by_month", month_label("date")
     before = warehouse.read(table) if warehouse.exists(table) else warehouse.replace(table, reviews, month)
-    outcome = merge_changes(warehouse, table, changes, "review_id", month)
+    merge_changes(warehouse, table, changes, "review_id", month)
     states = {True: before, False: warehouse.read(table)}
+    both = union_all(rows.withColumn("is_old", F.lit(is_old)) for is_old, rows in states.items())
     return (
-        union_all(rows.select(month.alias("month"), F.lit(is_old).alias("is_old")) for is_old, rows in states.items())
-        .groupBy("month")
-        .agg(F.expr("count_if(is_old) AS rows_before"), F.expr("count_if(NOT is_old) AS rows_after"))
-        .withColumn("touched", F.col("month").isin(*outcome.rewritten))
+        both.join(changes.select("review_id", F.lit(True).alias("logged")).distinct(), "review_id", "left")
+        .groupBy(month.alias("month"))
+        .agg(
+            F.expr("count_if(is_old) AS rows_before"),
+            F.expr("count_if(NOT is_old) AS rows_after"),
+            F.expr("count(logged) > 0 AS touched"),
+        )
     )
 
 
@@ -118,16 +125,21 @@ def month_table_increment(spark: SparkSession, data_dir: str, warehouse: Warehou
     return warehouse.read("month")
 
 
-def append_new_tips(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
-    """Append each distinct delivered tip that the `tips` table doesn't hold, and return the appended rows."""
-    lookalikes = likely_matches(warehouse.read("tips"), delivered, TIP.names)
+def unseen_tips(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each distinct delivered tip that isn't among the stored ones."""
+    lookalikes = likely_matches(stored, delivered, TIP.names)
     unseen = (
         union_all([delivered.withColumn("stored", F.lit(False)), lookalikes.withColumn("stored", F.lit(True))])
         .groupBy(*TIP.names)
         .agg(F.bool_or("stored").alias("stored"))
         .where("NOT stored")
     )
-    return warehouse.append("tips", unseen.drop("stored"))
+    return unseen.drop("stored")
+
+
+def append_new_tips(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Append each distinct delivered tip that the `tips` table doesn't hold, and return the appended rows."""
+    return warehouse.append("tips", unseen_tips(warehouse.read("tips"), delivered))
 
 
 def tip_append_new(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -168,7 +180,8 @@ def rescope_facts(warehouse: Warehouse, moves: DataFrame, reviews: DataFrame, ti
 def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Make the `review` table follow businesses that start or stop being kept, without a reload.
 
-    The result lists those businesses with their numbers of reviews and tips.
+    The result lists those businesses with their numbers of reviews and tips. Where the warehouse holds a whole star,
+    its other tables follow the log too, so that no fact is left without its business.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, changes = read_tables(spark, data_dir, "businesses", "business_changes")
@@ -179,7 +192,10 @@ def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
         lambda: warehouse.exists("review") or warehouse.replace("review", start),
         lambda: write_scratch(scope_changes(businesses, changes)),
     )
-    rescope_facts(warehouse, moves, reviews, tips)
+    if has_star(warehouse):
+        refresh_star(warehouse, star.StarSources.from_folder(spark, data_dir), changes)
+    else:
+        rescope_facts(warehouse, moves, reviews, tips)
     return (
         union_all([moves, restrict_to(feedback(reviews, tips).select("business_id", "is_tip"), moves, "business_id")])
         .groupBy("business_id")

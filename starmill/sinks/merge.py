@@ -6,7 +6,7 @@ rewritten, and only their names leave the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starmill.operators.changes import is_delete, latest_per_key, newer_changes
 from starmill.operators.feeds import exclude, restrict_to
-from starmill.sinks.warehouse import Notes, Warehouse, partition_of, stored_file
+from starmill.operators.frames import union_all
+from starmill.sinks.warehouse import Notes, StagedRows, Warehouse, partition_of, stored_file
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -29,13 +30,42 @@ class MergeOutcome:
     rewritten: frozenset[str]
 
 
+@dataclass(frozen=True)
+class Rewrite:
+    """Files that are written to take the place of some of a table's, beside the paths that stay."""
+
+    warehouse: Warehouse
+    staged: StagedRows
+    untouched: list[str]
+
+    def rows(self) -> DataFrame:
+        """The whole table as it will be once this is published."""
+        return self.warehouse.read(self.staged.table, [*self.untouched, *self.staged.paths])
+
+    def publish(self, notes: Notes | None = None) -> None:
+        self.warehouse.amend(self.staged, self.untouched, notes)
+
+
+def stage_rewrite(warehouse: Warehouse, table: str, outgoing: Sequence[DataFrame], incoming: DataFrame) -> Rewrite:
+    """Prepare to add `incoming` to an unpartitioned table, and to remove the rows that match one of `outgoing`.
+
+    A stored row matches a frame if it equals one of its rows in all that frame's columns.
+    """
+    located = warehouse.read(table).withColumn("_file", stored_file())
+    leaving = union_all(located.join(keys, keys.columns, "left_semi").select("_file") for keys in outgoing)
+    files = {file for (file,) in leaving.distinct().collect()}
+    rewritten = staying = warehouse.read(table, files)
+    for keys in outgoing:
+        staying = staying.join(keys, keys.columns, "left_anti")
+    staged = warehouse.stage(table, staying.select(rewritten.columns).unionByName(incoming))
+    return Rewrite(warehouse, staged, warehouse.paths_without(table, files))
+
+
 def replace_keys(
     warehouse: Warehouse, table: str, changed: DataFrame, key: str, rows: DataFrame, notes: Notes | None = None
 ) -> None:
     """Replace all rows of an unpartitioned table whose `key` occurs in `changed` by `rows`."""
-    outgoing = restrict_to(warehouse.read(table).select(key, stored_file().alias("file")), changed, key)
-    files = {row.file for row in outgoing.select("file").distinct().collect()}
-    _rewrite_files(warehouse, table, files, _swap(changed, key, rows), notes)
+    stage_rewrite(warehouse, table, [changed.select(key)], rows).publish(notes)
 
 
 def merge_changes(
