@@ -9,7 +9,7 @@ from starmill.functions.lists import distinct_pieces
 from starmill.functions.text import loose_spelling
 from starmill.operators.frames import top_per_group, union_all
 from starmill.plans.scope import checkin_stamps, kept_businesses
-from starmill.runtime import write_scratch
+from starmill.runtime import materialize, write_scratch
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_spread, read_table, read_tables
 
@@ -41,12 +41,19 @@ def date_dimension_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def business_lifecycle_snapshot(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, dormant_after_days: int = 365
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    dormant_after_days: int = 365,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Store each kept business's first and last review, tip and check-in, and flag those that fell silent.
 
-    The directory never says that a business has closed. `days_silent` counts from its last event to the
-    last event of any kept business; a business without events has none and isn't called `dormant`.
+    The directory never says that a business has closed. `days_silent` counts from its last event to the day `as_of`,
+    and later events are ignored. The `status` is 'active', 'dormant' or, without any event, 'never_active'.
+
+    `as_of` defaults to the last day with ordinary traffic, which a mistyped date can't be: it has several events, and
+    at least a tenth as many as the median day. If no day has that, it is the median of the days.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     milestones = (
@@ -55,13 +62,14 @@ def business_lifecycle_snapshot(
         for end, pick in (("first", "min"), ("last", "max"))
     )
     events = _dated_events(spark, data_dir)
-    spans = events.groupBy("business_id").agg(*milestones, F.max("date").alias("last_seen"))
+    today = F.lit(as_of or _last_ordinary_day(events)).cast("date")
+    past = events.where(F.col("date") <= today)
+    spans = past.groupBy("business_id").agg(*milestones, F.datediff(today, F.max("date")).alias("days_silent"))
     kept = kept_businesses(read_table(spark, data_dir, "businesses")).select("business_id")
-    lives = write_scratch(kept.join(spans, "business_id", "left"))
 
-    silence = F.datediff(lives.agg(F.max("last_seen")).scalar(), "last_seen")
     dormant = F.zeroifnull("days_silent") > dormant_after_days
-    snapshot = lives.withColumn("days_silent", silence).withColumn("dormant", dormant).drop("last_seen")
+    status = F.when(F.isnull("days_silent"), "never_active").when(dormant, "dormant").otherwise("active")
+    snapshot = kept.join(spans, "business_id", "left").withColumns({"dormant": dormant, "status": status})
     return warehouse.replace("business_lifecycle", snapshot)
 
 
@@ -86,6 +94,14 @@ def spelling_conformance(spark: SparkSession, data_dir: str, warehouse: Warehous
     return warehouse.replace("spelling_variants", variants.where("spelling != conformed").drop("name"))
 
 
+def _last_ordinary_day(events: DataFrame) -> str | None:
+    days = materialize(events.groupBy("date").count())
+    ordinary = F.col("count") >= days.agg(F.greatest(F.median("count") / 10, F.lit(2))).scalar()
+    middle = F.get(F.sort_array(F.collect_list("date")), (F.count("*") / 2).cast("int"))
+    marked = days.withColumn("ordinary", F.when(ordinary, F.col("date")))
+    return marked.agg(F.coalesce(F.max("ordinary"), middle).cast("string")).first()[0]
+
+
 def _dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of `business_id`, `date` and `kind` per dated review, tip and check-in."""
     visits = checkin_stamps(read_spread(spark, data_dir, "checkins"))

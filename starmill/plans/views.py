@@ -7,15 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.measures import total
 from starmill.functions.text import shorten, strip_line_feeds
-from starmill.functions.times import opening_interval
-from starmill.operators.calendar import MONTHS, month_matrix, unpack_stamps, with_year_and_month
+from starmill.functions.times import opening_interval, split_stamps, stamp_date
+from starmill.operators.calendar import MONTHS, month_matrix, with_year_and_month
 from starmill.operators.frames import compute_once, join_null_safe
 from starmill.operators.keys import dense_keys, row_with_key
 from starmill.operators.nested import explode_dictionary, unpivot_struct
 from starmill.plans.scope import checkin_stamps, feedback, food_businesses, has_location
 from starmill.plans.star import YEAR_KEY, keyed_feedback
-from starmill.runtime import measured, report, write_scratch
+from starmill.runtime import report
 from starmill.schemas import DICTIONARY_ATTRIBUTES, FOOD_CATEGORIES, LOCATION_COLUMNS, WEEKDAYS
 from starmill.sources.tables import read_spread, read_table, read_tables
 
@@ -63,13 +64,10 @@ def review_text_strip_newlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkin_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every single visit with its day, year and month. Pieces that are no real time are counted and reported."""
-    events, figures = measured(
-        unpack_stamps(read_spread(spark, data_dir, "checkins"), "business_id", "date").drop("minute"),
-        lambda days: write_scratch(days.where("date IS NOT NULL")),
-        dropped_pieces=F.count_if(F.isnull("date")),
-    )
-    report("check-in events", **figures)
-    return with_year_and_month(events)
+    checkins = read_spread(spark, data_dir, "checkins")
+    invalid = F.filter(split_stamps("date"), lambda piece: stamp_date(piece).isNull())
+    report("check-in events", dropped_pieces=checkins.agg(total(F.array_size(invalid))).first()[0])
+    return with_year_and_month(checkin_stamps(checkins).drop("minute"))
 
 
 def month_row_lookup(spark: SparkSession, data_dir: str, year_id: int = 1) -> DataFrame:

@@ -1,12 +1,16 @@
 """Incremental jobs: what they leave stored, and that a second run changes nothing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.catalog import expected_sql
 from starmill.plans import dimension_updates, fact_updates, table_loads
+from starmill.plans.star_extensions import business_lifecycle_snapshot
 from starmill.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, select, tuples
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, run_sql, select, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -78,3 +82,21 @@ def test_overlapping_and_interrupted_deliveries_count_each_file_once(spark, awkw
     assert_same_rows(month, run_sql(awkward_dir, expected_sql(fact_updates.month_table_increment)))
     assert_same_rows(warehouse.read("year"), month.select("business_id", "year", "year_id"))
     assert_same_rows(warehouse.read(fact_updates.CHECKIN_FILES), [("file-0",), ("file-1",)])
+
+
+def test_months_with_a_logged_review_count_as_touched_on_a_second_run_too(spark, awkward_dir, warehouse):
+    for _ in range(2):
+        months = fact_updates.review_partition_refresh(spark, awkward_dir, warehouse)
+    logged = "current_reviews SEMI JOIN review_changes USING (review_id)"
+    expected = select(awkward_dir, f"SELECT DISTINCT coalesce(strftime(date, '%Y-%m'), 'unknown') FROM {logged}")
+    assert expected
+    assert_same_rows(months.where("touched").select("month"), expected)
+
+
+def test_one_far_future_event_changes_no_lifecycle(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    tables["tips"].append({"business_id": "b69", "date": dt.date(2204, 3, 1)})
+    mistyped = write_tables(tmp_path, **tables)
+    assert_same_rows(business_lifecycle_snapshot(spark, mistyped), business_lifecycle_snapshot(spark, awkward_dir))
+    long_ago = business_lifecycle_snapshot(spark, mistyped, as_of="2010-01-01")
+    assert_same_rows(long_ago.select("status").distinct(), [("dormant",), ("never_active",)])
