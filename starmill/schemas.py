@@ -113,6 +113,7 @@ REVIEW = _record(
 )
 TIP = _record(business_id=_TEXT, compliment_count=_INT, date=DateType(), text=_TEXT, user_id=_TEXT)
 CHECKIN = _record(business_id=_TEXT, date=_TEXT)
+ERASURE_REQUEST = _record(request_id=_LONG, user_id=_TEXT, requested_at=TimestampNTZType())
 
 # One unparsed record of a delivered file.
 LINE = _record(line_id=_LONG, file_name=_TEXT, line=_TEXT)

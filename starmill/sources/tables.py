@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "tip_lines": schemas.LINE,
     "business_changes": schemas.BUSINESS_CHANGE,
     "review_changes": schemas.REVIEW_CHANGE,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 

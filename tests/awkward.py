@@ -170,4 +170,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "tip_lines": as_lines(TIP_RECORDS * 2),
         "business_changes": change_log("business_id", ["new", "nowhere", *BUSINESS_IDS[30:]], business, 200),
         "review_changes": change_log("review_id", ["new", "newer", *review_ids[800:]], review, 300),
+        "erasure_requests": [
+            {"request_id": number, "user_id": user_id, "requested_at": pick(INSTANTS)}
+            for number, user_id in enumerate([None, "", "u", "u", "U3", "u4 ", "u24", "nobody", "silent", "stranger"])
+        ],
     }
