@@ -5,21 +5,26 @@ No bad record stops a job. It goes to a quarantine table with its raw text and a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.times import split_stamps, stamp_date
 from starmill.operators.frames import union_all
-from starmill.runtime import materialize, measured, report
+from starmill.operators.nested import scalars
+from starmill.runtime import materialize, measured, report, run_together
 from starmill.schemas import BUSINESS, CHECKIN, LINE, TIP
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.csv_files import STANDARD_CSV, CsvDialect, parse_csv_lines, read_csv_records
 from starmill.sources.deliveries import restore_csv_files, restore_json_files
+from starmill.sources.json_inference import read_inferred
 from starmill.sources.json_lines import discover_schema, parse_json_lines, read_lines
 from starmill.sources.records import SKIPPED, bad_records, good_records
 from starmill.sources.tables import read_spread, read_table
 
+JSON_FEEDS = ("business_lines", "checkin_lines")
 TIP_REASONS = {"compliment_count": "bad_count", "date": "bad_date"}
 
 
@@ -94,9 +99,28 @@ def tip_csv_ingest(
 
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every key and type in the two JSON feeds, to show rare keys and conflicting types."""
-    feeds = ("business_lines", "checkin_lines")
-    lines = union_all(read_spread(spark, data_dir, name).select(F.lit(name).alias("source"), "line") for name in feeds)
-    return discover_schema(lines, "source")
+    feeds = (read_spread(spark, data_dir, name).select(F.lit(name).alias("source"), "line") for name in JSON_FEEDS)
+    return discover_schema(union_all(feeds), "source")
+
+
+def json_inferred_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the two JSON feeds under the schemas that their own lines imply, and list every stored value.
+
+    Each feed is stored as `<feed>_inferred`, and its lines that are no object as `<feed>_rejected`.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+
+    def load(feed: str) -> DataFrame:
+        records, rejected = read_inferred(spark, restore_json_files(read_table(spark, data_dir, feed)))
+        if "business_id" not in map(str.lower, records.columns):
+            records = records.withColumn("business_id", F.lit(None).cast("string"))
+        replace_tables(warehouse, {f"{feed}_rejected": rejected, f"{feed}_inferred": records})
+        stored = warehouse.read(f"{feed}_inferred")
+        whole = stored.select(F.col("business_id").cast("string"), F.struct("*").alias("record"))
+        return whole.select(F.lit(feed).alias("source"), "business_id", F.inline(scalars(whole.record, stored.schema)))
+
+    values = union_all(run_together(spark, *(partial(load, feed) for feed in JSON_FEEDS)))
+    return values.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -23,9 +23,11 @@ _STRICT_JSON = {
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def read_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, **options: str
+) -> DataFrame:
     """Scan JSON lines without validation. Leaving out `schema` costs a whole pass to infer it."""
-    return spark.read.json(path, schema=schema)
+    return spark.read.options(**options).json(path, schema=schema)
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -48,14 +50,21 @@ def parse_json_lines(lines: DataFrame, schema: StructType, key: str, strings_onl
         written = F.col(f"_object.`{name}`")
         return F.when(F.schema_of_variant(written) == "STRING", written.cast("string")) if name in checked else written
 
-    reason = (
-        F.when(~F.col("line").rlike(r"(?U)\S"), SKIPPED)
-        .when(F.isnull("_object"), "not_an_object")
-        .when(F.coalesce(value(key), F.lit("")) == "", f"no_{key}")
-    )
+    reason = _no_object().when(F.coalesce(value(key), F.lit("")) == "", f"no_{key}")
     return parsed.select(*lines.columns, *(value(name).alias(name) for name in schema.names), reason.alias("reason"))
 
 
+def judge_objects(lines: DataFrame) -> DataFrame:
+    """Add a `reason` to every `line` that isn't one complete JSON object, whatever its keys."""
+    parsed = _with_object(lines, StructType([StructField(_END_MARK, VariantType())]))
+    return parsed.select(*lines.columns, _no_object().alias("reason"))
+
+
+def mark_strings(line: Column | str) -> Column:
+    """The JSON text with one more character at the start of every string, key or value."""
+    return F.regexp_replace(line, _JSON_STRING, '"~$1')
+
+
 def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
     """Count, per `group`, the lines in which each `path` occurs with each `json_type`.
 
@@ -75,7 +84,7 @@ def discover_schema(lines: DataFrame, *group: str) -> DataFrame:
         return F.concat(F.array(occurrence(value, key)), F.coalesce(children, F.array()))
 
     # Read as text, "7" and 7 would look alike, so every string, key or value, first gets a leading mark.
-    objects = _with_object(lines.withColumn("line", F.regexp_replace("line", _JSON_STRING, '"~$1')), members)
+    objects = _with_object(lines.withColumn("line", mark_strings("line")), members)
     found = F.array_distinct(F.flatten(F.transform(F.map_entries("_object"), with_children)))
     counts = objects.select(*group, F.explode(found).alias("found")).groupBy(*group, "found").count()
     return counts.selectExpr(
@@ -105,6 +114,10 @@ def _with_object(lines: DataFrame, object_type: StructType | MapType) -> DataFra
     return compute_once(parsed, _object=F.when(complete, F.get(items, 0))).drop("_envelope")
 
 
+def _no_object() -> Column:
+    return F.when(~F.col("line").rlike(r"(?U)\S"), SKIPPED).when(F.isnull("_object"), "not_an_object")
+
+
 def _json_type(marked: Column) -> Column:
     first = marked.substr(1, 1)
     return (

@@ -2,15 +2,23 @@
 
 import datetime as dt
 import json
+from collections import defaultdict
 
 import pytest
 from pyspark.sql.types import StructType
 
-from starmill.plans.ingest import business_json_ingest, checkin_json_ingest, feed_quarantine, tip_csv_ingest
+from starmill.plans.ingest import (
+    business_json_ingest,
+    checkin_json_ingest,
+    feed_quarantine,
+    json_inferred_load,
+    tip_csv_ingest,
+)
 from starmill.schemas import TIP
 from starmill.sources.csv_files import CsvDialect, read_csv, read_csv_records
 from starmill.sources.json_lines import discover_schema, parse_json_lines, read_json, read_lines
-from tests.support import as_lines, assert_same_rows, frame, select, tuples, write_tables
+from starmill.sources.records import bad_records, good_records
+from tests.support import as_lines, assert_same_rows, frame, select, settings, tuples, write_tables
 
 DAY = dt.date(2023, 3, 1)
 RECORD = "id string, zip string, stars double, hours struct<Monday: string>"
@@ -48,6 +56,36 @@ def test_an_open_quote_does_not_swallow_later_records(spark, tmp_path):
     assert ("b2", 2, DAY, "whole", "u", False) in tuples(tip_csv_ingest(spark, write_tables(tmp_path, tip_lines=lines)))
 
 
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r\n", "\n"]])
+def test_line_ends_do_not_change_the_rows(spark, file_of, line_ends):
+    records = [",".join(TIP.names), "b,1,2023-03-01,t,u1", "", "b,2,,t,NULL", 'b,3,,"a\r\nb\rc","u\r"', "b,4,,t,"]
+    path = file_of("".join(record + line_ends[n % len(line_ends)] for n, record in enumerate(records)))
+    expected = [("b", 1, DAY, "t", "u1"), ("b", 2, None, "t", None), ("b", 3, None, "a\r\nb\rc", "u\r")]
+    parsed = read_csv_records(spark, path, TIP)
+    assert tuples(good_records(parsed)) == [*expected, ("b", 4, None, "t", None)]
+    assert tuples(bad_records(parsed)) == []
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("written", ["plain", '"say ""hi"", ok"', '"two\nlines"', '""'])
+def test_the_records_behind_a_cut_off_quote_survive(spark, file_of, line_end, written):
+    torn = ['b,0,2023-03-01,"cut off', 'b,0,2023-03-01,whole,"cut']
+    good = [f"b,{number},2023-03-01,{written},u" for number in range(1_000)]
+    parsed = read_csv_records(spark, file_of(line_end.join([torn[0], *good[:500], torn[1], *good[500:]])), TIP)
+    text = written.strip('"').replace('""', '"')
+    assert tuples(good_records(parsed)) == [("b", number, DAY, text, "u") for number in range(1_000)]
+    assert tuples(bad_records(parsed)) == [("open_quote", line) for line in torn]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_one_large_file_is_split_if_no_record_spans_lines(spark, file_of, multi_line):
+    path = file_of("".join(f'b,{number},2023-03-01,"é, {number}",u\r\n' for number in range(80_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        parsed = good_records(read_csv_records(spark, path, TIP, CsvDialect(multi_line=multi_line)))
+        assert (parsed.selectExpr("spark_partition_id()").distinct().count() == 1) == multi_line
+        assert_same_rows(parsed, [("b", number, DAY, f"é, {number}", "u") for number in range(80_000)])
+
+
 def test_long_csv_records_are_kept_whole(spark, tmp_path, warehouse):
     text = "long,\n" * 400_000
     records = [f'b,{count},2023-03-01,"{text}",u' for count in ("1", "many")]
@@ -102,3 +140,47 @@ def test_the_ingest_jobs_quarantine_what_the_audit_lists(spark, awkward_dir, war
     line_counts = select(awkward_dir, "SELECT file_name, count(*) FROM tip_lines GROUP BY file_name")
     assert_same_rows(tip_files.selectExpr("file_name", "n_good + n_skipped + n_bad"), line_counts)
     assert reported("delivery_report")["n_bad"] == listed.count()
+
+
+def test_inference_loses_no_rare_key_and_no_conflicting_value(spark, tmp_path, warehouse):
+    lines = [
+        '{"business_id": "a", "n": 1, "x": 1, "mixed": 4.50, "blank": 7, "on": true, "a.b": {"": [[1], [null, 2]]}}',
+        '{"n": -2, "x": 1e3, "mixed": " caf\\u00e9 \\": ", "blank": "", "on": null, "list": [{"k": false}], "N": "big"} \r',
+        '{"business_id": "a", "mixed": true, "none": null, "empty": {}}',
+        *["", "  ", '{"n": "torn', '[{"n": "in a list"}]', '{"n": "first"} {"n": "second"}'],
+    ]
+    values = json_inferred_load(spark, write_tables(tmp_path / "raw", business_lines=as_lines(lines)), warehouse)
+    numbers = [("a", "n", "bigint", 1), (None, "n", "bigint", -2), ("a", "x", "double", 1), (None, "x", "double", 1000)]
+    numbers += [("a", "a.b.", "bigint", 1), ("a", "a.b.", "bigint", 2)]
+    strings = [("a", "business_id", "a")] * 2 + [("a", "mixed", "4.50"), (None, "mixed", ' café ": '), ("a", "mixed", "true")]
+    strings += [("a", "blank", "7"), (None, "blank", ""), (None, "N_", "big")]
+    flags = [("a", "on", "boolean", "true", None), (None, "list.k", "boolean", "false", None)]
+    expected = [(*row[:3], None, row[3]) for row in numbers] + [(*row[:2], "string", row[2], None) for row in strings]
+    assert_same_rows(values.drop("source"), expected + flags)
+    assert_same_rows(warehouse.read("business_lines_rejected"), [("not_an_object", line) for line in lines[-3:]])
+
+
+def test_every_value_of_the_feeds_is_stored(spark, small_dir):
+    def leaves(value, path: str) -> list[tuple]:
+        if isinstance(value, dict):
+            return [leaf for key, inner in value.items() for leaf in leaves(inner, f"{path}.{key}")]
+        if isinstance(value, list):
+            return [leaf for inner in value for leaf in leaves(inner, path)]
+        if isinstance(value, bool):
+            return [(path[1:], "boolean", json.dumps(value))]
+        return [] if value is None else [(path[1:], *(value if isinstance(value, tuple) else ("string", value)))]
+
+    found, kinds = [], defaultdict(set)
+    for source, line in select(small_dir, "SELECT source, object FROM json_lines WHERE object NOTNULL"):
+        record = json.loads(line, parse_int=lambda text: ("bigint", text), parse_float=lambda text: ("double", text))
+        for path, kind, text in leaves(record, ""):
+            found.append((source, record.get("business_id"), path, text))
+            kinds[source, path].add(kind)
+
+    def stored(source: str, business_id: str, path: str, text: str) -> tuple:
+        seen = kinds[source, path]
+        if seen <= {"bigint", "double"}:
+            return source, business_id, path, max(seen), None, float(text)
+        return source, business_id, path, "boolean" if seen == {"boolean"} else "string", text, None
+
+    assert_same_rows(json_inferred_load(spark, small_dir), [stored(*leaf) for leaf in found])
