@@ -28,6 +28,7 @@ from starmill.llm.shards import SHARD_BYTES, CorpusCounts, Shards
 from starmill.llm.tasks import id_and_text, text_or_empty
 from starmill.llm.words import ngram_hashes, word_hashes
 from starmill.operators.components import connected_components
+from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import top_per_group, union_all
 from starmill.runtime import Store, measured, report, scratch_tables, write_scratch
 
@@ -69,7 +70,8 @@ class JaccardJoin:
         this lists every link within a large group of near copies.
         """
         with self._nodes(docs) as (store, members, nodes, postings):
-            found = self._verified(self._candidates(self._open_lists(postings)), nodes).where("linked")
+            candidates = store(self._candidates(_open_lists(postings, store)))
+            found = self._verified(candidates, nodes).where("linked")
             names = nodes.select("node", "first_id")
             pairs = found.join(names.toDF("a", "id_a"), "a").join(names.toDF("b", "id_b"), "b")
             pairs = pairs.selectExpr("least(id_a, id_b) AS left_id", "greatest(id_a, id_b) AS right_id", "similarity")
@@ -96,7 +98,7 @@ class JaccardJoin:
             nodes = distinct.agg(F.min("doc_id").alias("first_id"), F.any_value("shared").alias("shared"))
             nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
             postings = nodes.select("node", "n_shingles", "shared").mapInArrow(self._threshold.postings, POSTINGS)
-            yield store, members, nodes, store(postings).selectExpr("*", "node AS group", "1L AS weight")
+            yield store, members, nodes, store(postings)
 
     def _ranked_sets(self, docs: DataFrame) -> DataFrame:
         """Each row's `n_shingles`. If it may have a link, also its set's `digest` and its `shared` shingles."""
@@ -137,13 +139,12 @@ class JaccardJoin:
         leaves no candidate out, so no link between components is lost.
         """
         groups = nodes.selectExpr("node", "node AS group")
+        lists = _open_lists(postings, store)
         verified: list[DataFrame] = []
         for number in count():
             allowance = 2 * 16**number
-            lists = self._open_lists(postings)
             candidates = self._candidates(lists, allowance, across_tiles=number > 0)
-            best = top_per_group(candidates, ["group_a"], [F.desc("bound"), "a", "b"], allowance)
-            best = store(best)
+            best = store(top_per_group(candidates, ["group_a"], [F.desc("bound"), "a", "b"], allowance))
             fresh = best.withColumn("pair", F.array_sort(F.array("a", "b")))
             if verified:
                 fresh = fresh.join(union_all(verified).select("pair"), "pair", "left_anti")
@@ -159,15 +160,8 @@ class JaccardJoin:
             if number and best.where(F.col("position") == allowance).isEmpty():
                 return groups
             weights = groups.groupBy("group").agg(F.count("*").alias("weight"))
-            postings = postings.drop("group", "weight").join(store(groups.join(weights, "group")), "node")
-
-    def _open_lists(self, postings: DataFrame) -> DataFrame:
-        """The postings of shingles that several groups have, with the list's largest group and its size."""
-        per_group = postings.groupBy("shingle", "group").count()
-        lists = per_group.groupBy("shingle").agg(
-            F.sum("count").alias("total"), F.max(F.struct("count", "group")).alias("largest")
-        )
-        return postings.join(lists.where("total > largest.count"), "shingle")
+            waiting = lists.select(*postings.columns) if number else postings
+            lists = store(_open_lists(waiting, store, store(groups.join(weights, "group"))))
 
     def _candidates(self, lists: DataFrame, allowance: int | None = None, across_tiles: bool = True) -> DataFrame:
         """Distinct pairs of nodes `a`, `b` from different groups that pass all filters, with a `bound` on similarity.
@@ -205,7 +199,8 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Add each pair's exact `similarity`, and whether it is `linked`."""
-        sets = nodes.select("node", "n_shingles", "shared")
+        paired = pairs.selectExpr("stack(2, a, b) AS node")
+        sets = restrict_to(nodes.select("node", "n_shingles", "shared"), paired, "node")
         both = pairs.join(sets.toDF("a", "size_a", "set_a"), "a").join(sets.toDF("b", "size_b", "set_b"), "b")
         overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         union, least = F.col("size_a") + F.col("size_b") - overlap, self._threshold.similarity
@@ -213,6 +208,22 @@ class JaccardJoin:
         return both.select(*pairs.columns, (overlap / union).alias("similarity"), linked.alias("linked"))
 
 
+def _open_lists(postings: DataFrame, store: Store, groups: DataFrame | None = None) -> DataFrame:
+    """The postings of the shingles that several groups have, with each list's `total` and its `largest` group.
+
+    `groups` gives each `node` its `group` and that group's `weight`. Without it, every node is a group.
+    """
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "node AS group", "1L AS weight") if groups is None else rows.join(groups, "node")
+
+    per_group = grouped(postings).groupBy("shingle", "group").count()
+    lists = per_group.groupBy("shingle").agg(
+        F.sum("count").alias("total"), F.max(F.struct("count", "group")).alias("largest")
+    )
+    return grouped(postings.join(store(lists.where("total > largest.count")), "shingle"))
+
+
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles in ascending order, and its offset in them."""
     shingles, offsets = ngram_hashes(*word_hashes(*flat_bytes(texts)), width)
