@@ -145,7 +145,7 @@ def format_chats(
         .withColumn("body", _Rendering(F.col("number")).visit(F.col("part")))
         .withColumn("before", F.when(F.col("index") > 0, "").otherwise(opening))
         .withColumn("after", F.when(F.col("index") + 1 < F.col("n_parts"), "").otherwise(TURN_END))
-        .select(*key, "place", "index", "role", "number", "n_tokens", "part.type", "part.uri", "before", "body", "after")
+        .withColumns({"type": F.col("part.type"), "uri": F.col("part.uri")})
         .withColumn("piece", F.concat("before", "body", "after"))
         .withColumn("start", F.sum(F.length("piece")).over(so_far) - F.length("piece") + F.length("before"))
     )

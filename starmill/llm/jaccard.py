@@ -91,7 +91,7 @@ class JaccardJoin:
 
     @contextmanager
     def _nodes(self, docs: DataFrame) -> Iterator[tuple[Store, DataFrame, DataFrame, DataFrame]]:
-        """Yields scratch space, all rows, the distinct sets that may have a link, and the postings of their prefixes."""
+        """Yields scratch space, all rows, the distinct sets that may have a link, and their prefixes' postings."""
         with scratch_tables(docs.sparkSession) as store:
             members = store(self._ranked_sets(docs))
             distinct = members.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
@@ -180,7 +180,8 @@ class JaccardJoin:
             f"IF({apart}, {chunks('total - largest.count')}, {chunks('total')}) AS n_mixed",
             f"IF({apart}, {chunks('largest.count')}, 0) AS n_uniform",
             f"{apart} AND group = largest.group AS is_uniform",
-            "IF(is_uniform, n_mixed + pmod(hash(shingle, node), n_uniform), pmod(hash(shingle, node), n_mixed)) AS chunk",
+            "hash(shingle, node) AS draw",
+            "IF(is_uniform, n_mixed + pmod(draw, n_uniform), pmod(draw, n_mixed)) AS chunk",
         )
         partners = "sequence(0, n_mixed + IF(is_uniform, 0, n_uniform) - 1)" if across_tiles else "array(chunk)"
         tiles = (

@@ -44,11 +44,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("read")).alias("read"), F.sum("length").alias("formatted_chars")
     )
     turns, trained = F.flatten("read.turns"), F.array_join("read.trained", "")
-    transcript = F.array_join(F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))), "")
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return chats.select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",

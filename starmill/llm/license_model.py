@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +74,7 @@ class LicenseModel:
         random = np.random.default_rng(seed)
         templates = {family: _word_pairs(notices(family)) for family in NAMES}
         known = [template for family in templates.values() for template in family]
-        prose = [text for text, pairs in zip(prose, _word_pairs(prose), strict=True) if not any(map(pairs.issuperset, known))]
+        prose = list(compress(prose, (not any(map(pairs.issuperset, known)) for pairs in _word_pairs(prose))))
         texts, labels = _examples(prose, random)
         held_out = random.random(len(texts)) < _HELD_OUT_SHARE
         model = cls(*_fit(Paragraphs.of(texts[~held_out]), labels[~held_out]), templates)

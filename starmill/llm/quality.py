@@ -113,7 +113,8 @@ class Cascade:
 
     def rejected_by(self) -> Column:
         """The first rule that fires, or null. Later ones aren't evaluated, and a null condition doesn't fire."""
-        return F.coalesce(*(F.when(self.rules[rule.name], rule.name) for rule in self.order), F.lit(None).cast("string"))
+        verdicts = (F.when(self.rules[rule.name], rule.name) for rule in self.order)
+        return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
 def order_rules(costs: Mapping[str, float], rejected: Mapping[str, set], n_rows: int) -> list[RuleEstimate]:
@@ -162,7 +163,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
     def spelled(at: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)).alias("window"), at.alias("at"))
 
-    may_repeat = (F.size(words) > _WINDOW_WORDS) & (F.size(F.array_distinct(F.transform(words, hashed))) < F.size(words))
+    n_hashes = F.size(F.array_distinct(F.transform(words, hashed)))
+    may_repeat = (F.size(words) > _WINDOW_WORDS) & (n_hashes < F.size(words))
     ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1)), spelled))
     return F.when(may_repeat, _let(_let(ordered, _repeated_starts), _union_length)).otherwise(0)
 

@@ -73,8 +73,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, **division: int) -> Da
     stays as it is. A column `n_chars` is brought up to date where the text changes.
     """
     others = docs.drop("text").columns
-    carried = F.struct(*(docs[f"`{name}`"] for name in others))
-    found = _find_and_cut(docs, F.struct(carried.alias("row"), F.isnull("text").alias("blank")), min_bytes, True, **division)
+    row = F.struct(*(docs[f"`{name}`"] for name in others))
+    carried = F.struct(row.alias("row"), F.isnull("text").alias("blank"))
+    found = _find_and_cut(docs, carried, min_bytes, whole_characters=True, **division)
     text, untouched = F.col("kept").cast("string"), F.size("removed") == 0
     columns = {name: F.col("carried.row")[name] for name in others}
     if "n_chars" in columns:
@@ -210,7 +211,8 @@ class _LocalRun:
         of_leader = np.zeros(len(self.leaders), np.int64)
         of_leader[verdicts["entry"]] = verdicts["windows"]
         leader, doc_ids = owners_of(self.twin_offsets), self.records["doc_id"]
-        every_window = (2 << self.records["furthest"].astype(np.int64)) - (1 << self.records["nearest"].astype(np.int64))
+        nearest, furthest = (self.records[end].astype(np.int64) for end in ("nearest", "furthest"))
+        every_window = (2 << furthest) - (1 << nearest)
         windows = np.where(doc_ids > doc_ids[self.leaders][leader], every_window, of_leader[leader])
         flags = np.zeros(n_bytes, bool)
         for shift in range(int(windows.max(initial=0)).bit_length()):

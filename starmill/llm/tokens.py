@@ -127,7 +127,8 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     within = {ord(letter): pieces(f"a{letter}a") for letter in _ALPHABETS}
-    return {ord(" "): pieces(" a")[0][:-1]} | {code: found[0][1:-1] for code, found in within.items() if len(found) == 1}
+    letters = {code: found[0][1:-1] for code, found in within.items() if len(found) == 1}
+    return {ord(" "): pieces(" a")[0][:-1], **letters}
 
 
 def _is_wordwise(layout: dict) -> bool:

@@ -135,7 +135,8 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     page = F.struct(page_id.isNull().alias("unnamed"), page_id.alias("page_id"), "url")
     size = F.octet_length(payload)
     # Payloads count as equal by SHA-256, because SHA-1 collisions can be made.
-    content = F.struct(F.unhex(F.sha2(payload, 256)).alias("sha256"), F.when(size < min_revisit_bytes, page).alias("own"))
+    sha256 = F.unhex(F.sha2(payload, 256))
+    content = F.struct(sha256.alias("sha256"), F.when(size < min_revisit_bytes, page).alias("own"))
     rows = pages.select(
         page.alias("page"),
         content.alias("content"),
@@ -174,7 +175,8 @@ def _write_bundle(
         for group in _groups_of(records, lambda record: len(record[-1]), frame_bytes):
             content, entries = bytearray(), []
             for page_id, record_id, record in group:
-                entries.append({"record_id": record_id, "page_id": page_id, "offset": len(content), "length": len(record)})
+                extent = {"offset": len(content), "length": len(record)}
+                entries.append({"record_id": record_id, "page_id": page_id, **extent})
                 content += record
             place = {"bundle": name, "frame": writer.add(content)}
             yield pa.RecordBatch.from_pylist([entry | place for entry in entries], _INDEX)

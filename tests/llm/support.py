@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "It's 12,5°C  in  Zürich's  café, they've said.\n\n  Ünd   SO  on \n",
-    "日本語のテキスト 🙂🙂 é ́ İ, ΟΔΟΣ. \x00\x1c\x85 tail",
+    "It's 12,5°C\u00a0 in  Zürich's  café, they've said.\n\n  Ünd   SO\u2003 on \n",
+    "日本語のテキスト 🙂🙂 e\u0301 \u0301 İ, ΟΔΟΣ. \x00\x1c\x85 tail",
     "before <|endoftext|> after<|startoftext|>, <|im_end|>",
 ]
 
@@ -94,11 +94,12 @@ def plain_components(rows: list[tuple], width: int, similarity: str) -> list[tup
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
-        if common and common >= Fraction(similarity) * (len(sets[a]) + len(sets[b]) - common) and groups[a] != groups[b]:
+        if common and common >= Fraction(similarity) * (len(sets[a]) + len(sets[b]) - common):
             groups = [groups[a] if group == groups[b] else group for group in groups]
 
     def least_id(group: int) -> int | None:
-        return min((row[0] for row, g in zip(rows, groups, strict=True) if g == group and row[0] is not None), default=None)
+        ids = {doc_id for (doc_id, _), own in zip(rows, groups, strict=True) if own == group}
+        return min(ids - {None}, default=None)
 
     return [(row[0], len(own), least_id(group)) for row, own, group in zip(rows, sets, groups, strict=True)]
 

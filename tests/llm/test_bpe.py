@@ -36,12 +36,13 @@ def test_any_ranks_merge_as_in_tiktoken(tokens, pieces):
     ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *map(str.encode, tokens)])}
     whole = tiktoken.Encoding("whole", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     pieces = [*pieces, pieces[0] * (300 // len(pieces[0]) + 1)]
-    assert Vocabulary(ranks).encode(pa.array(pieces, pa.binary())).to_pylist() == list(map(whole.encode_ordinary, pieces))
+    encoded = Vocabulary(ranks).encode(pa.array(pieces, pa.binary()))
+    assert encoded.to_pylist() == list(map(whole.encode_ordinary, pieces))
 
 
 def test_odd_rows_and_very_long_pieces_make_the_round_trip(spark, library):
     rng = random.Random(0)
-    noise = ["".join(rng.choices("a'sZ9½ \n\t\x1c\x85 ᠎​.é́語🙂", k=30)) for _ in range(300)]
+    noise = ["".join(rng.choices("a'sZ9½ \n\t\x1c\x85\u00a0\u180e\u200b.é\u0301語🙂", k=30)) for _ in range(300)]
     long_pieces = ["a" * 100_000, " " * 5_000 + "x", prose(1, 3_000).replace(" ", ""), "é" * 128, "-" * 257]
     rows = odd_rows() + list(enumerate(noise + long_pieces))
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))

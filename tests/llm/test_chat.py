@@ -57,7 +57,8 @@ def test_any_role_and_text_is_read_back_and_cannot_forge_a_turn(spark):
 
 
 def test_ties_repeats_and_nulls_have_a_fixed_order_and_long_chats_are_segmented(spark):
-    rows = [(None, None, "a", "last"), (None, 5, "a", "5"), (None, 0, "b", "x"), (None, 0, "a", "z"), (None, 0, "a", "y")]
+    turns = [(None, "a", "last"), (5, "a", "5"), (0, "b", "x"), (0, "a", "z"), (0, "a", "y")]
+    rows = [(None, *turn) for turn in turns]
     chats = format_chats(frame(spark, TURNS, [*rows, rows[-1]]).repartition(3), turns_per_segment=4)
     texts = {segment: turns for segment, turns in tuples(chats.select("segment", parse_turns(chats.text)["text"]))}
     assert texts == {0: ["y", "y", "z", "x"], 1: ["5"], None: ["last"]}

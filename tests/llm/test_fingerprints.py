@@ -20,7 +20,8 @@ def test_spans_and_extensions_match_the_characters(spark):
     long = prose(0, 120_000)
     rows += [(long, 5, "x" + long[:-9] + "#", 6, 600_000), (None, 0, "", 0, 0)]
     asked = frame(spark, "a string, i long, b string, j long, n long", [*rows, ("a", None, "a", 0, 1)])
-    answers = asked.select(spans_equal("a", asked.i, "b", asked.j, asked.n), common_extension("a", "b", asked.i, asked.j))
+    i, j = asked.i, asked.j
+    answers = asked.select(spans_equal("a", i, "b", j, asked.n), common_extension("a", "b", i, j))
 
     def plain(a: str | None, i: int, b: str, j: int, n: int) -> tuple[bool, int]:
         a = a or ""

@@ -44,7 +44,7 @@ def test_a_large_group_of_near_copies_is_joined_without_verifying_its_pairs(spar
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(30, 200)
-    rows = [(7, text), (3, edited(text, 0, 1)), (3, edited(text, 0, 1)), (None, text), (7, "other"), (8, None), (None, "")]
+    rows = [(7, text), *[(3, edited(text, 0, 1))] * 2, (None, text), (7, "other"), (8, None), (None, "")]
     docs = documents(spark, rows)
     kept = JaccardJoin().drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -42,7 +42,8 @@ def test_unseen_wordings_get_their_family_and_near_misses_stay_unknown(spark, mo
     rows = [(number, f"{prose(number, 30)}\n{notice}\n") for number, notice in enumerate(UNSEEN)]
     scanned = scan_licenses(documents(spark, rows), model).collect()
     assert [row.license for row in scanned] == list(UNSEEN.values())
-    assert all(f.paragraph == 1 and model.min_probability <= f.probability <= 1 for row in scanned for f in row.findings)
+    findings = [finding for row in scanned for finding in row.findings]
+    assert all(f.paragraph == 1 and model.min_probability <= f.probability <= 1 for f in findings)
 
 
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
@@ -68,7 +69,8 @@ def test_the_job_finds_the_notices_in_the_documents(spark, medium_dir):
     marks = {"Apache": "Apache", "MIT L": "MIT", "GNU G": "GPL", "BY-NC": "CC-BY-NC", "rights reserved": "proprietary"}
 
     def stated(text: str) -> str:
-        return min(((text.find(mark), family) for mark, family in marks.items() if mark in text), default=(0, "unknown"))[1]
+        found = [(text.find(mark), family) for mark, family in marks.items() if mark in text]
+        return min(found)[1] if found else "unknown"
 
     expected = [(doc_id, stated(text)) for doc_id, text in read_rows(medium_dir, "documents", "doc_id", "text")]
     assert len({family for _, family in expected}) == 6

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, assert_same_table, final_plan, tuple
 
 def test_measures_match_plain_python(spark):
     rng = random.Random(0)
-    noise = ["".join(rng.choices(["a ", "a ", "b\n", "\n", "\r", "#\x0b", " 🙂"], k=rng.randrange(40))) for _ in range(300)]
+    parts = ["a ", "a ", "b\n", "\n", "\r", "#\x0b", "\xa0🙂"]
+    noise = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
     rows, measures = odd_rows() + list(enumerate([*noise, "a " * 5, "a " * 6, "x " * 50_000])), text_measures()
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     result = documents(spark, rows).select("doc_id", *(measures[name] for name in names))

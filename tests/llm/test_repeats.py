@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -24,7 +25,7 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     merged = list(merge_runs([front_decode(shared.tolist(), tails, 5) for shared, tails in coded], 5))
     strings = [string for _, _, string in merged]
     assert strings == sorted(string for run in runs for string in run)
-    assert [shared for _, shared, _ in merged] == [len(commonprefix(p)) for p in zip([b"", *strings], strings, strict=False)]
+    assert [shared for _, shared, _ in merged] == [len(commonprefix(pair)) for pair in pairwise([b"", *strings])]
     assert [[string for source, _, string in merged if source == number] for number in range(len(runs))] == runs
 
 
@@ -71,7 +72,8 @@ def test_the_job_matches_brute_force_and_shuffles_the_texts_once(spark, small_di
 
 def test_cleaned_texts_keep_whole_characters_and_their_other_columns(spark):
     shared = prose(1, 20)
-    rows = [(1, f"é{shared}é", 0, "a"), (2, f"x©{shared}èy", 0, "b"), (3, shared, 0, "c"), (4, None, None, None), (5, "", 0, "e")]
+    rows = [(1, f"é{shared}é", 0, "a"), (2, f"x©{shared}èy", 0, "b"), (3, shared, 0, "c")]
+    rows += [(4, None, None, None), (5, "", 0, "e")]
     docs = frame(spark, "doc_id long, text string, n_chars long, kept string", rows)
     cleaned = without_repeats(docs)
     assert cleaned.dtypes == docs.dtypes

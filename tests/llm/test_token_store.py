@@ -19,12 +19,16 @@ from starmill.llm.wavelet import WaveletMatrix
 from tests.llm.support import documents, library_ids, odd_rows, packed, prose, read_rows
 from tests.support import assert_same_rows, tuples
 
-FRAGMENTS = [*"aZs19 \n\t.,'<é́İΣ  　\x85\x1c🙂", "  ", "'re", "'ll", "<|endoftext|>", "the"]
+TOKENIZER = "byte_bpe_50k.json"
+
+FRAGMENTS = [*"aZs19 \n\t.,'<é\u0301İΣ\u00a0\u2003\u3000\x85\x1c🙂", "  ", "'re", "'ll", "<|endoftext|>", "the"]
 WORDS = st.text(st.characters(max_codepoint=0x540, categories=["L"]), max_size=5)
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | WORDS | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
-@pytest.mark.parametrize("name, prefix_space", [("byte_bpe_50k", False), ("word_bpe_49k", False), ("byte_bpe_50k", True)])
+@pytest.mark.parametrize(
+    ("name", "prefix_space"), [("byte_bpe_50k", False), ("word_bpe_49k", False), ("byte_bpe_50k", True)]
+)
 def test_texts_get_the_ids_that_the_library_gives(name, prefix_space):
     layout = json.loads(Path(tokenizer_file(f"{name}.json")).read_text("utf-8"))
     if prefix_space:
@@ -54,20 +58,21 @@ def test_a_wavelet_matrix_answers_like_the_plain_array(size, n_ids):
 
 def test_odd_rows_come_back_in_order_and_without_gaps(spark, tmp_path, as_if_large):
     rows = odd_rows()
-    store = TokenStore.write(documents(spark, rows), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), shard_tokens=50)
+    store = TokenStore.write(documents(spark, rows), str(tmp_path), tokenizer_file(TOKENIZER), shard_tokens=50)
     stored = tuples(store.documents().orderBy("start"))
-    expected = library_ids("byte_bpe_50k.json", [text for _, text in rows])
-    assert_same_rows([(r[0], r[2], r[3]) for r in stored], [(r[0], len(i), packed(i)) for r, i in zip(rows, expected, strict=True)])
+    expected = library_ids(TOKENIZER, [text for _, text in rows])
+    encoded = [(doc_id, len(ids), packed(ids)) for (doc_id, _), ids in zip(rows, expected, strict=True)]
+    assert_same_rows([(doc_id, n_tokens, ids) for doc_id, _, n_tokens, ids in stored], encoded)
     assert [row[0] for row in stored] == [None, None, *sorted(row[0] for row in rows if row[0] is not None)]
     assert [row[1] for row in stored] == list(accumulate((row[2] for row in stored[:-1]), initial=0))
 
 
 def test_a_store_is_searched_without_decoding_it(spark, tmp_path):
     texts = [prose(seed, 30) for seed in range(20)]
-    TokenStore.write(documents(spark, list(enumerate(texts))), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 0, 300)
+    TokenStore.write(documents(spark, list(enumerate(texts))), str(tmp_path), tokenizer_file(TOKENIZER), 0, 300)
     (tmp_path / "tokens-000000-of-a-failed-task.wm").write_bytes(b"cut off")
     store = TokenStore(spark, str(tmp_path))
-    in_order = [(t, doc, at) for doc, ids in enumerate(library_ids("byte_bpe_50k.json", texts)) for at, t in enumerate(ids)]
+    in_order = [(t, doc, at) for doc, ids in enumerate(library_ids(TOKENIZER, texts)) for at, t in enumerate(ids)]
     places = [(position, *place) for position, place in enumerate(in_order)]
     wanted = [0, places[5][1], 60_000]
 
@@ -79,11 +84,11 @@ def test_a_store_is_searched_without_decoding_it(spark, tmp_path):
 
 def test_the_job_matches_the_library(spark, small_dir):
     doc_ids, texts = zip(*sorted(read_rows(small_dir, "documents", "doc_id", "text")), strict=True)
-    ids = library_ids("byte_bpe_50k.json", texts)
+    ids = library_ids(TOKENIZER, texts)
     columns = doc_ids, accumulate(map(len, ids[:-1]), initial=0), map(len, ids), (zlib.crc32(packed(i)) for i in ids)
     assert_same_rows(token_store_round_trip(spark, small_dir), list(zip(*columns, strict=True)))
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
-    store = TokenStore.write(documents(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"))
+    store = TokenStore.write(documents(spark, []), str(tmp_path), tokenizer_file(TOKENIZER))
     assert tuples(store.documents()) == []

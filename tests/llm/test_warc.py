@@ -41,14 +41,16 @@ def size_and_digest(html: str | None) -> tuple[int, str]:
 
 @pytest.mark.parametrize("min_revisit_bytes, empty_refers_to", [(0, 3), (1, None)])
 def test_odd_pages_make_the_round_trip(spark, tmp_path, min_revisit_bytes, empty_refers_to):
-    archive = WebArchive.write(pages(spark, PAGES), str(tmp_path), min_revisit_bytes, frame_bytes=900, bundle_bytes=2000)
+    sizes = {"frame_bytes": 900, "bundle_bytes": 2000}
+    archive = WebArchive.write(pages(spark, PAGES), str(tmp_path), min_revisit_bytes, **sizes)
     records = archive.records().collect()
     originals = [2, None, 2, 2, None, empty_refers_to, None, None]
     expected = [
         (page_id, *size_and_digest(html), original, None if original else (html or "").encode())
         for (page_id, _, html), original in zip(dict.fromkeys(PAGES), originals, strict=True)
     ]
-    assert_same_rows([(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to, r.payload) for r in records], expected)
+    found = [(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to, r.payload) for r in records]
+    assert_same_rows(found, expected)
     responses = {r.record_id: r for r in records if r.record_type == "response"}
     revisits = [r for r in records if r.record_type == "revisit"]
     assert [responses[r.refers_to_record].page_id for r in revisits] == [r.refers_to for r in revisits]
