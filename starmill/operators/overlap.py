@@ -100,7 +100,8 @@ def _with_busy_members(pairs: DataFrame, busy: DataFrame, count: int, min_shared
     # At the rarest busy member that two items share, they can share no more than either has yet to visit.
     floors = best.where(F.col("position") == count).selectExpr("number", "similarity AS floor")
     visits = visits.join(floors, "number", "left").fillna(0.0, "floor")
-    hopeful = visits.where(f"unvisited + bit_count(mask) >= {min_shared} AND (unvisited + bit_count(mask)) / size >= floor")
+    left = F.expr("unvisited + bit_count(mask)")
+    hopeful = visits.where((left >= min_shared) & (left / F.col("size") >= F.col("floor")))
     most = F.expr("least(a.unvisited, b.unvisited) + bit_count(a.mask & b.mask)")
     within_reach = (most >= min_shared) & (most / (F.expr("a.size + b.size") - most) >= F.col("a.floor"))
     contenders = as_pairs(_meet(hopeful, visits, "member", "number", tile).where(within_reach)).distinct()

@@ -64,10 +64,12 @@ def user_erasure(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     erase_users(warehouse, requests)
     after = _rows_per_user(warehouse, "after")
     counts = (total(name).alias(name) for tallies in (before, after) for name in tallies.columns[1:])
-    return union_all([requests, before, after]).groupBy("user_id").agg(F.min("requested_at").alias("requested_at"), *counts)
+    earliest = F.min("requested_at").alias("requested_at")
+    return union_all([requests, before, after]).groupBy("user_id").agg(earliest, *counts)
 
 
 def _rows_per_user(warehouse: Warehouse, moment: str) -> DataFrame:
     rows = union_all([warehouse.read("users").select("user_id"), warehouse.read("review").select("user_id", "is_tip")])
     kinds = {"users": "is_tip IS NULL", "reviews": "NOT is_tip", "tips": "is_tip"}
-    return rows.groupBy("user_id").agg(*(F.expr(f"count_if({test}) AS {kind}_{moment}") for kind, test in kinds.items()))
+    counts = (F.expr(f"count_if({test}) AS {kind}_{moment}") for kind, test in kinds.items())
+    return rows.groupBy("user_id").agg(*counts)

@@ -57,7 +57,8 @@ def preview_reload(warehouse: Warehouse, sources: StarSources, allowed: Iterable
         "n_removed": old - matched,
         "n_unchanged": same,
     }
-    return union_all([per_key, every_table]).groupBy("table_name").agg(*(total(n).alias(name) for name, n in counts.items()))
+    totals = (total(count).alias(name) for name, count in counts.items())
+    return union_all([per_key, every_table]).groupBy("table_name").agg(*totals)
 
 
 def _without_generated_ids(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame, Sequence[str]]]:

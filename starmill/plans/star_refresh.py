@@ -108,7 +108,8 @@ def _edits(
         lambda: extended("attributes", food, ["business_id"], "attribute_id"),
     )
     # One number is the key of a business's attributes and of its schedule.
-    numbers = store(restrict_to(numbers, changed, "business_id").union(new_numbers).toDF("business_id", "business_number"))
+    numbers = restrict_to(numbers, changed, "business_id").union(new_numbers)
+    numbers = store(numbers.toDF("business_id", "business_number"))
     numbered = food.join(numbers, "business_id")
     links = star.category_bridge(food, names.union(new_names))
 

@@ -183,7 +183,7 @@ class Warehouse:
         self._superseded.clear()
 
     def remove_replaced_files(self, table: str, files: Iterable[str]) -> list[str]:
-        """Remove those of `files` that this object wrote and the table no longer has. Returns the others' full paths."""
+        """Remove those of `files` that this object wrote and the table no longer has. Returns the others' paths."""
         current, others = set(self.version(table).paths), []
         for file in sorted(files):
             if f"{table}/data/{_write_of(file)}" in self._written and not {file, _write_of(file)} & current:

@@ -90,8 +90,10 @@ def parse_csv_lines(
     records = compute_once(lines, _record=record).select(*lines.columns, "_record.*")
     judged = _with_reason(records, schema, dialect, reasons or {}).drop(_SUSPECT.name)
     line = F.col("line")
-    cut_off = line.contains('"') & line.rlike(rf"\A(?:{_field(dialect)}{re.escape(dialect.separator)})*+{_OPEN_QUOTE}\z")
-    return judged.withColumn("reason", F.when(line == "", SKIPPED).when(cut_off, "open_quote").otherwise(F.col("reason")))
+    whole_fields = rf"(?:{_field(dialect)}{re.escape(dialect.separator)})*+"
+    cut_off = line.contains('"') & line.rlike(rf"\A{whole_fields}{_OPEN_QUOTE}\z")
+    reason = F.when(line == "", SKIPPED).when(cut_off, "open_quote").otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason)
 
 
 def _single_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -103,7 +105,8 @@ def _single_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def _whole_records(spark: SparkSession, path: str | list[str], dialect: CsvDialect) -> DataFrame:
     """The raw text of each record without its line end. Spark hands it over for all that don't fit the schema."""
     framing = {"lineSep": "\n", "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE", "recursiveFileLookup": "true"}
-    misfits = spark.read.schema(f"flag boolean, {_SUSPECT.name} string").options(**dialect.options(), **framing).csv(path)
+    reader = spark.read.options(**dialect.options(), **framing)
+    misfits = reader.csv(path, f"flag boolean, {_SUSPECT.name} string")
     raw = F.coalesce(_SUSPECT.name, F.col("flag").cast("string"), F.lit(dialect.null_token))
     return misfits.select(F.explode(_untangled(raw, dialect)).alias("line"))
 

@@ -59,7 +59,8 @@ def test_text_slices_are_about_even(spark, medium_dir, database):
 
 
 @pytest.mark.parametrize(
-    ("slice_by", "cuts", "passes"), [("row_id", None, 1), ("day", None, 1), ("row_id", ["it's", "k5"], 0), ("number", [7], 0)]
+    ("slice_by", "cuts", "passes"),
+    [("row_id", None, 1), ("day", None, 1), ("row_id", ["it's", "k5"], 0), ("number", [7], 0)],
 )
 def test_slicing_takes_at_most_one_serial_pass(spark, database, monkeypatch, slice_by, cuts, passes):
     query = copy_to_database(frame(spark, COLUMNS, ROWS), database, "counted", slice_by)

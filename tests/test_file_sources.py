@@ -145,15 +145,16 @@ def test_the_ingest_jobs_quarantine_what_the_audit_lists(spark, awkward_dir, war
 def test_inference_loses_no_rare_key_and_no_conflicting_value(spark, tmp_path, warehouse):
     lines = [
         '{"business_id": "a", "n": 1, "x": 1, "mixed": 4.50, "blank": 7, "on": true, "a.b": {"": [[1], [null, 2]]}}',
-        '{"n": -2, "x": 1e3, "mixed": " caf\\u00e9 \\": ", "blank": "", "on": null, "list": [{"k": false}], "N": "big"} \r',
+        '{"n": -2, "x": 1e3, "mixed": " caf\\u00e9 \\": ", "blank": "", "on": null,'
+        ' "list": [{"k": false}], "N": "big"} \r',
         '{"business_id": "a", "mixed": true, "none": null, "empty": {}}',
         *["", "  ", '{"n": "torn', '[{"n": "in a list"}]', '{"n": "first"} {"n": "second"}'],
     ]
     values = json_inferred_load(spark, write_tables(tmp_path / "raw", business_lines=as_lines(lines)), warehouse)
     numbers = [("a", "n", "bigint", 1), (None, "n", "bigint", -2), ("a", "x", "double", 1), (None, "x", "double", 1000)]
     numbers += [("a", "a.b.", "bigint", 1), ("a", "a.b.", "bigint", 2)]
-    strings = [("a", "business_id", "a")] * 2 + [("a", "mixed", "4.50"), (None, "mixed", ' café ": '), ("a", "mixed", "true")]
-    strings += [("a", "blank", "7"), (None, "blank", ""), (None, "N_", "big")]
+    strings = [("a", "business_id", "a")] * 2 + [("a", "mixed", "4.50"), (None, "mixed", ' café ": ')]
+    strings += [("a", "mixed", "true"), ("a", "blank", "7"), (None, "blank", ""), (None, "N_", "big")]
     flags = [("a", "on", "boolean", "true", None), (None, "list.k", "boolean", "false", None)]
     expected = [(*row[:3], None, row[3]) for row in numbers] + [(*row[:2], "string", row[2], None) for row in strings]
     assert_same_rows(values.drop("source"), expected + flags)

@@ -193,7 +193,8 @@ def test_planted_themes_are_told_apart(spark, n_texts, rare_words):
 def test_every_fact_gets_one_theme_and_only_a_wordless_one_gets_none(spark, awkward_dir, empty_dir):
     tagged = review_themes(spark, awkward_dir).selectExpr("review_id", "is_tip", "business_id", "theme_id > 0")
     worded = "regexp_matches(coalesce(text, ''), '\\pL')"
-    assert_same_rows(tagged, select(awkward_dir, f"SELECT review_id, is_tip, business_id, {worded} FROM keyed_feedback"))
+    expected = select(awkward_dir, f"SELECT review_id, is_tip, business_id, {worded} FROM keyed_feedback")
+    assert_same_rows(tagged, expected)
     assert review_themes(spark, empty_dir).isEmpty()
 
 

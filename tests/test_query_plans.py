@@ -97,7 +97,8 @@ def test_a_category_that_every_business_has_is_split(spark):
     ids = spark.range(0, 8_000, numPartitions=4).selectExpr("sha1(string(id)) AS business_id", "id % 500 AS kind")
     food = ids.selectExpr("business_id", "concat('Food, Kind ', kind) AS categories")
     assert "name" in split_keys(spark, lambda: star.category_bridge(food, star.categories_table(food)))
-    examples = ids.selectExpr("business_id", "int(kind % 4 + 1) AS stated_range", "array('Food', string(kind)) AS traits")
+    traits = "array('Food', string(kind)) AS traits"
+    examples = ids.selectExpr("business_id", "int(kind % 4 + 1) AS stated_range", traits)
     assert "trait" in split_keys(spark, lambda: price_range.predict_ranges(examples))
 
 

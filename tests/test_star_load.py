@@ -104,7 +104,13 @@ def test_broken_and_crossed_links_are_found(sources, loaded, warehouse):
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("businesses", "postal_code"), ("reviews", "stars"), ("tips", "text"), ("checkins", "date"), ("site_users", "fans")],
+    [
+        ("businesses", "postal_code"),
+        ("reviews", "stars"),
+        ("tips", "text"),
+        ("checkins", "date"),
+        ("site_users", "fans"),
+    ],
 )
 def test_a_source_without_a_needed_column_leaves_the_old_star(spark, loaded, tmp_path, table, column):
     data_dir, before = write_tables(tmp_path), list(map(loaded.version, STAR_TABLES))

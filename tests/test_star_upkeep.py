@@ -56,13 +56,15 @@ def reloaded(spark, awkward_dir, tmp_path_factory) -> dict[str, Counter]:
 def contents_of_load(spark, data_dir: str, folder: Path, statements: dict[str, str]) -> dict[str, Counter]:
     """The `contents` of a star that is loaded from tables of which some are the results of SQL."""
     changed = {name: run_sql(data_dir, with_shared_definitions(sql)).to_pylist() for name, sql in statements.items()}
-    return contents(loaded_star(StarSources.from_folder(spark, write_tables(folder, **awkward_tables() | changed)), None))
+    sources = StarSources.from_folder(spark, write_tables(folder, **awkward_tables() | changed))
+    return contents(loaded_star(sources, None))
 
 
 def contents(warehouse: Warehouse) -> dict[str, Counter]:
     """Each table's rows, with what their generated ids lead to instead of those ids."""
     tables = {name: warehouse.read(name) for name in STAR_TABLES}
-    tables["business"] = tables["business"].join(tables["location"], "location_id").join(tables["schedule"], "schedule_id")
+    located = tables["business"].join(tables["location"], "location_id")
+    tables["business"] = located.join(tables["schedule"], "schedule_id")
     tables["businessCategories"] = tables["businessCategories"].join(tables["categories"], "category_id")
     tables["review"] = tables["review"].selectExpr("IF(is_tip, NULL, review_id)", "* EXCEPT (review_id)")
     return {name: bag(rows.drop(*GENERATED_IDS)) for name, rows in tables.items()}
@@ -73,7 +75,8 @@ def test_a_refreshed_star_equals_a_reload_and_keeps_its_keys(spark, awkward_dir,
     assert contents(loaded) == reloaded
     assert [loaded.version(name).number for name in ("users", "year", "month")] == [1, 1, 1]
 
-    for table, columns in {"location": ["*"], "categories": ["*"], "attributes": ["business_id", "attribute_id"]}.items():
+    keyed = {"location": ["*"], "categories": ["*"], "attributes": ["business_id", "attribute_id"]}
+    for table, columns in keyed.items():
         old, new = ({row[:-1]: row[-1] for row in bag(w.read(table).select(columns))} for w in (original, loaded))
         assert len(set(new.values())) == len(new)
         assert all(new[key] == old[key] if key in old else new[key] > max(old.values()) for key in new)
@@ -144,7 +147,8 @@ def test_a_preview_counts_what_a_reload_would_do_and_stores_nothing(spark, awkwa
     for table, old in contents(original).items():
         new = after[table]
         matched, same = (keys(table, old) & keys(table, new)).total(), (old & new).total()
-        expected.append((table, old.total(), new.total(), new.total() - matched, matched - same, old.total() - matched, same))
+        n_old, n_new = old.total(), new.total()
+        expected.append((table, n_old, n_new, n_new - matched, matched - same, n_old - matched, same))
     assert_same_rows(star_reload_preview(spark, awkward_dir, original), expected)
     assert {original.version(name).number for name in STAR_TABLES} == {1}
 
