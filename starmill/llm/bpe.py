@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, offsets_of, slices_by_weight
-from starmill.llm.tasks import BATCH_BYTES, bounded_slices, ship_library, text_or_empty
+from starmill.llm.tasks import BATCH_BYTES, bounded_batches, bounded_slices, id_and_text, ship_library, text_or_empty
 
 # The pattern that splits a text into the pieces which the public 50,000-token vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,7 @@ _MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 class BytePairCodec:
     """Encodes and decodes columns by a rank file, whose lines are a token in base64 and its rank.
 
-    Both methods give a column, so they keep any other column and treat repeated rows alike.
+    `encode` and `decode` give a column, so they keep any other column. Every row is treated alone, repeats alike.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
@@ -47,14 +47,8 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_bytes(texts: pa.Array) -> pa.Array:
-            vocabulary, split = _vocabulary_of_worker(ranks.value), regex.compile(pattern).findall
-            parts = []
-            for rows in bounded_slices(texts):
-                pieces = pa.array(map(split, texts[rows].to_pylist()), pa.list_(pa.string()))
-                distinct = pieces.values.dictionary_encode()
-                ids = vocabulary.encode(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
-                parts.append(pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values))
-            return pa.concat_arrays(parts)
+            vocabulary = _vocabulary_of_worker(ranks.value)
+            return pa.concat_arrays([vocabulary.encode_texts(texts[rows], pattern) for rows in bounded_slices(texts)])
 
         return encode_bytes(text_or_empty(text))
 
@@ -64,15 +58,27 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode_bytes(lists: pa.Array) -> pa.Array:
-            tokens, lengths = _vocabulary_of_worker(ranks.value).tokens, lists.value_lengths().fill_null(0).to_numpy()
-            parts = []
-            for rows in slices_by_weight(lengths, BATCH_BYTES // 4):
-                data, offsets = flat_bytes(tokens.take(lists[rows].flatten()))
-                parts.append(binary_array(data, offsets[offsets_of(lengths[rows])]).cast(pa.binary()))
-            return pa.concat_arrays(parts)
+            vocabulary, lengths = _vocabulary_of_worker(ranks.value), lists.value_lengths().fill_null(0).to_numpy()
+            slices = slices_by_weight(lengths, BATCH_BYTES // 4)
+            return pa.concat_arrays([vocabulary.decode(lists[rows]) for rows in slices])
 
         return decode_bytes(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Per row its `doc_id`, the `ids` of its `text` and the bytes `decoded` from those. Other columns are ignored.
+
+        One Python worker does both, a few megabytes at a time, which takes less memory than the two columns would.
+        """
+        ranks, pattern = self._ranks, self._pattern
+
+        def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary = _vocabulary_of_worker(ranks.value)
+            for batch in bounded_batches(batches):
+                ids = vocabulary.encode_texts(batch["text"], pattern)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": vocabulary.decode(ids)})
+
+        return id_and_text(docs).mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded binary")
+
 
 @lru_cache(maxsize=1)
 def _vocabulary_of_worker(rank_file: bytes) -> Vocabulary:
@@ -124,6 +130,18 @@ class Vocabulary:
         ]
         self._pairs = PairTable(*np.array(halves, np.int32).reshape(-1, 3).T)
 
+    def encode_texts(self, texts: pa.Array, pattern: str) -> pa.ListArray:
+        """The ids of each text: those of its matches of `pattern`, end to end."""
+        pieces = pa.array(map(regex.compile(pattern).findall, texts.to_pylist()), pa.list_(pa.string()))
+        distinct = pieces.values.dictionary_encode()
+        ids = self.encode(distinct.dictionary.cast(pa.binary())).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        data, offsets = flat_bytes(self.tokens.take(lists.flatten()))
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        return binary_array(data, offsets[offsets_of(lengths)]).cast(pa.binary())
+
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece."""
         rows, ids = zip(*self._encode_in_buckets(pieces), strict=True)

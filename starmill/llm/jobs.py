@@ -123,12 +123,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode the documents with the multilingual ranks, decode them again, and give digests of both results."""
     codec = BytePairCodec(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = compute_once(_texts(spark, data_dir), ids=codec.encode("text"))
-    return encoded.select(
+    return codec.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -48,7 +48,9 @@ def test_odd_rows_and_very_long_pieces_make_the_round_trip(spark, library):
     codec = BytePairCodec(spark, tokenizer_file(RANK_FILE))
     result = documents(spark, rows).select("doc_id", codec.encode("text"), codec.decode(codec.encode("text")))
     assert_same_rows(result, [(i, library.encode_ordinary(text or ""), (text or "").encode()) for i, text in rows])
-    assert tuples(documents(spark, []).select(codec.encode("text"))) == []
+    assert_same_rows(codec.round_trip(documents(spark, rows)), result)
+    empty = documents(spark, [])
+    assert tuples(empty.select(codec.encode("text"))) == tuples(codec.round_trip(empty)) == []
 
 
 def test_nulls_decode_to_nothing_and_unknown_ids_are_refused(spark, library):
