@@ -29,8 +29,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, read the result back, and give digests of each one's turns and of its trained text."""
-    segments = format_chats(turns).select(
+    """Format conversations, read the result back, and give digests of each one's turns and of its trained text.
+
+    A SHA-256 can't be computed in parts, so here all segments of a conversation are formatted in the same task.
+    """
+    segments = format_chats(turns.repartition("conv_id")).select(
         "conv_id",
         F.struct(
             F.col("segment").isNull(),
