@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,15 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in map(importlib.import_module, JOB_PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(function) and function.__module__ == entry.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def expected_sql(job: Job) -> str | None:
     """A DuckDB query over the raw tables that gives the job's result by the plainest means, if there is one.
 
