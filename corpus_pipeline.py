@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm.jaccard import JaccardJoin
-from starmill.llm.jobs import packed_pieces, read_corpus_table
+from starmill.llm.jobs import packed_pieces
 from starmill.llm.quality import keep_clean
 from starmill.llm.repeats import without_repeats
+from starmill.llm.tables import read_corpus_table
 from starmill.runtime import measured, report, scratch_tables, write_scratch
 
 

@@ -12,6 +12,7 @@ from starmill.llm.licenses import scan_licenses, train_license_model
 from starmill.llm.packing import pack_documents
 from starmill.llm.quality import Cascade, base_rules, standard_rules, text_measures
 from starmill.llm.repeats import remove_repeats
+from starmill.llm.tables import read_corpus_table
 from starmill.llm.token_store import TokenStore
 from starmill.llm.tokens import tokenizer_file
 from starmill.llm.warc import WebArchive
@@ -19,11 +20,6 @@ from starmill.operators.frames import compute_once
 from starmill.runtime import scratch_folder
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents` (doc_id, text), `pages` (page_id, url, html) or `conversations` (conv_id, turn, role, text)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmill.filesystem import Folder
 from starmill.llm.arrays import slices_by_weight
-from starmill.runtime import scratch_folder
+from starmill.runtime import shared_root
 
 BATCH_BYTES = 4 << 20
 
@@ -26,7 +27,7 @@ _shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import Starmill although it isn't installed there. An archive has been sent already."""
+    """Let the executors import Starmill although it isn't installed there. One run from a zip file needs no help."""
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
@@ -35,7 +36,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "library"))
+        # Not a scratch folder, which a run may remove: an executor that joins later fetches the archive too.
+        folder = Folder(spark, f"{shared_root(spark)}/starmill-code-{uuid.uuid4().hex}")
         folder.create_file("starmill.zip", content.getvalue())
         context.addPyFile(folder.path("starmill.zip"))
         _shipped_to.add(context.applicationId)

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import pytest
 import zstandard
 
-from starmill.llm.jobs import web_archive_round_trip
+from starmill.llm.__main__ import main
 from starmill.llm.seekable import FrameReader, FrameWriter
 from starmill.llm.warc import WebArchive
 from tests.llm.support import prose, read_rows, with_clashing_columns
@@ -98,12 +98,13 @@ def test_the_seek_table_follows_the_specification():
         FrameReader(io.BytesIO(file.getvalue()[:-1]))
 
 
-def test_the_job_describes_every_page(spark, small_dir):
+def test_the_job_describes_every_page_from_the_command_line(spark, small_dir, tmp_path):
     rows = sorted(read_rows(small_dir, "pages", "page_id", "html"))
     first = {html: page_id for page_id, html in reversed(rows)}
     kinds = [("response", None) if first[html] == page_id else ("revisit", first[html]) for page_id, html in rows]
     expected = [(page_id, *size_and_digest(html), *kind) for (page_id, html), kind in zip(rows, kinds, strict=True)]
-    assert_same_rows(web_archive_round_trip(spark, small_dir), expected)
+    main(["web_archive_round_trip", small_dir, str(tmp_path / "records")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "records")), expected)
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
