@@ -1,7 +1,7 @@
 """Discovering recurring themes in review and tip text, with spherical k-means on weighted, hashed words.
 
-Every text takes part in every step of the fit, and no word is left out. Words that nearly all texts have, or
-hardly any, just count for less than those in between.
+Every text takes part in every step of the fit, and no word is left out. Stop words, and words that nearly all
+texts have or hardly any, just count for less than the others.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from starmill.sources.tables import read_spread, read_table
 FEATURES = 1 << 16
 TEXTS_PER_TASK = 20_000
 STEPS = 15
+STOP_WORD_WEIGHT = 0.1
 
 TERMS_PER_THEME = 8
 TERMS_PER_LABEL = 3
@@ -55,6 +56,7 @@ def _with_theme(documents: DataFrame, themes: int, seed: int) -> DataFrame:
     n_texts, uses = hashing.transform(documents).agg(F.count("*"), Summarizer.sum(F.col("present"))).first()
     uses = np.maximum(uses.toArray(), 1)
     weights = np.log1p(uses) ** 2 * np.log((n_texts + 1) / uses)
+    weights[list({hashing.indexOf(word) for word in _stop_words()})] *= STOP_WORD_WEIGHT
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
 
     # The first centres are drawn per partition, so the partitions and their order must follow from the texts.
@@ -70,13 +72,18 @@ def _describe(tagged: DataFrame) -> DataFrame:
     """Name each theme by the words that are both frequent in it and peculiar to it."""
     uses = materialize(tagged.select("theme_id", F.explode("words").alias("word")).groupBy("theme_id", "word").count())
     compared = uses.join(uses.groupBy("word").agg(F.sum("count").alias("everywhere")), "word")
-    telling = F.col("count") / F.col("everywhere") * F.col("count")
+    weight = F.when(F.col("word").isin(_stop_words()), STOP_WORD_WEIGHT).otherwise(1)
+    telling = weight * F.col("count") * F.col("count") / F.col("everywhere")
     best = top_per_group(compared, ["theme_id"], [telling.desc(), "word"], TERMS_PER_THEME)
     terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     label = F.array_join(F.slice(terms, 1, TERMS_PER_LABEL), ", ")
     return best.groupBy("theme_id").agg(label.alias("theme"), terms.alias("terms"))
 
 
+def _stop_words() -> list[str]:
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def review_themes(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, themes: int = 12
 ) -> DataFrame:
