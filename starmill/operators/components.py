@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starmill.runtime import measured, scratch_tables, write_scratch
 
+# With new hashes in every pass a star would only halve. With the same ones, its least name spreads in two passes.
+_PASSES_PER_DRAW = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of every `node` in a two-column frame of undirected edges. A member names each one.
@@ -22,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch_tables(edges.sparkSession) as store:
         edges = store(edges.toDF("a", "b"))
         renamings = []
-        for seed in count():
-            names = store(_least_neighbours(edges, seed))
+        for number in count():
+            names = store(_least_neighbours(edges, seed=number // _PASSES_PER_DRAW))
             renamings.append(names)
             merged = (
                 edges.join(names.toDF("a", "new_a"), "a")
