@@ -16,7 +16,7 @@ from starmill.llm.tables import read_corpus_table
 from starmill.llm.token_store import TokenStore
 from starmill.llm.tokens import tokenizer_file
 from starmill.llm.warc import WebArchive
-from starmill.operators.frames import compute_once
+from starmill.operators.frames import compute_once, use_all_cores
 from starmill.runtime import scratch_folder
 
 
@@ -105,7 +105,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's main text measures, whether it fails a base rule, and whether the cascade keeps it."""
     measures = text_measures()
     shown = {name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
-    docs = _texts(spark, data_dir)
+    docs = use_all_cores(_texts(spark, data_dir))
 
     def with_measures(rows: DataFrame) -> DataFrame:
         return compute_once(rows, **{name: measures[name] for name in shown})
