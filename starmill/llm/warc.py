@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starmill.llm.salting import salted_join
 from starmill.llm.seekable import FrameReader, FrameWriter
 from starmill.llm.tasks import bounded_batches, create_file, open_file, ship_library, text_or_empty
+from starmill.runtime import Store, scratch_tables
 
 T = TypeVar("T")
 
@@ -92,8 +94,9 @@ class WebArchive:
             for bundle in _groups_of(records, lambda record: len(record[-1]), bundle_bytes):
                 yield from _write_bundle(folder, bundle, frame_bytes)
 
-        captures = _captures(pages, min_revisit_bytes)
-        captures.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+        with scratch_tables(pages.sparkSession) as store:
+            captures = _captures(pages, min_revisit_bytes, store)
+            captures.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
         return cls(pages.sparkSession, folder)
 
     def index(self) -> DataFrame:
@@ -126,10 +129,11 @@ class WebArchive:
         return by_frame.mapInArrow(read_frames, from_arrow_schema(_RECORDS))
 
 
-def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _captures(pages: DataFrame, min_revisit_bytes: int, store: Store) -> DataFrame:
     """A row per record: its `page`, `sha1` and `size`, and either its `payload` or the `original` page.
 
     Copies are combined before the shuffle, so one payload that a third of the pages have is sent once per task.
+    Its revisits are salted, so that all tasks write some of them.
     """
     page_id, payload = F.col("page_id").cast("long"), text_or_empty("html").cast("binary")
     page = F.struct(page_id.isNull().alias("unnamed"), page_id.alias("page_id"), "url")
@@ -146,9 +150,10 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     by_content = rows.groupBy("content", "sha1", "size")
     responses = by_content.agg(F.min("page").alias("page"), F.any_value("payload").alias("payload"))
-    visits = rows.drop("payload").distinct()
+    visits = store(rows.drop("payload").distinct())
     originals = visits.groupBy("content").agg(F.min("page").alias("original"), F.count("*").alias("n_visits"))
-    revisits = visits.join(originals.where("n_visits > 1").drop("n_visits"), "content").where("page != original")
+    repeated = originals.where("n_visits > 1").drop("n_visits")
+    revisits = salted_join(visits, repeated, "content", spread_by="page").where("page != original")
     return responses.unionByName(revisits, allowMissingColumns=True).drop("content")
 
 
