@@ -110,7 +110,8 @@ class TokenStore:
                     [{"part": part, "file": name, "start": shard.start, "n_tokens": shard.matrix.size}]
                 )
 
-        ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+        order = ("doc_id", F.xxhash64("text"))
+        ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
         with scratch_tables(spark) as store:
             shards = store(ordered.mapInArrow(write_shards, "part long, file string, start long, n_tokens long"))
             # The window sees one row per task.
