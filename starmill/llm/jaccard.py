@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import flat_bytes, list_array, offsets_of, owners_of, run_offsets, sum_by_item
 from starmill.llm.prefix_filters import CANDIDATES, POSTINGS, Threshold
+from starmill.llm.salting import salted_join
 from starmill.llm.shards import SHARD_BYTES, CorpusCounts, Shards
 from starmill.llm.tasks import id_and_text, text_or_empty
 from starmill.llm.words import ngram_hashes, word_hashes
@@ -84,8 +85,9 @@ class JaccardJoin:
 
     def _components(self, docs: DataFrame) -> DataFrame:
         with self._nodes(docs) as (store, members, nodes, postings):
-            grouped = nodes.select("node", "digest", "first_id").join(self._groups(nodes, postings, store), "node")
-            labels = grouped.join(grouped.groupBy("group").agg(F.min("first_id").alias("label")), "group")
+            groups = self._groups(nodes, postings, store)
+            least = groups.join(nodes, "node").groupBy("group").agg(F.min("first_id").alias("label"))
+            labels = salted_join(groups, least, "group", spread_by="node").join(nodes, "node")
             labelled = _label_members(members, labels.select("digest", "label"))
             return write_scratch(labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "text_hash"))
 
@@ -120,6 +122,7 @@ class JaccardJoin:
                 {
                     "doc_id": rows["doc_id"],
                     "text_hash": rows["text_hash"],
+                    "copies": rows["copies"],
                     "n_shingles": sizes,
                     "digest": pa.array(digests, pa.binary()),
                     "shared": list_array(shingles[chosen].view(np.int64), offsets_of((sizes - n_unique) * may_link)),
@@ -127,8 +130,8 @@ class JaccardJoin:
             )
 
         counts = frequencies.request(shards, lambda rows: _shingle_sets(rows["text"], self.shingle_words)[0])
-        schema = "doc_id long, text_hash long, n_shingles long, digest binary, shared array<long>"
-        return shards.apply_with(counts, rank, schema)
+        schema = "doc_id long, text_hash long, copies long, n_shingles long, digest binary, shared array<long>"
+        return shards.per_input_row(shards.apply_with(counts, rank, schema))
 
     def _groups(self, nodes: DataFrame, postings: DataFrame, store: Store) -> DataFrame:
         """The `group` of each `node`: its connected component, found without listing the links within it.
@@ -155,13 +158,13 @@ class JaccardJoin:
             report("jaccard_join", allowance=allowance, **figures)
             if figures["links"]:
                 merged = connected_components(outcome.where("linked").select("group_a", "group_b"))
-                renamed = groups.join(merged.toDF("group", "merged"), "group", "left")
+                renamed = salted_join(groups, merged.toDF("group", "merged"), "group", spread_by="node", how="left")
                 groups = store(renamed.select("node", F.coalesce("merged", "group").alias("group")))
             if number and best.where(F.col("position") == allowance).isEmpty():
                 return groups
             weights = groups.groupBy("group").agg(F.count("*").alias("weight"))
             waiting = lists.select(*postings.columns) if number else postings
-            lists = store(_open_lists(waiting, store, store(groups.join(weights, "group"))))
+            lists = store(_open_lists(waiting, store, store(salted_join(groups, weights, "group", spread_by="node"))))
 
     def _candidates(self, lists: DataFrame, allowance: int | None = None, across_tiles: bool = True) -> DataFrame:
         """Distinct pairs of nodes `a`, `b` from different groups that pass all filters, with a `bound` on similarity.
@@ -199,10 +202,11 @@ class JaccardJoin:
         return found.groupBy("group_a", "group_b", "a", "b").agg(F.max("bound").alias("bound"))
 
     def _verified(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Add each pair's exact `similarity`, and whether it is `linked`."""
+        """Add each pair's exact `similarity`, and whether it is `linked`. A whole group may have chosen one `b`."""
         paired = pairs.selectExpr("stack(2, a, b) AS node")
         sets = restrict_to(nodes.select("node", "n_shingles", "shared"), paired, "node")
-        both = pairs.join(sets.toDF("a", "size_a", "set_a"), "a").join(sets.toDF("b", "size_b", "set_b"), "b")
+        one = salted_join(pairs, sets.toDF("b", "size_b", "set_b"), "b", spread_by="a")
+        both = one.join(sets.toDF("a", "size_a", "set_a"), "a")
         overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
         union, least = F.col("size_a") + F.col("size_b") - overlap, self._threshold.similarity
         linked = overlap * least.denominator >= union * least.numerator
@@ -237,4 +241,4 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
 def _label_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each row the `label` of its `digest`, or else its own id."""
     alone = members.where("digest IS NULL").withColumn("label", F.col("doc_id"))
-    return alone.unionByName(members.join(labels, "digest"))
+    return alone.unionByName(salted_join(members, labels, "digest", spread_by="doc_id"))

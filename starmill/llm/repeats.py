@@ -131,8 +131,8 @@ def _find_and_cut(
     sent = shards.deliver(shards.apply_with(core_counts, send_run, BLOCKS), runs)
     judged = shards.deliver(shards.gather(sent).applyInArrow(merge_and_judge, BLOCKS), verdicts)
     news = core_counts.withColumn("is_verdict", F.lit(False)).union(judged.withColumn("is_verdict", F.lit(True)))
-    added = StructType.fromDDL("kept binary, removed array<struct<start: long, length: long>>")
-    return shards.apply_with(news, cut, StructType([*rows.drop("text").schema, *added]))
+    added = StructType.fromDDL("copies long, kept binary, removed array<struct<start: long, length: long>>")
+    return shards.per_input_row(shards.apply_with(news, cut, StructType([*rows.drop("text").schema, *added])))
 
 
 def _splitters(rows: DataFrame, shards: Shards, depth: int) -> np.ndarray:
@@ -180,7 +180,7 @@ class _Corpus:
         stretches = np.diff(np.column_stack((starts, stops)).ravel(), prepend=0, append=len(self.data))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = binary_array(self.data[stays], offsets_of(np.diff(self.offsets) - sum_by_item(stops - starts, per_row)))
-        result = self.table.select(["doc_id", "carried"]).append_column("kept", kept.cast(pa.binary()))
+        result = self.table.select(["doc_id", "carried", "copies"]).append_column("kept", kept.cast(pa.binary()))
         return result.append_column("removed", list_array(removed, per_row))
 
 

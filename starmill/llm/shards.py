@@ -15,17 +15,22 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import run_offsets
 from starmill.llm.tasks import ship_library
+from starmill.operators.frames import repeat_rows
+from starmill.runtime import write_scratch
 
 SHARD_BYTES = 4 << 20
 FAN_OUT = 1024
 
 BLOCKS = "shard long, block binary"
 
+# What a row weighs in a shard besides its text, so that empty texts fill one too.
+_ROW_BYTES = 64
+
 
 class Codec(Protocol):
     def encode(self, records: np.ndarray) -> bytes: ...
@@ -92,23 +97,40 @@ def shard_of(table: pa.Table) -> int:
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows with `doc_id` and `text`, grouped by `shard`. Spark shuffles them once, however often a query uses them."""
+    """Rows with `doc_id` and `text`, grouped by `shard`. Spark shuffles them once, however often a query uses them.
+
+    No hash can part equal rows. Where those of one id and text would overfill a shard, equal rows are `combined`
+    first, and `copies` says how many each stands for. Carry that column into a result and pass it to `per_input_row`.
+    """
 
     rows: DataFrame
     n_shards: int
     n_tasks: int
     n_bytes: int
     fan_out: int
+    combined: bool
 
     @classmethod
     def of(cls, rows: DataFrame, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT) -> Shards:
         spark = rows.sparkSession
         ship_library(spark)
-        n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = max(math.ceil(n_bytes / shard_bytes), 2 * spark.sparkContext.defaultParallelism)
+        draw = F.xxhash64("doc_id", "text")
+        n_bytes, weight, combined = _weigh(rows, draw, shard_bytes)
+        if combined:
+            draw = F.xxhash64(F.struct(*rows.columns).cast("string"))
+            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        else:
+            rows = rows.withColumn("copies", F.lit(1).cast("long"))
+        n_shards = max(math.ceil(weight / shard_bytes), 2 * spark.sparkContext.defaultParallelism)
         n_tasks = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
-        return cls(rows.withColumn("shard", shard).repartition(n_tasks, "shard"), n_shards, n_tasks, n_bytes, fan_out)
+        dealt = rows.withColumn("shard", F.pmod(draw, F.lit(n_shards))).repartition(n_tasks, "shard")
+        return cls(dealt, n_shards, n_tasks, n_bytes, fan_out, combined)
+
+    def per_input_row(self, results: DataFrame) -> DataFrame:
+        """Each of the `results` as often as its `copies` say."""
+        if not self.combined:
+            return results.drop("copies")
+        return repeat_rows(write_scratch(results), "copies", "copy").drop("copy")
 
     def route(self, codec: Codec) -> Route:
         return Route(self.n_shards, self.fan_out, codec)
@@ -135,6 +157,14 @@ class Shards:
         return blocks
 
 
+def _weigh(rows: DataFrame, draw: Column, shard_bytes: int) -> tuple[int, int, bool]:
+    """The bytes of all texts, the weight of all rows, and whether several rows with one `draw` outweigh a shard."""
+    alike = rows.groupBy(draw).agg(F.expr("zeroifnull(sum(octet_length(text))) AS n_bytes"), F.expr("count(*) AS n"))
+    return alike.withColumn("weight", F.col("n_bytes") + F.col("n") * _ROW_BYTES).selectExpr(
+        "zeroifnull(sum(n_bytes))", "zeroifnull(sum(weight))", f"count_if(n > 1 AND weight > {shard_bytes}) > 0"
+    ).first()
+
+
 TALLIES = BytePlanes(np.dtype([("to", "<u4"), ("sender", "<u4"), ("key", "<u4"), ("count", "<u4")]))
 
 
