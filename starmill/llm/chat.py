@@ -7,12 +7,14 @@ becomes a numbered placeholder such as `<|image_2|>`, and is recorded with the n
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.expressions import let
 from starmill.llm.tasks import text_or_empty
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -174,8 +176,17 @@ def parse_turns(text: Column) -> Column:
 
 
 def trained_text(text: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the spans."""
-    spans = F.transform(loss_spans, lambda span: F.substring(text, span["start"] + 1, span["length"]))
+    """All text under the loss mask, unescaped, with nothing between the spans.
+
+    The spans are cut from UTF-32, where each is at a known byte. In UTF-8, each would be counted from the start.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        # The decoder drops a leading byte order mark, so it gets one that isn't the span's own.
+        marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * span["start"] + 1, 4 * span["length"]))
+        return F.decode(marked, "UTF-32")
+
+    spans = let(F.encode(text, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
     return _unescape(F.array_join(spans, ""))
 
 

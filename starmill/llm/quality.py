@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.expressions import let
 from starmill.llm.tasks import text_or_empty
 from starmill.operators.frames import union_all
 from starmill.runtime import materialize, report
@@ -44,8 +45,8 @@ def text_measures(text: Column | str = "text") -> dict[str, Column]:
         "n_letters": F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")),
         "n_capitals": count(r"\p{Lu}"),
         "n_lines": F.size(lines),
-        "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _let(words, _words_in_repeated_windows),
+        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": let(words, _words_in_repeated_windows),
     }
     return {name: measure.cast("long") for name, measure in measures.items()}
 
@@ -149,11 +150,6 @@ def _trial(sample: DataFrame, name: str, rule: Column) -> DataFrame:
     return judged.select(F.lit(name).alias("name"), "trial.row", "fired", elapsed.alias("nanoseconds"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for all its uses in `body`. Spark shares no subexpression with or within a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words_in_repeated_windows(words: Column) -> Column:
     """Most texts have no two windows with the same hash. Only the others have their windows spelled out and sorted."""
 
@@ -166,7 +162,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
     n_hashes = F.size(F.array_distinct(F.transform(words, hashed)))
     may_repeat = (F.size(words) > _WINDOW_WORDS) & (n_hashes < F.size(words))
     ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1)), spelled))
-    return F.when(may_repeat, _let(_let(ordered, _repeated_starts), _union_length)).otherwise(0)
+    return F.when(may_repeat, let(let(ordered, _repeated_starts), _union_length)).otherwise(0)
 
 
 def _repeated_starts(ordered: Column) -> Column:
