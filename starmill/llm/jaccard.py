@@ -88,7 +88,7 @@ class JaccardJoin:
             groups = self._groups(nodes, postings, store)
             least = groups.join(nodes, "node").groupBy("group").agg(F.min("first_id").alias("label"))
             labels = salted_join(groups, least, "group", spread_by="node").join(nodes, "node")
-            labelled = _label_members(members, labels.select("digest", "label"))
+            labelled = _label_members(members, store(labels.select("digest", "label")))
             return write_scratch(labelled.selectExpr("doc_id", "n_shingles", "label AS component_id", "text_hash"))
 
     @contextmanager

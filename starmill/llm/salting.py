@@ -9,13 +9,22 @@ _SALTS_PER_TASK = 16
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join to a `table` with one row per `key`, in which no task gathers the `rows` of a key.
+    """An inner or left join to a `table` with one row per `key`, in which no task gathers a hot key's `rows`.
 
-    They are salted by their column `spread_by`, so a repeated task sends each row to the same place. A row of `table`
-    is copied only for the salts that its key really has: once for a rare key, a few times per task for a hot one.
-    `rows` is read twice, so it should be stored.
+    Unless a side is within Spark's limit for broadcasts, `rows` is salted by its column `spread_by`, so a repeated
+    task sends each row to the same place. A row of `table` is copied only for the salts that its key really has: once
+    for a rare key, a few times per task for a hot one. `rows` is then read twice, so it should be stored.
     """
+    if _fits_a_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    if _fits_a_broadcast(rows):
+        return rows.join(table, key, how)
     n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def _fits_a_broadcast(df: DataFrame) -> bool:
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.jaccard import JaccardJoin
 from starmill.llm.repeats import remove_repeats, without_repeats
+from starmill.llm.salting import salted_join
 from starmill.llm.shards import Shards
 from starmill.llm.token_store import TokenStore
 from starmill.llm.tokens import tokenizer_file
@@ -28,6 +29,15 @@ def largest_share(df: DataFrame, place) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_key(spark, unaided, how):
+    rows = spark.range(3000).selectExpr("IF(id < 1000, 0, nullif(id, 2000)) AS key", "id")
+    table = spark.range(0, 4000, 2).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, table, "key", spread_by="id", how=how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
 def test_revisits_of_one_payload_are_written_by_many_tasks(spark, unaided, tmp_path):
     pages = spark.range(3000).selectExpr("id AS page_id", "'u' || id AS url", "IF(id < 1000, 'hot', id || '') AS html")
     archive = WebArchive.write(pages, str(tmp_path / "archive"))
@@ -36,11 +46,11 @@ def test_revisits_of_one_payload_are_written_by_many_tasks(spark, unaided, tmp_p
     assert_same_rows(archive.records().select("page_id", "refers_to"), expected)
 
 
-def test_copies_of_one_text_are_labelled_by_many_tasks(spark, unaided):
-    rows = [(number, prose(max(number, 299), 20)) for number in range(900)]
+def test_exact_and_near_copies_of_one_text_are_labelled_by_many_tasks(spark, unaided):
+    rows = [(number, f"{prose(max(number, 309), 20)} {min(number, 10)}") for number in range(900)]
     result = JaccardJoin().components(documents(spark, rows))
     assert largest_share(result, F.input_file_name()) < 0.2
-    assert_same_rows(result.drop("n_shingles"), [(number, number * (number >= 300)) for number in range(900)])
+    assert_same_rows(result.drop("n_shingles"), [(number, number * (number >= 310)) for number in range(900)])
 
 
 def test_documents_without_an_id_are_encoded_by_many_tasks(spark, unaided, tmp_path):
