@@ -2,7 +2,11 @@
 
 import datetime as dt
 import math
+import subprocess
+import sys
+import zipfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -71,10 +75,21 @@ def test_slicing_takes_at_most_one_serial_pass(spark, database, monkeypatch, sli
     assert_same_rows(rows, ROWS)
 
 
-def test_a_driver_outside_the_system_class_path_is_reached(spark):
-    # The driver is made up for the test. Like one in `spark.jars`, only the thread's class loader has it.
-    jvm = spark.sparkContext._jvm
-    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+LOAD_THROUGH_STUB = """
+import sys
+from starmill.session import build_session
+from starmill.sinks.database import DatabaseTarget
+from starmill.sources.jdbc import Database
+
+spark = build_session("local[1]", {"spark.jars": sys.argv[1], "spark.sql.warehouse.dir": sys.argv[2]})
+database = Database("jdbc:postgresql://stub.invalid/", {"driver": "StubDriver"})
+DatabaseTarget(spark, database).replace("t", spark.range(1))
+"""
+
+
+def test_a_jdbc_driver_in_spark_jars_is_reached(spark, tmp_path):
+    # The JDBC driver is made up for the test. Its jar needs a session of its own.
+    compiler = spark.sparkContext._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook("""
         import java.sql.*;
         import java.util.Properties;
@@ -90,15 +105,11 @@ def test_a_driver_outside_the_system_class_path_is_reached(spark):
             public boolean jdbcCompliant() { return false; }
             public java.util.logging.Logger getParentLogger() { return null; }
         }""")
-    thread = jvm.java.lang.Thread.currentThread()
-    usual = thread.getContextClassLoader()
-    thread.setContextClassLoader(compiler.getClassLoader())
-    try:
-        database = Database("jdbc:postgresql://stub.invalid/", {"driver": "StubDriver"})
-        with pytest.raises(Py4JJavaError, match="reached the stub"):
-            DatabaseTarget(spark, database).replace("t", spark.range(1))
-    finally:
-        thread.setContextClassLoader(usual)
+    with zipfile.ZipFile(tmp_path / "stub.jar", "w") as jar:
+        jar.writestr("StubDriver.class", compiler.getBytecodes()["StubDriver"])
+    command = [sys.executable, "-c", LOAD_THROUGH_STUB, jar.filename, tmp_path]
+    load = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert "java.sql.SQLException: reached the stub" in load.stderr
 
 
 def test_replacing_in_place_keeps_the_table_with_its_constraints(spark, database):
