@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from starmill.functions.measures import total
 from starmill.operators.feeds import restrict_to
 from starmill.operators.frames import union_all
+from starmill.plans.star_load import star_schema_load
+from starmill.plans.suppression import PERSONAL_TABLES, record_erased_users
 from starmill.plans.table_loads import review_fact_load, user_dimension_load
 from starmill.runtime import run_together, scratch_tables, write_scratch
 from starmill.sinks.merge import replace_keys
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_table
 
-PERSONAL_TABLES = ("users", "review")
-
 
 class IncompleteErasureError(RuntimeError):
     """The tables are clean, but replaced `files` of an earlier run still hold erased rows."""
@@ -32,6 +32,7 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
 
     Replaced files that hold such rows are removed too, if this `warehouse` object wrote them. Starmill never removes
     what an earlier run wrote: it then publishes the clean tables and raises `IncompleteErasureError` with the list.
+    The users are recorded first, so that later loads and refreshes of these tables leave them out.
     """
 
     def erase(table: str) -> list[str]:
@@ -43,6 +44,7 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
 
     with scratch_tables(warehouse.spark) as store:
         erased = store(requests.select("user_id").distinct())
+        record_erased_users(warehouse, erased)
         leftovers = run_together(warehouse.spark, *(partial(erase, table) for table in PERSONAL_TABLES))
     if any(leftovers):
         raise IncompleteErasureError([file for files in leftovers for file in files])
@@ -68,6 +70,16 @@ def user_erasure(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return union_all([requests, before, after]).groupBy("user_id").agg(earliest, *counts)
 
 
+def erasure_aware_reload(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Reload the star without the users who asked for erasure, now or earlier, and return the stored row counts.
+
+    Their rows reach no new file, although the sources still have them. Files of earlier loads are left as they are.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    record_erased_users(warehouse, read_table(spark, data_dir, "erasure_requests"))
+    return star_schema_load(spark, data_dir, warehouse)
+
+
 def _rows_per_user(warehouse: Warehouse, moment: str) -> DataFrame:
     rows = union_all([warehouse.read("users").select("user_id"), warehouse.read("review").select("user_id", "is_tip")])
     kinds = {"users": "is_tip IS NULL", "reviews": "NOT is_tip", "tips": "is_tip"}

@@ -22,6 +22,7 @@ from starmill.plans.ingest import parse_checkin_lines, parsed_once, read_tip_fil
 from starmill.plans.scope import checkin_stamps, feedback, has_location, is_food, kept_businesses
 from starmill.plans.star_load import has_star
 from starmill.plans.star_refresh import refresh_star
+from starmill.plans.suppression import without_erased_users
 from starmill.runtime import report, run_together, write_scratch
 from starmill.schemas import TIP
 from starmill.sinks.merge import MergeOutcome, merge_changes, replace_keys
@@ -174,7 +175,7 @@ def scope_changes(businesses: DataFrame, changes: DataFrame) -> DataFrame:
 def rescope_facts(warehouse: Warehouse, moves: DataFrame, reviews: DataFrame, tips: DataFrame) -> None:
     """Retract the stored facts of the businesses in `moves`, and backfill those of the added ones."""
     backfill = star.review_table(reviews, tips, moves.where("action = 'add'"))
-    replace_keys(warehouse, "review", moves, "business_id", backfill)
+    replace_keys(warehouse, "review", moves, "business_id", without_erased_users(warehouse, backfill))
 
 
 def fact_scope_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

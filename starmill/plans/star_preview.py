@@ -15,6 +15,7 @@ from starmill.plans.fact_updates import unseen_tips
 from starmill.plans.ingest import parse_checkin_lines, parsed_once
 from starmill.plans.star import STAR_TABLES, YEAR_KEY, Star, StarSources
 from starmill.plans.star_load import loaded_star
+from starmill.plans.suppression import admitted_tables
 from starmill.runtime import run_together, write_scratch
 from starmill.schemas import CHECKIN, FOOD_CATEGORIES, TIP
 from starmill.sinks.warehouse import Warehouse
@@ -29,7 +30,8 @@ def preview_reload(warehouse: Warehouse, sources: StarSources, allowed: Iterable
     Generated ids are ignored, and a reference through one is compared by the values that it leads to. Rows without a
     natural key match by all their values, copies one to one. Only fingerprints of the rows are compared.
     """
-    stars = {True: {name: warehouse.read(name) for name in STAR_TABLES}, False: Star(sources, allowed).tables()}
+    reloaded = admitted_tables(warehouse, Star(sources, allowed).tables())
+    stars = {True: {name: warehouse.read(name) for name in STAR_TABLES}, False: reloaded}
     prints = union_all(
         rows.select(
             F.lit(table).alias("table_name"),

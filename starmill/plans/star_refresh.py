@@ -20,6 +20,7 @@ from starmill.plans.links import verify_keys
 from starmill.plans.scope import feedback, feedback_totals, food_businesses, has_location
 from starmill.plans.star import SOURCE_COLUMNS, StarSources
 from starmill.plans.star_load import loaded_star
+from starmill.plans.suppression import without_erased_users
 from starmill.runtime import Store, run_together, scratch_tables
 from starmill.schemas import FOOD_CATEGORIES, LOCATION_COLUMNS, REVIEW_CHANGE
 from starmill.sinks.merge import Rewrite, stage_rewrite
@@ -119,9 +120,10 @@ def _edits(
     deserted = join_null_safe(places, occupied, LOCATION_COLUMNS, "left_anti")
     all_links = exclude(warehouse.read("businessCategories"), changed, "business_id").unionByName(links)
     unlisted = exclude(names, all_links.select("category_id").distinct(), "category_id")
+    facts = _fact_edit(warehouse.read("business"), changed, food.where(has_location()), sources, reviews, store)
 
     return {
-        "review": _fact_edit(warehouse.read("business"), changed, food.where(has_location()), sources, reviews, store),
+        "review": _Edit(facts.outgoing, without_erased_users(warehouse, facts.incoming)),
         "schedule": _Edit([numbers.selectExpr("business_number AS schedule_id")], star.schedule_table(numbered)),
         "attributes": _Edit([changed], star.attributes_table(numbered), number_note),
         "location": _Edit([store(deserted.select("location_id"))], new_places, place_note),

@@ -9,6 +9,7 @@ from starmill.functions.literals import plain_word
 from starmill.operators.dimensions import attach_key, extract_dimension
 from starmill.plans import star
 from starmill.plans.scope import feedback, food_businesses, kept_businesses
+from starmill.plans.suppression import without_erased_users
 from starmill.runtime import measured, report, run_together, write_scratch
 from starmill.schemas import LOCATION_COLUMNS
 from starmill.sinks.target import replace_tables
@@ -33,7 +34,7 @@ def review_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     businesses, reviews, tips = read_tables(spark, data_dir, "businesses", "reviews", "tips")
-    facts = star.review_table(reviews, tips, kept_businesses(businesses))
+    facts = without_erased_users(warehouse, star.review_table(reviews, tips, kept_businesses(businesses)))
     (stored, figures), rows_before = run_together(
         spark,
         lambda: measured(facts, lambda rows: warehouse.replace("review", rows), rows_after=F.count("*")),
@@ -132,7 +133,8 @@ def user_dimension_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     Nothing is written if the source lacks one of the columns.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace("users", star.users_table(read_stored_columns(spark, data_dir, "site_users")))
+    users = star.users_table(read_stored_columns(spark, data_dir, "site_users"))
+    return warehouse.replace("users", without_erased_users(warehouse, users))
 
 
 def amenity_profile_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -8,14 +8,17 @@ import pyarrow.dataset as ds
 import pytest
 
 from starmill.catalog import with_shared_definitions
+from starmill.operators.frames import union_all
 from starmill.plans import exports, star
-from starmill.plans.erasure import PERSONAL_TABLES, IncompleteErasureError, erase_users, user_erasure
+from starmill.plans.erasure import IncompleteErasureError, erase_users, user_erasure
 from starmill.plans.fact_updates import fact_scope_refresh
 from starmill.plans.links import BrokenLinkError, verify_keys
 from starmill.plans.star import STAR_TABLES, StarSources
-from starmill.plans.star_load import loaded_star
+from starmill.plans.star_load import load_star, loaded_star
 from starmill.plans.star_preview import star_reload_preview
 from starmill.plans.star_refresh import refresh_star, star_incremental_refresh
+from starmill.plans.suppression import PERSONAL_TABLES
+from starmill.plans.table_loads import review_fact_load, user_dimension_load
 from starmill.sinks.merge import Rewrite
 from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
@@ -175,6 +178,18 @@ def test_erased_users_are_in_no_file_and_erasing_again_touches_none(spark, awkwa
     assert set(Path(loaded.root).rglob("*")) == files
 
 
+def test_no_refresh_or_reload_brings_an_erased_user_back(spark, awkward_dir, sources, logs, original, loaded):
+    everyone = (sources.users, sources.reviews, sources.tips, logs[1])
+    erase_users(loaded, union_all(rows.select("user_id") for rows in everyone))
+    later_run = Warehouse(spark, loaded.root)
+    refresh_star(later_run, sources, *logs)
+    review_fact_load(spark, awkward_dir, later_run)
+    user_dimension_load(spark, awkward_dir, later_run)
+    load_star(sources, later_run)
+    assert users_on_disk(later_run) == {None}
+    assert_same_rows(later_run.read("review"), original.read("review").where("user_id IS NULL"))
+
+
 def test_files_of_an_earlier_run_are_listed_instead_of_removed(spark, warehouse):
     for table in PERSONAL_TABLES:
         warehouse.replace(table, spark.range(0, 40, numPartitions=4).selectExpr("string(id) AS user_id"))
