@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass, each node takes the name of its neighbour with the least hash, and equally named nodes
     merge. The graph shrinks by a constant factor per pass even along a chain, so the number of passes
     grows with the logarithm of the largest component, not with its diameter. No neighbourhood is ever
-    collected. Each pass is stored in the shared folder until the result is.
+    collected. The edges of each pass are stored in the shared folder until the result is. The new names
+    aren't: they follow from the edges, and reach the joins already partitioned by node.
     """
     with scratch_tables(edges.sparkSession) as store:
         edges = store(edges.toDF("a", "b"))
         renamings = []
         for number in count():
-            names = store(_least_neighbours(edges, seed=number // _PASSES_PER_DRAW))
+            names = _least_neighbours(edges, seed=number // _PASSES_PER_DRAW)
             renamings.append(names)
             merged = (
                 edges.join(names.toDF("a", "new_a"), "a")
