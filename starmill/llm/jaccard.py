@@ -147,7 +147,12 @@ class JaccardJoin:
         for number in count():
             allowance = 2 * 16**number
             candidates = self._candidates(lists, allowance, across_tiles=number > 0)
-            best = store(top_per_group(candidates, ["group_a"], [F.desc("bound"), "a", "b"], allowance))
+            ranked = top_per_group(candidates, ["group_a"], [F.desc("bound"), "a", "b"], allowance)
+            best, chosen = measured(ranked, store, pairs=F.count("*"), full=F.count_if(F.col("position") == allowance))
+            if not chosen["pairs"]:
+                if number:
+                    return groups
+                continue
             fresh = best.withColumn("pair", F.array_sort(F.array("a", "b")))
             if verified:
                 fresh = fresh.join(union_all(verified).select("pair"), "pair", "left_anti")
@@ -160,11 +165,13 @@ class JaccardJoin:
                 merged = connected_components(outcome.where("linked").select("group_a", "group_b"))
                 renamed = salted_join(groups, merged.toDF("group", "merged"), "group", spread_by="node", how="left")
                 groups = store(renamed.select("node", F.coalesce("merged", "group").alias("group")))
-            if number and best.where(F.col("position") == allowance).isEmpty():
+            if number and not chosen["full"]:
                 return groups
-            weights = groups.groupBy("group").agg(F.count("*").alias("weight"))
-            waiting = lists.select(*postings.columns) if number else postings
-            lists = store(_open_lists(waiting, store, store(salted_join(groups, weights, "group", spread_by="node"))))
+            if figures["links"]:
+                weights = groups.groupBy("group").agg(F.count("*").alias("weight"))
+                weighted = store(salted_join(groups, weights, "group", spread_by="node"))
+                lists = store(_open_lists(postings, store, weighted))
+                postings = lists.select(*postings.columns)
 
     def _candidates(self, lists: DataFrame, allowance: int | None = None, across_tiles: bool = True) -> DataFrame:
         """Distinct pairs of nodes `a`, `b` from different groups that pass all filters, with a `bound` on similarity.

@@ -42,6 +42,12 @@ def test_a_large_group_of_near_copies_is_joined_without_verifying_its_pairs(spar
     assert sum(r.figures["verified"] for r in caplog.records if r.subject == "jaccard_join") < 3 * len(rows)
 
 
+def test_unrelated_documents_and_exact_copies_need_no_verification(spark, reported, caplog):
+    rows = [(number, prose(number % 10, 60)) for number in range(20)]
+    assert_same_rows(JaccardJoin().components(documents(spark, rows)), plain_components(rows, 5, "0.8"))
+    assert not [record for record in caplog.records if getattr(record, "subject", None) == "jaccard_join"]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(30, 200)
     rows = [(7, text), *[(3, edited(text, 0, 1))] * 2, (None, text), (7, "other"), (8, None), (None, "")]
