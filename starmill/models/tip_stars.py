@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,17 @@ from pyspark.sql import functions as F
 from starmill.functions.text import words
 from starmill.plans.scope import feedback
 from starmill.runtime import materialize, measured, report, scratch_folder
-from starmill.sources.tables import read_spread
+from starmill.sources.tables import read_spread, read_table
 
 HASHED_TERMS = 1 << 17
 PENALTY = 0.05
 MAX_PASSES = 15
 
+# The solver caches a task's features, which are several times the size of its text, and reads them in every pass.
+TEXT_BYTES_PER_TASK = 16 << 20
+# What a row counts for beside its text, so that empty texts fill a task too.
+ROW_BYTES = 16
+
 LOWEST_STARS, HIGHEST_STARS = 1.0, 5.0
 
 
@@ -30,10 +37,21 @@ def with_text_features(texts: DataFrame) -> DataFrame:
     return Normalizer(inputCol="_counts", outputCol="features").transform(counts).select(*texts.columns, "features")
 
 
+def _spread_by_text_size(texts: DataFrame) -> DataFrame:
+    """Deal the rows evenly into tasks of up to about `TEXT_BYTES_PER_TASK`, equally many for each core.
+
+    The files' splits are no measure of the work, since they count compressed bytes.
+    """
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores * math.ceil(size / (cores * TEXT_BYTES_PER_TASK)))
+
+
 def train_star_model(rated: DataFrame, path: str) -> None:
     """Fit `stars` from `text` and store the model in the new folder `path`."""
     learner = LinearRegression(labelCol="stars", regParam=PENALTY, maxIter=MAX_PASSES, solver="l-bfgs")
-    learner.fit(materialize(with_text_features(rated.select("stars", "text")).drop("text"))).save(path)
+    examples = _spread_by_text_size(rated.select("stars", "text"))
+    learner.fit(materialize(with_text_features(examples).drop("text"))).save(path)
 
 
 def predict_stars(texts: DataFrame, path: str) -> DataFrame:
@@ -52,15 +70,17 @@ def tip_star_estimates(
     training mean. With nothing to learn from, every estimate is the middle of the scale.
     """
     reviews, tips = (read_spread(spark, data_dir, name) for name in ("reviews", "tips"))
-    rated = reviews.where(F.col("stars").between(LOWEST_STARS, HIGHEST_STARS))
+    is_rated = F.col("stars").between(LOWEST_STARS, HIGHEST_STARS)
     is_training = F.col("date") < F.make_date(F.lit(test_year), F.lit(1), F.lit(1))
-    texts = feedback(rated.where(~is_training), tips).select("is_tip", "review_id", "business_id", "text", "stars")
+    training = read_table(spark, data_dir, "reviews").where(is_rated & is_training)
+    held_out = reviews.where(is_rated & ~is_training)
+    texts = feedback(held_out, tips).select("is_tip", "review_id", "business_id", "text", "stars")
 
-    mean = rated.where(is_training).agg(F.avg("stars")).first()[0]
+    mean = training.agg(F.avg("stars")).first()[0]
     if mean is None:
         return texts.withColumn("predicted_stars", F.lit((LOWEST_STARS + HIGHEST_STARS) / 2))
     model_path = model_path or scratch_folder(spark, "star-model")
-    train_star_model(rated.where(is_training), model_path)
+    train_star_model(training, model_path)
     estimates, errors = measured(
         predict_stars(texts, model_path),
         materialize,

@@ -7,6 +7,8 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from starmill.models.forecast import checkin_forecast
 from starmill.models.price_range import predict_ranges, price_range_imputation
@@ -67,6 +69,30 @@ def test_star_estimates_depend_on_the_text_and_the_past_alone(spark, awkward_dir
     assert dict(tuples(others)) == pytest.approx(dict(by_text))
 
 
+def test_star_model_is_fitted_in_tasks_of_bounded_text_with_the_same_estimates(spark, tmp_path, monkeypatch):
+    # Reviews made up for the test: 40 per core of 1,000 bytes each, and one without text.
+    verdicts = ["grim soup ", "poor soup ", "fair soup ", "good soup ", "best soup "]
+    rated = [(1 + n % 5, verdicts[n % 5] * 100) for n in range(40 * spark.sparkContext.defaultParallelism)]
+    reviews = [{"stars": stars, "text": text, "date": dt.date(2020, 1, 1)} for stars, text in [*rated, (3, None)]]
+    data_dir = write_tables(tmp_path, reviews=reviews, tips=[{"text": text} for text in verdicts])
+    fit, rows_per_task = LinearRegression.fit, []
+
+    def watched_fit(learner, rows):
+        rows_per_task.append([count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())])
+        return fit(learner, rows)
+
+    def estimates():
+        return dict(tuples(tip_star_estimates(spark, data_dir).select("text", "predicted_stars")))
+
+    monkeypatch.setattr(LinearRegression, "fit", watched_fit)
+    expected = estimates()
+    monkeypatch.setattr("starmill.models.tip_stars.TEXT_BYTES_PER_TASK", 10_000)
+    assert estimates() == pytest.approx(expected)
+    roomy, tight = rows_per_task
+    assert sum(roomy) == sum(tight) == len(reviews)
+    assert max(tight) <= 10 < min(roomy)
+
+
 def test_price_ranges_beat_the_commonest_one(spark, large_dir, reported):
     rows = tuples(price_range_imputation(spark, large_dir).dropna())
     accuracy = np.mean([stated == predicted for _, stated, predicted, _ in rows])
