Keep token ids out of the shuffle of sequence_packing_plan (op7)

Symptom: The packing plan returns no token ids, yet it shuffled 529 MB for 0.51 GB of documents.
Evidence: 452 MB of that was the join of pieces to their places, which carried every piece's ids because their checksum was computed after it.
Fix: pack_documents stores and returns ids_crc32 with each piece, so Spark prunes the ids for callers that drop them. The ids are still computed and stored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 380 -> 339 s, shuffle 0.10 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.63 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 1866 -> 1679 s, shuffle 6.80 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 14.99 -> 6.21 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 138 -> 101 MB; with hot keys, at 0.6 GB of input CPU 271 -> 250 s, shuffle 0.07 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 67 -> 38 MB.

@@ -88,10 +88,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, min_bytes: int =
 
 
 def packed_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
-    """`pack_documents` with the word-level vocabulary, and a checksum of each piece's ids."""
+    """`pack_documents` with the word-level vocabulary."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), capacity)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 def sequence_packing_plan(

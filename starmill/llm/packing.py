@@ -46,14 +46,15 @@ def pack_documents(
     """Encode each `text`, append `end_id`, and give every piece a place in a sequence of at most `capacity` ids.
 
     Returns per piece its `doc_id`, its number `piece` and its `start` in the document, its `length`, its `ids` packed
-    as little-endian 32-bit integers, its `sequence_id` and its `offset` there.
+    as little-endian 32-bit integers, their checksum `ids_crc32`, its `sequence_id` and its `offset` there. The
+    checksum is stored with the piece, so a caller that drops `ids` neither reads them again nor shuffles them.
 
     A document of any length is cut into pieces of `capacity` and a rest. A null or empty text is just the end id.
     Every row is packed, also repeated rows and those whose id is null or repeated. Other columns are ignored, and
     an empty table gives no rows.
     """
     pieces = _cut_into_pieces(docs, tokenizer_path, capacity, end_id)
-    pieces = write_scratch(pieces.withColumn("item", F.monotonically_increasing_id()))
+    pieces = write_scratch(pieces.withColumns({"ids_crc32": F.crc32("ids"), "item": F.monotonically_increasing_id()}))
     full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
     ranked = dense_keys(short.select("item", "length", "doc_id"), [F.desc("length"), "doc_id", "item"], "rank", start=0)
     places = place_items(ranked, capacity, evolution)

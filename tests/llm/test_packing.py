@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmill.llm.grouping import Island
-from starmill.llm.jobs import sequence_packing_plan
+from starmill.llm.jobs import packed_pieces, sequence_packing_plan
 from starmill.llm.packing import Evolution, assemble_sequences, pack_documents, place_items
 from starmill.llm.tokens import tokenizer_file
 from tests.llm.support import documents, library_ids, odd_rows, packed, read_rows
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, final_plan, frame, tuples
 
 
 def plain_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
@@ -84,5 +84,13 @@ def test_the_job_comes_within_one_sequence_of_the_lower_bound(spark, small_dir):
     assert n_sequences <= math.ceil(sum(piece[3] for piece in expected) / 2048) + 1
 
 
+def test_checksums_come_without_reading_or_shuffling_the_ids(spark, as_if_large):
+    rows = odd_rows()
+    plan = packed_pieces(documents(spark, rows), capacity=64).drop("ids")
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 64)]
+    assert_same_rows(plan.drop("sequence_id", "offset"), expected)
+    assert "ids#" not in final_plan(plan)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(pack_documents(documents(spark, []), tokenizer_file("word_bpe_49k.json"))) == []
