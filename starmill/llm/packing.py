Evolve a pool's islands in one task in sequence_packing_plan (op7)

Symptom: Packing still shuffled 84 MB for 0.51 GB of documents, although it places only 256,386 lengths.
Evidence: 53 MB were whole populations moving between epochs, and 13 MB joined the winners back to their items and summed the offsets.
Fix: Islands trade packings only within their pool of at most 4,096 items, so one task now runs a pool's islands and migrations and emits the places. Seeds and resulting packings are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 380 -> 339 s, shuffle 0.10 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.63 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 1866 -> 1679 s, shuffle 6.80 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 14.99 -> 6.21 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 138 -> 101 MB; with hot keys, at 0.6 GB of input CPU 271 -> 250 s, shuffle 0.07 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 67 -> 38 MB.

@@ -2,23 +2,24 @@
 
 Pieces that fill a sequence need no packing. The others are dealt by length, in turn, into *pools* of bounded size,
 so that every pool has the corpus's mix of lengths. Each pool is packed by several islands of a grouping genetic
-algorithm (`grouping`). An island is a Spark group, and an epoch a stage. Between epochs the shuffle takes each
-island's best packing to the next island of its pool.
+algorithm (`grouping`). Between epochs, each island's best packing migrates to the next island of its pool. Nothing
+migrates between pools, so a pool is one Spark group and its populations never enter a shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import binary_array, offsets_of, owners_of, ranges
-from starmill.llm.grouping import Island
+from starmill.llm.grouping import Island, Packing
 from starmill.llm.tasks import BATCH_BYTES, bounded_batches, id_and_text, ship_library
 from starmill.llm.tokens import shared_encoder
 from starmill.operators.keys import dense_keys
@@ -77,27 +78,21 @@ def place_items(items: DataFrame, capacity: int, evolution: Evolution = Evolutio
     n_pools = max(math.ceil(items.count() / evolution.pool_size), 1)
     # Dealing back and forth keeps the first pool from getting the longest item of every turn.
     turn, seat = F.expr(f"rank div {n_pools}"), F.col("rank") % n_pools
-    pooled = items.withColumns({"pool": F.when(turn % 2 == 0, seat).otherwise(n_pools - 1 - seat), "slot": turn})
+    pool = F.when(turn % 2 == 0, seat).otherwise(n_pools - 1 - seat)
+    pooled = items.select("item", "length", pool.alias("pool"), turn.alias("slot"))
 
-    pools = pooled.groupBy("pool").agg(F.sort_array(F.collect_list("length"), asc=False).alias("sizes"))
-    packings = pools.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))))
-    # A fixed number, or Spark would merge the tasks because the packings are small.
+    def place(members: pa.Table) -> pa.Table:
+        members, number = members.sort_by("slot"), members["pool"][0].as_py()
+        sizes = members["length"].to_numpy().astype(np.int64)
+        bins = number * evolution.pool_size + _best_packing(number, sizes, capacity, evolution).bins
+        return pa.table({"item": members["item"], "length": sizes, "bin": bins, "offset": _offsets(bins, sizes)})
+
+    # A fixed number, or Spark would merge the tasks because the pools are small.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ship_library(items.sparkSession)
-    for epoch in range(evolution.epochs):
-        islands = packings.repartition(tasks, "pool", "island").groupBy("pool", "island")
-        packings = islands.applyInArrow(_epoch(epoch, capacity, evolution), _PACKINGS)
-
-    best = packings.groupBy("pool").agg(F.min(F.struct("cost", "bins"))["bins"].alias("bins"))
-    placed = pooled.join(best.select("pool", F.posexplode("bins").alias("slot", "number")), ["pool", "slot"])
-    filled = F.sum("length").over(Window.partitionBy("pool", "number").orderBy("slot"))
+    columns = f"item {dict(items.dtypes)['item']}, length long, bin long, offset long"
     places, figures = measured(
-        placed.select(
-            "item",
-            "length",
-            (F.col("pool") * evolution.pool_size + F.col("number")).alias("bin"),
-            (filled - F.col("length")).alias("offset"),
-        ),
+        pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(place, columns),
         write_scratch,
         bins=F.count_if(F.col("offset") == 0),
         fewest_possible=F.ceil(F.sum("length") / capacity),
@@ -106,30 +101,31 @@ def place_items(items: DataFrame, capacity: int, evolution: Evolution = Evolutio
     return places.drop("length")
 
 
-_PACKINGS = "pool long, island long, sizes array<long>, bins array<long>, cost array<long>"
-
-
-def _epoch(number: int, capacity: int, evolution: Evolution):
-    def evolve(arrived: pa.Table) -> pa.Table:
-        pool, here = arrived["pool"][0].as_py(), arrived["island"][0].as_py()
-        random = np.random.default_rng([evolution.seed, pool, here, number])
-        island = Island(arrived["sizes"][0].values.to_numpy(), capacity, random)
-        if number == 0:
-            population = [island.founder(_DISORDER * (here + k > 0)) for k in range(evolution.population)]
-        else:
-            # Sorted, so that a repeated task gives the same result in whatever order the rows arrive.
-            genomes = sorted((bins.values.to_numpy() for bins in arrived["bins"]), key=np.ndarray.tobytes)
-            population = [island.packing(bins) for bins in genomes]
-        survivors = island.evolve(population, evolution.population, evolution.children_per_epoch)
-        homes = [((here + 1) % evolution.islands, survivors[0]), *((here, packing) for packing in survivors)]
-        return pa.Table.from_pylist(
-            [
-                {"pool": pool, "island": home, "sizes": island.sizes, "bins": packing.bins, "cost": packing.cost}
-                for home, packing in homes
-            ]
-        )
-
-    return evolve
+def _best_packing(pool: int, sizes: np.ndarray, capacity: int, evolution: Evolution) -> Packing:
+    """Evolve the ring of a pool's islands through all epochs, and return the best packing on any of them."""
+    populations: list[list[Packing]] = []
+    for epoch in range(evolution.epochs):
+        survivors = []
+        for here in range(evolution.islands):
+            island = Island(sizes, capacity, np.random.default_rng([evolution.seed, pool, here, epoch]))
+            if epoch == 0:
+                population = [island.founder(_DISORDER * (here + k > 0)) for k in range(evolution.population)]
+            else:
+                migrant = populations[here - 1][0]
+                # Of packings with the same cost only one lives on. Their bins decide which, not where they come from.
+                population = sorted([migrant, *populations[here]], key=lambda packing: packing.bins.tobytes())
+            survivors.append(island.evolve(population, evolution.population, evolution.children_per_epoch))
+        populations = survivors
+    return min((best for best, *_ in populations), key=lambda packing: (packing.cost, packing.bins.tolist()))
+
+
+def _offsets(bins: np.ndarray, sizes: np.ndarray) -> list[int]:
+    """Where each item starts in its bin, if the items go in one after another."""
+    filled, offsets = Counter(), []
+    for number, size in zip(bins.tolist(), sizes.tolist(), strict=True):
+        offsets.append(filled[number])
+        filled[number] += size
+    return offsets
 
 
 def _cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:

@@ -13,6 +13,7 @@ from starmill.llm.grouping import Island
 from starmill.llm.jobs import packed_pieces, sequence_packing_plan
 from starmill.llm.packing import Evolution, assemble_sequences, pack_documents, place_items
 from starmill.llm.tokens import tokenizer_file
+from starmill.runtime import write_scratch
 from tests.llm.support import documents, library_ids, odd_rows, packed, read_rows
 from tests.support import assert_same_rows, final_plan, frame, tuples
 
@@ -64,6 +65,16 @@ def test_islands_beat_best_fit_decreasing_and_are_repeatable(spark):
     assert_same_rows(place_items(items.repartition(5), 100, evolution), places)
 
 
+def test_items_are_shuffled_once_however_many_epochs_there_are(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("starmill.llm.packing.write_scratch", lambda df: stored.append(df) or write_scratch(df))
+    items = spark.range(40).selectExpr("string(id) AS item", "60 - id AS length", "id AS rank")
+    places = tuples(place_items(items, 100, Evolution(pool_size=15, epochs=5)))
+    assert sorted(int(item) for item, _, _ in places) == list(range(40))
+    count_valid_sequences([(number, offset, 60 - int(item)) for item, number, offset in places], 100)
+    assert final_plan(*stored).partition("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_odd_rows_are_cut_placed_and_assembled(spark):
     rows, tokenizer = odd_rows(), tokenizer_file("word_bpe_49k.json")
     pieces = pack_documents(documents(spark, rows), tokenizer, capacity=64, evolution=Evolution(pool_size=5))
