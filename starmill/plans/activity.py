Shuffle ordinary businesses once in checkins_around_reviews

Symptom: The report shuffled 134 MB for 0.06 GB of reviews and check-ins.
Evidence: Counting per business and day hardly reduces ordinary businesses, so 2.1 million rows were shuffled twice (36 and 34 MB) before 39 MB more went into the join with the reviews.
Fix: Ordinary businesses now get their counts from one window over their reviews and check-ins, with no join. A sizing pass finds those with over 10,000 events, which keep the per-day plan, so no window grows with a hot business.
Effect: at 1 GB of input CPU 285 -> 283 s, shuffle 1.69 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.77 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 1084 -> 668 s, shuffle 9.44 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 4.64 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 738 -> 101 MB; with hot keys, at 1 GB of input CPU 292 -> 289 s, shuffle 1.60 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.76 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -1,4 +1,4 @@
-"""Reports on activity over time. Events are counted per period first, so a window spans periods, not events."""
+"""Reports on activity over time. A busy key's events are counted per period first, so its window spans periods."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ from starmill.plans.scope import checkin_stamps, feedback, kept_businesses
 from starmill.schemas import WEEKDAYS
 from starmill.sources.tables import read_spread, read_table, read_tables
 
+# The most events of one business that are sorted as they are. More tend to share days, so counting them first pays.
+_BUSY_EVENTS = 10_000
+# So many that a bucket of ordinary businesses stays far below that limit.
+_BUCKETS_PER_TASK = 256
+
 
 def monthly_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how busy each kept business was, month by month, in all three feeds at once.
@@ -113,28 +118,47 @@ def checkins_around_reviews(spark: SparkSession, data_dir: str, days: int = 30)
 
     Every dated review with a business gets a row. Its own day belongs to neither span.
 
-    Instead of a range join, check-ins and review dates share one row per business and day, and both counts are
-    differences of a running sum over those days.
+    Instead of a range join, each business's check-ins and reviews are sorted together, and both counts are
+    differences of a running sum. That takes one shuffle. So that no task has to sort all events of a busy business,
+    those are first reduced to a row per day, and its reviews are then joined to these days.
     """
     reviews, checkins = read_table(spark, data_dir, "reviews"), read_spread(spark, data_dir, "checkins")
     key = ["business_id", "day"]
     dated = reviews.select("review_id", "business_id", "stars", F.unix_date("date").alias("day")).dropna(subset=key)
     visits = checkin_stamps(checkins).selectExpr("business_id", "unix_date(date) AS day", "1 AS visit")
+    # A fixed number, or Spark would merge the tasks: check-ins are far smaller in the shuffle than in the sort.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = _may_be_busy(dated, checkins, tasks * _BUCKETS_PER_TASK)
 
     def visits_up_to(offset: int) -> Column:
         frame = Window.partitionBy("business_id").orderBy("day").rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("visits").over(frame))
 
-    around = (
-        union_all([visits, dated.select(*key)])
+    counts = {
+        "checkins_before": visits_up_to(-1) - visits_up_to(-days - 1),
+        "checkins_after": visits_up_to(days) - visits_up_to(0),
+    }
+    events = union_all([visits, dated]).withColumnRenamed("visit", "visits")
+    ordinary = events.where(~busy).repartition(tasks, "business_id").withColumns(counts).where("visits IS NULL")
+    busy_days = (
+        events.where(busy)
         .groupBy(*key)
-        .agg(F.count("visit").alias("visits"), F.bool_or(F.isnull("visit")).alias("reviewed"))
-        .select(
-            *key,
-            "reviewed",
-            (visits_up_to(-1) - visits_up_to(-days - 1)).alias("checkins_before"),
-            (visits_up_to(days) - visits_up_to(0)).alias("checkins_after"),
-        )
+        .agg(F.bool_or(F.isnull("visits")).alias("reviewed"), F.count("visits").alias("visits"))
+        .withColumns(counts)
         .where("reviewed")
     )
-    return dated.join(around, key).select("review_id", "business_id", "stars", "checkins_before", "checkins_after")
+    around = union_all([ordinary, dated.where(busy).join(busy_days, key)])
+    return around.select("review_id", "business_id", "stars", *counts)
+
+
+def _may_be_busy(reviews: DataFrame, checkins: DataFrame, buckets: int) -> Column:
+    """True for each `business_id` with more than `_BUSY_EVENTS` reviews and check-ins, and for a few others.
+
+    Events are counted per hash bucket, so no ids are shuffled and only the numbers of crowded buckets are collected.
+    The length of a packed list bounds its check-ins without parsing it.
+    """
+    bucket = F.pmod(F.xxhash64("business_id"), buckets)
+    stamps = F.ceil(F.octet_length("date") / len("yyyy-MM-dd HH:mm:ss, "))
+    sizes = union_all([reviews.withColumn("events", F.lit(1)), checkins.withColumn("events", stamps)])
+    totals = sizes.groupBy(bucket.alias("bucket")).agg(F.sum("events").alias("events"))
+    return bucket.isin([row.bucket for row in totals.where(F.col("events") > _BUSY_EVENTS).collect()])

@@ -93,6 +93,15 @@ def test_a_hot_business_is_split_where_authors_are_counted(spark, hot_business_d
     assert "business_id" in split_keys(spark, sketched)
 
 
+def test_the_reviews_of_one_hot_business_day_are_split(spark, tmp_path):
+    day = "date_from_unix_date(int(IF(id % 2 = 0, 0, id % 365))) AS date"
+    reviews = spark.range(0, 20_000, numPartitions=4).selectExpr("string(id) AS review_id", "'hot' AS business_id", day)
+    reviews.write.parquet(str(tmp_path / "reviews.parquet"))
+    checkins = spark.sql("SELECT 'hot' AS business_id, '1970-01-02 12:00:00' AS date")
+    checkins.write.parquet(str(tmp_path / "checkins.parquet"))
+    assert "business_id" in split_keys(spark, lambda: activity.checkins_around_reviews(spark, str(tmp_path)))
+
+
 def test_a_category_that_every_business_has_is_split(spark):
     ids = spark.range(0, 8_000, numPartitions=4).selectExpr("sha1(string(id)) AS business_id", "id % 500 AS kind")
     food = ids.selectExpr("business_id", "concat('Food, Kind ', kind) AS categories")
