@@ -9,7 +9,7 @@ from starmill.functions.lists import SEPARATOR
 from starmill.operators.calendar import MONTHS
 from starmill.plans.star import StarSources
 from starmill.plans.star_load import loaded_star
-from starmill.runtime import run_together, scratch_folder
+from starmill.runtime import measured, run_together, scratch_folder, write_scratch
 from starmill.schemas import WEEKDAYS
 from starmill.sinks.csv_files import ONE_RECORD_PER_LINE, write_csv
 from starmill.sinks.warehouse import Warehouse
@@ -60,12 +60,17 @@ def star_flat_export(
 
     The star is loaded first unless the warehouse has it. The files go into the new `folder`. Texts lose their line
     breaks, and the text NULL comes back as null.
+
+    Parsing is the costliest step, so the files are read once: that pass counts the records and stores them in a
+    scratch table, and the caller gets the very rows that were counted.
     """
     warehouse = loaded_star(StarSources.from_folder(spark, data_dir), warehouse)
     folder, flat = folder or scratch_folder(spark, "export"), flat_facts(warehouse)
     write_csv(flat, folder, ONE_RECORD_PER_LINE)
-    exported = good_records(read_csv_records(spark, folder, flat.schema, ONE_RECORD_PER_LINE))
-    n_records, n_facts = run_together(spark, exported.count, warehouse.read("review").count)
-    if n_records != n_facts:
-        raise IncompleteExportError(f"{folder} has {n_records} readable records for {n_facts} facts")
+    records = good_records(read_csv_records(spark, folder, flat.schema, ONE_RECORD_PER_LINE))
+    (exported, read_back), n_facts = run_together(
+        spark, lambda: measured(records, write_scratch, rows=F.count("*")), warehouse.read("review").count
+    )
+    if read_back["rows"] != n_facts:
+        raise IncompleteExportError(f"{folder} has {read_back['rows']} readable records for {n_facts} facts")
     return exported

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
-from starmill.catalog import with_shared_definitions
+from starmill.catalog import expected_sql, with_shared_definitions
 from starmill.operators.frames import union_all
 from starmill.plans import exports, star
 from starmill.plans.erasure import IncompleteErasureError, erase_users, user_erasure
@@ -24,7 +25,7 @@ from starmill.sinks.target import replace_tables
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.tables import read_tables
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, bag, frame, run_sql, select, tuples, write_tables
+from tests.support import assert_same_rows, bag, final_plan, frame, run_sql, select, tuples, write_tables
 
 GENERATED_IDS = ("location_id", "schedule_id", "category_id", "attribute_id", "year_id")
 AFTER_LOGS = {"businesses": "FROM current_businesses", "reviews": "FROM current_reviews"}
@@ -211,3 +212,17 @@ def test_an_export_has_one_record_per_crlf_line_and_is_verified(spark, awkward_d
     monkeypatch.setattr(exports, "flat_facts", lambda warehouse: complete(warehouse).where("is_tip"))
     with pytest.raises(exports.IncompleteExportError):
         exports.star_flat_export(spark, awkward_dir, original)
+
+
+def test_using_an_export_does_not_parse_its_files_again(spark, awkward_dir, original):
+    exported = exports.star_flat_export(spark, awkward_dir, original)
+    assert "from_csv" not in final_plan(exported)
+    assert_same_rows(exported, run_sql(awkward_dir, expected_sql(exports.star_flat_export)))
+
+
+def test_records_that_are_written_but_unreadable_fail_the_export(spark, awkward_dir, original, monkeypatch):
+    # The damage is made up for the test.
+    write, damage = exports.write_csv, {"stars": F.expr("IF(is_tip, 'many', string(stars))")}
+    monkeypatch.setattr(exports, "write_csv", lambda rows, *where: write(rows.withColumns(damage), *where))
+    with pytest.raises(exports.IncompleteExportError):
+        exports.star_flat_export(spark, awkward_dir, original)
