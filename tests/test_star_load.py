@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.catalog import expected_sql
+from starmill.operators.frames import union_all
 from starmill.plans import star, table_loads
 from starmill.plans.links import BrokenLinkError, count_wrong_links, verify_keys
-from starmill.plans.scope import food_businesses
+from starmill.plans.scope import food_businesses, kept_businesses
 from starmill.plans.star import STAR_TABLES, StarSources
 from starmill.plans.star_load import (
     LoadStopped,
@@ -26,7 +27,7 @@ from starmill.sinks.database import DatabaseTarget
 from starmill.sinks.types import UnsupportedColumnError, conform
 from starmill.sinks.warehouse import Warehouse
 from starmill.sources.embedded import embedded_database
-from tests.support import as_lines, assert_same_rows, assert_same_table, run_sql, select, tuples, write_tables
+from tests.support import as_lines, assert_same_rows, assert_same_table, frame, run_sql, select, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,34 @@ def test_a_load_replaces_old_rows_and_takes_other_categories(spark, awkward_dir,
     assert reported("review") == {"rows_before": facts, "rows_after": counts["review"]}
 
 
+def passes_of_a_load(sources: StarSources, name: str, warehouse: Warehouse) -> float:
+    """How often a load reads the rows of one of its sources."""
+    source, seen = getattr(sources, name), warehouse.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    load_star(replace(sources, **{name: source.mapInArrow(counted, source.schema)}), warehouse)
+    return seen.value / source.count()
+
+
+def test_reviews_are_read_once_for_their_ids_and_once_for_the_facts(sources, warehouse):
+    assert passes_of_a_load(sources, "reviews", warehouse) == 2
+
+
+@pytest.mark.parametrize("allowed", [["Food"], ["No such category"]])
+def test_dropped_reviews_are_counted_and_their_ids_avoided(spark, sources, warehouse, reported, allowed):
+    ids = frame(spark, "review_id string", [("tip:1",), ("tip:éé",), ("tip:éé",), ("a longer tip:",), (None,)])
+    reviews = union_all([sources.reviews, ids])
+    load_star(replace(sources, reviews=reviews), warehouse, allowed)
+    stored = warehouse.read("review")
+    assert_same_rows(stored, star.review_table(reviews, sources.tips, kept_businesses(sources.businesses, allowed)))
+    assert stored.where("is_tip AND NOT startswith(review_id, 'tip:000')").isEmpty()
+    assert reported("review")["rows_before"] == reviews.count() + sources.tips.count()
+
+
 def test_a_database_gets_the_same_rows_in_its_own_types(spark, sources, loaded):
     with embedded_database(spark) as database:
         target = DatabaseTarget(spark, database)
