@@ -183,23 +183,24 @@ class CheckinCalendar:
 
 
 class Star:
-    """Builds the star's tables. Each set of keys is computed once, and only if a wanted table needs it."""
+    """Builds the star's tables. Each shared step runs once, and only if a wanted table builds on it."""
 
     def __init__(self, sources: StarSources, allowed: Iterable[str] = FOOD_CATEGORIES):
         allowed = tuple(allowed)
         self.sources = sources
-        self.food = food = food_businesses(sources.businesses, allowed)
-        numbered = once(lambda: number_businesses(food.drop("name", "categories")))
-        location = once(lambda: location_table(food))
-        categories = once(lambda: write_scratch(categories_table(food)))
+        self.food = food_businesses(sources.businesses, allowed)
+        # Numbering stores the food businesses. The tables start from those rows instead of filtering the source again.
+        numbered = once(lambda: number_businesses(self.food.drop("name")))
+        kept = once(lambda: kept_businesses(numbered(), allowed))
+        location = once(lambda: location_table(numbered()))
+        categories = once(lambda: write_scratch(categories_table(numbered())))
         calendar = once(lambda: CheckinCalendar(sources.checkins))
-        kept = kept_businesses(sources.businesses, allowed)
         self.feedback_summary = summary = once(lambda: FeedbackSummary(sources.reviews, sources.tips))
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "business": lambda: business_table(numbered(), location()),
-            "review": lambda: review_table(sources.reviews, sources.tips, kept, summary().taken),
+            "review": lambda: review_table(sources.reviews, sources.tips, kept(), summary().taken),
             "users": lambda: users_table(sources.users),
-            "businessCategories": lambda: category_bridge(food, categories()),
+            "businessCategories": lambda: category_bridge(numbered(), categories()),
             "categories": categories,
             "year": lambda: calendar().year,
             "month": lambda: calendar().month,

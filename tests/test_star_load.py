@@ -93,6 +93,10 @@ def test_reviews_are_read_once_for_their_ids_and_once_for_the_facts(sources, war
     assert passes_of_a_load(sources, "reviews", warehouse) == 2
 
 
+def test_businesses_are_read_only_to_sample_and_to_sort_them(sources, warehouse):
+    assert passes_of_a_load(sources, "businesses", warehouse) == 2
+
+
 @pytest.mark.parametrize("allowed", [["Food"], ["No such category"]])
 def test_dropped_reviews_are_counted_and_their_ids_avoided(spark, sources, warehouse, reported, allowed):
     ids = frame(spark, "review_id string", [("tip:1",), ("tip:éé",), ("tip:éé",), ("a longer tip:",), (None,)])
